@@ -1,0 +1,43 @@
+"""Second stages for the live jobs whose state spans all games.
+
+These jobs have a handful of keys: the two sides, or the hero names. As state keys, those would
+funnel the whole feed through a handful of tasks. So each micro-batch goes through the batch
+operator instead, which splits hot keys, behind a few rows that sum up all earlier batches. Those
+rows are committed per batch, so a batch that is run again starts from the same ones.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lanewatch.operators import heroes, teams
+from lanewatch.properties import ATTRIBUTE_COLUMNS, EVENT_ORDER, TEAM_SIZE
+from lanewatch.sources.commits import Commits
+
+_ORDER = ("batch_id", *EVENT_ORDER)
+
+
+def attribute_records(candidates: DataFrame, batch_id: int, memory: Commits) -> DataFrame:
+    """The new records of each name, from the snapshots that set one within their own game."""
+    rows = candidates.select("name", F.lit(batch_id).cast("bigint").alias("batch_id"), *EVENT_ORDER, *ATTRIBUTE_COLUMNS)
+    schema = f"{rows.schema.toDDL()}, attribute string, record_value float"
+    if batch_id > 0:
+        standing = (F.max("record_value").alias(name) for name in ATTRIBUTE_COLUMNS)
+        # With no batch_id, these rows sort first and set each name's standing record again.
+        seeds = memory.read(batch_id - 1, schema).groupBy("name").agg(*standing)
+        rows = rows.unionByName(seeds, allowMissingColumns=True)
+    memory.write(heroes.attribute_records(rows, ["name"], _ORDER), batch_id)
+    return memory.read(batch_id, schema).where(F.col("batch_id") == batch_id)
+
+
+def side_positions(snapshots: DataFrame, batch_id: int, memory: Commits) -> DataFrame:
+    """Each side's five positions after every snapshot, until a sixth name silences it."""
+    side = ["team_number"]
+    seen = teams.sightings(snapshots).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    seen = seen.select(*side, "name", *_ORDER, "x", "y")
+    if batch_id > 0:
+        seen = seen.unionByName(memory.read(batch_id - 1, seen.schema))
+    last_sighting = F.max(F.struct(*_ORDER, "x", "y")).alias("last")
+    members = teams.first_members(seen, side, _ORDER, TEAM_SIZE + 1, last_sighting)
+    memory.write(members.select(*side, "name", "last.*"), batch_id)
+    positions = teams.full_team_positions(seen, side, _ORDER)
+    return teams.spread_positions(positions.where(F.col("batch_id") == batch_id))

@@ -1,0 +1,157 @@
+"""The keyed state that the order-dependent streams share.
+
+Spark allows one ``applyInPandasWithState`` per query, so a job that follows hero snapshots with
+state of its own does both steps in one fold. Spark keeps the state, and hands each fold the rows
+that one key has in one micro-batch; the feeds limit how large a micro-batch can be.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from lanewatch.properties import ALL_CARRIED
+
+# A game's heroes are hashed into this many state keys. One key per hero would spread a crowded
+# game best, but Spark's cost per key and batch far exceeds the work on an ordinary hero's rows.
+# A checkpoint is only valid for the number that it was started with.
+DEFAULT_LANES = 4
+
+BY_EVENT_TIME = ("micros", "seq")
+BY_ARRIVAL = ("seq",)
+HERO_MEMORY = {"heroes": "map<string, array<double>>"}
+
+Rows = dict[str, np.ndarray]
+
+
+@dataclass
+class Turn:
+    """What a fold works on: one key's ordered ``rows`` and its ``memory``, a set of named maps.
+
+    The fold changes ``memory`` in place, and a key whose maps are all empty is forgotten. A timed
+    fold also gets the ``watermark``, and may set ``wake_at`` to run again once the watermark is
+    past it, rows or no rows. Times are epoch microseconds.
+    """
+
+    rows: Rows
+    memory: dict[str, dict]
+    watermark: int | None = None
+    wake_at: int | None = None
+
+
+def lane(hero: Column | str, lanes: int) -> Column:
+    """The salt that spreads one game's heroes over ``lanes`` state keys."""
+    return F.pmod(F.xxhash64(hero), F.lit(lanes)).alias("lane")
+
+
+def message_columns(properties: Sequence[str]) -> list[str]:
+    """What :func:`follow_heroes` needs of a message in order to follow ``properties``."""
+    values = (f"double({name}) AS {name}" for name in properties)
+    return ["game", "name", "seq", "unix_micros(event_time) AS micros", "carried", *values]
+
+
+def fold_by_key(
+    stream: DataFrame,
+    keys: Sequence[str],
+    fold: Callable[[Turn], Iterable[Rows]],
+    *,
+    output: str,
+    memory: Mapping[str, str],
+    order: Sequence[str] = BY_EVENT_TIME,
+    timed: bool = False,
+) -> DataFrame:
+    """Run ``fold`` for each key and micro-batch. ``keys`` must start with ``game``.
+
+    The fold yields ``micros`` and the columns of the ``output`` schema, and ``memory`` gives the
+    type of each of its maps. The result has ``game``, those columns and ``event_time``.
+    """
+    names = list(memory)
+    inputs = [name for name, kind in stream.dtypes if name not in keys and kind != "timestamp"]
+
+    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
+        rows = concat([{name: chunk[name].to_numpy() for name in inputs} for chunk in chunks])
+        turn = Turn(
+            rows=in_order(rows, order),
+            memory=dict(zip(names, state.get)) if state.exists else {name: {} for name in names},
+            watermark=state.getCurrentWatermarkMs() * 1000 if timed else None,
+        )
+        results = list(fold(turn))
+        if any(turn.memory.values()):
+            state.update(tuple(turn.memory[name] for name in names))
+            if turn.wake_at is not None:
+                state.setTimeoutTimestamp(max(turn.wake_at // 1000, 1))
+        else:
+            state.remove()
+        if results:
+            yield pd.DataFrame({"game": key[0], **concat(results)})
+
+    folded = stream.groupBy(*keys).applyInPandasWithState(
+        update,
+        f"game bigint, micros bigint, {output}",
+        ", ".join(f"{name} {kind}" for name, kind in memory.items()),
+        "append",
+        GroupStateTimeout.EventTimeTimeout if timed else GroupStateTimeout.NoTimeout,
+    )
+    return folded.withColumn("event_time", F.timestamp_micros("micros")).drop("micros")
+
+
+def follow_heroes(
+    messages: Rows, heroes: dict[str, list[float]], properties: Sequence[str]
+) -> Iterator[Rows]:
+    """Apply ordered ``messages`` to the remembered ``heroes``, and yield each hero's snapshots.
+
+    Snapshots are the messages after which the hero is complete, with ``properties`` filled in
+    and ``previous_<property>`` from the snapshot before, or NaN. A hero is remembered as the bit
+    set of the properties seen so far, followed by the latest values.
+    """
+    for name, rows in split_by(messages, "name"):
+        seen_before, *values = heroes.get(name) or [0.0] * (1 + len(properties))
+        seen = np.bitwise_or.accumulate(np.append(seen_before, rows["carried"]).astype(np.int64))
+        complete = seen == ALL_CARRIED
+        heroes[name] = [float(seen[-1])]
+        for column, value in zip(properties, values):
+            history = forward_fill(value, rows[column])
+            heroes[name].append(float(history[-1]))
+            rows[column] = history[1:]
+            rows[f"previous_{column}"] = np.where(complete[:-1], history[:-1], np.nan)
+        if complete[-1]:
+            yield take(rows, slice(complete[1:].argmax(), None))
+
+
+def forward_fill(first: float, values: np.ndarray) -> np.ndarray:
+    """``first`` followed by ``values``, with each NaN replaced by the number before it."""
+    history = np.append(first, values)
+    return history[np.maximum.accumulate(np.where(np.isnan(history), 0, np.arange(len(history))))]
+
+
+def take(rows: Rows, selection: np.ndarray | slice | list[int]) -> Rows:
+    """The rows at ``selection``."""
+    return {name: column[selection] for name, column in rows.items()}
+
+
+def only(rows: Rows, *names: str) -> Rows:
+    """The columns called ``names``."""
+    return {name: rows[name] for name in names}
+
+
+def concat(parts: Sequence[Rows]) -> Rows:
+    """The rows of all ``parts``, which must be at least one."""
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
+def in_order(rows: Rows, order: Sequence[str]) -> Rows:
+    """The rows sorted by the columns ``order``."""
+    return take(rows, np.lexsort([rows[name] for name in reversed(order)]))
+
+
+def split_by(rows: Rows, column: str) -> Iterator[tuple[object, Rows]]:
+    """The rows of each non-null value of ``column``, in their order."""
+    codes, values = pd.factorize(rows[column])
+    by_code = np.argsort(codes, kind="stable")
+    bounds = np.searchsorted(codes[by_code], np.arange(len(values) + 1))
+    for code, value in enumerate(values.tolist()):
+        yield value, take(rows, by_code[bounds[code] : bounds[code + 1]])
