@@ -194,7 +194,7 @@ def kda_scoreboard_stream(
     job, folder = catalog.death_credits_stream, output_folder(spark, output, "scoreboard")
     scoreboard = UpsertSink(folder / "results", exchanges.SCORE_KEYS, exchanges.add_up_scores)
     run_job(spark, job, _recordings(data_dir, job), scoreboard, folder / "checkpoint")
-    return scoreboard.read(spark, f"{exchanges.SCORE_SCHEMA}, kda double")
+    return scoreboard.read(spark, exchanges.SCOREBOARD_SCHEMA)
 
 
 def hero_jobs_fanout_stream(

@@ -1,8 +1,9 @@
 -- Logged damage against lost health.
+-- Unicode's upper case of ß is SS, which DuckDB's upper() doesn't give by itself.
 -- uses: combat_events, hero_history
 WITH logged AS (
     SELECT game,
-        'DOTA_HERO_' || upper(coalesce(array_to_string(string_split(target, '_')[4:], ''), '')) AS hero_key,
+        'DOTA_HERO_' || upper(coalesce(array_to_string(string_split(replace(target, 'ß', 'ss'), '_')[4:], ''), '')) AS hero_key,
         sum(amount) AS damage
     FROM combat_events
     WHERE combat_type = 'damage' AND amount IS NOT NULL AND starts_with(target, 'npc_dota_hero')

@@ -51,7 +51,7 @@ def fit(rows: DataFrame, styles: int = STYLES, seed: int = 42) -> Sections:
         "scale": {trait: settle(scale) for trait, (_, scale) in zip(_TRAITS, moments)},
     }
     centres = [[0.0] * len(_TRAITS)]
-    if count:
+    if any(model["scale"].values()):
         # The first centres are drawn by position, so reruns need the same rows in the same places.
         vectors = (
             rows.repartition(count // _ROWS_PER_PARTITION + 1, *HERO)

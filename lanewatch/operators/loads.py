@@ -48,25 +48,37 @@ class LoadedTable:
 
 def cut_into_loads(feed: DataFrame, count: int) -> list[DataFrame]:
     """Split a recorded feed into ``count`` loads of about equal size, in ``seq`` order."""
-    shares = [(number + 1) / count for number in range(count)]
-    ends = feed.agg(F.percentile_approx("seq", shares, 100 * count)).first()[0] or []
-    seq = F.col("seq")
-    after_start = [F.lit(True), *(seq > end for end in ends[:-1])]
-    up_to_end = [*(seq <= end for end in ends[:-1]), F.lit(True)]
+    seq, first = F.col("seq"), feed.agg(F.min("seq")).first()[0]
+    if first is None or count < 2:
+        return [feed]
+    # Percentiles are computed in doubles, which would blur large neighbouring values of seq.
+    since_first = seq.cast("decimal(20)") - first
+    shares = [number / count for number in range(1, count)]
+    offsets = feed.agg(F.percentile_approx(since_first, shares, 100 * count)).first()[0]
+    ends = [first + int(offset) for offset in offsets]
+    after_start = [F.lit(True), *(seq > end for end in ends)]
+    up_to_end = [*(seq <= end for end in ends), F.lit(True)]
     return [feed.where(lower & upper) for lower, upper in zip(after_start, up_to_end)]
 
 
 def _summarize_heroes(records: DataFrame) -> DataFrame:
     """Every value is stored behind the time and seq of its message, so the greatest is newest."""
     stamp = ", ".join(EVENT_ORDER)
-    stamped = decode.hero_messages(records).selectExpr(
+    # Among messages that carry the same properties only the last matters, which is quick to find.
+    newest = (
+        decode.hero_messages(records)
+        .groupBy(*HERO, "carried")
+        .agg(F.max(F.struct(*EVENT_ORDER, *PROPERTY_COLUMNS)).alias("last"), F.count("*").alias("n"))
+        .select(*HERO, "last.*", "n")
+    )
+    stamped = newest.selectExpr(
         *HERO,
         *(
             f"if({name} IS NULL, NULL, struct({stamp}, {name} AS value)) AS {name}"
             for name in PROPERTY_COLUMNS
         ),
         f"struct({stamp}) AS last_message",
-        "1L AS messages",
+        "n AS messages",
     )
     return _merge_heroes(stamped)
 

@@ -16,7 +16,7 @@ def summaries(messages: DataFrame, hits: DataFrame) -> DataFrame:
     """One overview row per game that has a snapshot or a hit."""
     columns = ["health", "life_state"]
     messages = share(
-        messages.select(*HERO, *EVENT_ORDER, "carried", *columns, "team_number", "level")
+        messages.select(*HERO, *EVENT_ORDER, "carried", *columns, "team_number", "level"), *HERO
     )
     per_hero = (
         hero_snapshots(messages, columns, previous=columns)

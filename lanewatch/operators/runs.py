@@ -82,7 +82,8 @@ def timeline(events: DataFrame, stall_factor: float = 3.0) -> DataFrame:
             ["backwards"],
             next_time=ordered.previous("batch_time"),
             later_rows=ordered.total("input_rows").before(),
-        ).withColumn("batch_ms", millis_between("batch_time", "next_time"))
+        ).withColumn("batch_ms", millis_between("batch_time", "next_time")),
+        "run_id",
     )
     # The exact median keeps one counter per distinct duration. Durations add up to the length of
     # their run, so even a run of a year has no more than a quarter of a million distinct ones.
@@ -109,7 +110,8 @@ def scorecards(events: DataFrame, latencies: DataFrame) -> DataFrame:
     counts = share(
         latencies.where("run_id IS NOT NULL")
         .groupBy("run_id", "latency_ms")
-        .agg(F.count("*").alias("records"), F.count("latency_ms").alias("timed"))
+        .agg(F.count("*").alias("records"), F.count("latency_ms").alias("timed")),
+        "run_id",
     )
     totals = counts.groupBy("run_id").agg(F.sum("timed").alias("num_records"))
     figures = (

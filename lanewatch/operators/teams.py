@@ -87,7 +87,7 @@ def full_team_positions(
     Rows come only while exactly ``size`` names are known; one more silences the team for good.
     The roster is settled first, so that each member has a fixed slot to carry forward.
     """
-    seen = share(seen.select(*keys, "name", *order, "x", "y"))
+    seen = share(seen.select(*keys, "name", *order, "x", "y"), *keys)
     place = F.col("place")
     rosters = (
         first_members(seen, keys, order, size + 1)
@@ -98,8 +98,9 @@ def full_team_positions(
         )
         .where(F.size("members") == size)
     )
+    # Judging by the compressed feed's size, Spark would otherwise broadcast the sightings.
     slotted = (
-        seen.join(rosters, list(keys))
+        seen.join(rosters.hint("shuffle_hash"), list(keys))
         .where(F.isnull("overfull_since") | (F.struct(*order) < F.col("overfull_since")))
         .selectExpr(*keys, *order, "array_position(members, name) AS slot", "x", "y")
     )

@@ -38,6 +38,18 @@ def has_small_input(rows: DataFrame) -> bool:
     return sum(int(size) for size in sizes) < limit
 
 
-def share(rows: DataFrame) -> DataFrame:
-    """Prepare ``rows`` for several readers: store them, unless recomputing is cheaper."""
-    return rows if has_small_input(rows) else materialize(rows)
+def share(rows: DataFrame, *keys: str) -> DataFrame:
+    """Prepare ``rows`` for several readers in one query, most of which group them by ``keys``.
+
+    Large inputs are stored. Small ones just meet in one shuffle, whose output Spark reuses if all
+    readers take the same columns from it; packing the columns together makes sure that they do.
+    """
+    if not has_small_input(rows):
+        return materialize(rows)
+    packed = F.array(F.struct(*(name for name in rows.columns if name not in keys)))
+    return (
+        rows.select(*keys, packed.alias("_packed"))
+        .repartition(*keys)
+        .select(*keys, F.inline_outer("_packed"))
+        .select(*rows.columns)
+    )

@@ -1,5 +1,6 @@
 """Spark sessions and the settings this library prefers. A value the user has set always wins."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -7,6 +8,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_temporary_defaults_lock = threading.RLock()
+
 
 def build_session(
     app_name: str = "lanewatch",
@@ -30,13 +33,14 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
 
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply :func:`set_defaults` for the length of a ``with`` block."""
-    applied = set_defaults(spark, settings)
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
+    """Apply :func:`set_defaults` for the length of a ``with`` block, one thread at a time."""
+    with _temporary_defaults_lock:
+        applied = set_defaults(spark, settings)
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)
 
 
 def side_by_side(spark: SparkSession, action: Callable, items: Sequence) -> list:

@@ -31,6 +31,10 @@ class Folder:
         """The path from the root of its file system, without scheme and host."""
         return self._fs.makeQualified(self._root).toUri().getPath()
 
+    def is_local(self) -> bool:
+        """Whether the folder is reached through this machine's own file system."""
+        return self._fs.getUri().getScheme() == "file"
+
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""
         self._fs.mkdirs(self._root)

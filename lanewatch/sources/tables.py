@@ -24,9 +24,12 @@ SCHEMAS = {
     "xml_files": "doc_id bigint, file_path string, xml_text string",
 }
 
-# Feed lines shrink to about 14 bytes each in Parquet and are costly to decode, so Spark's
-# smallest input split of 4 MB would leave most cores idle on a modest table.
-_SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": str(256 * 1024)}
+# Feed lines compress to about a dozen bytes each but are costly to process. Spark's smallest input
+# split (4 MB) and shuffle partition (1 MB) would leave most cores idle on a modest table.
+_SCAN_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -17,6 +17,7 @@ from lanewatch.operators import decode, results, runs
 from lanewatch.session import side_by_side, temporary_defaults
 from lanewatch.sources.commits import Commits
 from lanewatch.sources.feeds import END_OF_FEED, Feed
+from lanewatch.sources.folders import Folder
 from lanewatch.sources.tables import SCHEMAS
 from lanewatch.streaming.catalog import COMBAT_FEED, HERO_FEED, StreamJob
 from lanewatch.streaming.sinks import RecordSink, Sink, TableSink, computed_once
@@ -88,7 +89,7 @@ def run_job(
     if log:
         log.add(runs.STARTED)
     try:
-        with temporary_defaults(spark, _stream_settings(spark)):
+        with temporary_defaults(spark, _stream_settings(spark, checkpoint)):
             for part, writer in writers.items():
                 queries.append(writer.start(checkpointLocation=f"{checkpoint}/{part}"))
         _wait(queries, time_limit, note_progress)
@@ -144,18 +145,23 @@ def measure_run(
     )
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     """Defaults for starting a stream. The checkpoint fixes the first two for good."""
-    store = "spark.sql.streaming.stateStore"
-    return {
+    setting, package = "spark.sql.streaming", "org.apache.spark.sql.execution.streaming"
+    defaults = {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        f"{store}.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{setting}.stateStore.providerClass": f"{package}.state.RocksDBStateStoreProvider",
+        f"{setting}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Merges a hot key's rows into sessions before the shuffle.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        f"{setting}.sessionWindow.merge.sessions.in.local.partition": "true",
     }
+    if Folder(spark, checkpoint).is_local():
+        # On local files, Spark's usual way starts several processes per rename, and its checksums
+        # repeat those that Hadoop keeps.
+        manager = f"{package}.checkpointing.FileSystemBasedCheckpointFileManager"
+        defaults[f"{setting}.checkpointFileManagerClass"] = manager
+        defaults[f"{setting}.checkpoint.fileChecksum.enabled"] = "false"
+    return defaults
 
 
 def _connect(job: StreamJob, rows: DataFrame, sink: Sink, checkpoint: str) -> DataStreamWriter:

@@ -6,10 +6,9 @@ from pathlib import Path
 import pytest
 
 from lanewatch.plans.graphs import TASK_EDGES_SETTING
-from lanewatch.plans.ordered import MIN_SLICE_SETTING
-from lanewatch.plans.reuse import SMALL_INPUT_SETTING
 from lanewatch.session import build_session
-from tests.support import settings
+from tests.odd_tables import odd_tables
+from tests.support import ALWAYS_SLICE, data_folder, settings
 
 
 @pytest.fixture(scope="session")
@@ -43,10 +42,16 @@ def many_games() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> str:
+    """A small data folder full of edge cases."""
+    return data_folder(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
 @pytest.fixture
 def sliced(spark):
     """Treat every input as large, and cut even small keys into slices."""
-    with settings(spark, {SMALL_INPUT_SETTING: "0", MIN_SLICE_SETTING: "2"}):
+    with settings(spark, ALWAYS_SLICE):
         yield
 
 

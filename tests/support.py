@@ -1,20 +1,27 @@
 """Helpers to build small data folders and to compare results."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewatch.jobs import sql
+from lanewatch.jobs import all_jobs, sql
+from lanewatch.plans.ordered import MIN_SLICE_SETTING
+from lanewatch.plans.reuse import SMALL_INPUT_SETTING
 from lanewatch.properties import PROPERTIES
 
 START = datetime(2024, 1, 1)
+ALWAYS_SLICE = {SMALL_INPUT_SETTING: "0", MIN_SLICE_SETTING: "2"}
 
 _INSTANT = pa.timestamp("us", "UTC")
 _RECORD = {"seq": pa.int64(), "shard": pa.int32(), "shard_offset": pa.int64()}
@@ -111,9 +118,9 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_same(result: DataFrame, wanted: pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, wanted: pa.Table) -> None:
     """Names, types and rows must agree, in any row order; doubles up to rounding."""
-    found = table_of(result)
+    found = result if isinstance(result, pa.Table) else table_of(result)
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in wanted.schema]
     assert found.num_rows == wanted.num_rows
     doubles = [field.name for field in wanted.schema if field.type == pa.float64()]
@@ -124,6 +131,45 @@ def assert_same(result: DataFrame, wanted: pa.Table) -> None:
             assert all(map(_close, row[len(exact) :], other[len(exact) :])), (row, other)
 
 
+def assert_near_best(
+    matches: Sequence[tuple], ids: np.ndarray, groups: np.ndarray, vectors: np.ndarray
+) -> None:
+    """Each of the sorted ``ids`` has a true match in another group; nine in ten a near-best one."""
+    own, own_group, other, other_group, distance = map(np.array, zip(*matches))
+    place = np.searchsorted(ids, other)
+    assert (own == ids).all() and (own_group == groups).all() and (ids[place] == other).all()
+    assert (other_group == groups[place]).all() and (other_group != groups).all()
+    assert np.allclose(distance, np.linalg.norm(vectors - vectors[place], axis=1), rtol=1e-12)
+    best = [
+        np.linalg.norm(vectors[groups != group] - vector, axis=1).min()
+        for group, vector in zip(groups[::7], vectors[::7])
+    ]
+    assert np.mean(distance[::7] <= 1.25 * np.array(best)) >= 0.9
+
+
+def run_together(tasks: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Future]:
+    """Finish all ``tasks``, several at a time, as small jobs mostly wait. Each gives a table."""
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(lambda run=run: table_of(run())) for name, run in tasks.items()}
+
+
+def run_jobs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    """:func:`run_together` for jobs by name."""
+    jobs = all_jobs()
+    return run_together({name: partial(jobs[name], spark, data_dir) for name in names})
+
+
+def selected(request: pytest.FixtureRequest) -> list[str]:
+    """The ``name`` parameters of those tests in this run that use the requesting fixture."""
+    return sorted(
+        {
+            item.callspec.params["name"]
+            for item in request.session.items
+            if request.fixturename in item.fixturenames and item.module is request.module
+        }
+    )
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
