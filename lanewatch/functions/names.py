@@ -10,15 +10,16 @@ HERO_KEY_PREFIX = "DOTA_HERO_"
 
 def is_hero(name: str) -> Column:
     """Whether the combat log's unit in column ``name`` is a hero."""
-    return F.col(name).startswith(COMBAT_HERO_PREFIX)
+    return F.expr(f"startswith({name}, '{COMBAT_HERO_PREFIX}')")
 
 
-def hero_key(name: Column | str) -> Column:
-    """The key under which both feeds' names for a hero meet.
+def hero_key(name: str) -> Column:
+    """The key under which both feeds' spellings of the hero in column ``name`` meet.
 
     The first three underscore-separated words say what kind of unit it is, and the rest name it.
     ``ent_unit_hero_BrellTiller`` and ``npc_dota_hero_brell_tiller`` both become
     ``DOTA_HERO_BRELLTILLER``.
     """
-    own_name = F.coalesce(F.get(F.split(name, "_", 4), 3), F.lit(""))
-    return F.concat(F.lit(HERO_KEY_PREFIX), F.upper(F.replace(own_name, F.lit("_"))))
+    own_name = f"replace(coalesce(get(split({name}, '_', 4), 3), ''), '_')"
+    # upper() follows the JVM's locale, and a Turkish one would put a dot on the I.
+    return F.expr(f"'{HERO_KEY_PREFIX}' || upper(replace({own_name}, 'i', 'I'))")

@@ -82,20 +82,20 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
 
 
-def json_string(value: Column) -> Column:
+def json_string(variant: str) -> Column:
     """A variant's text if it is a JSON string, else null."""
-    return F.when(F.to_json(value).startswith('"'), value.try_cast("string"))
+    return F.when(F.to_json(variant).startswith('"'), F.col(variant).try_cast("string"))
 
 
-def json_number(value: Column) -> Column:
+def json_number(variant: str) -> Column:
     """A variant's value if it is a JSON number, else null."""
-    return F.when(F.to_json(value).rlike("^-?[0-9]"), value.try_cast("double"))
+    return F.when(F.to_json(variant).rlike("^-?[0-9]"), F.col(variant).try_cast("double"))
 
 
-def json_integer(value: Column) -> Column:
+def json_integer(variant: str) -> Column:
     """A variant's value if it is a 64-bit integer, bare or in quotes, else null."""
-    is_bare_or_quoted = F.schema_of_variant(value).isin("BIGINT", "STRING")
-    return F.when(is_bare_or_quoted, parse_integer(value.try_cast("string")))
+    is_bare_or_quoted = F.schema_of_variant(variant).isin("BIGINT", "STRING")
+    return F.when(is_bare_or_quoted, F.expr(parse_integer(f"try_cast({variant} AS string)")))
 
 
 def _layout(schema: StructType) -> dict[str, StructField | dict[str, StructField]]:

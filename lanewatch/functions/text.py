@@ -1,26 +1,24 @@
-"""Strict parsing of slash-delimited feed lines. Unreadable tokens give null, never an error."""
+"""Strict parsing of slash-delimited feed lines. Unreadable tokens give null, never an error.
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+These take and return SQL expressions, so that a whole decoder reaches Spark in a few calls.
+"""
 
 # Spark's casts also accept white space, "NaN", "1d" and more, so tokens are matched first.
-_INTEGER = r"^[+-]?[0-9]+\z"
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_INTEGER = r"r'^[+-]?[0-9]+\z'"
+_DECIMAL = r"r'^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z'"
 
 
-def split_line(line: Column | str) -> Column:
+def split_line(line: str) -> str:
     """The tokens between slashes, without trailing empty ones; an empty line has one token."""
-    return F.split(F.rtrim(line, F.lit("/")), "/")
+    return f"split(trim(TRAILING '/' FROM {line}), '/')"
 
 
-def parse_integer(token: Column, data_type: str = "bigint") -> Column:
+def parse_integer(token: str, data_type: str = "bigint") -> str:
     """The value of an optional sign and ASCII digits, if it fits ``data_type``."""
-    return F.when(token.rlike(_INTEGER), token.try_cast(data_type))
+    return f"if({token} RLIKE {_INTEGER}, try_cast({token} AS {data_type}), NULL)"
 
 
-def parse_decimal(token: Column, data_type: str = "double") -> Column:
+def parse_decimal(token: str, data_type: str = "double") -> str:
     """The value of a number with optional fraction and exponent, if finite in ``data_type``."""
-    value = token.try_cast(data_type)
-    return F.when(token.rlike(_DECIMAL) & (F.abs(value) < math.inf), value)
+    value = f"try_cast({token} AS {data_type})"
+    return f"if({token} RLIKE {_DECIMAL} AND abs({value}) < double('Infinity'), {value}, NULL)"

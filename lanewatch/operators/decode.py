@@ -12,10 +12,7 @@ Combat lines::
 Nothing here shuffles or keeps state, so it serves tables and streams alike.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lanewatch.functions.text import parse_decimal, parse_integer, split_line
 from lanewatch.plans.reuse import evaluate_once
@@ -23,9 +20,9 @@ from lanewatch.properties import PROPERTIES
 
 INITIALIZE = "initialize"
 
-_HEADER_TOKENS = 3
-_UPDATE_TOKENS = 5
-_COMBAT_TOKENS = 5
+# An update's key and value, and the keys among an initialize's ``pairs`` that have a value.
+_KEY, _VALUE = "get(tokens, 3)", "get(tokens, 4)"
+_DISTINCT_KEYS = "array_distinct(filter(pairs, (token, i) -> i % 2 = 0 AND i + 1 < size(pairs)))"
 
 
 class RejectedRecordsError(ValueError):
@@ -38,15 +35,12 @@ def hero_messages(hero_feed: DataFrame) -> DataFrame:
     Each known property has a typed column, which is null unless the message carries it.
     ``carried`` is the bit set of those that it does carry.
     """
-    initialized = " | ".join(
-        f"if(get(numbers, {slot}) IS NULL, 0, {1 << slot})" for slot in range(len(PROPERTIES))
-    )
     return valid_hero_records(hero_feed).selectExpr(
         "seq",
         "game",
         "name",
         "record_time AS event_time",
-        f"if(slot >= 0, shiftleft(1, slot), {initialized}) AS carried",
+        "carried",
         *(
             f"{prop.data_type}(if(slot = {slot}, number, get(numbers, {slot}))) AS {prop.column}"
             for slot, prop in enumerate(PROPERTIES)
@@ -56,38 +50,34 @@ def hero_messages(hero_feed: DataFrame) -> DataFrame:
 
 def hero_envelopes(hero_feed: DataFrame) -> DataFrame:
     """One row per valid hero record: who it is about and how many distinct keys it carries."""
-    return _with_pairs(valid_hero_records(hero_feed)).select(
+    return valid_hero_records(hero_feed).selectExpr(
         "seq",
-        F.get("tokens", 0).alias("action"),
+        "get(tokens, 0) AS action",
         "game",
         "name",
-        F.col("record_time").alias("event_time"),
-        F.size(_distinct_keys("pairs")).alias("property_count"),
+        "record_time AS event_time",
+        f"if(pairs IS NULL, 1, size({_DISTINCT_KEYS})) AS property_count",
     )
 
 
 def hero_property_changes(hero_feed: DataFrame) -> DataFrame:
     """One row per valid hero record and distinct key it carries, with the value as sent."""
-
-    def change(key: Column, value: Column) -> Column:
-        return F.struct(key.alias("property"), value.alias("property_value"))
-
-    only_change = F.array(change(F.get("pairs", 0), F.get("pairs", 1)))
-    changes = F.when(F.size("pairs") == 2, only_change).otherwise(
-        F.transform(_distinct_keys("pairs"), lambda key: change(key, _last_value("pairs", key)))
-    )
-    records = _with_pairs(valid_hero_records(hero_feed))
+    updated = f"array(struct({_KEY} AS property, {_VALUE} AS property_value))"
+    initialized = f"""transform(
+        {_DISTINCT_KEYS}, key -> struct(key AS property, {_last_value("key")} AS property_value)
+    )"""
+    changes = f"if(pairs IS NULL, {updated}, {initialized})"
     return (
-        evaluate_once(records, changes=changes)
-        .select("seq", F.inline("changes"), "game", "name", "record_time")
-        .select(
+        evaluate_once(valid_hero_records(hero_feed), changes=changes)
+        .selectExpr("*", "inline(changes)")
+        .selectExpr(
             "seq",
             "property",
             "property_value",
-            F.array_contains(_known_keys(), F.col("property")).alias("is_known"),
+            f"array_contains({_known_keys()}, property) AS is_known",
             "game",
             "name",
-            F.col("record_time").alias("event_time"),
+            "record_time AS event_time",
         )
     )
 
@@ -136,28 +126,30 @@ def require_no_rejects(rejects: DataFrame) -> None:
 def _parse_hero_records(hero_feed: DataFrame) -> DataFrame:
     """Every hero record, with the ``reason`` why it is invalid or else null.
 
-    An update's known property is ``number``, at place ``slot`` of ``PROPERTIES``. An initialize
-    has ``numbers``, one per place. The two are kept apart because only the rare initialize needs
-    lambdas, which Spark interprets; updates stay in compiled code.
+    An update's known property is ``number``, at place ``slot`` of ``PROPERTIES``. An initialize has
+    its keys and values in turn as ``pairs``, and ``numbers``, one per place. The two are kept apart
+    because only the rare initialize needs lambdas, which Spark interprets rather than compiles.
     """
-    initializes = F.get("tokens", 0) == INITIALIZE
-    key, value = F.get("tokens", _HEADER_TOKENS), F.get("tokens", _HEADER_TOKENS + 1)
-    slot = F.when(~initializes, F.array_position(_known_keys(), key).cast("int") - 1)
+    initializes = f"get(tokens, 0) = '{INITIALIZE}'"
+    slot = f"if({initializes}, NULL, int(array_position({_known_keys()}, {_KEY})) - 1)"
     records = evaluate_once(hero_feed, tokens=split_line("payload"))
     records = evaluate_once(
         records,
-        too_short=F.size("tokens") < F.when(initializes, _HEADER_TOKENS).otherwise(_UPDATE_TOKENS),
-        game=parse_integer(F.get("tokens", 1)),
-        name=F.get("tokens", 2),
+        line_fault=_line_fault(needed_tokens=f"if({initializes}, 3, 5)"),
+        game=parse_integer("get(tokens, 1)"),
+        name="get(tokens, 2)",
         slot=slot,
-        number=F.when(slot >= 0, _number(key, value)),
-        initial_pairs=F.when(initializes, F.slice("tokens", _HEADER_TOKENS + 1, F.size("tokens"))),
+        number=f"if({slot} >= 0, {_number(_KEY, _VALUE)}, NULL)",
+        pairs=f"if({initializes}, slice(tokens, 4, size(tokens)), NULL)",
+    )
+    sent = f"if(pairs IS NULL, NULL, transform({_known_keys()}, key -> {_last_value('key')}))"
+    bits = f"aggregate(reverse({sent}), 0, (bits, value) -> 2 * bits + int(value IS NOT NULL))"
+    records = evaluate_once(
+        records,
+        numbers=f"zip_with({sent}, {_known_keys()}, (value, key) -> {_number('key', 'value')})",
+        carried=f"if(slot >= 0, shiftleft(1, slot), coalesce({bits}, 0))",
     )
-    values = F.transform(_known_keys(), lambda known: _last_value("initial_pairs", known))
-    numbers = F.zip_with(_known_keys(), values, _number)
-    records = evaluate_once(records, numbers=F.when(F.isnotnull("initial_pairs"), numbers))
-    has_bad_number = F.isnan("number") | F.array_contains("numbers", math.nan)
-    return records.withColumn("reason", _line_fault().when(has_bad_number, "bad_number"))
+    return _with_reason(records, bad_number="isnan(number) OR isnan(array_max(numbers))")
 
 
 def _parse_combat_records(combat_feed: DataFrame) -> DataFrame:
@@ -165,53 +157,48 @@ def _parse_combat_records(combat_feed: DataFrame) -> DataFrame:
     records = evaluate_once(combat_feed, tokens=split_line("payload"))
     records = evaluate_once(
         records,
-        too_short=F.size("tokens") < _COMBAT_TOKENS,
-        game=parse_integer(F.get("tokens", 0)),
-        amount=parse_decimal(F.get("tokens", 4)),
+        line_fault=_line_fault(needed_tokens="5"),
+        game=parse_integer("get(tokens, 0)"),
+        amount=parse_decimal("get(tokens, 4)"),
     )
-    return records.withColumn("reason", _line_fault())
+    return _with_reason(records)
 
 
-def _line_fault() -> Column:
-    return (
-        F.when(F.isnull("payload"), "null_payload")
-        .when(F.col("too_short"), "too_short")
-        .when(F.isnull("game"), "bad_game")
-    )
+def _line_fault(needed_tokens: str) -> str:
+    return f"""CASE
+        WHEN payload IS NULL THEN 'null_payload'
+        WHEN size(tokens) < {needed_tokens} THEN 'too_short'
+    END"""
+
+
+def _with_reason(records: DataFrame, bad_number: str = "false") -> DataFrame:
+    """Add the first fault that a record has as its ``reason``."""
+    value_fault = f"CASE WHEN game IS NULL THEN 'bad_game' WHEN {bad_number} THEN 'bad_number' END"
+    return records.selectExpr("*", f"coalesce(line_fault, {value_fault}) AS reason")
 
 
 def _rejects(records: DataFrame, feed: str) -> DataFrame:
-    return records.where("reason IS NOT NULL").select(
-        F.lit(feed).alias("feed"), "seq", "record_time", "payload", "reason"
+    return records.where("reason IS NOT NULL").selectExpr(
+        f"'{feed}' AS feed", "seq", "record_time", "payload", "reason"
     )
 
 
-def _known_keys(data_type: str | None = None) -> Column:
+def _known_keys(data_type: str | None = None) -> str:
     keys = [f"'{prop.key}'" for prop in PROPERTIES if data_type in (None, prop.data_type)]
-    return F.expr(f"array({', '.join(keys)})")
+    return f"array({', '.join(keys)})"
 
 
-def _number(key: Column, token: Column) -> Column:
+def _number(key: str, token: str) -> str:
     """A known property's value as a double, which holds both types exactly; NaN if it is unfit."""
-    value = F.when(
-        F.array_contains(_known_keys("float"), key), parse_decimal(token, "float").cast("double")
-    ).otherwise(parse_integer(token, "int").cast("double"))
-    return F.when(F.isnotnull(token), F.coalesce(value, F.lit(math.nan)))
-
-
-def _with_pairs(records: DataFrame) -> DataFrame:
-    """Add ``pairs``: the keys and values that a record carries, in turn."""
-    length = F.when(F.get("tokens", 0) == INITIALIZE, F.size("tokens")).otherwise(2)
-    return records.withColumn("pairs", F.slice("tokens", _HEADER_TOKENS + 1, length))
-
-
-def _distinct_keys(pairs: str) -> Column:
-    """The keys among ``pairs``, not counting a last one that has no value."""
-    keys = F.filter(pairs, lambda _, place: (place % 2 == 0) & (place + 1 < F.size(pairs)))
-    return F.when(F.size(pairs) == 2, F.slice(pairs, 1, 1)).otherwise(F.array_distinct(keys))
-
-
-def _last_value(pairs: str, key: Column) -> Column:
-    """The last value that ``pairs`` gives for ``key``, or null."""
-    values = F.filter(pairs, lambda _, place: (place % 2 == 1) & (F.get(pairs, place - 1) == key))
-    return F.try_element_at(values, F.lit(-1))
+    value = f"""if(
+        array_contains({_known_keys("float")}, {key}),
+        double({parse_decimal(token, "float")}),
+        double({parse_integer(token, "int")})
+    )"""
+    return f"if({token} IS NULL, NULL, coalesce({value}, double('NaN')))"
+
+
+def _last_value(key: str) -> str:
+    """The last value that an initialize's ``pairs`` give for ``key``, or null."""
+    values = f"filter(pairs, (token, i) -> i % 2 = 1 AND get(pairs, i - 1) = {key})"
+    return f"try_element_at({values}, -1)"

@@ -54,8 +54,8 @@ def measures(topic: DataFrame) -> DataFrame:
     objects = _with_record(topic, fields).where("record IS NOT NULL")
     described = evaluate_once(
         objects.select("seq", "record"),
-        game=records.json_integer(F.col("record.game")),
-        hero=F.coalesce(*(records.json_string(F.col(f"record.{name}")) for name in HERO_FIELDS)),
+        game=records.json_integer("record.game"),
+        hero=F.coalesce(*(records.json_string(f"record.{name}") for name in HERO_FIELDS)),
         event_time=records.parse_instant(F.col("record.eventTime")),
     )
     pairs = ", ".join(f"'{name}', record.{name}" for name in MEASURE_FIELDS)
@@ -63,7 +63,7 @@ def measures(topic: DataFrame) -> DataFrame:
         "*", f"stack({len(MEASURE_FIELDS)}, {pairs}) AS (measure, value)"
     ).where("value IS NOT NULL")
     return (
-        evaluate_once(present, measure_value=records.json_number(F.col("value")))
+        evaluate_once(present, measure_value=records.json_number("value"))
         .where("measure_value IS NOT NULL")
         .select("seq", "measure", "measure_value", "game", "hero", "event_time")
     )

@@ -9,15 +9,18 @@ SMALL_INPUT_SETTING = "spark.lanewatch.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 64 * 1024 * 1024
 
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly ``columns`` so that later filters read them instead of recomputing them.
+def evaluate_once(rows: DataFrame, **columns: Column | str) -> DataFrame:
+    """Add costly ``columns``, which may be SQL, so that later filters don't recompute them.
 
     Catalyst pushes a filter through a projection by pasting the projected expression into it,
     once per use. It can't do that through a generator, so the columns leave a one-row generator.
     """
-    fields = [column.alias(name) for name, column in columns.items()]
+    fields = [
+        F.expr(f"{column} AS {name}") if isinstance(column, str) else column.alias(name)
+        for name, column in columns.items()
+    ]
     packed = rows.withColumn("_packed", F.array(F.struct(*fields)))
-    return packed.select(*rows.columns, F.inline_outer("_packed"))
+    return packed.selectExpr("* EXCEPT (_packed)", "inline_outer(_packed)")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

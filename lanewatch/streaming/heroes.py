@@ -25,7 +25,7 @@ from lanewatch.properties import (
     TEAM_SIZE,
 )
 from lanewatch.streaming import state
-from lanewatch.streaming.state import BY_EVENT_TIME, DEFAULT_LANES, HERO_MEMORY, Rows, Turn
+from lanewatch.streaming.state import BY_EVENT_TIME, HERO_MEMORY, Rows, Turn
 
 SILENCE = 2 * MINUTE
 
@@ -34,7 +34,6 @@ def hero_snapshots(
     messages: DataFrame,
     columns: Sequence[str] = PROPERTY_COLUMNS,
     order: Sequence[str] = BY_EVENT_TIME,
-    lanes: int = DEFAULT_LANES,
 ) -> DataFrame:
     """The property ``columns`` of a hero after each message, once all its properties are set."""
 
@@ -43,17 +42,17 @@ def hero_snapshots(
             yield state.only(snapshots, "micros", "seq", "name", *columns)
 
     typed_columns = (f"{name} {PROPERTY_TYPES[name]}" for name in columns)
-    return state.fold_by_key(
-        messages.selectExpr(*state.message_columns(columns)).select("*", state.lane("name", lanes)),
-        ["game", "lane"],
+    return state.fold_by_game(
+        messages.selectExpr(*state.message_columns(columns)),
         fold,
+        split_on=["name"],
         output=", ".join(["seq bigint", "name string", *typed_columns]),
         memory=HERO_MEMORY,
         order=order,
     ).select("seq", *HERO, *columns, "event_time")
 
 
-def record_snapshots(messages: DataFrame, lanes: int = DEFAULT_LANES) -> DataFrame:
+def record_snapshots(messages: DataFrame) -> DataFrame:
     """The snapshots that set a hero's attribute record within its game."""
 
     def fold(turn: Turn) -> Iterator[Rows]:
@@ -68,11 +67,10 @@ def record_snapshots(messages: DataFrame, lanes: int = DEFAULT_LANES) -> DataFra
             kept = state.only(snapshots, "micros", "seq", "name", *ATTRIBUTE_COLUMNS)
             yield state.take(kept, setters)
 
-    columns = state.message_columns(ATTRIBUTE_COLUMNS)
-    return state.fold_by_key(
-        messages.selectExpr(*columns).select("*", state.lane("name", lanes)),
-        ["game", "lane"],
+    return state.fold_by_game(
+        messages.selectExpr(*state.message_columns(ATTRIBUTE_COLUMNS)),
         fold,
+        split_on=["name"],
         output="seq bigint, name string, strength float, agility float, intellect float",
         memory=HERO_MEMORY | {"records": "map<string, double>"},
     )
@@ -94,9 +92,8 @@ def team_levels(messages: DataFrame) -> DataFrame:
             changes = state.take(state.only(snapshots, "micros", "seq", "team_number"), [*totals])
             yield changes | {"total_level": np.array([*totals.values()], np.int64)}
 
-    return state.fold_by_key(
+    return state.fold_by_game(
         messages.selectExpr(*state.message_columns(columns)),
-        ["game"],
         fold,
         output="seq bigint, team_number int, total_level bigint",
         memory=HERO_MEMORY | {"teams": "map<int, map<string, int>>"},
@@ -125,9 +122,8 @@ def team_positions(messages: DataFrame, size: int = TEAM_SIZE) -> DataFrame:
                 rows = state.only(snapshots, "micros", "seq", "team_number")
                 yield state.take(rows | dict(zip(coordinates, tracks)), ~np.isnan(tracks).any(0))
 
-    folded = state.fold_by_key(
+    folded = state.fold_by_game(
         messages.selectExpr(*state.message_columns(SIGHTING_COLUMNS)),
-        ["game"],
         fold,
         output=", ".join(["seq bigint", "team_number int", *(f"{c} double" for c in coordinates)]),
         memory=HERO_MEMORY | {"teams": "map<int, map<string, array<double>>>"},

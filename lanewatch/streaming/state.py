@@ -1,8 +1,12 @@
 """The keyed state that the order-dependent streams share.
 
 Spark allows one ``applyInPandasWithState`` per query, so a job that follows hero snapshots with
-state of its own does both steps in one fold. Spark keeps the state, and hands each fold the rows
-that one key has in one micro-batch; the feeds limit how large a micro-batch can be.
+state of its own does both steps in one fold. Spark keeps the state, and hands over the rows that
+one key has in one micro-batch; the feeds limit how large a micro-batch can be.
+
+A state key is not a hero. Spark's cost per key and batch is some twenty times the work on an
+ordinary hero's rows. So the heroes of a block of neighbouring games are hashed into a few lanes,
+and each lane is a key. That leaves a few dozen heroes per key, and still salts a crowded game.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -10,29 +14,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lanewatch.properties import ALL_CARRIED
 
-# A game's heroes are hashed into this many state keys. One key per hero would spread a crowded
-# game best, but Spark's cost per key and batch far exceeds the work on an ordinary hero's rows.
-# A checkpoint is only valid for the number that it was started with.
-DEFAULT_LANES = 4
-
 BY_EVENT_TIME = ("micros", "seq")
 BY_ARRIVAL = ("seq",)
 HERO_MEMORY = {"heroes": "map<string, array<double>>"}
 
+# These two lay out the state, so changing them invalidates existing checkpoints.
+_GAMES_PER_BLOCK = 32
+_LANES_PER_BLOCK = 8
+
 Rows = dict[str, np.ndarray]
 
 
 @dataclass
 class Turn:
-    """What a fold works on: one key's ordered ``rows`` and its ``memory``, a set of named maps.
+    """What a fold works on: ordered ``rows`` of one game, and its ``memory``, a set of named maps.
 
-    The fold changes ``memory`` in place, and a key whose maps are all empty is forgotten. A timed
+    The fold changes ``memory`` in place, and a game whose maps are all empty is forgotten. A timed
     fold also gets the ``watermark``, and may set ``wake_at`` to run again once the watermark is
     past it, rows or no rows. Times are epoch microseconds.
     """
@@ -43,60 +46,75 @@ class Turn:
     wake_at: int | None = None
 
 
-def lane(hero: Column | str, lanes: int) -> Column:
-    """The salt that spreads one game's heroes over ``lanes`` state keys."""
-    return F.pmod(F.xxhash64(hero), F.lit(lanes)).alias("lane")
-
-
 def message_columns(properties: Sequence[str]) -> list[str]:
     """What :func:`follow_heroes` needs of a message in order to follow ``properties``."""
     values = (f"double({name}) AS {name}" for name in properties)
     return ["game", "name", "seq", "unix_micros(event_time) AS micros", "carried", *values]
 
 
-def fold_by_key(
+def fold_by_game(
     stream: DataFrame,
-    keys: Sequence[str],
     fold: Callable[[Turn], Iterable[Rows]],
     *,
     output: str,
     memory: Mapping[str, str],
+    split_on: Sequence[str] = (),
     order: Sequence[str] = BY_EVENT_TIME,
     timed: bool = False,
 ) -> DataFrame:
-    """Run ``fold`` for each key and micro-batch. ``keys`` must start with ``game``.
+    """Run ``fold`` for each game and micro-batch.
 
-    The fold yields ``micros`` and the columns of the ``output`` schema, and ``memory`` gives the
-    type of each of its maps. The result has ``game``, those columns and ``event_time``.
+    Rows that differ in the columns ``split_on`` may be folded apart, each part with a memory of
+    its own. ``memory`` gives the type of each map. The fold yields ``micros`` and the columns of
+    the ``output`` schema; the result has ``game``, those columns and ``event_time``.
     """
-    names = list(memory)
-    inputs = [name for name, kind in stream.dtypes if name not in keys and kind != "timestamp"]
+    inputs = [name for name, kind in stream.dtypes if kind != "timestamp"]
 
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
+    def update(_, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = concat([{name: chunk[name].to_numpy() for name in inputs} for chunk in chunks])
-        turn = Turn(
-            rows=in_order(rows, order),
-            memory=dict(zip(names, state.get)) if state.exists else {name: {} for name in names},
-            watermark=state.getCurrentWatermarkMs() * 1000 if timed else None,
-        )
-        results = list(fold(turn))
-        if any(turn.memory.values()):
-            state.update(tuple(turn.memory[name] for name in names))
-            if turn.wake_at is not None:
-                state.setTimeoutTimestamp(max(turn.wake_at // 1000, 1))
-        else:
-            state.remove()
+        games = state.get[0] if state.exists else {}
+        watermark = state.getCurrentWatermarkMs() * 1000 if timed else None
+        woken = {game: take(rows, []) for game, time in _alarms(games) if time < watermark}
+        results = []
+        for game, own_rows in (woken | dict(split_by(in_order(rows, order), "game"))).items():
+            _, *maps = games.pop(game, None) or (None, *({} for _ in memory))
+            turn = Turn(own_rows, dict(zip(memory, maps)), watermark)
+            results += [{"game": np.full(len(part["micros"]), game), **part} for part in fold(turn)]
+            if any(turn.memory.values()):
+                games[game] = (turn.wake_at, *turn.memory.values())
+        _save(state, games)
         if results:
-            yield pd.DataFrame({"game": key[0], **concat(results)})
-
-    folded = stream.groupBy(*keys).applyInPandasWithState(
-        update,
-        f"game bigint, micros bigint, {output}",
-        ", ".join(f"{name} {kind}" for name, kind in memory.items()),
-        "append",
-        GroupStateTimeout.EventTimeTimeout if timed else GroupStateTimeout.NoTimeout,
+            yield pd.DataFrame(concat(results), copy=False)
+
+    block = f"game - pmod(game, {_GAMES_PER_BLOCK})"
+    lane = f"pmod(xxhash64({', '.join(['game', *split_on])}), {_LANES_PER_BLOCK})"
+    maps = ", ".join(f"{name}: {kind}" for name, kind in memory.items())
+    return (
+        stream.selectExpr("*", f"{block} + {lane} AS state_key")
+        .groupBy("state_key")
+        .applyInPandasWithState(
+            update,
+            f"game bigint, micros bigint, {output}",
+            f"games map<bigint, struct<wake_at: bigint, {maps}>>",
+            "append",
+            GroupStateTimeout.EventTimeTimeout if timed else GroupStateTimeout.NoTimeout,
+        )
+        .withColumn("event_time", F.timestamp_micros("micros"))
+        .drop("micros")
     )
-    return folded.withColumn("event_time", F.timestamp_micros("micros")).drop("micros")
+
+
+def _alarms(games: dict[int, tuple]) -> list[tuple[int, int]]:
+    return [(game, stored[0]) for game, stored in games.items() if stored[0] is not None]
+
+
+def _save(state: GroupState, games: dict[int, tuple]) -> None:
+    if not games:
+        state.remove()
+        return
+    state.update((games,))
+    if alarms := _alarms(games):
+        state.setTimeoutTimestamp(max(min(time for _, time in alarms) // 1000, 1))
 
 
 def follow_heroes(

@@ -186,7 +186,8 @@ def test_attack_efficiency_waits_for_late_gains_and_then_forgets(spark, tmp_path
     settled = [(at(100), 2.0), (at(191), 3.0)]
     assert deliver(hero_feed=late_gain, combat_feed=late_hit) == settled
 
-    memory = state_of(spark, live.checkpoint).select("value.groupState.*").collect()
+    games = F.inline(F.map_values("value.groupState.games"))
+    memory = state_of(spark, live.checkpoint).select(games).collect()
     assert [key for row in memory for key in row.gains] == []
     assert [len(hits) for row in memory for hits in row.hits.values()] == [1]
 
