@@ -27,8 +27,8 @@ def attack_efficiency_backfill(
 
     The rows agree with the live job's, and late records count at their own time.
     """
-    gains = heroes.health_gains(read_messages(spark, data_dir))
-    efficiency = exchanges.attack_efficiency(read_hits(spark, data_dir), gains)
+    hits, messages = read_hits(spark, data_dir), read_messages(spark, data_dir)
+    efficiency = exchanges.attack_efficiency(hits, messages)
     return publish(efficiency, output_folder(spark, output, "efficiency").path)
 
 

@@ -117,6 +117,21 @@ def primary_attribute_stream(
     return _replay(spark, data_dir, catalog.primary_attribute_stream, TableSink, output, display)
 
 
+def primary_attribute_by_game_stream(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
+) -> DataFrame:
+    """Announce each new attribute record of a hero within its own game."""
+    job = catalog.primary_attribute_by_game_stream
+    return _replay(spark, data_dir, job, TableSink, output, display)
+
+
+def health_gains_stream(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
+) -> DataFrame:
+    """Publish every rise in a hero's health as it happens."""
+    return _replay(spark, data_dir, catalog.health_gains_stream, TableSink, output, display)
+
+
 def team_positions_stream(
     spark: SparkSession,
     data_dir: str,
@@ -134,6 +149,13 @@ def team_positions_stream(
     return _replay(spark, data_dir, job, TableSink, output, display)
 
 
+def team_positions_by_game_stream(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
+) -> DataFrame:
+    """Publish the five current positions of each team of every game on every change."""
+    return team_positions_stream(spark, data_dir, output=output, display=display, per_game=True)
+
+
 def territory_area_stream(
     spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
 ) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions.times import micros
 from lanewatch.models import linear
-from lanewatch.operators.snapshots import hero_snapshots
+from lanewatch.operators.snapshots import hero_cuts, hero_snapshots
 from lanewatch.plans import ordered
-from lanewatch.properties import ALIVE, HERO
+from lanewatch.properties import ALIVE, EVENT_ORDER, HERO
 
 WARNING_TIME = timedelta(seconds=10)
 
@@ -22,31 +22,19 @@ _FEATURES = {
 
 def examples(messages: DataFrame, warning_time: timedelta = WARNING_TIME) -> DataFrame:
     """Features and label per living snapshot. Features look back, and only the label ahead."""
-    snapshots = hero_snapshots(
-        messages, ["life_state", "health", "level"], previous=["health"]
-    ).selectExpr(
-        "seq",
-        *HERO,
-        "unix_micros(event_time) AS now",
-        f"life_state = {ALIVE} AS alive",
-        "health < previous_health AS hurt",
-        "health",
-        "level",
-    )
+    snapshots = hero_snapshots(messages, ["life_state", "health", "level"], previous=["health"])
+    cuts = hero_cuts(messages)
     with_past = ordered.scan(
-        snapshots,
+        snapshots.withColumn("now", F.unix_micros("event_time")),
         HERO,
-        ["now", "seq"],
+        EVENT_ORDER,
+        cuts,
         peak_health=ordered.maximum("health"),
-        last_hurt=ordered.maximum(F.expr("if(hurt, now, NULL)")),
-    )
-    with_future = ordered.scan(
-        with_past.selectExpr("*", "~now AS time_backwards", "~seq AS seq_backwards"),
-        HERO,
-        ["time_backwards", "seq_backwards"],
-        next_death=ordered.latest(F.expr("if(alive, NULL, now)")),
+        last_hurt=ordered.maximum(F.expr("if(health < previous_health, now, NULL)")),
     )
-    return with_future.where("alive").select(
+    next_death = ordered.latest(F.expr(f"if(life_state = {ALIVE}, NULL, now)"))
+    labelled = ordered.scan(with_past, HERO, EVENT_ORDER, cuts, backwards=True, next_death=next_death)
+    return labelled.where(F.col("life_state") == ALIVE).select(
         "seq",
         *HERO,
         linear.held_out(),

@@ -11,11 +11,11 @@ from lanewatch.models import linear
 from lanewatch.operators.exchanges import hit_states
 
 _FEATURES = {
-    "log_nominal_damage": "log1p(greatest(attacker.damage_min / 2 + attacker.damage_max / 2, 0))",
-    "log_attacker_level": "log1p(greatest(attacker.level, 0))",
-    "target_is_known": "double(target IS NOT NULL)",
-    "log_target_agility": "log1p(greatest(target.agility, 0))",
-    "log_target_level": "log1p(greatest(target.level, 0))",
+    "log_nominal_damage": "log1p(greatest(attacker_damage_min / 2 + attacker_damage_max / 2, 0))",
+    "log_attacker_level": "log1p(greatest(attacker_level, 0))",
+    "target_is_known": "double(target_level IS NOT NULL)",
+    "log_target_agility": "log1p(greatest(target_agility, 0))",
+    "log_target_level": "log1p(greatest(target_level, 0))",
 }
 # The exponential of anything larger is infinite.
 _MAX_LOG_AMOUNT = 709.0
@@ -26,7 +26,7 @@ def examples(hits: DataFrame, messages: DataFrame) -> DataFrame:
     columns = ["level", "damage_min", "damage_max", "agility"]
     return (
         hit_states(hits.where("amount > 0"), messages, columns)
-        .where("attacker IS NOT NULL")
+        .where("attacker_level IS NOT NULL")
         .select(
             "seq",
             "game",

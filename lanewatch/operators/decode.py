@@ -132,11 +132,9 @@ def _parse_hero_records(hero_feed: DataFrame) -> DataFrame:
     """
     initializes = f"get(tokens, 0) = '{INITIALIZE}'"
     slot = f"if({initializes}, NULL, int(array_position({_known_keys()}, {_KEY})) - 1)"
-    records = evaluate_once(hero_feed, tokens=split_line("payload"))
     records = evaluate_once(
-        records,
+        _split_lines(hero_feed, game_place=2),
         line_fault=_line_fault(needed_tokens=f"if({initializes}, 3, 5)"),
-        game=parse_integer("get(tokens, 1)"),
         name="get(tokens, 2)",
         slot=slot,
         number=f"if({slot} >= 0, {_number(_KEY, _VALUE)}, NULL)",
@@ -154,16 +152,20 @@ def _parse_hero_records(hero_feed: DataFrame) -> DataFrame:
 
 def _parse_combat_records(combat_feed: DataFrame) -> DataFrame:
     """Every combat record, with the ``reason`` why it is invalid or else null."""
-    records = evaluate_once(combat_feed, tokens=split_line("payload"))
     records = evaluate_once(
-        records,
+        _split_lines(combat_feed, game_place=1),
         line_fault=_line_fault(needed_tokens="5"),
-        game=parse_integer("get(tokens, 0)"),
         amount=parse_decimal("get(tokens, 4)"),
     )
     return _with_reason(records)
 
 
+def _split_lines(feed: DataFrame, game_place: int) -> DataFrame:
+    """Add ``game`` and then ``tokens``, so that a filter on games spares the other lines' split."""
+    game = f"substring_index(substring_index(payload, '/', {game_place}), '/', -1)"
+    return evaluate_once(evaluate_once(feed, game=parse_integer(game)), tokens=split_line("payload"))
+
+
 def _line_fault(needed_tokens: str) -> str:
     return f"""CASE
         WHEN payload IS NULL THEN 'null_payload'

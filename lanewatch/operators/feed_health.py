@@ -10,6 +10,7 @@ from lanewatch.functions.names import hero_key
 from lanewatch.functions.times import HOUR, floor_time, millis_between, utc_date, utc_hour_label
 from lanewatch.plans import ordered
 from lanewatch.plans.reuse import materialize
+from lanewatch.plans.slices import find_cuts
 from lanewatch.properties import HERO
 
 ALL_TIME = "all"
@@ -23,12 +24,9 @@ def label_feeds(feeds: Mapping[str, DataFrame], *columns: str) -> DataFrame:
 
 def lateness(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed and UTC day, how many records arrived behind a newer one, and by how much."""
-    records = ordered.scan(
-        label_feeds(feeds, "seq", "record_time"),
-        ["feed"],
-        ["seq"],
-        newest=ordered.maximum("record_time"),
-    )
+    records = label_feeds(feeds, "seq", "record_time")
+    cuts = find_cuts(records, ["feed"], ["seq"])
+    records = ordered.scan(records, ["feed"], ["seq"], cuts, newest=ordered.maximum("record_time"))
     late_ms = millis_between("record_time", "newest")
     return records.groupBy("feed", utc_date("record_time").alias("record_day")).agg(
         F.count("*").alias("records"),
@@ -42,15 +40,12 @@ def lateness(feeds: Mapping[str, DataFrame]) -> DataFrame:
 def offset_gaps(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The stretches of offsets missing from each shard, with the record times on either side."""
     shard = ["feed", "shard"]
-    offsets = (
-        label_feeds(feeds, "shard", "shard_offset", "record_time")
-        .groupBy(*shard, "shard_offset")
-        .agg(F.min("record_time").alias("time_after"))
-    )
+    records = label_feeds(feeds, "shard", "shard_offset", "record_time")
     neighbours = ordered.scan(
-        offsets,
+        records.groupBy(*shard, "shard_offset").agg(F.min("record_time").alias("time_after")),
         shard,
         ["shard_offset"],
+        find_cuts(records, shard, ["shard_offset"]),
         offset_before=ordered.previous("shard_offset"),
         time_before=ordered.previous("time_after"),
     )

@@ -57,18 +57,21 @@ def skirmishes(hits: DataFrame, pause: timedelta = SKIRMISH_PAUSE) -> DataFrame:
     ties = sides.groupBy(F.col("game").alias("graph"), "seq").agg(
         F.min("bout").alias("source"), F.max("bout").alias("target")
     )
-    labels = connected_components(ties).selectExpr("node AS bout", "component AS skirmish_id")
+    labels = connected_components(ties).selectExpr("node AS bout", "component")
     # Every hit is here twice, once for each side.
     return (
         sides.join(labels, "bout")
-        .groupBy("skirmish_id", "game")
+        .groupBy("component")
         .agg(
+            F.min("seq").alias("skirmish_id"),
+            F.any_value("game").alias("game"),
             F.min("combat_time").alias("first_time"),
             F.max("combat_time").alias("last_time"),
             F.expr("count(*) div 2").alias("hits"),
             F.count_distinct("hero_key").alias("heroes"),
             F.sum(F.col("amount") / 2).alias("damage_total"),
         )
+        .drop("component")
     )
 
 

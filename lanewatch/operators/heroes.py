@@ -4,7 +4,7 @@ Functions that take ``messages`` take the rows of ``decode.hero_messages`` and r
 properties they need.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import timedelta
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lanewatch.functions.geometry import distance, world_point
 from lanewatch.functions.names import hero_key
 from lanewatch.functions.times import MINUTE, millis_between
-from lanewatch.operators.snapshots import hero_snapshots, merge_instants
+from lanewatch.operators.snapshots import hero_cuts, hero_snapshots
 from lanewatch.plans import ordered
 from lanewatch.properties import (
     ALIVE,
@@ -59,8 +59,7 @@ def deaths(messages: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 
 def level_history(messages: DataFrame) -> DataFrame:
     """One row per unbroken period in which a hero held one level."""
-    snapshots = hero_snapshots(messages, ["level", "xp"], previous=["level"])
-    return _stretches(snapshots, F.col("level"), F.col("previous_level")).selectExpr(
+    return _stretches(messages, "level", label=lambda level: level).selectExpr(
         "start.seq AS first_seq",
         *HERO,
         "label AS level",
@@ -73,11 +72,9 @@ def level_history(messages: DataFrame) -> DataFrame:
 
 def lives(messages: DataFrame) -> DataFrame:
     """One row per life, from the first living snapshot to the death that ends it, if any."""
-    snapshots = hero_snapshots(messages, ["life_state", "xp"], previous=["life_state"])
-    alive, was_alive = F.col("life_state") == ALIVE, F.col("previous_life_state") == ALIVE
     # Living and dead stretches alternate, so every second stretch is a life.
     return (
-        _stretches(snapshots, alive, was_alive)
+        _stretches(messages, "life_state", label=lambda state: state == ALIVE)
         .where("label")
         .selectExpr(
             *HERO,
@@ -90,27 +87,28 @@ def lives(messages: DataFrame) -> DataFrame:
     )
 
 
-def _stretches(snapshots: DataFrame, label: Column, previous_label: Column) -> DataFrame:
-    """One row per longest run of a hero's snapshots with the same ``label``, numbered from 1."""
-    marked = snapshots.select(
+def _stretches(messages: DataFrame, column: str, label: Callable[[Column], Column]) -> DataFrame:
+    """One row per longest run of a hero's snapshots with the same ``label`` of ``column``."""
+    now, before = label(F.col(column)), label(F.col(f"previous_{column}"))
+    marked = hero_snapshots(messages, [column, "xp"], previous=[column]).select(
         *HERO,
         *EVENT_ORDER,
         "xp",
-        label.alias("label"),
-        (~label.eqNullSafe(previous_label)).cast("bigint").alias("stretch"),
+        now.alias("label"),
+        (~now.eqNullSafe(before)).cast("bigint").alias("starts"),
     )
     snapshot = F.struct(*EVENT_ORDER, "xp")
     stretches = (
-        ordered.scan(marked, HERO, EVENT_ORDER, stretch=ordered.total("stretch"))
+        ordered.scan(marked, HERO, EVENT_ORDER, hero_cuts(messages), stretch=ordered.total("starts"))
         .groupBy(*HERO, "stretch", "label")
         .agg(
             F.min(snapshot).alias("start"),
             F.max(snapshot)["xp"].alias("final_xp"),
             F.count("*").alias("snapshots"),
         )
-        .withColumn("backwards", -F.col("stretch"))
     )
-    return ordered.scan(stretches, HERO, ["backwards"], next_start=ordered.previous("start"))
+    following = ordered.previous("start")
+    return ordered.scan(stretches, HERO, ["stretch"], backwards=True, next_start=following)
 
 
 def steps(messages: DataFrame) -> DataFrame:
@@ -119,9 +117,7 @@ def steps(messages: DataFrame) -> DataFrame:
     ``length`` is null unless the hero is alive at both ends, so a respawn is no step.
     """
     columns = ["life_state", *POSITION_COLUMNS]
-    snapshots = hero_snapshots(
-        merge_instants(messages, columns), columns, previous=[*columns, "event_time"]
-    )
+    snapshots = hero_snapshots(messages, columns, [*columns, "event_time"], per_instant=True)
     walked = F.expr(f"life_state = {ALIVE} AND previous_life_state = {ALIVE}")
     return snapshots.select(
         *HERO,

@@ -73,13 +73,13 @@ def timeline(events: DataFrame, stall_factor: float = 3.0) -> DataFrame:
         .distinct()
         .groupBy("run_id", F.col("event_time").alias("batch_time"))
         .agg(F.sum("num_input_rows").alias("input_rows"))
-        .withColumn("backwards", -F.unix_micros("batch_time"))
     )
     batches = share(
         ordered.scan(
             batches,
             ["run_id"],
-            ["backwards"],
+            ["batch_time"],
+            backwards=True,
             next_time=ordered.previous("batch_time"),
             later_rows=ordered.total("input_rows").before(),
         ).withColumn("batch_ms", millis_between("batch_time", "next_time")),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.plans import ordered
+from lanewatch.plans.slices import Cuts, find_cuts
 from lanewatch.properties import ALL_CARRIED, EVENT_ORDER, HERO, PROPERTY_COLUMNS
 
 
@@ -13,13 +14,16 @@ def hero_snapshots(
     messages: DataFrame,
     columns: Sequence[str] = PROPERTY_COLUMNS,
     previous: Sequence[str] = (),
-    order: Sequence[str] = EVENT_ORDER,
+    per_instant: bool = False,
 ) -> DataFrame:
     """The state of a hero after each of its messages, from the moment all properties are set.
 
     Returns ``seq, game, name``, the property ``columns`` and ``event_time``. For each column in
     ``previous``, ``previous_<column>`` is its value in the hero's preceding snapshot, or null in
     the first. It comes from the same pass, so comparing neighbours costs no second sort.
+
+    One move is sent as several messages. ``per_instant`` skips the half-way states, and keeps only
+    the snapshot after a hero's last message of each instant.
     """
     known = ordered.all_bits("carried")
     running = {"known": known} | {name: ordered.latest(name) for name in columns}
@@ -27,7 +31,9 @@ def hero_snapshots(
         running["known_before"] = known.before()
         running |= {f"previous_{name}": ordered.previous(name) for name in previous}
     needed = dict.fromkeys([*HERO, *EVENT_ORDER, "carried", *columns, *previous])
-    states = ordered.scan(messages.select(*needed), HERO, order, **running)
+    changes = messages.select(*needed)
+    changes = _merge_instants(changes) if per_instant else changes
+    states = ordered.scan(changes, HERO, EVENT_ORDER, hero_cuts(messages), **running)
     return states.where(F.col("known") == ALL_CARRIED).selectExpr(
         "seq",
         *HERO,
@@ -40,27 +46,29 @@ def hero_snapshots(
     )
 
 
-def merge_instants(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Merge a hero's messages of one instant into a single message that has the last one's seq.
-
-    One move is sent as several messages. Snapshots of merged messages skip the half-way states.
-    """
-    return messages.groupBy(*HERO, "event_time").agg(
-        F.max("seq").alias("seq"),
-        F.bit_or("carried").alias("carried"),
-        *(ordered.last_non_null(F.col(name), F.col("seq")).alias(name) for name in columns),
-    )
+def hero_cuts(messages: DataFrame) -> Cuts:
+    """Where to cut the history of each hot hero, for scans over its messages or snapshots."""
+    return find_cuts(messages, HERO, EVENT_ORDER)
 
 
 def final_snapshots(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``game, name`` and the ``columns`` of each hero's last snapshot, without sorting anything."""
-    position = F.struct(*EVENT_ORDER)
     return (
         messages.groupBy(*HERO)
         .agg(
             F.bit_or("carried").alias("known"),
-            *(ordered.last_non_null(F.col(name), position).alias(name) for name in columns),
+            *(ordered.last_non_null(name, EVENT_ORDER) for name in columns),
         )
         .where(F.col("known") == ALL_CARRIED)
         .drop("known")
     )
+
+
+def _merge_instants(messages: DataFrame) -> DataFrame:
+    """Merge a hero's messages of one instant into a single message that has the last one's seq."""
+    columns = [name for name in messages.columns if name in PROPERTY_COLUMNS]
+    return messages.groupBy(*HERO, "event_time").agg(
+        F.max("seq").alias("seq"),
+        F.bit_or("carried").alias("carried"),
+        *(ordered.last_non_null(name, ["seq"]) for name in columns),
+    )

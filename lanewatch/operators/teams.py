@@ -10,6 +10,7 @@ from lanewatch.functions.times import MINUTE, floor_time
 from lanewatch.operators.snapshots import hero_snapshots
 from lanewatch.plans import ordered
 from lanewatch.plans.reuse import share
+from lanewatch.plans.slices import Cuts, find_cuts
 from lanewatch.properties import (
     ALIVE,
     EVENT_ORDER,
@@ -81,13 +82,15 @@ def full_team_positions(
     keys: Sequence[str] = TEAM,
     order: Sequence[str] = EVENT_ORDER,
     size: int = TEAM_SIZE,
+    cuts: Cuts | None = None,
 ) -> DataFrame:
     """A team's latest ``positions``, by member name, after each of its :func:`sightings`.
 
     Rows come only while exactly ``size`` names are known; one more silences the team for good.
     The roster is settled first, so that each member has a fixed slot to carry forward.
     """
-    seen = share(seen.select(*keys, "name", *order, "x", "y"), *keys)
+    cuts = find_cuts(seen, keys, order) if cuts is None else cuts
+    seen = share(seen.select(*keys, "name", *order, "x", "y"), *keys, balanced=not cuts)
     place = F.col("place")
     rosters = (
         first_members(seen, keys, order, size + 1)
@@ -98,9 +101,9 @@ def full_team_positions(
         )
         .where(F.size("members") == size)
     )
-    # Judging by the compressed feed's size, Spark would otherwise broadcast the sightings.
+    # Unless they are stored, Spark sizes the sightings by the compressed feed and broadcasts them.
     slotted = (
-        seen.join(rosters.hint("shuffle_hash"), list(keys))
+        seen.join(rosters if cuts else rosters.hint("shuffle_hash"), list(keys))
         .where(F.isnull("overfull_since") | (F.struct(*order) < F.col("overfull_since")))
         .selectExpr(*keys, *order, "array_position(members, name) AS slot", "x", "y")
     )
@@ -109,13 +112,14 @@ def full_team_positions(
         for slot in range(1, size + 1)
         for axis in "xy"
     }
-    filled = ordered.scan(slotted, keys, order, **coordinates).dropna(subset=list(coordinates))
-    return gather_positions(filled.drop("slot", "x", "y"), size)
+    filled = ordered.scan(slotted, keys, order, cuts, **coordinates)
+    return gather_positions(filled.dropna(subset=list(coordinates)).drop("slot", "x", "y"), size)
 
 
 def team_positions(messages: DataFrame) -> DataFrame:
     """:func:`full_team_positions` for every team of every game."""
-    return full_team_positions(sightings(hero_snapshots(messages, SIGHTING_COLUMNS)))
+    seen = sightings(hero_snapshots(messages, SIGHTING_COLUMNS))
+    return full_team_positions(seen, cuts=find_cuts(messages, ["game"], EVENT_ORDER))
 
 
 def coordinate_columns(size: int = TEAM_SIZE) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions import geometry
 from lanewatch.functions.times import MINUTE, floor_time, millis_between
-from lanewatch.operators.snapshots import hero_snapshots, merge_instants
+from lanewatch.operators.snapshots import hero_snapshots
 from lanewatch.plans import ordered
 from lanewatch.plans.neighbours import nearest_in_other_group
 from lanewatch.plans.reuse import evaluate_once
@@ -131,7 +131,7 @@ def intrusions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     columns = ["team_number", "life_state", *POSITION_COLUMNS]
     first, second = TEAMS
     enemy = f"CASE team_number WHEN {first} THEN {second} WHEN {second} THEN {first} END"
-    sightings = hero_snapshots(merge_instants(messages, columns), columns).select(
+    sightings = hero_snapshots(messages, columns, per_instant=True).select(
         *HERO,
         *EVENT_ORDER,
         F.expr(f"coalesce({enemy}, team_number) AS team_number"),
@@ -144,8 +144,9 @@ def intrusions(messages: DataFrame, positions: DataFrame) -> DataFrame:
         last_per_instant(positions),
         "event_time",
         TEAM,
-        "positions",
+        ["positions"],
         same_instant=True,
+        sources=(messages, messages),
     )
     intrudes = F.col("can_intrude") & geometry.strictly_inside("hull", "point")
     judged = geometry.with_hull(facing, "positions").select(

@@ -1,19 +1,18 @@
 """Running values over the ordered rows of each key, without sending a hot key to one task.
 
 A plain window sorts all rows of a key in a single task. :func:`scan` gives the same answer, but
-first cuts every hot key into slices of consecutive rows:
+cuts every hot key into slices of consecutive rows:
 
-1. Keys with more than their share of the rows are found by a count.
-2. Their rows are range-partitioned on key and order. Each range is a slice, so slices are even
-   however the rows bunch up in time.
-3. Each slice is reduced to one summary row, and a window over the summaries gives the running
-   values at the start of each slice.
-4. These values go in front of their slice as a seed row, and one window per slice does the rest.
+1. A sample shows which keys hold more than a task's share, and where to cut them. Cuts fall between
+   rows, not between times, so slices are even however the rows bunch up.
+2. Each slice is reduced to one summary row before any shuffle. A window over the summaries gives
+   the running values at the start of each slice.
+3. These values go in front of their slice as a seed row, and one window per slice does the rest.
 
-Ordinary keys pass through step 4 only. Inputs that are small as a whole skip the search.
+The sample only decides how work is spread, never the result. Without hot keys, what is left is the
+plain window; an input that is no more than one task's share as a whole isn't even sampled.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -21,13 +20,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lanewatch.plans.reuse import has_small_input, materialize
+from lanewatch.plans.reuse import materialize
+from lanewatch.plans.sizes import has_small_input
+from lanewatch.plans.slices import SLICE, Cuts, find_cuts
 
-MIN_SLICE_SETTING = "spark.lanewatch.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 200_000
-
-_SLICES_PER_PARTITION = 2
-_SLICE = "_slice"
 _IS_SEED = "_is_seed"
 
 
@@ -36,12 +32,11 @@ class Running:
     """An aggregate of ``value`` over the rows so far.
 
     ``combine`` must give the same result over partial results as over the rows themselves.
-    ``summarize(value, position)`` stands in for it on unordered rows, if order matters to it.
     """
 
     value: Column | str
     combine: Callable[[Column | str], Column]
-    summarize: Callable[[Column, Column], Column] | None = None
+    depends_on_order: bool = False
     includes_current: bool = True
 
     def before(self) -> "Running":
@@ -57,7 +52,7 @@ class Running:
 
 def latest(value: Column | str) -> Running:
     """The most recent non-null value."""
-    return Running(value, partial(F.last, ignorenulls=True), last_non_null)
+    return Running(value, partial(F.last, ignorenulls=True), depends_on_order=True)
 
 
 def previous(value: Column | str) -> Running:
@@ -80,99 +75,64 @@ def all_bits(value: Column | str) -> Running:
     return Running(value, F.bit_or)
 
 
-def last_non_null(value: Column, position: Column) -> Column:
-    """Aggregate: the non-null ``value`` with the greatest ``position``."""
-    return F.max_by(value, F.when(value.isNotNull(), position))
+def last_non_null(value: str, order: Sequence[str], backwards: bool = False) -> Column:
+    """Aggregate: the non-null ``value`` that comes last in ``order``, or first if ``backwards``."""
+    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+    pick = "min_by" if backwards else "max_by"
+    return F.expr(f"{pick}({value}, if({value} IS NULL, NULL, {position})) AS {value}")
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **running: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    cuts: Cuts | None = None,
+    /,
+    *,
+    backwards: bool = False,
+    **running: Running,
 ) -> DataFrame:
-    """Add or replace the ``running`` columns, taking each key's rows in ascending ``order``.
+    """Add or replace the ``running`` columns, taking each key's rows in ``order``.
 
-    ``order`` should tell all rows of a key apart: rows that tie can't be put in different slices.
-    On a large input this runs Spark jobs right away, so select only the columns you need first.
+    ``cuts`` come from ``slices.find_cuts`` for the same order. Without them, a large input is first
+    stored so that it can be sampled; that suits rows that are already condensed.
     """
-    if not has_small_input(rows):
+    if cuts is None and not has_small_input(rows):
         rows = materialize(rows)
-        hot_keys, slices = _find_hot_keys(rows, keys)
-        if slices:
-            return _scan_in_slices(rows, keys, order, running, hot_keys, slices)
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns({name: column.over(window) for name, column in running.items()})
-
+        cuts = find_cuts(rows, keys, order)
+    direction = F.desc if backwards else F.asc
+    if not cuts:
+        return _over(rows, Window.partitionBy(*keys).orderBy(*map(direction, order)), running)
 
-def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, int]:
-    """The keys that outgrow a slice, and the number of slices that they fill.
-
-    A slice is never smaller than a fixed share of all rows, so there are at most
-    ``_SLICES_PER_PARTITION`` hot keys per shuffle partition, whatever the size of the data.
-    """
-    spark = rows.sparkSession
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")),
-        spark.sparkContext.defaultParallelism,
+    kept = dict.fromkeys([*rows.columns, *running])
+    inputs = {f"_input_{name}": _as_column(column.value) for name, column in running.items()}
+    running = {name: replace(column, value=f"_input_{name}") for name, column in running.items()}
+    rows = rows.withColumns(inputs)
+    summaries = (
+        cuts.with_slice(cuts.hot_rows(rows))
+        .groupBy(*keys, SLICE)
+        .agg(*(_summary(column, order, backwards) for column in running.values()))
     )
-    row_count = rows.count()
-    slice_rows = max(
-        int(spark.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
-        math.ceil(row_count / (_SLICES_PER_PARTITION * partitions)),
+    earlier_slices = Window.partitionBy(*keys).orderBy(direction(SLICE))
+    seeds = _over(summaries, earlier_slices, {c.value: c.before() for c in running.values()})
+    # Stored, or each scan in a chain would double the plan.
+    seeds = materialize(seeds.withColumn(_IS_SEED, F.lit(True)))
+    seeded = cuts.with_slice(rows).unionByName(seeds, allowMissingColumns=True)
+    window = Window.partitionBy(*keys, SLICE).orderBy(
+        F.asc_nulls_last(_IS_SEED), *map(direction, order)
     )
-    if row_count <= slice_rows:
-        return None, 0
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > slice_rows)
-    found = sizes.toArrow()
-    slices = math.ceil(sum(found["count"].to_pylist()) / slice_rows)
-    return spark.createDataFrame(found, sizes.schema).select(*keys), slices
+    return _over(seeded, window, running).where(F.isnull(_IS_SEED)).select(*kept)
 
 
-def _scan_in_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    running: Mapping[str, Running],
-    hot_keys: DataFrame,
-    slices: int,
-) -> DataFrame:
-    inputs = {f"_input_{name}": column.value for name, column in running.items()}
-    running = {name: replace(column, value=f"_input_{name}") for name, column in running.items()}
-    rows = rows.withColumns(
-        {name: F.col(value) if isinstance(value, str) else value for name, value in inputs.items()}
-    )
-    ordinary = rows.join(F.broadcast(hot_keys), list(keys), "left_anti")
-    # Range bounds come from a sample, so the slices are stored for both readers to agree on them.
-    sliced = materialize(
-        rows.join(F.broadcast(hot_keys), list(keys), "left_semi")
-        .repartitionByRange(slices, *keys, *order)
-        .withColumn(_SLICE, F.spark_partition_id())
-    )
-    seeds = _slice_seeds(sliced, keys, order, list(running.values()))
-    window = Window.partitionBy(*keys, _SLICE).orderBy(F.asc_nulls_last(_IS_SEED), *order)
-    kept = [name for name in dict.fromkeys([*rows.columns, *running]) if name not in inputs]
-    return (
-        ordinary.unionByName(sliced, allowMissingColumns=True)
-        .unionByName(seeds, allowMissingColumns=True)
-        .withColumns({name: column.over(window) for name, column in running.items()})
-        .where(F.col(_IS_SEED).isNull())
-        .select(*kept)
-    )
+def _over(rows: DataFrame, window: WindowSpec, running: Mapping[str, Running]) -> DataFrame:
+    return rows.withColumns({name: column.over(window) for name, column in running.items()})
 
 
-def _slice_seeds(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], running: Sequence[Running]
-) -> DataFrame:
-    """One row per key and slice, holding the aggregates of all of the key's earlier slices."""
-
-    def summary(column: Running) -> Column:
-        if column.summarize is None:
-            return column.combine(column.value)
-        return column.summarize(F.col(column.value), F.struct(*order))
-
-    earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    return (
-        sliced.groupBy(*keys, _SLICE)
-        .agg(*(summary(column).alias(column.value) for column in running))
-        .withColumns({column.value: column.before().over(earlier_slices) for column in running})
-        .withColumn(_IS_SEED, F.lit(True))
-    )
+def _summary(column: Running, order: Sequence[str], backwards: bool) -> Column:
+    if column.depends_on_order:
+        return last_non_null(column.value, order, backwards)
+    return column.combine(column.value).alias(column.value)
+
+
+def _as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

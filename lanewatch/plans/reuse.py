@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewatch.plans.sizes import has_small_input
 from lanewatch.sources.folders import scratch_folder
 
-SMALL_INPUT_SETTING = "spark.lanewatch.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 64 * 1024 * 1024
-
 
 def evaluate_once(rows: DataFrame, **columns: Column | str) -> DataFrame:
     """Add costly ``columns``, which may be SQL, so that later filters don't recompute them.
@@ -30,24 +28,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether all the tables that ``rows`` reads are together no more than one task's share.
-
-    This looks at file sizes only and runs no job. Sources of unknown size count as large.
-    """
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size()))
-    return sum(int(size) for size in sizes) < limit
-
-
-def share(rows: DataFrame, *keys: str) -> DataFrame:
+def share(rows: DataFrame, *keys: str, balanced: bool = False) -> DataFrame:
     """Prepare ``rows`` for several readers in one query, most of which group them by ``keys``.
 
-    Large inputs are stored. Small ones just meet in one shuffle, whose output Spark reuses if all
-    readers take the same columns from it; packing the columns together makes sure that they do.
+    If the input is small, or known to be ``balanced`` over its keys, the rows meet in one shuffle.
+    Spark reuses its output if all readers take the same columns, which packing them ensures.
+    Otherwise a hot key could swamp that shuffle, and the rows are stored instead.
     """
-    if not has_small_input(rows):
+    if not (balanced or has_small_input(rows)):
         return materialize(rows)
     packed = F.array(F.struct(*(name for name in rows.columns if name not in keys)))
     return (

@@ -50,4 +50,3 @@ INITIAL_LEVEL = -1
 HERO = ("game", "name")
 TEAM = ("game", "team_number")
 EVENT_ORDER = ("event_time", "seq")
-ARRIVAL_ORDER = ("seq",)

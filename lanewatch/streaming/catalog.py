@@ -170,7 +170,27 @@ def team_levels_stream(hero_feed: DataFrame) -> DataFrame:
 )
 def primary_attribute_stream(hero_feed: DataFrame) -> DataFrame:
     """Announce each new attribute record of a hero, across games."""
-    return heroes.record_snapshots(decode.hero_messages(hero_feed))
+    return heroes.attribute_records(decode.hero_messages(hero_feed))
+
+
+@_job(
+    HERO_FEED,
+    schema="seq bigint, game bigint, name string, attribute string, record_value float, "
+    "event_time timestamp",
+)
+def primary_attribute_by_game_stream(hero_feed: DataFrame) -> DataFrame:
+    """Announce each new attribute record of a hero within its game."""
+    return heroes.attribute_records(decode.hero_messages(hero_feed))
+
+
+@_job(
+    HERO_FEED,
+    schema="seq bigint, game bigint, name string, hero_key string, hp_change bigint, "
+    "event_time timestamp",
+)
+def health_gains_stream(hero_feed: DataFrame) -> DataFrame:
+    """Give every rise in a hero's health."""
+    return heroes.health_gains(decode.hero_messages(hero_feed))
 
 
 @_job(

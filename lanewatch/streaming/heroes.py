@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.functions.geometry import CELL_SIZE, MAP_TOP
+from lanewatch.functions.names import hero_key
 from lanewatch.functions.times import MINUTE, interval
 from lanewatch.operators.heroes import beat_record
 from lanewatch.operators.teams import SIGHTING_COLUMNS, coordinate_columns, gather_positions
@@ -19,6 +20,7 @@ from lanewatch.properties import (
     ATTRIBUTE_COLUMNS,
     EVENT_ORDER,
     HERO,
+    INITIAL_HEALTH,
     INITIAL_LEVEL,
     PROPERTY_COLUMNS,
     PROPERTY_TYPES,
@@ -41,39 +43,62 @@ def hero_snapshots(
         for snapshots in state.follow_heroes(turn.rows, turn.memory["heroes"], columns):
             yield state.only(snapshots, "micros", "seq", "name", *columns)
 
-    typed_columns = (f"{name} {PROPERTY_TYPES[name]}" for name in columns)
     return state.fold_by_game(
         messages.selectExpr(*state.message_columns(columns)),
         fold,
         split_on=["name"],
-        output=", ".join(["seq bigint", "name string", *typed_columns]),
+        output=_snapshot_types(columns),
         memory=HERO_MEMORY,
         order=order,
     ).select("seq", *HERO, *columns, "event_time")
 
 
-def record_snapshots(messages: DataFrame) -> DataFrame:
-    """The snapshots that set a hero's attribute record within its game."""
+def health_gains(messages: DataFrame) -> DataFrame:
+    """Every rise in a hero's health, as ``hp_change``."""
+
+    def fold(turn: Turn) -> Iterator[Rows]:
+        for gains in follow_gains(turn):
+            yield state.only(gains, "micros", "seq", "name", "hp_change")
+
+    return state.fold_by_game(
+        messages.selectExpr(*state.message_columns(["health"])),
+        fold,
+        split_on=["name"],
+        output={"seq": "bigint", "name": "string", "hp_change": "bigint"},
+        memory=HERO_MEMORY,
+    ).withColumn("hero_key", hero_key("name"))
+
+
+def follow_gains(turn: Turn) -> Iterator[Rows]:
+    """Within a fold that follows ``health``: each hero's snapshots with an ``hp_change`` above 0."""
+    for snapshots in state.follow_heroes(turn.rows, turn.memory["heroes"], ["health"]):
+        change = snapshots["health"] - np.nan_to_num(snapshots["previous_health"], nan=INITIAL_HEALTH)
+        yield state.take(snapshots | {"hp_change": change.astype(np.int64)}, change > 0)
+
+
+def attribute_records(messages: DataFrame) -> DataFrame:
+    """The snapshots that set a hero's record in its game, with ``attribute`` and ``record_value``."""
 
     def fold(turn: Turn) -> Iterator[Rows]:
         records = turn.memory["records"]
         for snapshots in state.follow_heroes(turn.rows, turn.memory["heroes"], ATTRIBUTE_COLUMNS):
-            name, setters = snapshots["name"][0], []
+            name, beaten = snapshots["name"][0], {}
             attributes = zip(*(snapshots[column].tolist() for column in ATTRIBUTE_COLUMNS))
             for row, values in enumerate(attributes):
                 attribute, records[name] = beat_record(records.get(name, 0.0), values)
                 if attribute:
-                    setters.append(row)
+                    beaten[row] = attribute
             kept = state.only(snapshots, "micros", "seq", "name", *ATTRIBUTE_COLUMNS)
-            yield state.take(kept, setters)
+            yield state.take(kept, [*beaten]) | {"attribute": np.array([*beaten.values()], object)}
 
+    values = " ".join(f"WHEN '{column}' THEN {column}" for column in ATTRIBUTE_COLUMNS)
     return state.fold_by_game(
         messages.selectExpr(*state.message_columns(ATTRIBUTE_COLUMNS)),
         fold,
         split_on=["name"],
-        output="seq bigint, name string, strength float, agility float, intellect float",
+        output=_snapshot_types(ATTRIBUTE_COLUMNS) | {"attribute": "string"},
         memory=HERO_MEMORY | {"records": "map<string, double>"},
-    )
+    ).selectExpr("*", f"CASE attribute {values} END AS record_value")
 
 
 def team_levels(messages: DataFrame) -> DataFrame:
@@ -95,7 +120,7 @@ def team_levels(messages: DataFrame) -> DataFrame:
     return state.fold_by_game(
         messages.selectExpr(*state.message_columns(columns)),
         fold,
-        output="seq bigint, team_number int, total_level bigint",
+        output={"seq": "bigint", "team_number": "int", "total_level": "bigint"},
         memory=HERO_MEMORY | {"teams": "map<int, map<string, int>>"},
     )
 
@@ -125,7 +150,7 @@ def team_positions(messages: DataFrame, size: int = TEAM_SIZE) -> DataFrame:
     folded = state.fold_by_game(
         messages.selectExpr(*state.message_columns(SIGHTING_COLUMNS)),
         fold,
-        output=", ".join(["seq bigint", "team_number int", *(f"{c} double" for c in coordinates)]),
+        output={"seq": "bigint", "team_number": "int"} | dict.fromkeys(coordinates, "double"),
         memory=HERO_MEMORY | {"teams": "map<int, map<string, array<double>>>"},
     )
     return gather_positions(folded, size)
@@ -146,6 +171,10 @@ def silences(messages: DataFrame, longest_gap: timedelta = SILENCE) -> DataFrame
     )
 
 
+def _snapshot_types(columns: Sequence[str]) -> dict[str, str]:
+    return {"seq": "bigint", "name": "string"} | {name: PROPERTY_TYPES[name] for name in columns}
+
+
 def _follow_teams(turn: Turn, columns: Sequence[str]) -> Iterator[tuple[dict, Rows]]:
     """For each team of a game, what is remembered of its members and its ordered snapshots."""
     per_hero = list(state.follow_heroes(turn.rows, turn.memory["heroes"], columns))

@@ -152,6 +152,8 @@ def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         f"{setting}.stateStore.providerClass": f"{package}.state.RocksDBStateStoreProvider",
         f"{setting}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Spark sends a key's whole state along with every Arrow batch of its rows.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "200000",
         # Merges a hot key's rows into sessions before the shuffle.
         f"{setting}.sessionWindow.merge.sessions.in.local.partition": "true",
     }

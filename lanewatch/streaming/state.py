@@ -15,7 +15,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lanewatch.properties import ALL_CARRIED
@@ -28,6 +27,9 @@ HERO_MEMORY = {"heroes": "map<string, array<double>>"}
 _GAMES_PER_BLOCK = 32
 _LANES_PER_BLOCK = 8
 
+_PARCEL_ROWS = 2048
+_NUMPY_TYPES = {"int": int, "bigint": int, "float": float, "double": float, "string": object}
+
 Rows = dict[str, np.ndarray]
 
 
@@ -56,7 +58,7 @@ def fold_by_game(
     stream: DataFrame,
     fold: Callable[[Turn], Iterable[Rows]],
     *,
-    output: str,
+    output: Mapping[str, str],
     memory: Mapping[str, str],
     split_on: Sequence[str] = (),
     order: Sequence[str] = BY_EVENT_TIME,
@@ -65,10 +67,11 @@ def fold_by_game(
     """Run ``fold`` for each game and micro-batch.
 
     Rows that differ in the columns ``split_on`` may be folded apart, each part with a memory of
-    its own. ``memory`` gives the type of each map. The fold yields ``micros`` and the columns of
-    the ``output`` schema; the result has ``game``, those columns and ``event_time``.
+    its own. ``memory`` gives the type of each map, and ``output`` that of each column which the
+    fold yields besides ``micros``. The result has ``game``, those columns and ``event_time``.
     """
     inputs = [name for name, kind in stream.dtypes if kind != "timestamp"]
+    outputs = {"game": "bigint", "micros": "bigint", **output}
 
     def update(_, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = concat([{name: chunk[name].to_numpy() for name in inputs} for chunk in chunks])
@@ -84,7 +87,7 @@ def fold_by_game(
                 games[game] = (turn.wake_at, *turn.memory.values())
         _save(state, games)
         if results:
-            yield pd.DataFrame(concat(results), copy=False)
+            yield _pack(concat(results), outputs)
 
     block = f"game - pmod(game, {_GAMES_PER_BLOCK})"
     lane = f"pmod(xxhash64({', '.join(['game', *split_on])}), {_LANES_PER_BLOCK})"
@@ -94,16 +97,30 @@ def fold_by_game(
         .groupBy("state_key")
         .applyInPandasWithState(
             update,
-            f"game bigint, micros bigint, {output}",
+            ", ".join(f"{name} array<{kind}>" for name, kind in outputs.items()),
             f"games map<bigint, struct<wake_at: bigint, {maps}>>",
             "append",
             GroupStateTimeout.EventTimeTimeout if timed else GroupStateTimeout.NoTimeout,
         )
-        .withColumn("event_time", F.timestamp_micros("micros"))
-        .drop("micros")
+        .selectExpr("struct(*) AS parcel")
+        .repartition(stream.sparkSession.sparkContext.defaultParallelism)
+        .select("parcel.*")
+        .selectExpr(f"inline_outer(arrays_zip({', '.join(outputs)}))")
+        .selectExpr("game", *output, "timestamp_micros(micros) AS event_time")
     )
 
 
+def _pack(rows: Rows, types: Mapping[str, str]) -> pd.DataFrame:
+    """Results leave Python as parcels of arrays, which costs far less than row by row.
+
+    Parcels are also cheap to deal out again, so a busy key's task needn't encode and write them.
+    """
+    starts = range(0, len(rows["micros"]), _PARCEL_ROWS)
+    columns = {name: rows[name].astype(_NUMPY_TYPES[kind]) for name, kind in types.items()}
+    parcels = [[column[i : i + _PARCEL_ROWS].tolist() for column in columns.values()] for i in starts]
+    return pd.DataFrame(parcels, columns=list(columns), dtype=object)
+
+
 def _alarms(games: dict[int, tuple]) -> list[tuple[int, int]]:
     return [(game, stored[0]) for game, stored in games.items() if stored[0] is not None]
 

@@ -16,12 +16,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewatch.jobs import all_jobs, sql
-from lanewatch.plans.ordered import MIN_SLICE_SETTING
-from lanewatch.plans.reuse import SMALL_INPUT_SETTING
+from lanewatch.plans.sizes import TASK_INPUT_SETTING
 from lanewatch.properties import PROPERTIES
 
 START = datetime(2024, 1, 1)
-ALWAYS_SLICE = {SMALL_INPUT_SETTING: "0", MIN_SLICE_SETTING: "2"}
+ALWAYS_SLICE = {TASK_INPUT_SETTING: "1"}
 
 _INSTANT = pa.timestamp("us", "UTC")
 _RECORD = {"seq": pa.int64(), "shard": pa.int32(), "shard_offset": pa.int64()}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.plans import graphs, ordered, temporal
 from lanewatch.plans.neighbours import nearest_in_other_group
-from lanewatch.plans.reuse import has_small_input
+from lanewatch.plans.sizes import has_small_input
 from lanewatch.sources.tables import read_table
 from tests.support import assert_near_best, at, rows_of, settings
 
@@ -25,7 +25,8 @@ def frame(spark, rows, schema):
     return spark.createDataFrame(pd.DataFrame(rows, dtype=object), schema)
 
 
-def test_scan_matches_a_loop(spark, either_way):
+@pytest.mark.parametrize("backwards", [False, True])
+def test_scan_matches_a_loop(spark, either_way, backwards):
     random = Random(3)
     rows = [
         (random.choice(("hot", "hot", "warm", None, f"k{i % 40}")), i // 200, i, value)
@@ -35,7 +36,7 @@ def test_scan_matches_a_loop(spark, either_way):
     # A long stretch without values makes slices that have nothing to pass on.
     rows = [(*row[:3], None if 100 < row[2] < 400 else row[3]) for row in rows]
     wanted, seen = [], defaultdict(list)
-    for key, _, seq, value in rows:
+    for key, _, seq, value in reversed(rows) if backwards else rows:
         values = seen[key]
         before = values[-1] if values else None
         values += [] if value is None else [value]
@@ -46,13 +47,14 @@ def test_scan_matches_a_loop(spark, either_way):
         frame(spark, rows, "key string, time int, seq int, value int"),
         ["key"],
         ["time", "seq"],
+        backwards=backwards,
         before=ordered.previous("value"),
         value=ordered.latest("value"),
         total=ordered.total("value"),
         peak=ordered.maximum("value"),
     )
     assert scanned.columns == ["key", "time", "seq", "value", "before", "total", "peak"]
-    assert rows_of(scanned, "seq", "before", "value", "total", "peak") == wanted
+    assert rows_of(scanned, "seq", "before", "value", "total", "peak") == sorted(wanted)
 
 
 def test_a_hot_key_at_a_single_instant_spreads_over_tasks(spark, sliced):
@@ -79,7 +81,7 @@ def test_temporal_joins_match_brute_force(spark, either_way):
 
     for same_instant in (True, False):
         joined = temporal.join_latest(
-            probe_rows, "time", fact_rows, "time", ["key"], "value", same_instant=same_instant
+            probe_rows, "time", fact_rows, "time", ["key"], ["value"], same_instant=same_instant
         )
         for (key, time, _), (_, value) in zip(probes, rows_of(joined, "seq", "value"), strict=True):
             earlier = [f for f in facts if f[0] == key and (f[1], not same_instant) <= (time, False)]

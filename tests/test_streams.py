@@ -49,21 +49,25 @@ from tests.support import (
     write_rows,
 )
 
-# Each kind of state, and the SQL statement of what its job must have written in the end.
-STATEFUL = {
-    "attack_efficiency_stream": "attack_efficiency_stream",
-    "combat_dedup_stream": "combat_dedup_stream",
-    "damage_windows_stream": "damage_windows_stream",
+# A job for each kind of state, and the SQL statements of those that have none of their own name.
+STATEFUL = [
+    "attack_efficiency_stream",
+    "combat_dedup_stream",
+    "damage_windows_stream",
+    "death_credits_stream",
+    "hero_silence_stream",
+    "hero_snapshots_arrival_stream",
+    "hero_snapshots_stream",
+    "hourly_damage_stream",
+    "primary_attribute_stream",
+    "team_fights_stream",
+    "team_levels_stream",
+    "team_positions_by_game_stream",
+    "team_positions_stream",
+]
+STATED_AS = {
     "death_credits_stream": "kda_scoreboard_stream",
-    "hero_silence_stream": "hero_silence_stream",
-    "hero_snapshots_arrival_stream": "hero_snapshots_arrival_stream",
     "hero_snapshots_stream": "hero_snapshots",
-    "hourly_damage_stream": "hourly_damage_stream",
-    "primary_attribute_stream": "primary_attribute_stream",
-    "team_fights_stream": "team_fights_stream",
-    "team_levels_stream": "team_levels_stream",
-    "team_positions_by_game_stream": "team_positions_by_game",
-    "team_positions_stream": "team_positions_stream",
 }
 
 
@@ -113,7 +117,7 @@ def resumed(request, spark, odd, tmp_path_factory):
 
 @pytest.mark.parametrize("name", STATEFUL)
 def test_a_crash_between_write_and_commit_loses_and_doubles_nothing(name, resumed, odd):
-    assert_same(resumed[name].result(), expected(odd, STATEFUL[name]))
+    assert_same(resumed[name].result(), expected(odd, STATED_AS.get(name, name)))
 
 
 def test_a_crash_between_the_sinks_of_one_batch(spark, odd, tmp_path):
@@ -188,8 +192,8 @@ def test_attack_efficiency_waits_for_late_gains_and_then_forgets(spark, tmp_path
 
     games = F.inline(F.map_values("value.groupState.games"))
     memory = state_of(spark, live.checkpoint).select(games).collect()
-    assert [key for row in memory for key in row.gains] == []
-    assert [len(hits) for row in memory for hits in row.hits.values()] == [1]
+    assert [key for row in memory for key in row.history] == []
+    assert [hits.amount for row in memory for hits in row.waiting.values()] == [[1]]
 
     # The hit is too late and is dropped. The message is too, but still lowers the health.
     too_late = [(95, update("A", health=4)), (1001, update("A", health=9)), (2000, update("B", xp=2))]
