@@ -161,7 +161,7 @@ def _nullable_points(points: Column | str) -> Column:
 
 
 def _keep_left_part(polygon: Column, line: Column) -> Column:
-    """Cut ``polygon`` along ``line``: each edge keeps its start if that is left, and its crossing."""
+    """Cut ``polygon`` along ``line``: an edge keeps its start if that is left, and its crossing."""
 
     def kept_points(edge: Column) -> Column:
         start, end = edge["start"], edge["end"]

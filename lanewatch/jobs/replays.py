@@ -41,7 +41,7 @@ _FANOUT_VIEWS = {
 def attack_efficiency_stream(
     spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
 ) -> DataFrame:
-    """The main job: relate each hit to the health its attacker gained in the five minutes before."""
+    """The main job: relate each hit to the health its attacker gained within five minutes."""
     return _replay(spark, data_dir, catalog.attack_efficiency_stream, RecordFolder, output, display)
 
 
@@ -227,7 +227,8 @@ def hero_jobs_fanout_stream(
     sinks = {name: TableSink(folder / name) for name in _FANOUT_VIEWS}
     fan_out = FanOut([(_FANOUT_VIEWS[name], sink) for name, sink in sinks.items()])
     run_job(spark, job, _recordings(data_dir, job), fan_out, folder / "checkpoint")
-    held = {name: sink.read(spark, "game bigint, event_time timestamp") for name, sink in sinks.items()}
+    common = "game bigint, event_time timestamp"
+    held = {name: sink.read(spark, common) for name, sink in sinks.items()}
     return (
         label_feeds(held, "game", "event_time")
         .groupBy(F.col("feed").alias("sink"), "game")

@@ -32,8 +32,8 @@ def examples(messages: DataFrame, warning_time: timedelta = WARNING_TIME) -> Dat
         peak_health=ordered.maximum("health"),
         last_hurt=ordered.maximum(F.expr("if(health < previous_health, now, NULL)")),
     )
-    next_death = ordered.latest(F.expr(f"if(life_state = {ALIVE}, NULL, now)"))
-    labelled = ordered.scan(with_past, HERO, EVENT_ORDER, cuts, backwards=True, next_death=next_death)
+    death = ordered.latest(F.expr(f"if(life_state = {ALIVE}, NULL, now)"))
+    labelled = ordered.scan(with_past, HERO, EVENT_ORDER, cuts, backwards=True, next_death=death)
     return labelled.where(F.col("life_state") == ALIVE).select(
         "seq",
         *HERO,

@@ -79,5 +79,5 @@ def _fit(
     model = learner.fit(
         rows.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
     )
-    fitted = {**dict(zip(features, model.coefficients.toArray().tolist())), INTERCEPT: model.intercept}
-    return {name: settle(weight) for name, weight in fitted.items()}
+    weights = [*model.coefficients.toArray().tolist(), model.intercept]
+    return dict(zip([*features, INTERCEPT], map(settle, weights)))

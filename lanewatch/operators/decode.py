@@ -163,7 +163,8 @@ def _parse_combat_records(combat_feed: DataFrame) -> DataFrame:
 def _split_lines(feed: DataFrame, game_place: int) -> DataFrame:
     """Add ``game`` and then ``tokens``, so that a filter on games spares the other lines' split."""
     game = f"substring_index(substring_index(payload, '/', {game_place}), '/', -1)"
-    return evaluate_once(evaluate_once(feed, game=parse_integer(game)), tokens=split_line("payload"))
+    records = evaluate_once(feed, game=parse_integer(game))
+    return evaluate_once(records, tokens=split_line("payload"))
 
 
 def _line_fault(needed_tokens: str) -> str:

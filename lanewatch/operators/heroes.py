@@ -97,9 +97,9 @@ def _stretches(messages: DataFrame, column: str, label: Callable[[Column], Colum
         now.alias("label"),
         (~now.eqNullSafe(before)).cast("bigint").alias("starts"),
     )
-    snapshot = F.struct(*EVENT_ORDER, "xp")
+    snapshot, cuts = F.struct(*EVENT_ORDER, "xp"), hero_cuts(messages)
     stretches = (
-        ordered.scan(marked, HERO, EVENT_ORDER, hero_cuts(messages), stretch=ordered.total("starts"))
+        ordered.scan(marked, HERO, EVENT_ORDER, cuts, stretch=ordered.total("starts"))
         .groupBy(*HERO, "stretch", "label")
         .agg(
             F.min(snapshot).alias("start"),

@@ -68,8 +68,11 @@ def _summarize_heroes(records: DataFrame) -> DataFrame:
     newest = (
         decode.hero_messages(records)
         .groupBy(*HERO, "carried")
-        .agg(F.max(F.struct(*EVENT_ORDER, *PROPERTY_COLUMNS)).alias("last"), F.count("*").alias("n"))
-        .select(*HERO, "last.*", "n")
+        .agg(
+            F.max(F.struct(*EVENT_ORDER, *PROPERTY_COLUMNS)).alias("last"),
+            F.count("*").alias("messages"),
+        )
+        .select(*HERO, "last.*", "messages")
     )
     stamped = newest.selectExpr(
         *HERO,
@@ -78,7 +81,7 @@ def _summarize_heroes(records: DataFrame) -> DataFrame:
             for name in PROPERTY_COLUMNS
         ),
         f"struct({stamp}) AS last_message",
-        "n AS messages",
+        "messages",
     )
     return _merge_heroes(stamped)
 

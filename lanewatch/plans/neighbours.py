@@ -165,8 +165,8 @@ def _closest(matches: DataFrame) -> DataFrame:
 
 
 def _to_points(rows: pa.Table | pa.RecordBatch) -> _Points:
-    coordinates = pc.list_flatten(rows["vector"]).to_numpy()
-    return _Points(rows["id"].to_numpy(), rows["group"].to_numpy(), coordinates.reshape(len(rows), -1))
+    vectors = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+    return _Points(rows["id"].to_numpy(), rows["group"].to_numpy(), vectors)
 
 
 def _take(points: _Points, selection: np.ndarray | slice) -> _Points:

@@ -5,7 +5,7 @@ Nothing is overwritten or removed. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,11 +39,11 @@ class Commits:
         """Whether commit ``number`` is complete."""
         return self._folder.contains(f"{self._prefix}{number}")
 
-    def write(self, rows: DataFrame, number: int) -> None:
+    def write(self, rows: DataFrame, number: int, options: Mapping[str, str] | None = None) -> None:
         """Store ``rows`` as commit ``number``, unless that commit is already there."""
         if not self.has(number):
             hidden = f"_writing-{uuid.uuid4().hex}"
-            rows.write.parquet(self._folder / hidden)
+            rows.write.options(**options or {}).parquet(self._folder / hidden)
             self._folder.rename(hidden, f"{self._prefix}{number}")
 
     def read(self, number: int, schema: Schema | None = None) -> DataFrame:

@@ -24,6 +24,10 @@ END_OF_FEED = datetime(2200, 1, 1, tzinfo=timezone.utc)
 _SHARD_BITS = 16
 _LAST_SEQ = 2**63 - 1
 _MIN_FILE_ROWS = 20_000
+_MAX_FILES = 50_000
+_UNORDERED_BYTES_PER_CORE = 1024**3
+# Small row groups let many tasks share a file when a batch has few files.
+_SPLITTABLE = {"parquet.block.size": str(8 * 1024**2)}
 
 
 class Order(Enum):
@@ -133,24 +137,26 @@ class Recording:
         finds them there. A ``closing_payload`` is sent last, at :data:`END_OF_FEED`, to release
         the results that a job holds back for late records.
         """
-        reader = spark.readStream.schema(FEED_SCHEMA)
+        reader, cores = spark.readStream.schema(FEED_SCHEMA), spark.sparkContext.defaultParallelism
         if order is Order.ANY:
             # The file source takes a folder or a pattern, and the table may be a single file.
             parent, slash, name = self.path.rstrip("/").rpartition("/")
+            reader.option("maxBytesPerTrigger", cores * _UNORDERED_BYTES_PER_CORE)
             return reader.parquet(f"{parent}{slash}{{{name}}}")
 
         records = read_parquet(spark, self.path, FEED_SCHEMA)
         row_count = records.count()
         batches = max(self.min_batches, math.ceil(row_count / self.max_batch_rows))
         files_per_batch = min(
-            spark.sparkContext.defaultParallelism, row_count // (batches * _MIN_FILE_ROWS) + 1
+            cores, row_count // (batches * _MIN_FILE_ROWS) + 1, _MAX_FILES // batches + 1
         )
         records = records.select("seq", "record_time", "payload")
         if closing_payload is not None:
             closing = F.lit(_LAST_SEQ), F.lit(END_OF_FEED), F.lit(closing_payload)
             records = records.union(spark.range(0, 1, 1, 1).select(*closing))
         staged = Commits(spark, workspace, "replay")
-        staged.write(records.repartitionByRange(batches * files_per_batch, *order.value), 0)
+        in_order = records.repartitionByRange(batches * files_per_batch, *order.value)
+        staged.write(in_order, 0, options=_SPLITTABLE)
         files = _date_in_name_order(Folder(spark, staged.path(0)))
         return reader.option("maxFilesPerTrigger", max(1, files // batches)).parquet(staged.path(0))
 

@@ -18,7 +18,7 @@ _ORDER = ("batch_id", *EVENT_ORDER)
 
 def attribute_records(candidates: DataFrame, batch_id: int, memory: Commits) -> DataFrame:
     """The new records of each name, from the snapshots that set one within their own game."""
-    rows = candidates.select("name", F.lit(batch_id).cast("bigint").alias("batch_id"), *EVENT_ORDER, *ATTRIBUTE_COLUMNS)
+    rows = _of_batch(candidates, batch_id).select("name", *_ORDER, *ATTRIBUTE_COLUMNS)
     schema = f"{rows.schema.toDDL()}, attribute string, record_value float"
     if batch_id > 0:
         standing = (F.max("record_value").alias(name) for name in ATTRIBUTE_COLUMNS)
@@ -32,8 +32,7 @@ def attribute_records(candidates: DataFrame, batch_id: int, memory: Commits) ->
 def side_positions(snapshots: DataFrame, batch_id: int, memory: Commits) -> DataFrame:
     """Each side's five positions after every snapshot, until a sixth name silences it."""
     side = ["team_number"]
-    seen = teams.sightings(snapshots).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    seen = seen.select(*side, "name", *_ORDER, "x", "y")
+    seen = _of_batch(teams.sightings(snapshots), batch_id).select(*side, "name", *_ORDER, "x", "y")
     if batch_id > 0:
         seen = seen.unionByName(memory.read(batch_id - 1, seen.schema))
     last_sighting = F.max(F.struct(*_ORDER, "x", "y")).alias("last")
@@ -41,3 +40,7 @@ def side_positions(snapshots: DataFrame, batch_id: int, memory: Commits) -> Data
     memory.write(members.select(*side, "name", "last.*"), batch_id)
     positions = teams.full_team_positions(seen, side, _ORDER)
     return teams.spread_positions(positions.where(F.col("batch_id") == batch_id))
+
+
+def _of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -70,14 +70,15 @@ def health_gains(messages: DataFrame) -> DataFrame:
 
 
 def follow_gains(turn: Turn) -> Iterator[Rows]:
-    """Within a fold that follows ``health``: each hero's snapshots with an ``hp_change`` above 0."""
+    """In a fold that follows ``health``: each hero's snapshots with an ``hp_change`` above 0."""
     for snapshots in state.follow_heroes(turn.rows, turn.memory["heroes"], ["health"]):
-        change = snapshots["health"] - np.nan_to_num(snapshots["previous_health"], nan=INITIAL_HEALTH)
+        before = np.nan_to_num(snapshots["previous_health"], nan=INITIAL_HEALTH)
+        change = snapshots["health"] - before
         yield state.take(snapshots | {"hp_change": change.astype(np.int64)}, change > 0)
 
 
 def attribute_records(messages: DataFrame) -> DataFrame:
-    """The snapshots that set a hero's record in its game, with ``attribute`` and ``record_value``."""
+    """The snapshots that set a record in their game, with ``attribute`` and ``record_value``."""
 
     def fold(turn: Turn) -> Iterator[Rows]:
         records = turn.memory["records"]
@@ -131,21 +132,11 @@ def team_positions(messages: DataFrame, size: int = TEAM_SIZE) -> DataFrame:
 
     def fold(turn: Turn) -> Iterator[Rows]:
         for points, snapshots in _follow_teams(turn, SIGHTING_COLUMNS):
-            if len(points) > size:
-                continue
-            names = [*dict.fromkeys([*points, *snapshots["name"]])]
-            if len(names) > size:
-                points[names[size]] = []
-                snapshots = state.take(snapshots, slice((snapshots["name"] == names[size]).argmax()))
-            position, tracks = _world_position(snapshots), []
-            for name in sorted(names[:size]):
-                own = np.where(snapshots["name"] == name, position, np.nan)
-                x, y = map(state.forward_fill, points.get(name, (np.nan, np.nan)), own)
-                points[name] = [float(x[-1]), float(y[-1])]
-                tracks += [x[1:], y[1:]]
-            if len(names) >= size:
+            if len(points) <= size:
+                tracks = _track_members(points, snapshots, size)
+                full = np.flatnonzero(~np.isnan(tracks).any(axis=0))
                 rows = state.only(snapshots, "micros", "seq", "team_number")
-                yield state.take(rows | dict(zip(coordinates, tracks)), ~np.isnan(tracks).any(0))
+                yield state.take(rows | dict(zip(coordinates, tracks)), full)
 
     folded = state.fold_by_game(
         messages.selectExpr(*state.message_columns(SIGHTING_COLUMNS)),
@@ -184,6 +175,26 @@ def _follow_teams(turn: Turn, columns: Sequence[str]) -> Iterator[tuple[dict, Ro
             yield turn.memory["teams"].setdefault(int(team), {}), rows
 
 
+def _track_members(points: dict[str, list[float]], snapshots: Rows, size: int) -> np.ndarray:
+    """Each member's x and y after every snapshot, as ``2 * size`` rows; NaN until it is seen.
+
+    The tracks end where one name too many appears. ``points`` is brought up to date, and that name
+    goes into it too, which marks the team as overfull.
+    """
+    names = [*dict.fromkeys([*points, *snapshots["name"]])]
+    if len(names) > size:
+        points[names[size]] = []
+        snapshots = state.take(snapshots, slice((snapshots["name"] == names[size]).argmax()))
+    position = _world_position(snapshots)
+    tracks = np.full((size, *position.shape), np.nan)
+    for slot, name in enumerate(sorted(names[:size])):
+        own = np.where(snapshots["name"] == name, position, np.nan)
+        x, y = map(state.forward_fill, points.get(name, (np.nan, np.nan)), own)
+        points[name] = [float(x[-1]), float(y[-1])]
+        tracks[slot] = x[1:], y[1:]
+    return np.concatenate(tracks)
+
+
 def _world_position(snapshots: Rows) -> np.ndarray:
     """``geometry.world_x`` and ``world_y`` as two rows of doubles."""
     cell_x, cell_y, vec_x, vec_y = (

@@ -123,9 +123,8 @@ def measure_run(
         time_limit = LIVE_TIME_LIMIT
     log = RunLog(job.name)
     try:
-        run_job(
-            spark, job, feeds, sink, checkpoint, quarantine=quarantine, time_limit=time_limit, log=log
-        )
+        controls = {"quarantine": quarantine, "time_limit": time_limit, "log": log}
+        run_job(spark, job, feeds, sink, checkpoint, **controls)
     finally:
         if log.events:
             events = log.table(spark).coalesce(1)

@@ -4,7 +4,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,8 +152,12 @@ class FanOut(Sink):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         with computed_once(rows) as batch:
-            writes = [partial(sink.write_batch, view(batch), batch_id) for view, sink in self.routes]
-            side_by_side(rows.sparkSession, lambda write: write(), writes)
+
+            def serve(route: tuple[Step, Sink]) -> None:
+                view, sink = route
+                sink.write_batch(view(batch), batch_id)
+
+            side_by_side(rows.sparkSession, serve, self.routes)
 
 
 def with_display(sink: Sink) -> Sink:

@@ -115,10 +115,11 @@ def _pack(rows: Rows, types: Mapping[str, str]) -> pd.DataFrame:
 
     Parcels are also cheap to deal out again, so a busy key's task needn't encode and write them.
     """
-    starts = range(0, len(rows["micros"]), _PARCEL_ROWS)
-    columns = {name: rows[name].astype(_NUMPY_TYPES[kind]) for name, kind in types.items()}
-    parcels = [[column[i : i + _PARCEL_ROWS].tolist() for column in columns.values()] for i in starts]
-    return pd.DataFrame(parcels, columns=list(columns), dtype=object)
+    starts, parcels = range(0, len(rows["micros"]), _PARCEL_ROWS), {}
+    for name, kind in types.items():
+        values = rows[name].astype(_NUMPY_TYPES[kind]).tolist()
+        parcels[name] = [values[start : start + _PARCEL_ROWS] for start in starts]
+    return pd.DataFrame(parcels, dtype=object)
 
 
 def _alarms(games: dict[int, tuple]) -> list[tuple[int, int]]:

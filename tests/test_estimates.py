@@ -153,10 +153,10 @@ def test_ratings_of_more_heroes_than_fit_a_task(spark, tiny_tasks):
 def test_match_sample_writes_whole_games_unchanged(spark, data, tmp_path):
     chosen = rows_of(matches.match_sample(spark, data, output=str(tmp_path)))
     games = set()
-    for place, (feed, valid) in enumerate({"hero": "hero_messages", "combat": "combat_events"}.items()):
+    for place, feed, valid in [(1, "hero", "hero_messages"), (2, "combat", "combat_events")]:
         game_of = dict(rows_of(expected(data, valid), "seq", "game"))
         games |= set(game_of.values())
-        counts = {row[0]: row[1 + place] for row in chosen}
+        counts = {row[0]: row[place] for row in chosen}
         raw = rows_of(pq.read_table(f"{data}/{feed}_feed.parquet"))
         kept = [row for row in raw if game_of.get(row[0]) in counts]
         assert +Counter(counts) == Counter(game_of[row[0]] for row in kept)

@@ -63,7 +63,7 @@ def test_recorded_manuals_agree_with_xpath(spark, recorded):
             AND NOT xpath_boolean({text}, '{last}/text()[not(preceding-sibling::*)]')"""
     )
     assert rows_of(audit.where("status = 'no_language'"), "doc_id") == rows_of(by_xpath, "doc_id")
-    counted = sum(count for (count,) in rows_of(manuals.language_inventory(spark, recorded), "files"))
+    counted = sum(row.files for row in manuals.language_inventory(spark, recorded).collect())
     assert counted + audit.count() == files.num_rows + len(malformed)
 
 

@@ -94,8 +94,8 @@ def test_a_stored_model_scores_the_past_without_the_future(spark, odd, tmp_path,
     model = str(tmp_path / "model")
     whole = rows_of(job(spark, odd, output=model), *columns)
     assert all(np.isfinite(row[-1]) for row in whole)
-    tables = odd_tables(seed=1)
-    past = {name: [r for r in tables[name] if r[4] < at(0)] for name in ("hero_feed", "combat_feed")}
+    tables, feeds = odd_tables(seed=1), ("hero_feed", "combat_feed")
+    past = {name: [row for row in tables[name] if row[4] < at(0)] for name in feeds}
     early = rows_of(job(spark, data_folder(tmp_path / "past", **past), model=model), *columns)
     assert early and set(early) < set(whole)
 

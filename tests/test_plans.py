@@ -84,7 +84,8 @@ def test_temporal_joins_match_brute_force(spark, either_way):
             probe_rows, "time", fact_rows, "time", ["key"], ["value"], same_instant=same_instant
         )
         for (key, time, _), (_, value) in zip(probes, rows_of(joined, "seq", "value"), strict=True):
-            earlier = [f for f in facts if f[0] == key and (f[1], not same_instant) <= (time, False)]
+            own = [fact for fact in facts if fact[0] == key]
+            earlier = [fact for fact in own if fact[1] < time or same_instant and fact[1] == time]
             assert value == (max(earlier)[3] if earlier else None)
 
     spans = fact_rows.selectExpr("*", "time AS start", "time + INTERVAL 3 SECONDS AS end")

@@ -18,7 +18,7 @@ LOADED = {"hero_state_upsert": loads.HERO_STATES, "damage_windows_merge": loads.
 
 def failing(rows, column):
     """The same rows, except that computing ``column`` fails."""
-    return rows.withColumn(column, F.when(F.rand() < 2, F.raise_error("lost")).otherwise(F.col(column)))
+    return rows.withColumn(column, F.expr(f"if(rand() < 2, raise_error('lost'), {column})"))
 
 
 @pytest.mark.parametrize(

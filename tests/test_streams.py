@@ -153,8 +153,12 @@ def test_a_replay_comes_in_order_and_in_bounded_batches(spark, odd, tmp_path, or
     batches = []
     recording = Recording(table_path(odd, "hero_feed"), max_batch_rows=500)
     stream = recording.stream(spark, str(tmp_path / "replay"), order, None)
-    writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows_of(rows, *order.value)))
-    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "job")).awaitTermination()
+    (
+        stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows_of(rows, *order.value)))
+        .trigger(availableNow=True)
+        .start(checkpointLocation=str(tmp_path / "job"))
+        .awaitTermination()
+    )
     assert sum(batches, []) == rows_of(read_table(spark, odd, "hero_feed"), *order.value)
     assert max(map(len, batches)) < 600
 
@@ -196,7 +200,8 @@ def test_attack_efficiency_waits_for_late_gains_and_then_forgets(spark, tmp_path
     assert [hits.amount for row in memory for hits in row.waiting.values()] == [[1]]
 
     # The hit is too late and is dropped. The message is too, but still lowers the health.
-    too_late = [(95, update("A", health=4)), (1001, update("A", health=9)), (2000, update("B", xp=2))]
+    too_late = [(95, update("A", health=4)), (1001, update("A", health=9))]
+    too_late.append((2000, update("B", xp=2)))
     hits = [(150, hit("a", "b", 7)), (1002, hit("a", "b", 20)), (2000, hit("c", "b", 1))]
     assert deliver(hero_feed=too_late, combat_feed=hits) == [*settled, (at(1002), 4.0)]
 
