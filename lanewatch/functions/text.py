@@ -10,7 +10,7 @@ _DECIMAL = r"r'^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z'"
 
 def split_line(line: str) -> str:
     """The tokens between slashes, without trailing empty ones; an empty line has one token."""
-    return f"split(trim(TRAILING '/' FROM {line}), '/')"
+    return f"split(if(endswith({line}, '/'), trim(TRAILING '/' FROM {line}), {line}), '/')"
 
 
 def parse_integer(token: str, data_type: str = "bigint") -> str:

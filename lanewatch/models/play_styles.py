@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lanewatch.functions.names import hero_key
 from lanewatch.models.store import Sections, settle
 from lanewatch.operators import heroes
+from lanewatch.operators.snapshots import share_messages
 from lanewatch.properties import HERO
 
 STYLES = 4
@@ -19,6 +20,7 @@ _ROWS_PER_PARTITION = 500_000
 
 def performances(messages: DataFrame, hits: DataFrame) -> DataFrame:
     """Each hero's hits, deaths and distance in each game."""
+    messages = share_messages(messages, heroes.STEP_COLUMNS)
     deaths = heroes.deaths(messages).groupBy(*HERO).agg(F.count("*").alias("deaths"))
     blows = hits.groupBy("game", "attacker_key").agg(
         F.count_if("on_other_hero").alias("hits_on_heroes"),

@@ -20,9 +20,8 @@ from lanewatch.properties import PROPERTIES
 
 INITIALIZE = "initialize"
 
-# An update's key and value, and the keys among an initialize's ``pairs`` that have a value.
+# The key and value of an update.
 _KEY, _VALUE = "get(tokens, 3)", "get(tokens, 4)"
-_DISTINCT_KEYS = "array_distinct(filter(pairs, (token, i) -> i % 2 = 0 AND i + 1 < size(pairs)))"
 
 
 class RejectedRecordsError(ValueError):
@@ -56,7 +55,7 @@ def hero_envelopes(hero_feed: DataFrame) -> DataFrame:
         "game",
         "name",
         "record_time AS event_time",
-        f"if(pairs IS NULL, 1, size({_DISTINCT_KEYS})) AS property_count",
+        "if(keys IS NULL, 1, size(array_distinct(keys))) AS property_count",
     )
 
 
@@ -64,9 +63,9 @@ def hero_property_changes(hero_feed: DataFrame) -> DataFrame:
     """One row per valid hero record and distinct key it carries, with the value as sent."""
     updated = f"array(struct({_KEY} AS property, {_VALUE} AS property_value))"
     initialized = f"""transform(
-        {_DISTINCT_KEYS}, key -> struct(key AS property, {_last_value("key")} AS property_value)
+        array_distinct(keys), key -> struct(key AS property, {_last_value("key")} AS property_value)
     )"""
-    changes = f"if(pairs IS NULL, {updated}, {initialized})"
+    changes = f"if(keys IS NULL, {updated}, {initialized})"
     return (
         evaluate_once(valid_hero_records(hero_feed), changes=changes)
         .selectExpr("*", "inline(changes)")
@@ -127,7 +126,7 @@ def _parse_hero_records(hero_feed: DataFrame) -> DataFrame:
     """Every hero record, with the ``reason`` why it is invalid or else null.
 
     An update's known property is ``number``, at place ``slot`` of ``PROPERTIES``. An initialize has
-    its keys and values in turn as ``pairs``, and ``numbers``, one per place. The two are kept apart
+    ``keys`` and ``texts``, last pair first, and ``numbers``, one per place. The two are kept apart
     because only the rare initialize needs lambdas, which Spark interprets rather than compiles.
     """
     initializes = f"get(tokens, 0) = '{INITIALIZE}'"
@@ -138,14 +137,16 @@ def _parse_hero_records(hero_feed: DataFrame) -> DataFrame:
         name="get(tokens, 2)",
         slot=slot,
         number=f"if({slot} >= 0, {_number(_KEY, _VALUE)}, NULL)",
-        pairs=f"if({initializes}, slice(tokens, 4, size(tokens)), NULL)",
+        keys=f"if({initializes}, {_side_of_pairs(1)}, NULL)",
+        texts=f"if({initializes}, {_side_of_pairs(2)}, NULL)",
     )
-    sent = f"if(pairs IS NULL, NULL, transform({_known_keys()}, key -> {_last_value('key')}))"
-    bits = f"aggregate(reverse({sent}), 0, (bits, value) -> 2 * bits + int(value IS NOT NULL))"
+    sent = f"transform({_known_keys()}, key -> {_last_value('key')})"
+    numbers = f"zip_with({sent}, {_known_keys()}, (text, key) -> {_number('key', 'text')})"
+    bits = f"aggregate(reverse({sent}), 0, (bits, text) -> 2 * bits + int(text IS NOT NULL))"
     records = evaluate_once(
         records,
-        numbers=f"zip_with({sent}, {_known_keys()}, (value, key) -> {_number('key', 'value')})",
-        carried=f"if(slot >= 0, shiftleft(1, slot), coalesce({bits}, 0))",
+        numbers=f"if(keys IS NULL, NULL, {numbers})",
+        carried=f"if(keys IS NULL, if(slot >= 0, shiftleft(1, slot), 0), {bits})",
     )
     return _with_reason(records, bad_number="isnan(number) OR isnan(array_max(numbers))")
 
@@ -201,7 +202,12 @@ def _number(key: str, token: str) -> str:
     return f"if({token} IS NULL, NULL, coalesce({value}, double('NaN')))"
 
 
+def _side_of_pairs(side: int) -> str:
+    """The keys (1) or values (2) of an initialize, last first; a dangling key is left out."""
+    pairs = "array_join(slice(tokens, 4, size(tokens)), '/')"
+    return f"reverse(regexp_extract_all({pairs}, r'\\G([^/]*+)/([^/]*+)/?', {side}))"
+
+
 def _last_value(key: str) -> str:
-    """The last value that an initialize's ``pairs`` give for ``key``, or null."""
-    values = f"filter(pairs, (token, i) -> i % 2 = 1 AND get(pairs, i - 1) = {key})"
-    return f"try_element_at({values}, -1)"
+    """The last value that an initialize gives for ``key``, or null."""
+    return f"get(texts, int(array_position(keys, {key})) - 1)"

@@ -25,6 +25,8 @@ from lanewatch.properties import (
     POSITION_COLUMNS,
 )
 
+STEP_COLUMNS = ("life_state", *POSITION_COLUMNS)
+
 
 def health_change(initial_health: int = INITIAL_HEALTH) -> Column:
     """How much a snapshot's health differs from ``previous_health``."""
@@ -116,8 +118,8 @@ def steps(messages: DataFrame) -> DataFrame:
 
     ``length`` is null unless the hero is alive at both ends, so a respawn is no step.
     """
-    columns = ["life_state", *POSITION_COLUMNS]
-    snapshots = hero_snapshots(messages, columns, [*columns, "event_time"], per_instant=True)
+    previous = [*STEP_COLUMNS, "event_time"]
+    snapshots = hero_snapshots(messages, STEP_COLUMNS, previous, per_instant=True)
     walked = F.expr(f"life_state = {ALIVE} AND previous_life_state = {ALIVE}")
     return snapshots.select(
         *HERO,

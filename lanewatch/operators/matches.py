@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.operators.heroes import health_change, is_death
-from lanewatch.operators.snapshots import final_snapshots, hero_snapshots
+from lanewatch.operators.snapshots import final_snapshots, hero_snapshots, share_messages
 from lanewatch.operators.teams import team_levels
-from lanewatch.plans.reuse import materialize, share
+from lanewatch.plans.reuse import materialize
 from lanewatch.properties import EVENT_ORDER, HERO, TEAMS
 
 _PARTNERS_PER_BLOCK = 256
@@ -15,9 +15,7 @@ _PARTNERS_PER_BLOCK = 256
 def summaries(messages: DataFrame, hits: DataFrame) -> DataFrame:
     """One overview row per game that has a snapshot or a hit."""
     columns = ["health", "life_state"]
-    messages = share(
-        messages.select(*HERO, *EVENT_ORDER, "carried", *columns, "team_number", "level"), *HERO
-    )
+    messages = share_messages(messages, [*columns, "team_number", "level"])
     per_hero = (
         hero_snapshots(messages, columns, previous=columns)
         .groupBy(*HERO)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.plans import ordered
+from lanewatch.plans.reuse import share
 from lanewatch.plans.slices import Cuts, find_cuts
 from lanewatch.properties import ALL_CARRIED, EVENT_ORDER, HERO, PROPERTY_COLUMNS
 
@@ -46,6 +47,11 @@ def hero_snapshots(
     )
 
 
+def share_messages(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Decode the property ``columns`` once, for a query that takes snapshots in several ways."""
+    return share(messages.select(*HERO, *EVENT_ORDER, "carried", *columns), *HERO)
+
+
 def hero_cuts(messages: DataFrame) -> Cuts:
     """Where to cut the history of each hot hero, for scans over its messages or snapshots."""
     return find_cuts(messages, HERO, EVENT_ORDER)

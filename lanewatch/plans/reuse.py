@@ -31,16 +31,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 def share(rows: DataFrame, *keys: str, balanced: bool = False) -> DataFrame:
     """Prepare ``rows`` for several readers in one query, most of which group them by ``keys``.
 
-    If the input is small, or known to be ``balanced`` over its keys, the rows meet in one shuffle.
-    Spark reuses its output if all readers take the same columns, which packing them ensures.
-    Otherwise a hot key could swamp that shuffle, and the rows are stored instead.
+    If the input is small, or known to be ``balanced`` over its keys, the rows meet in one shuffle
+    that all readers reuse. Otherwise a hot key could swamp that shuffle, and they are stored.
     """
     if not (balanced or has_small_input(rows)):
         return materialize(rows)
+    # Spark only reuses identical shuffles. Packing keeps each reader's choice of columns out of
+    # this one, and a condition that Spark can't see through does the same for its filters.
     packed = F.array(F.struct(*(name for name in rows.columns if name not in keys)))
     return (
         rows.select(*keys, packed.alias("_packed"))
         .repartition(*keys)
-        .select(*keys, F.inline_outer("_packed"))
+        .selectExpr(*keys, "inline_outer(if(spark_partition_id() >= 0, _packed, NULL))")
         .select(*rows.columns)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewatch.plans.reuse import materialize
+from lanewatch.plans.reuse import share
 from lanewatch.sources.folders import Folder
 
 Schema = StructType | str
@@ -128,7 +128,7 @@ class KeyedTable:
         stored = self.read(changes.schema)
         rewrite = len(current) > self._max_deltas
         if current and (merge or rewrite):
-            changes = materialize(changes)
+            changes = share(changes, *self._keys, balanced=True)
         changed_keys = changes.select(*self._keys)
         if current and merge:
             changes = merge(changes.unionByName(stored.join(changed_keys, self._keys, "left_semi")))

@@ -34,7 +34,9 @@ def side_positions(snapshots: DataFrame, batch_id: int, memory: Commits) -> Data
     side = ["team_number"]
     seen = _of_batch(teams.sightings(snapshots), batch_id).select(*side, "name", *_ORDER, "x", "y")
     if batch_id > 0:
-        seen = seen.unionByName(memory.read(batch_id - 1, seen.schema))
+        known = memory.read(batch_id - 1, seen.schema)
+        silenced = known.groupBy(*side).count().where(F.col("count") > TEAM_SIZE)
+        seen = seen.join(silenced, side, "left_anti").unionByName(known)
     last_sighting = F.max(F.struct(*_ORDER, "x", "y")).alias("last")
     members = teams.first_members(seen, side, _ORDER, TEAM_SIZE + 1, last_sighting)
     memory.write(members.select(*side, "name", "last.*"), batch_id)
