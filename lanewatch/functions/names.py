@@ -20,6 +20,6 @@ def hero_key(name: str) -> Column:
     ``ent_unit_hero_BrellTiller`` and ``npc_dota_hero_brell_tiller`` both become
     ``DOTA_HERO_BRELLTILLER``.
     """
-    own_name = f"replace(coalesce(get(split({name}, '_', 4), 3), ''), '_')"
+    own_name = f"replace(substr({name}, length(substring_index({name}, '_', 3)) + 2), '_')"
     # upper() follows the JVM's locale, and a Turkish one would put a dot on the I.
     return F.expr(f"'{HERO_KEY_PREFIX}' || upper(replace({own_name}, 'i', 'I'))")

@@ -20,7 +20,7 @@ _log = logging.getLogger(__name__)
 
 _SCHEMA = "hero_key string, wins bigint, losses bigint, rating double"
 _TOLERANCE = 1e-9
-_MAX_ROUNDS = 1000
+_MAX_ITERATIONS = 1000
 
 
 def duel_ratings(kills: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def _rate_by_newton(pairs: pa.Table) -> pa.Table:
     won[winner, loser] = pairs["duels"].to_numpy()
     met, wins = won + won.T, won.sum(axis=1)
     rating = np.ones(len(heroes))
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_ITERATIONS):
         chance, imagined = rating[:, None] / np.add.outer(rating, rating), rating / (rating + 1)
         surplus = wins + 1 - (met * chance).sum(axis=1) - 2 * imagined
         variance = met * chance * chance.T
@@ -63,14 +63,14 @@ def _rate_by_joins(pairs: DataFrame) -> DataFrame:
     """The iteration of Newman, "Efficient Computation of Rankings from Pairwise Comparisons".
 
     All heroes move at once, so each goes only half the way. The imagined duels alone pin the
-    common scale, and pull on it weakly, so that gets a Newton step of its own in every round.
+    common scale, and pull on it weakly, so that gets a Newton step of its own in every iteration.
     """
     meetings = pairs.selectExpr(
         "stack(2, source, target, duels, 0L, target, source, 0L, duels)"
         " AS (hero_key, opponent, won, lost)"
     )
     ratings = meetings.select("hero_key", F.lit(1.0).alias("rating")).distinct()
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_ITERATIONS):
         step = materialize(
             meetings.join(ratings.selectExpr("hero_key AS opponent", "rating AS other"), "opponent")
             .join(ratings.selectExpr("hero_key", "rating AS own"), "hero_key")
@@ -91,5 +91,5 @@ def _rate_by_joins(pairs: DataFrame) -> DataFrame:
         ratings = step.drop("own").withColumn("rating", F.col("rating") * rescale)
         if max(moved, abs(shift)) < _TOLERANCE:
             return ratings
-    _log.warning("ratings still moved by %.1e after %d rounds", moved, _MAX_ROUNDS)
+    _log.warning("ratings still moved by %.1e after %d iterations", moved, _MAX_ITERATIONS)
     return ratings

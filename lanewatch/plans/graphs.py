@@ -1,7 +1,7 @@
 """Graph algorithms over many separate graphs, such as one per game.
 
 Edges come as ``graph, source, target``. A graph whose edges have been counted and found few is
-solved within one task; any larger one is solved by rounds of joins across the cluster.
+solved within one task; any larger one is solved by repeated joins across the cluster.
 """
 
 import math
@@ -91,7 +91,7 @@ def _contract_to_stars(edges: DataFrame) -> DataFrame:
     """Rewire the edges until each component is a star around its smallest node.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014), so long chains take only a logarithmic number of rounds.
+    in MapReduce and Beyond" (2014), so long chains take only a logarithmic number of passes.
     """
 
     def with_least_neighbour(links: DataFrame) -> DataFrame:
@@ -128,8 +128,8 @@ def _contract_to_stars(edges: DataFrame) -> DataFrame:
     )
 
 
-def _rank_rounds(damping: float) -> int:
-    """Each round shrinks the error by the factor ``damping`` or more."""
+def _rank_iterations(damping: float) -> int:
+    """Each iteration shrinks the error by the factor ``damping`` or more."""
     return math.ceil(math.log(_RANK_TOLERANCE) / math.log(damping))
 
 
@@ -138,7 +138,7 @@ def _rank_nodes(edges: pa.Table, damping: float) -> pa.Table:
     weight = edges["weight"].to_numpy()
     passed_on = damping * weight / np.bincount(source, weight)[source]
     rank = np.full(len(nodes), 1 / len(nodes))
-    for _ in range(_rank_rounds(damping)):
+    for _ in range(_rank_iterations(damping)):
         received = np.bincount(target, rank[source] * passed_on, len(nodes))
         rank, before = received + (1 - received.sum()) / len(nodes), rank
         if np.abs(rank - before).sum() < _RANK_TOLERANCE:
@@ -147,7 +147,7 @@ def _rank_nodes(edges: pa.Table, damping: float) -> pa.Table:
 
 
 def _rank_by_joins(edges: DataFrame, damping: float) -> DataFrame:
-    """The power iteration of :func:`_rank_nodes`, with a table of ranks stored per round."""
+    """The power iteration of :func:`_rank_nodes`, with a table of ranks stored after each step."""
     outgoing = edges.groupBy("graph", "source").agg(F.sum("weight").alias("outgoing"))
     links = materialize(
         edges.join(outgoing, ["graph", "source"]).select(
@@ -158,7 +158,7 @@ def _rank_by_joins(edges: DataFrame, damping: float) -> DataFrame:
         )
     )
     ranks = materialize(_nodes(edges).withColumn("rank", F.lit(0.0)))
-    for _ in range(_rank_rounds(damping) + 1):
+    for _ in range(_rank_iterations(damping) + 1):
         received = (
             links.join(ranks, ["graph", "node"])
             .selectExpr("graph", "target AS node", "rank * passed_on AS received")

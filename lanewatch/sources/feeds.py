@@ -18,6 +18,9 @@ from lanewatch.sources.tables import FEED_SCHEMA, read_parquet
 
 TOPIC_SCHEME = "kafka://"
 
+# One state key may get a third of a batch, which then takes up to a gigabyte in its Python worker.
+MAX_BATCH_ROWS = 4_000_000
+
 # The time of the record that closes a replay. It moves every watermark past all real records.
 END_OF_FEED = datetime(2200, 1, 1, tzinfo=timezone.utc)
 
@@ -56,7 +59,7 @@ class Topic:
     servers: str
     name: str
     starting_offsets: str = "latest"
-    max_batch_rows: int = 10_000_000
+    max_batch_rows: int = MAX_BATCH_ROWS
     is_live: ClassVar[bool] = True
 
     @classmethod
@@ -125,7 +128,7 @@ class Recording:
 
     path: str
     min_batches: int = 2
-    max_batch_rows: int = 10_000_000
+    max_batch_rows: int = MAX_BATCH_ROWS
     is_live: ClassVar[bool] = False
 
     def stream(

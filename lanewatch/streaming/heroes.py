@@ -44,7 +44,7 @@ def hero_snapshots(
             yield state.only(snapshots, "micros", "seq", "name", *columns)
 
     return state.fold_by_game(
-        messages.selectExpr(*state.message_columns(columns)),
+        state.all_messages(messages, columns),
         fold,
         split_on=["name"],
         output=_snapshot_types(columns),
@@ -61,7 +61,7 @@ def health_gains(messages: DataFrame) -> DataFrame:
             yield state.only(gains, "micros", "seq", "name", "hp_change")
 
     return state.fold_by_game(
-        messages.selectExpr(*state.message_columns(["health"])),
+        state.changing_messages(messages, ["health"]),
         fold,
         split_on=["name"],
         output={"seq": "bigint", "name": "string", "hp_change": "bigint"},
@@ -94,7 +94,7 @@ def attribute_records(messages: DataFrame) -> DataFrame:
 
     values = " ".join(f"WHEN '{column}' THEN {column}" for column in ATTRIBUTE_COLUMNS)
     return state.fold_by_game(
-        messages.selectExpr(*state.message_columns(ATTRIBUTE_COLUMNS)),
+        state.all_messages(messages, ATTRIBUTE_COLUMNS),
         fold,
         split_on=["name"],
         output=_snapshot_types(ATTRIBUTE_COLUMNS) | {"attribute": "string"},
@@ -119,7 +119,7 @@ def team_levels(messages: DataFrame) -> DataFrame:
             yield changes | {"total_level": np.array([*totals.values()], np.int64)}
 
     return state.fold_by_game(
-        messages.selectExpr(*state.message_columns(columns)),
+        state.changing_messages(messages, columns),
         fold,
         output={"seq": "bigint", "team_number": "int", "total_level": "bigint"},
         memory=HERO_MEMORY | {"teams": "map<int, map<string, int>>"},
@@ -139,7 +139,7 @@ def team_positions(messages: DataFrame, size: int = TEAM_SIZE) -> DataFrame:
                 yield state.take(rows | dict(zip(coordinates, tracks)), full)
 
     folded = state.fold_by_game(
-        messages.selectExpr(*state.message_columns(SIGHTING_COLUMNS)),
+        state.all_messages(messages, SIGHTING_COLUMNS),
         fold,
         output={"seq": "bigint", "team_number": "int"} | dict.fromkeys(coordinates, "double"),
         memory=HERO_MEMORY | {"teams": "map<int, map<string, array<double>>>"},

@@ -92,7 +92,10 @@ class RecordFolder(RecordSink):
 
 @dataclass(frozen=True)
 class RecordTopic(RecordSink):
-    """A Kafka topic of JSON records. Spark delivers to Kafka at least once."""
+    """A Kafka topic of JSON records; rows that already have a ``payload`` are sent as that.
+
+    Spark delivers to Kafka at least once.
+    """
 
     topic: Topic
 
@@ -107,7 +110,8 @@ class RecordTopic(RecordSink):
 
     @staticmethod
     def _values(rows: DataFrame) -> DataFrame:
-        return results.encode(rows).select(F.col("payload").alias("value"))
+        records = rows if "payload" in rows.columns else results.encode(rows)
+        return records.select(F.col("payload").alias("value"))
 
 
 @dataclass(frozen=True)

@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from lanewatch.properties import ALL_CARRIED
+from lanewatch.properties import ALL_CARRIED, HERO, PROPERTY_COLUMNS
 
 BY_EVENT_TIME = ("micros", "seq")
 BY_ARRIVAL = ("seq",)
@@ -48,10 +49,34 @@ class Turn:
     wake_at: int | None = None
 
 
-def message_columns(properties: Sequence[str]) -> list[str]:
-    """What :func:`follow_heroes` needs of a message in order to follow ``properties``."""
+def all_messages(messages: DataFrame, properties: Sequence[str]) -> DataFrame:
+    """What :func:`follow_heroes` needs of each message in order to follow ``properties``."""
     values = (f"double({name}) AS {name}" for name in properties)
-    return ["game", "name", "seq", "unix_micros(event_time) AS micros", "carried", *values]
+    time = "unix_micros(event_time) AS micros"
+    return messages.selectExpr(*HERO, "seq", time, "carried", *values)
+
+
+def changing_messages(
+    messages: DataFrame, properties: Sequence[str], order: Sequence[str] = BY_EVENT_TIME
+) -> DataFrame:
+    """:func:`all_messages`, thinned out before the shuffle for a fold that only reacts to changes.
+
+    A message without any of ``properties`` can at most make its hero complete, and not even that
+    if an earlier one carried the same properties. Most of the feed is such repeats.
+    """
+    followed = sum(1 << PROPERTY_COLUMNS.index(name) for name in properties)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by([(name, "ascending") for name in order])
+            numbered = pa.table(ordered).append_column("row", pa.array(np.arange(len(batch))))
+            alike = numbered.group_by([*HERO, "carried"], use_threads=False)
+            keep = (ordered["carried"].to_numpy() & followed) != 0
+            keep[alike.aggregate([("row", "min")])["row_min"].to_numpy()] = True
+            yield ordered.filter(keep)
+
+    rows = all_messages(messages, properties)
+    return rows.mapInArrow(thin_out, ", ".join(map(" ".join, rows.dtypes)))
 
 
 def fold_by_game(
