@@ -109,20 +109,26 @@ def hull_outline(hull: str) -> Column:
 
 def hull_area(hull: str, size: int = TEAM_SIZE) -> Column:
     """The area of ``hull``, as a fan of triangles; exactly 0 if its points lie on one line."""
-    first, *rest = _hull_points(hull, size)
+    first, *rest = ((f"get({hull}.xs, {i})", f"get({hull}.ys, {i})") for i in range(2 * size - 2))
     triangles = (_turn(first, start, end) for start, end in zip(rest, rest[1:]))
     return F.expr(f"abs({' + '.join(['0D', *triangles])}) / 2")
 
 
-def strictly_inside(hull: str, point: str, size: int = TEAM_SIZE) -> Column:
-    """Whether ``point`` is in the interior of ``hull``; false for a null or flat hull."""
-    ring = _hull_points(hull, size)
-    edges = list(zip(ring, ring[1:] + ring[:1]))
-    left_of = [f"{_turn(start, end, (f'{point}.x', f'{point}.y'))} > 0" for start, end in edges]
-    no_length = [f"{start[0]} = {end[0]} AND {start[1]} = {end[1]}" for start, end in edges]
-    every_edge = " AND ".join(f"({left} OR {empty})" for left, empty in zip(left_of, no_length))
-    has_width = f"{ring[0][0]} < {ring[size - 1][0]}"
-    return F.expr(f"coalesce({has_width} AND {every_edge}, false)")
+def strictly_inside(points: str, probe: str, size: int = TEAM_SIZE) -> Column:
+    """Whether ``probe`` is in the interior of the hull of ``size`` points; false if they are null.
+
+    It is, if looking from the probe towards any other point leaves some point on the right.
+    """
+    origin = f"{probe}.x", f"{probe}.y"
+    corners = [(f"get({points}, {i}).x", f"get({points}, {i}).y") for i in range(size)]
+    to_the_right: list[list[str]] = [[] for _ in corners]
+    for i, j in combinations(range(size), 2):
+        turn = _turn(origin, corners[i], corners[j])
+        to_the_right[i].append(f"{turn} < 0")
+        to_the_right[j].append(f"{turn} > 0")
+    coincides = [f"{x} = {origin[0]} AND {y} = {origin[1]}" for x, y in corners]
+    passes = [f"({' OR '.join([same, *rest])})" for same, rest in zip(coincides, to_the_right)]
+    return F.expr(f"coalesce({' AND '.join(passes)} AND NOT ({' AND '.join(coincides)}), false)")
 
 
 def overlap_area(outline: Column | str, other_outline: str) -> Column:
@@ -131,10 +137,6 @@ def overlap_area(outline: Column | str, other_outline: str) -> Column:
     return F.aggregate(F.array(shared), F.lit(0.0), lambda _, polygon: _polygon_area(polygon))
 
 
-def _hull_points(hull: str, size: int) -> list[_SqlPoint]:
-    return [(f"get({hull}.xs, {i})", f"get({hull}.ys, {i})") for i in range(2 * size - 2)]
-
-
 def _turn(start: _SqlPoint, end: _SqlPoint, point: _SqlPoint) -> str:
     """SQL for twice the signed area of a triangle: positive if ``point`` is left of the line."""
     (x0, y0), (x1, y1), (x, y) = start, end, point

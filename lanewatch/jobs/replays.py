@@ -53,6 +53,13 @@ def attack_efficiency_late_stream(
     return _replay(spark, data_dir, job, RecordFolder, output, display)
 
 
+def hit_gain_pairs_stream(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
+) -> DataFrame:
+    """Publish each hit with every health gain of its attacker in the five minutes before."""
+    return _replay(spark, data_dir, catalog.hit_gain_pairs_stream, TableSink, output, display)
+
+
 def hero_feed_relay(
     spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
 ) -> DataFrame:

@@ -3,7 +3,9 @@
 -- uses: combat_events, hero_history
 WITH logged AS (
     SELECT game,
-        'DOTA_HERO_' || upper(coalesce(array_to_string(string_split(replace(target, 'ß', 'ss'), '_')[4:], ''), '')) AS hero_key,
+        concat('DOTA_HERO_', upper(
+            array_to_string(string_split(replace(target, 'ß', 'ss'), '_')[4:], '')
+        )) AS hero_key,
         sum(amount) AS damage
     FROM combat_events
     WHERE combat_type = 'damage' AND amount IS NOT NULL AND starts_with(target, 'npc_dota_hero')

@@ -10,7 +10,8 @@ WITH RECURSIVE deadly AS MATERIALIZED (
     UNION
     SELECT near.cell_x, near.cell_y, zone_x, zone_y
     FROM reached JOIN deadly AS near
-        ON abs(near.cell_x::BIGINT - reached.cell_x) <= 1 AND abs(near.cell_y::BIGINT - reached.cell_y) <= 1
+        ON abs(near.cell_x::BIGINT - reached.cell_x) <= 1
+        AND abs(near.cell_y::BIGINT - reached.cell_y) <= 1
 )
 SELECT *, count(*) OVER members AS zone_cells, (sum(deaths) OVER members)::BIGINT AS zone_deaths
 FROM (

@@ -2,7 +2,9 @@
 -- Unicode's upper case of ß is SS, which DuckDB's upper() doesn't give by itself.
 -- uses: hero_snapshots
 SELECT *,
-    'DOTA_HERO_' || upper(coalesce(array_to_string(string_split(replace(name, 'ß', 'ss'), '_')[4:], ''), '')) AS hero_key,
+    concat('DOTA_HERO_', upper(
+        array_to_string(string_split(replace(name, 'ß', 'ss'), '_')[4:], '')
+    )) AS hero_key,
     (cell_x::FLOAT * 128::FLOAT + vec_x)::DOUBLE AS x,
     (cell_y::FLOAT * (-128)::FLOAT - vec_y + 32768::FLOAT)::DOUBLE AS y,
     lag(health) OVER hero AS health_before,

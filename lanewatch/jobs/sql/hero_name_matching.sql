@@ -2,7 +2,9 @@
 -- Unicode's upper case of ß is SS, which DuckDB's upper() doesn't give by itself.
 -- uses: hero_messages, hero_hits
 WITH mentions AS (
-    SELECT 'DOTA_HERO_' || upper(coalesce(array_to_string(string_split(replace(name, 'ß', 'ss'), '_')[4:], ''), '')) AS hero_key,
+    SELECT concat('DOTA_HERO_', upper(
+        array_to_string(string_split(replace(name, 'ß', 'ss'), '_')[4:], '')
+    )) AS hero_key,
         game, name, true AS is_message
     FROM hero_messages
     UNION ALL

@@ -16,6 +16,10 @@ WITH RECURSIVE numbered AS MATERIALIZED (
     GROUP BY name
 )
 SELECT seq, name, game,
-    CASE record_value WHEN strength THEN 'strength' WHEN agility THEN 'agility' ELSE 'intellect' END AS attribute,
+    CASE record_value
+        WHEN strength THEN 'strength'
+        WHEN agility THEN 'agility'
+        ELSE 'intellect'
+    END AS attribute,
     record_value, event_time
 FROM records JOIN numbered USING (name, place)

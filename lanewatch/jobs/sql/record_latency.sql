@@ -6,5 +6,7 @@ FROM output_feed LEFT JOIN (
     SELECT seq, make_timestamp(epoch_us(TRY_CAST(text AS TIMESTAMPTZ))) AS event_time
     FROM result_fields
     WHERE field = 'eventTime'
-        AND regexp_full_match(text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+        AND regexp_full_match(
+            text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)'
+        )
 ) USING (seq)

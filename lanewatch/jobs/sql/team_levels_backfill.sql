@@ -5,8 +5,9 @@ SELECT seq, game, team_number,
     count(*) FILTER (remembered IS NULL) OVER team AS members,
     event_time
 FROM (
-    SELECT *, lag(level) OVER (PARTITION BY game, team_number, name ORDER BY event_time, seq) AS remembered
+    SELECT *, lag(level) OVER member AS remembered
     FROM hero_snapshots
+    WINDOW member AS (PARTITION BY game, team_number, name ORDER BY event_time, seq)
 )
 WINDOW team AS (PARTITION BY game, team_number ORDER BY event_time, seq)
 QUALIFY level <> coalesce(remembered, -1)

@@ -9,7 +9,8 @@ WITH members AS (
     SELECT *, row_number() OVER (PARTITION BY game, team_number ORDER BY event_time, seq) AS place
     FROM hero_history
 ), wanted AS (
-    SELECT seq, game, team_number, event_time, place, members.name FROM seen JOIN members USING (game, team_number)
+    SELECT seq, game, team_number, event_time, place, members.name
+    FROM seen JOIN members USING (game, team_number)
 )
 SELECT seq, game, team_number, event_time,
     points[1].x AS x1, points[1].y AS y1,

@@ -5,7 +5,11 @@ SELECT game, team_number, sum(held_ms)::BIGINT AS held_ms,
     max(area) AS peak_area, arg_max(area, event_time) AS final_area
 FROM (
     SELECT *, coalesce(epoch_ms(lead(event_time) OVER team) - epoch_ms(event_time), 0) AS held_ms
-    FROM (SELECT game, team_number, event_time, arg_max(area, seq) AS area FROM territory_area GROUP BY ALL)
+    FROM (
+        SELECT game, team_number, event_time, arg_max(area, seq) AS area
+        FROM territory_area
+        GROUP BY ALL
+    )
     WINDOW team AS (PARTITION BY game, team_number ORDER BY event_time)
 )
 GROUP BY ALL

@@ -9,10 +9,11 @@ WITH facing AS (
         GROUP BY ALL
     ) AS enemy
         ON seen.game = enemy.game AND seen.team_number = against AND seen.event_time >= enemy.event_time
-), judged AS (
+), marked AS (
     SELECT game, name, event_time,
         coalesce(
-            bool_and(life_state = 0 AND (to_x - from_x) * (y - from_y) > (to_y - from_y) * (x - from_x)),
+            bool_and(life_state = 0)
+                AND bool_and((to_x - from_x) * (y - from_y) > (to_y - from_y) * (x - from_x)),
             false
         ) AS intrudes
     FROM facing LEFT JOIN territory_edges ON enemy_seq = territory_edges.seq
@@ -23,6 +24,6 @@ SELECT game, name, count(*) AS sightings, count(*) FILTER (intrudes) AS intrusio
     min(event_time) FILTER (intrudes) AS first_entry
 FROM (
     SELECT *, lag(intrudes, 1, false) OVER (PARTITION BY game, name ORDER BY event_time) AS intruded
-    FROM judged
+    FROM marked
 )
 GROUP BY ALL

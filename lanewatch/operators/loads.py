@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.operators import damage, decode
-from lanewatch.properties import EVENT_ORDER, HERO, PROPERTY_COLUMNS
-from lanewatch.sources.commits import KeyedTable, empty_table
-from lanewatch.sources.tables import FEED_SCHEMA
+from lanewatch.properties import EVENT_ORDER, HERO, PROPERTY_COLUMNS, PROPERTY_TYPES
+from lanewatch.sources.commits import KeyedTable
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -22,6 +21,7 @@ class LoadedTable:
     ``present`` drops what is only stored for the sake of merging.
     """
 
+    schema: str
     keys: Sequence[str]
     summarize: Step
     merge: Step
@@ -42,8 +42,7 @@ class LoadedTable:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The table at ``path`` as of its last complete load."""
-        schema = self.summarize(empty_table(spark, FEED_SCHEMA)).schema
-        return self.present(KeyedTable(spark, path, self.keys).read(schema))
+        return self.present(KeyedTable(spark, path, self.keys).read(self.schema))
 
 
 def cut_into_loads(feed: DataFrame, count: int) -> list[DataFrame]:
@@ -113,7 +112,21 @@ def _merge_windows(rows: DataFrame) -> DataFrame:
     )
 
 
-HERO_STATES = LoadedTable(HERO, _summarize_heroes, _merge_heroes, _present_heroes)
+_STAMP = "event_time: timestamp, seq: bigint"
+_STAMPED = [f"{name} struct<{_STAMP}, value: {kind}>" for name, kind in PROPERTY_TYPES.items()]
+
+HERO_STATES = LoadedTable(
+    schema=f"game bigint, name string, {', '.join(_STAMPED)}, "
+    f"last_message struct<{_STAMP}>, messages bigint",
+    keys=HERO,
+    summarize=_summarize_heroes,
+    merge=_merge_heroes,
+    present=_present_heroes,
+)
 DAMAGE_WINDOWS = LoadedTable(
-    ("window_start", "game", "attacker"), _summarize_windows, _merge_windows
+    schema="window_start timestamp, window_end timestamp, game bigint, attacker string, "
+    "hits bigint, damage_total double, event_time timestamp",
+    keys=("window_start", "game", "attacker"),
+    summarize=_summarize_windows,
+    merge=_merge_windows,
 )

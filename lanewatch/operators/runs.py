@@ -150,11 +150,11 @@ def regressions(events: DataFrame, history: int = 10, threshold: float = 0.75) -
     )
     # There are few jobs, so each run is handed to its successors rather than windowed by job.
     return (
-        numbered.selectExpr("*", f"explode(sequence(number, number + {history})) AS judged")
-        .groupBy("job_name", "judged")
+        numbered.selectExpr("*", f"explode(sequence(number, number + {history})) AS successor")
+        .groupBy("job_name", "successor")
         .agg(
-            F.expr(f"any_value(struct({', '.join(run)})) FILTER (WHERE number = judged) AS run"),
-            F.expr("median(if(number < judged, records_per_second, NULL)) AS baseline"),
+            F.expr(f"any_value(struct({', '.join(run)})) FILTER (WHERE number = successor) AS run"),
+            F.expr("median(if(number < successor, records_per_second, NULL)) AS baseline"),
         )
         .where("run IS NOT NULL")
         .select("run.*", "baseline")

@@ -148,12 +148,10 @@ def intrusions(messages: DataFrame, positions: DataFrame) -> DataFrame:
         same_instant=True,
         sources=(messages, messages),
     )
-    intrudes = F.col("can_intrude") & geometry.strictly_inside("hull", "point")
-    judged = geometry.with_hull(facing, "positions").select(
-        *HERO, "event_time", intrudes.alias("intrudes")
-    )
+    intrudes = F.col("can_intrude") & geometry.strictly_inside("positions", "point")
+    marked = facing.select(*HERO, "event_time", intrudes.alias("intrudes"))
     return (
-        ordered.scan(judged, HERO, ["event_time"], intruded=ordered.previous("intrudes"))
+        ordered.scan(marked, HERO, ["event_time"], intruded=ordered.previous("intrudes"))
         .groupBy(*HERO)
         .agg(
             F.count("*").alias("sightings"),

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewatch.plans.reuse import share
+from lanewatch.plans.reuse import materialize, share
+from lanewatch.plans.sizes import has_small_input
 from lanewatch.sources.folders import Folder
 
 Schema = StructType | str
 
+_MAX_LOOKUP_VALUES = 5_000
+
 
 class Commits:
     """The numbered commits ``<label>=<number>`` in one folder."""
@@ -126,15 +129,29 @@ class KeyedTable:
         if current and load <= current[-1][1]:
             return
         stored = self.read(changes.schema)
-        rewrite = len(current) > self._max_deltas
-        if current and (merge or rewrite):
-            changes = share(changes, *self._keys, balanced=True)
-        changed_keys = changes.select(*self._keys)
         if current and merge:
-            changes = merge(changes.unionByName(stored.join(changed_keys, self._keys, "left_semi")))
-        if rewrite:
-            changes = changes.unionByName(stored.join(changed_keys, self._keys, "left_anti"))
-        (self._deltas if current and not rewrite else self._bases).write(changes, load)
+            changes = merge(self._with_stored_rows(changes, stored))
+        is_base = not 0 < len(current) <= self._max_deltas
+        if current and is_base:
+            changes = share(changes, *self._keys, balanced=True)
+            changes = changes.unionByName(stored.join(changes, self._keys, "left_anti"))
+        commits = self._bases if is_base else self._deltas
+        commits.write(changes.sortWithinPartitions(*self._keys), load)
+
+    def _with_stored_rows(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
+        """The ``changes`` and the ``stored`` rows of their keys.
+
+        Files are sorted by key. If the changes have few values of the first key column, naming
+        those lets Parquet skip most of a large table.
+        """
+        if has_small_input(stored):
+            changes = share(changes, *self._keys, balanced=True)
+        else:
+            changes, leading = materialize(changes), self._keys[0]
+            values = changes.select(leading).distinct().limit(_MAX_LOOKUP_VALUES).toArrow()[0]
+            if len(values) < _MAX_LOOKUP_VALUES:
+                stored = stored.where(F.col(leading).isin(values.to_pylist()))
+        return changes.unionByName(stored.join(changes, self._keys, "left_semi"))
 
     def _current(self) -> list[tuple[Commits, int]]:
         """The newest base and the deltas after it, oldest first."""

@@ -1,13 +1,14 @@
 """The live jobs by name: what each reads, computes and returns, whatever the source and sink."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.functions.times import MINUTE, interval
 from lanewatch.operators import damage, decode, fights, selections, teams, territory
+from lanewatch.operators.exchanges import hit_gain_pairs
 from lanewatch.properties import ATTRIBUTE_COLUMNS, POSITION_COLUMNS, PROPERTIES
 from lanewatch.sources.commits import Commits
 from lanewatch.sources.feeds import Order
@@ -47,6 +48,8 @@ class StreamJob:
     output_mode: str = "append"
     # A batch step after ``build``, which carries a few rows from batch to batch in commits.
     second_stage: Callable[[DataFrame, int, Commits], DataFrame] | None = None
+    # Spark settings that only this job needs.
+    settings: Mapping[str, str] = field(default_factory=dict)
 
 
 STREAM_JOBS: dict[str, StreamJob] = {}
@@ -88,6 +91,24 @@ def attack_efficiency_late_stream(hero_feed: DataFrame, combat_feed: DataFrame)
     return exchanges.attack_efficiency(messages, _hits(combat_feed), order=BY_ARRIVAL)
 
 
+@_job(
+    HERO_FEED,
+    COMBAT_FEED,
+    schema="hit_seq bigint, gain_seq bigint, game bigint, attacker_key string, amount double, "
+    "combat_time timestamp, hp_change bigint, gain_time timestamp",
+    # Spark refuses any join after custom state, in case that state emits rows behind the
+    # watermark. Here the watermark is taken from the very rows that it emits.
+    settings={"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"},
+)
+def hit_gain_pairs_stream(hero_feed: DataFrame, combat_feed: DataFrame) -> DataFrame:
+    """Pair each hit with its attacker's recent health gains, as soon as both have arrived."""
+    gains = heroes.health_gains(decode.hero_messages(hero_feed))
+    return hit_gain_pairs(
+        _hits(combat_feed).withWatermark("combat_time", interval(exchanges.HIT_LATENESS)),
+        gains.withWatermark("event_time", interval(exchanges.MESSAGE_LATENESS)),
+    )
+
+
 @_job(
     HERO_FEED, COMBAT_FEED, schema=f"{exchanges.SCORE_SCHEMA}, event_time timestamp", flushes=True
 )

@@ -89,7 +89,7 @@ def run_job(
     if log:
         log.add(runs.STARTED)
     try:
-        with temporary_defaults(spark, _stream_settings(spark, checkpoint)):
+        with temporary_defaults(spark, _stream_settings(spark, checkpoint) | job.settings):
             for part, writer in writers.items():
                 queries.append(writer.start(checkpointLocation=f"{checkpoint}/{part}"))
         _wait(queries, time_limit, note_progress)

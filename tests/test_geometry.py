@@ -72,7 +72,7 @@ def test_hull_measures_match_exact_arithmetic(spark, size):
         geometry.hull_outline("a").alias("outline"),
         geometry.hull_outline("b").alias("other"),
         geometry.hull_area("a", size).alias("area"),
-        geometry.strictly_inside("a", "probe", size).alias("inside"),
+        geometry.strictly_inside("first", "probe", size).alias("inside"),
     ).withColumn("overlap", geometry.overlap_area("outline", "other"))
     for row in found.collect():
         first, second, (probe,) = cases[row.id]

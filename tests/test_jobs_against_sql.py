@@ -15,15 +15,17 @@ from tests.support import (
 
 STATED = sorted(set(all_jobs()) & set(sql.names()))
 
-# Together these use every ordered scan of the operators.
+# Jobs whose plans change when their input is large.
 SCANNING = [
     "attack_efficiency_backfill",
+    "damage_windows_merge",
     "distance_travelled",
     "feed_lateness",
     "feed_offset_gaps",
     "hero_level_history",
     "hero_lives",
     "hero_snapshots",
+    "hero_state_upsert",
     "hit_context",
     "kill_credits",
     "match_summary",
@@ -31,6 +33,7 @@ SCANNING = [
     "primary_attribute_backfill",
     "run_regressions",
     "run_scorecard",
+    "skirmish_groups",
     "team_lead_timeline",
     "team_levels_backfill",
     "team_positions_stream",

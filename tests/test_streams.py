@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lanewatch.jobs import replays
-from lanewatch.operators import damage, decode, exchanges, heroes, runs
+from lanewatch.operators import runs
 from lanewatch.sources.feeds import (
     LandingFolder,
     Order,
@@ -58,6 +58,7 @@ STATEFUL = [
     "hero_silence_stream",
     "hero_snapshots_arrival_stream",
     "hero_snapshots_stream",
+    "hit_gain_pairs_stream",
     "hourly_damage_stream",
     "primary_attribute_stream",
     "team_fights_stream",
@@ -88,8 +89,8 @@ def recordings(data, job, batches):
     return {name: Recording(table_path(data, name), min_batches=batches) for name in job.feeds}
 
 
-def state_of(spark, checkpoint):
-    return spark.read.format("statestore").load(f"{checkpoint}/job")
+def state_of(spark, checkpoint, **options):
+    return spark.read.format("statestore").load(f"{checkpoint}/job", **options)
 
 
 def crash_and_resume(spark, data, name, folder):
@@ -252,21 +253,17 @@ def test_arrival_order_changes_few_efficiencies(spark, recorded):
     assert len(set(found) & set(in_order)) > 0.9 * max(len(found), len(in_order))
 
 
-def test_hits_and_gains_also_pair_as_two_streams(spark, odd, tmp_path):
-    gains = heroes.health_gains(decode.hero_messages(read_table(spark, odd, "hero_feed")))
-    gains.write.parquet(str(tmp_path / "gains"))
-    combat = Recording(table_path(odd, "combat_feed")).stream(spark, "", Order.ANY, None)
-    pairs = exchanges.hit_gain_pairs(
-        damage.hero_hits(decode.combat_events(combat)).withWatermark("combat_time", "10 seconds"),
-        spark.readStream.schema(gains.schema)
-        .parquet(str(tmp_path / "gains"))
-        .withWatermark("event_time", "2 minutes"),
-    )
-    writer = TableSink(str(tmp_path / "pairs")).writer(pairs).trigger(availableNow=True)
-    run = writer.start(checkpointLocation=str(tmp_path / "job"))
-    run.awaitTermination()
-    assert_same(spark.read.parquet(str(tmp_path / "pairs")), expected(odd, "hit_gain_pairs"))
-    assert run.lastProgress.stateOperators[0].numRowsRemoved > 0
+def test_the_live_join_pairs_a_late_gain_and_forgets_what_is_out_of_reach(spark, tmp_path):
+    live = Live(spark, catalog.hit_gain_pairs_stream, tmp_path)
+    deliver = partial(live.deliver, "combat_time", "gain_time")
+    first = deliver(hero_feed=[(0, initialize("A"))], combat_feed=[(100, hit("a", "b", 1))])
+    assert first == [(at(100), at(0))]
+    gains = [(90, update("A", health=600)), (1000, update("A", health=700))]
+    pairs = deliver(hero_feed=gains, combat_feed=[(1000, hit("a", "b", 1))])
+    assert pairs == [*first, (at(100), at(90)), (at(1000), at(1000))]
+    for side, time in {"left": "combat_time", "right": "gain_time"}.items():
+        kept = state_of(spark, live.checkpoint, joinSide=side).select(f"value.{time}")
+        assert set(rows_of(kept)) == {(at(1000),)}
 
 
 def test_records_have_the_topic_fields_and_their_write_time(spark, odd, tmp_path):
