@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from lanewatch.operators import selections
 from lanewatch.operators.feed_health import label_feeds
-from lanewatch.sources.feeds import Feed, Order, Recording, open_feed
+from lanewatch.sources.feeds import Feed, Recording, open_feed
 from lanewatch.sources.folders import output_folder
+from lanewatch.sources.replay import Order
 from lanewatch.sources.tables import table_path
 from lanewatch.streaming import catalog, exchanges
 from lanewatch.streaming.catalog import StreamJob

@@ -1,19 +1,13 @@
-"""Feeds as streams: a Kafka topic, a folder that files land in, or the replay of a recording.
+"""Feeds as streams: a Kafka topic, a folder that files land in, or a recording.
 
 All three deliver rows of ``FEED_SCHEMA``, so a job doesn't know which one it reads.
 """
 
-import math
 from dataclasses import dataclass
-from datetime import datetime, timezone
-from enum import Enum
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lanewatch.sources.commits import Commits
-from lanewatch.sources.folders import Folder
 from lanewatch.sources.tables import FEED_SCHEMA, read_parquet
 
 TOPIC_SCHEME = "kafka://"
@@ -21,24 +15,8 @@ TOPIC_SCHEME = "kafka://"
 # One state key may get a third of a batch, which then takes up to a gigabyte in its Python worker.
 MAX_BATCH_ROWS = 4_000_000
 
-# The time of the record that closes a replay. It moves every watermark past all real records.
-END_OF_FEED = datetime(2200, 1, 1, tzinfo=timezone.utc)
-
 _SHARD_BITS = 16
-_LAST_SEQ = 2**63 - 1
-_MIN_FILE_ROWS = 20_000
-_MAX_FILES = 50_000
 _UNORDERED_BYTES_PER_CORE = 1024**3
-# Small row groups let many tasks share a file when a batch has few files.
-_SPLITTABLE = {"parquet.block.size": str(8 * 1024**2)}
-
-
-class Order(Enum):
-    """The order in which a recording is replayed, as its sort columns."""
-
-    EVENT_TIME = ("record_time", "seq")
-    ARRIVAL = ("seq",)
-    ANY = ()
 
 
 class Feed(Protocol):
@@ -46,10 +24,8 @@ class Feed(Protocol):
 
     is_live: ClassVar[bool]
 
-    def stream(
-        self, spark: SparkSession, workspace: str, order: Order, closing_payload: str | None
-    ) -> DataFrame:
-        """Open the stream. Live feeds have no end and no choice of order, and ignore the rest."""
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """Open the stream."""
 
 
 @dataclass(frozen=True)
@@ -82,7 +58,7 @@ class Topic:
         """Options for Spark's Kafka writer."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
-    def stream(self, spark: SparkSession, *_) -> DataFrame:
+    def stream(self, spark: SparkSession) -> DataFrame:
         """Follow the topic."""
         records = spark.readStream.format("kafka").options(
             **self.read_options(),
@@ -116,7 +92,7 @@ class LandingFolder:
     max_batch_bytes: int = 128 * 1024 * 1024
     is_live: ClassVar[bool] = True
 
-    def stream(self, spark: SparkSession, *_) -> DataFrame:
+    def stream(self, spark: SparkSession) -> DataFrame:
         """Follow the folder, oldest files first."""
         reader = spark.readStream.schema(FEED_SCHEMA)
         return reader.option("maxBytesPerTrigger", self.max_batch_bytes).parquet(self.path)
@@ -124,44 +100,24 @@ class LandingFolder:
 
 @dataclass(frozen=True)
 class Recording:
-    """A stored feed table, replayed in ``min_batches`` or more batches of bounded size."""
+    """A stored feed table. ``replay`` plays it in order, in ``min_batches`` batches or more."""
 
     path: str
     min_batches: int = 2
     max_batch_rows: int = MAX_BATCH_ROWS
     is_live: ClassVar[bool] = False
 
-    def stream(
-        self, spark: SparkSession, workspace: str, order: Order, closing_payload: str | None
-    ) -> DataFrame:
-        """Replay the table so that no batch has a record that belongs before an earlier batch.
-
-        The table is range-partitioned into files under ``workspace``, once, and a resumed run
-        finds them there. A ``closing_payload`` is sent last, at :data:`END_OF_FEED`, to release
-        the results that a job holds back for late records.
-        """
-        reader, cores = spark.readStream.schema(FEED_SCHEMA), spark.sparkContext.defaultParallelism
-        if order is Order.ANY:
-            # The file source takes a folder or a pattern, and the table may be a single file.
-            parent, slash, name = self.path.rstrip("/").rpartition("/")
-            reader.option("maxBytesPerTrigger", cores * _UNORDERED_BYTES_PER_CORE)
-            return reader.parquet(f"{parent}{slash}{{{name}}}")
-
-        records = read_parquet(spark, self.path, FEED_SCHEMA)
-        row_count = records.count()
-        batches = max(self.min_batches, math.ceil(row_count / self.max_batch_rows))
-        files_per_batch = min(
-            cores, row_count // (batches * _MIN_FILE_ROWS) + 1, _MAX_FILES // batches + 1
-        )
-        records = records.select("seq", "record_time", "payload")
-        if closing_payload is not None:
-            closing = F.lit(_LAST_SEQ), F.lit(END_OF_FEED), F.lit(closing_payload)
-            records = records.union(spark.range(0, 1, 1, 1).select(*closing))
-        staged = Commits(spark, workspace, "replay")
-        in_order = records.repartitionByRange(batches * files_per_batch, *order.value)
-        staged.write(in_order, 0, options=_SPLITTABLE)
-        files = _date_in_name_order(Folder(spark, staged.path(0)))
-        return reader.option("maxFilesPerTrigger", max(1, files // batches)).parquet(staged.path(0))
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """Stream the table's own files, in no particular order."""
+        batch_bytes = spark.sparkContext.defaultParallelism * _UNORDERED_BYTES_PER_CORE
+        reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
+        # The file source takes a folder or a pattern, and the table may be a single file.
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        return reader.parquet(f"{parent}{slash}{{{name}}}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The whole table."""
+        return read_parquet(spark, self.path, FEED_SCHEMA)
 
 
 def open_feed(location: str, live: bool = False) -> Feed:
@@ -169,11 +125,3 @@ def open_feed(location: str, live: bool = False) -> Feed:
     if location.startswith(TOPIC_SCHEME):
         return Topic.parse(location)
     return LandingFolder(location) if live else Recording(location)
-
-
-def _date_in_name_order(folder: Folder) -> int:
-    """Make the file source, which goes by modification time, read part files in their order."""
-    parts = [name for name in folder.names() if name.startswith("part-")]
-    for place, name in enumerate(sorted(parts, key=lambda part: int(part.split("-")[1])), 1):
-        folder.set_modified(name, 1000 * place)
-    return len(parts)

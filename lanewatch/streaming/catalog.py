@@ -11,7 +11,7 @@ from lanewatch.operators import damage, decode, fights, selections, teams, terri
 from lanewatch.operators.exchanges import hit_gain_pairs
 from lanewatch.properties import ATTRIBUTE_COLUMNS, POSITION_COLUMNS, PROPERTIES
 from lanewatch.sources.commits import Commits
-from lanewatch.sources.feeds import Order
+from lanewatch.sources.replay import Order
 from lanewatch.streaming import across_games, exchanges, heroes
 from lanewatch.streaming.state import BY_ARRIVAL
 

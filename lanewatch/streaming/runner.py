@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 
 from lanewatch.functions.names import COMBAT_HERO_PREFIX
 from lanewatch.operators import decode, results, runs
-from lanewatch.session import side_by_side, temporary_defaults
+from lanewatch.session import temporary_defaults
 from lanewatch.sources.commits import Commits
-from lanewatch.sources.feeds import END_OF_FEED, Feed
+from lanewatch.sources.feeds import Feed
 from lanewatch.sources.folders import Folder
+from lanewatch.sources.replay import END_OF_FEED, open_streams
 from lanewatch.sources.tables import SCHEMAS
 from lanewatch.streaming.catalog import COMBAT_FEED, HERO_FEED, StreamJob
 from lanewatch.streaming.sinks import RecordSink, Sink, TableSink, computed_once
@@ -71,17 +72,15 @@ def run_job(
     if missing := [name for name in job.feeds if name not in feeds]:
         raise ValueError(f"{job.name} needs a source for {' and '.join(missing)}")
 
-    def open_stream(name: str) -> DataFrame:
-        closing_payload = _CLOSING_PAYLOADS[name] if job.flushes else None
-        return feeds[name].stream(spark, f"{checkpoint}/{name}", job.order, closing_payload)
-
-    streams = dict(zip(job.feeds, side_by_side(spark, open_stream, job.feeds)))
+    feeds = {name: feeds[name] for name in job.feeds}
+    closing_payloads = _CLOSING_PAYLOADS if job.flushes else None
+    streams = open_streams(spark, feeds, f"{checkpoint}/feeds", job.order, closing_payloads)
     inputs = [_counted(rows, name) if log else rows for name, rows in streams.items()]
     writers = {"job": _connect(job, job.build(*inputs), sink, checkpoint)}
     if quarantine:
         rejects = (_REJECTS[name](rows) for name, rows in streams.items())
         writers["quarantine"] = TableSink(quarantine).writer(reduce(DataFrame.union, rejects))
-    if not any(feeds[name].is_live for name in job.feeds):
+    if not any(feed.is_live for feed in feeds.values()):
         writers = {part: writer.trigger(availableNow=True) for part, writer in writers.items()}
 
     queries: list[StreamingQuery] = []

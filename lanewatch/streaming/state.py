@@ -6,7 +6,7 @@ one key has in one micro-batch; the feeds limit how large a micro-batch can be.
 
 A state key is not a hero. Spark's cost per key and batch is some twenty times the work on an
 ordinary hero's rows. So the heroes of a block of neighbouring games are hashed into a few lanes,
-and each lane is a key. That leaves a few dozen heroes per key, and still salts a crowded game.
+and each lane is a key. That leaves some eighty heroes per key, and still salts a crowded game.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -25,7 +25,7 @@ BY_ARRIVAL = ("seq",)
 HERO_MEMORY = {"heroes": "map<string, array<double>>"}
 
 # These two lay out the state, so changing them invalidates existing checkpoints.
-_GAMES_PER_BLOCK = 32
+_GAMES_PER_BLOCK = 64
 _LANES_PER_BLOCK = 8
 
 _PARCEL_ROWS = 2048

@@ -4,22 +4,17 @@ import json
 from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
-from functools import partial
+from functools import partial, reduce
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.jobs import replays
 from lanewatch.operators import runs
-from lanewatch.sources.feeds import (
-    LandingFolder,
-    Order,
-    Recording,
-    Topic,
-    from_kafka_records,
-    open_feed,
-)
+from lanewatch.sources.feeds import LandingFolder, Recording, Topic, from_kafka_records, open_feed
+from lanewatch.sources.replay import Order, open_streams
 from lanewatch.sources.tables import FEED_SCHEMA, read_table, table_path
 from lanewatch.streaming import catalog
 from lanewatch.streaming.exchanges import SCORE_KEYS, SCOREBOARD_SCHEMA, add_up_scores
@@ -149,19 +144,23 @@ def test_a_finished_replay_adds_nothing_and_has_quarantined_the_rest(spark, odd,
     assert rows_of(spark.read.parquet(str(tmp_path / "quarantine"))) == rejects
 
 
-@pytest.mark.parametrize("order", [Order.EVENT_TIME, Order.ARRIVAL])
-def test_a_replay_comes_in_order_and_in_bounded_batches(spark, odd, tmp_path, order):
+@pytest.mark.parametrize(
+    "order, names",
+    [(Order.EVENT_TIME, ["hero_feed", "combat_feed"]), (Order.ARRIVAL, ["hero_feed"])],
+)
+def test_replays_come_in_order_in_step_and_in_bounded_batches(spark, odd, tmp_path, order, names):
     batches = []
-    recording = Recording(table_path(odd, "hero_feed"), max_batch_rows=500)
-    stream = recording.stream(spark, str(tmp_path / "replay"), order, None)
+    feeds = {name: Recording(table_path(odd, name), max_batch_rows=500) for name in names}
+    stream = reduce(DataFrame.union, open_streams(spark, feeds, str(tmp_path), order).values())
     (
         stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows_of(rows, *order.value)))
         .trigger(availableNow=True)
         .start(checkpointLocation=str(tmp_path / "job"))
         .awaitTermination()
     )
-    assert sum(batches, []) == rows_of(read_table(spark, odd, "hero_feed"), *order.value)
-    assert max(map(len, batches)) < 600
+    whole = reduce(DataFrame.union, (feed.read(spark) for feed in feeds.values()))
+    assert sum(batches, []) == rows_of(whole, *order.value)
+    assert max(map(len, batches)) < 600 * len(names)
 
 
 class Live:
