@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,13 +40,13 @@ def _parser() -> argparse.ArgumentParser:
         one.add_argument("data_dir", help="the folder that holds the input tables")
         one.add_argument("--save", metavar="PATH", help="publish the result as a table there")
         one.add_argument("--rows", type=int, default=20, help="how many rows to show")
-        for option, default in _options_of(job).items():
-            flag = f"--{option.replace('_', '-')}"
-            if default is False:
+        for option in _options_of(job):
+            flag = f"--{option.name.replace('_', '-')}"
+            kind, *_ = get_args(option.annotation) or [option.annotation]
+            if kind is bool:
                 one.add_argument(flag, action="store_true")
             else:
-                one.add_argument(flag, type=str if default is None else type(default))
-                one.set_defaults(**{option: default})
+                one.add_argument(flag, type=kind, default=option.default)
 
     stream = commands.add_parser("stream", help="run a live job, and report how fast it was")
     stream.set_defaults(command=_stream)
@@ -61,13 +62,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _options_of(job: Callable[..., DataFrame]) -> dict[str, object]:
-    """A job's keyword arguments and their defaults."""
-    return dict(job.__kwdefaults__ or {})
+def _options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    chosen = {name: getattr(options, name) for name in _options_of(options.job)}
+    chosen = {option.name: getattr(options, option.name) for option in _options_of(options.job)}
     result = options.job(spark, options.data_dir, **chosen)
     if options.save:
         result = publish(result, options.save)

@@ -1,16 +1,22 @@
-"""Jobs that decode the raw feeds and check their condition."""
+"""Jobs that decode the raw feeds and check their condition.
+
+Invalid records never stop a job. Those that take a ``quarantine`` path store them there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewatch.jobs.inputs import read_events, read_hits, read_messages
+from lanewatch.jobs.inputs import read_events, read_hits, read_messages, set_aside
 from lanewatch.operators import decode, feed_health
 from lanewatch.sources.commits import publish
 from lanewatch.sources.folders import output_folder
 from lanewatch.sources.tables import read_table
 
 
-def hero_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def hero_messages(
+    spark: SparkSession, data_dir: str, *, quarantine: str | None = None
+) -> DataFrame:
     """Validate the hero lines and give each valid one's action, game, hero and number of keys."""
+    set_aside(spark, data_dir, "hero_feed", quarantine)
     return decode.hero_envelopes(read_table(spark, data_dir, "hero_feed"))
 
 
@@ -19,8 +25,11 @@ def hero_property_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.hero_property_changes(read_table(spark, data_dir, "hero_feed"))
 
 
-def combat_events(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Store the combat log as a typed table, leaving malformed lines to ``feed_rejects``."""
+def combat_events(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Store the combat log as a typed table, setting malformed lines aside."""
+    set_aside(spark, data_dir, "combat_feed", quarantine)
     return publish(read_events(spark, data_dir), output_folder(spark, output, "events").path)
 
 

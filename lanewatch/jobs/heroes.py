@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewatch.jobs.inputs import read_messages
+from lanewatch.jobs.inputs import read_messages, set_aside
 from lanewatch.operators import heroes, loads, snapshots
 from lanewatch.properties import ATTRIBUTE_COLUMNS, HERO
 from lanewatch.sources.commits import publish
@@ -10,8 +10,14 @@ from lanewatch.sources.folders import output_folder
 from lanewatch.sources.tables import read_table
 
 
-def hero_snapshots(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Rebuild and store every hero's full state after each message, in event-time order."""
+def hero_snapshots(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Rebuild and store every hero's full state after each message, in event-time order.
+
+    Invalid records change nothing, and are stored at ``quarantine`` if that is given.
+    """
+    set_aside(spark, data_dir, "hero_feed", quarantine)
     states = snapshots.hero_snapshots(read_messages(spark, data_dir))
     return publish(states, output_folder(spark, output, "snapshots").path)
 

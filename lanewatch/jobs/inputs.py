@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewatch.operators import damage, decode
+from lanewatch.sources.commits import publish
 from lanewatch.sources.tables import read_table
 
 
@@ -19,3 +20,9 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The damage that heroes deal in the recorded combat log."""
     return damage.hero_hits(read_events(spark, data_dir))
+
+
+def set_aside(spark: SparkSession, data_dir: str, feed: str, quarantine: str | None) -> None:
+    """Publish the invalid records of the table ``feed`` at ``quarantine``, if that is given."""
+    if quarantine:
+        publish(decode.REJECTS_OF[feed](read_table(spark, data_dir, feed)), quarantine)

@@ -1,11 +1,13 @@
 """The live jobs, run to the end over the recorded feeds of a data folder.
 
-Each returns what its sink then holds. Sink and checkpoint lie under ``output``, so a call with the
-same ``output`` resumes a stopped run and adds nothing to a finished one. ``display`` also shows up
-to 100 rows of every batch. To follow topics or landing folders, see ``streaming.runner``.
+Each returns what its sink then holds. Given an ``output`` folder, it keeps the ``results``, the
+``checkpoint`` and a ``quarantine`` of invalid records there; another call with that folder resumes
+a stopped run, and adds nothing to a finished one. ``display`` also shows up to 100 rows of every
+batch. To follow topics or landing folders, see :func:`measured_run` and ``streaming.runner``.
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -257,20 +259,26 @@ def measured_run(
     combat_feed: str | None = None,
     sink: str | None = None,
     checkpoint: str | None = None,
+    live: bool = False,
+    seconds: float | None = None,
 ) -> DataFrame:
     """Run a live job by name, read its output back, and report its throughput and latency.
 
     The feeds and the ``sink`` may each be a path or a ``kafka://`` topic. They default to the
-    recordings in ``data_dir`` and an empty scratch folder.
+    recordings in ``data_dir`` and an empty scratch folder. With ``live``, feed paths are folders
+    that files keep landing in. The run stops when its input ends or after ``seconds``, by default
+    600 for live feeds. Its log is appended to ``run_events`` under ``checkpoint``.
     """
     job = catalog.find_job(job_name)
     named = {catalog.HERO_FEED: hero_feed, catalog.COMBAT_FEED: combat_feed}
     feeds = {
-        name: open_feed(named[name]) if named[name] else recording
+        name: open_feed(named[name], live) if named[name] else recording
         for name, recording in _recordings(data_dir, job).items()
     }
     results = open_sink(sink or output_folder(spark, None, "results").path)
-    return measure_run(spark, job, feeds, results, output_folder(spark, checkpoint, "run").path)
+    checkpoint = output_folder(spark, checkpoint, "run").path
+    time_limit = None if seconds is None else timedelta(seconds=seconds)
+    return measure_run(spark, job, feeds, results, checkpoint, time_limit=time_limit)
 
 
 def _recordings(data_dir: str, job: StreamJob) -> dict[str, Feed]:

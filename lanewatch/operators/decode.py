@@ -114,6 +114,9 @@ def combat_rejects(combat_feed: DataFrame) -> DataFrame:
     return _rejects(_parse_combat_records(combat_feed), "combat")
 
 
+REJECTS_OF = {"hero_feed": hero_rejects, "combat_feed": combat_rejects}
+
+
 def require_no_rejects(rejects: DataFrame) -> None:
     """Strict mode: fail with a count per feed and reason if there is any reject."""
     counts = sorted(rejects.groupBy("feed", "reason").count().collect())

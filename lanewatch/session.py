@@ -1,4 +1,4 @@
-"""Spark sessions and the settings this library prefers. A value the user has set always wins."""
+"""Spark sessions and the settings this library prefers."""
 
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_temporary_defaults_lock = threading.RLock()
+_temporary_settings_lock = threading.RLock()
 
 
 def build_session(
@@ -23,24 +23,35 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those ``settings`` that the session leaves unset, and return their names."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
+def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those ``settings`` for which the session has no value of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those ``settings`` that the session leaves unset."""
+    for name, value in unset_among(spark, settings).items():
+        spark.conf.set(name, value)
 
 
 @contextmanager
-def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply :func:`set_defaults` for the length of a ``with`` block, one thread at a time."""
-    with _temporary_defaults_lock:
-        applied = set_defaults(spark, settings)
+def temporary_settings(
+    spark: SparkSession, settings: Mapping[str, str], defaults: Mapping[str, str] | None = None
+) -> Iterator[None]:
+    """Apply ``settings``, and ``defaults`` where unset, for a short block, one thread at a time."""
+    with _temporary_settings_lock:
+        changes = {**unset_among(spark, defaults or {}), **settings}
+        before = {name: spark.conf.get(name, None) for name in changes}
         try:
+            for name, value in changes.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            for name in applied:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def side_by_side(spark: SparkSession, action: Callable, items: Sequence) -> list:

@@ -93,8 +93,8 @@ class LandingFolder:
     is_live: ClassVar[bool] = True
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """Follow the folder, oldest files first."""
-        reader = spark.readStream.schema(FEED_SCHEMA)
+        """Follow the folder, oldest files first. Files that vanish unread don't stop a job."""
+        reader = spark.readStream.schema(FEED_SCHEMA).option("ignoreMissingFiles", True)
         return reader.option("maxBytesPerTrigger", self.max_batch_bytes).parquet(self.path)
 
 

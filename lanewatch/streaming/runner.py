@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from lanewatch.functions.names import COMBAT_HERO_PREFIX
 from lanewatch.operators import decode, results, runs
-from lanewatch.session import temporary_defaults
+from lanewatch.session import temporary_settings
 from lanewatch.sources.commits import Commits
 from lanewatch.sources.feeds import Feed
 from lanewatch.sources.folders import Folder
@@ -30,7 +30,7 @@ _CLOSING_PAYLOADS = {
     HERO_FEED: f"{decode.INITIALIZE}/0/end_of_feed",
     COMBAT_FEED: f"0/damage/{COMBAT_HERO_PREFIX}_end/{COMBAT_HERO_PREFIX}_of_feed/0",
 }
-_REJECTS = {HERO_FEED: decode.hero_rejects, COMBAT_FEED: decode.combat_rejects}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 1
 
 
@@ -78,17 +78,20 @@ def run_job(
     inputs = [_counted(rows, name) if log else rows for name, rows in streams.items()]
     writers = {"job": _connect(job, job.build(*inputs), sink, checkpoint)}
     if quarantine:
-        rejects = (_REJECTS[name](rows) for name, rows in streams.items())
+        rejects = (decode.REJECTS_OF[name](rows) for name, rows in streams.items())
         writers["quarantine"] = TableSink(quarantine).writer(reduce(DataFrame.union, rejects))
+    settings, defaults = dict(job.settings), _stream_defaults(spark, checkpoint)
     if not any(feed.is_live for feed in feeds.values()):
         writers = {part: writer.trigger(availableNow=True) for part, writer in writers.items()}
+        # Streams can't merge small partitions, and a replay's state needs no room to grow into.
+        settings[_PARTITIONS] = defaults[_PARTITIONS]
 
     queries: list[StreamingQuery] = []
     note_progress = _progress_reader(log) if log else lambda query: None
     if log:
         log.add(runs.STARTED)
     try:
-        with temporary_defaults(spark, _stream_settings(spark, checkpoint) | job.settings):
+        with temporary_settings(spark, settings, defaults):
             for part, writer in writers.items():
                 queries.append(writer.start(checkpointLocation=f"{checkpoint}/{part}"))
         _wait(queries, time_limit, note_progress)
@@ -143,11 +146,11 @@ def measure_run(
     )
 
 
-def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     """Defaults for starting a stream. The checkpoint fixes the first two for good."""
     setting, package = "spark.sql.streaming", "org.apache.spark.sql.execution.streaming"
     defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        _PARTITIONS: str(spark.sparkContext.defaultParallelism),
         f"{setting}.stateStore.providerClass": f"{package}.state.RocksDBStateStoreProvider",
         f"{setting}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Spark sends a key's whole state along with every Arrow batch of its rows.

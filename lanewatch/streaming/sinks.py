@@ -19,6 +19,8 @@ from lanewatch.sources.folders import Folder, scratch_scope
 CONSOLE = "console"
 RECORD_SCHEMA = "record_time timestamp, payload string"
 
+_FILE_SINK_LOG = "_spark_metadata"
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -36,11 +38,17 @@ class Sink(ABC):
 
 @dataclass(frozen=True)
 class TableSink(Sink):
-    """Appends typed rows to a Parquet table."""
+    """Appends typed rows to a Parquet table, which belongs to one checkpoint.
+
+    On its own this is Spark's file sink. Given single batches, it commits a folder for each. A
+    reader would see only one of the two kinds, so a table keeps to the kind that it began with.
+    """
 
     path: str
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if Folder(rows.sparkSession, self.path).contains(_FILE_SINK_LOG):
+            raise ValueError(f"{self.path} was begun as a job's only sink, and must stay that")
         batches = Commits(rows.sparkSession, self.path, "batch")
         if batches.has(batch_id):
             drain(rows)
@@ -48,6 +56,8 @@ class TableSink(Sink):
             batches.write(rows, batch_id)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
+        if Commits(rows.sparkSession, self.path, "batch").numbers():
+            return super().writer(rows)
         return rows.writeStream.format("parquet").option("path", self.path)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:

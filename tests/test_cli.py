@@ -22,7 +22,9 @@ def test_run_shows_and_saves_a_result(spark, odd, tmp_path, capsys):
     assert_same(read_published(spark, str(tmp_path)), expected(odd, "throughput_report"))
 
 
-def test_a_jobs_keywords_are_its_options(spark, odd):
+def test_a_jobs_keywords_are_its_options(spark, odd, tmp_path):
+    main(["run", "match_sample", odd, "--fraction", "0.0", "--save", str(tmp_path)], spark)
+    assert read_published(spark, str(tmp_path)).count() == 1
     with pytest.raises(RejectedRecordsError):
         main(["run", "feed_rejects", odd, "--strict"], spark)
 

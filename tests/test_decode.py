@@ -110,3 +110,18 @@ def test_strict_mode_fails_only_on_rejects_and_leaves_the_quarantine(spark, tmp_
     with pytest.raises(RejectedRecordsError, match="combat too_short: 1"):
         feeds.feed_rejects(spark, dirty, output=quarantine, strict=True)
     assert rows_of(read_published(spark, quarantine), "payload") == [("1/damage",)]
+
+
+@pytest.mark.parametrize(
+    "job, rejected",
+    [(feeds.hero_messages, "h"), (heroes.hero_snapshots, "h"), (feeds.combat_events, "c")],
+)
+def test_decoding_jobs_can_quarantine_their_own_feed(spark, tmp_path, job, rejected):
+    data = data_folder(
+        tmp_path / "data",
+        hero_feed=feed([(0, initialize("A")), (0, "h")]),
+        combat_feed=feed([(0, hit("a", "b", 1)), (0, "c")]),
+    )
+    quarantine = str(tmp_path / "quarantine")
+    assert job(spark, data, quarantine=quarantine).count() == 1
+    assert rows_of(read_published(spark, quarantine), "payload") == [(rejected,)]

@@ -40,6 +40,7 @@ from tests.support import (
     rows_of,
     run_together,
     selected,
+    settings,
     update,
     write_rows,
 )
@@ -97,7 +98,7 @@ def crash_and_resume(spark, data, name, folder):
         sink = UpsertSink(path, ["window_start", "attacker"])
     with pytest.raises(StreamingQueryException, match="power cut"):
         run_job(spark, job, recordings(data, job, 4), CrashAfter(sink, 1), checkpoint)
-    run_job(spark, job, recordings(data, job, 4), CrashAfter(sink, -1), checkpoint)
+    run_job(spark, job, recordings(data, job, 4), sink, checkpoint)
     return sink.read(spark, schema)
 
 
@@ -136,6 +137,12 @@ def test_a_crash_between_the_sinks_of_one_batch(spark, odd, tmp_path):
         assert_same(sink.read(spark, job.schema), expected(odd, job.name))
 
 
+def test_a_file_sinks_table_refuses_batches_that_readers_would_miss(spark, odd, tmp_path):
+    relayed = replays.hero_feed_relay(spark, odd, output=str(tmp_path))
+    with pytest.raises(ValueError, match="only sink"):
+        TableSink(str(tmp_path / "results")).write_batch(relayed, 1)
+
+
 def test_a_finished_replay_adds_nothing_and_has_quarantined_the_rest(spark, odd, tmp_path):
     for _ in range(2):
         result = replays.hero_snapshots_arrival_stream(spark, odd, output=str(tmp_path))
@@ -309,6 +316,13 @@ def test_a_live_run_stops_at_its_time_limit(spark, tmp_path):
     assert report.elapsed_ms >= 10_000 and not spark.streams.active
 
 
+def test_a_run_leaves_the_sessions_settings_as_they_were(spark, odd):
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        before = spark.conf.getAll
+        replays.hero_feed_relay(spark, odd)
+        assert spark.conf.getAll == before
+
+
 def test_unknown_jobs_and_missing_feeds_are_refused(spark, odd, tmp_path):
     with pytest.raises(ValueError, match="unknown job"):
         replays.measured_run(spark, odd, job_name="nonsense")
