@@ -1,7 +1,7 @@
 -- Each result record's delay from event to write.
 -- uses: result_fields
 SELECT seq, run_id, make_timestamp(epoch_us(record_time)) AS record_time, event_time,
-    epoch_ms(record_time) - epoch_ms(event_time) AS latency_ms
+    epoch_us(record_time) // 1000 - epoch_us(event_time) // 1000 AS latency_ms
 FROM output_feed LEFT JOIN (
     SELECT seq, make_timestamp(epoch_us(TRY_CAST(text AS TIMESTAMPTZ))) AS event_time
     FROM result_fields

@@ -4,7 +4,7 @@ SELECT *, input_rows::DOUBLE * 1000 / nullif(batch_ms, 0) AS rows_per_second,
     coalesce(batch_ms > 3 * median(batch_ms) OVER (PARTITION BY run_id), false) AS stalled
 FROM (
     SELECT *, (sum(coalesce(input_rows, 0)) OVER run)::BIGINT AS rows_so_far,
-        epoch_ms(lead(batch_time) OVER run) - epoch_ms(batch_time) AS batch_ms
+        epoch_us(lead(batch_time) OVER run) // 1000 - epoch_us(batch_time) // 1000 AS batch_ms
     FROM (
         SELECT run_id, event_time AS batch_time, sum(num_input_rows)::BIGINT AS input_rows
         FROM distinct_run_events
