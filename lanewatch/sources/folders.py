@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 class Folder:
@@ -31,6 +31,10 @@ class Folder:
         """The path from the root of its file system, without scheme and host."""
         return self._fs.makeQualified(self._root).toUri().getPath()
 
+    def uri(self, name: str) -> str:
+        """The full address of an entry, with scheme and host."""
+        return self._fs.makeQualified(self._hadoop_path(self / name)).toString()
+
     def is_local(self) -> bool:
         """Whether the folder is reached through this machine's own file system."""
         return self._fs.getUri().getScheme() == "file"
@@ -63,14 +67,26 @@ class Folder:
             raise OSError(f"the file system of {self.path} can't set modification times")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+class ScratchFolder(Folder):
+    """A folder that this object made under a new name, and may therefore remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._root)
+
+    def release(self) -> None:
+        """Remove the folder now instead of at the end of the application."""
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
     """Make a new folder that all executors can reach.
 
     It is removed at the end of the enclosing :func:`scratch_scope`, or else of the application.
     """
-    folder = Folder(spark, f"{_shared_root(spark)}/lanewatch-{label}-{uuid.uuid4().hex}")
-    folder.create()
-    folder._fs.deleteOnExit(folder._root)
+    folder = ScratchFolder(spark, _shared_root(spark), f"lanewatch-{label}")
     if (made_in_scope := _scope.get()) is not None:
         made_in_scope.append(folder)
     return folder
@@ -79,15 +95,14 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made within the block when it ends, as long-lived jobs must."""
-    made: list[Folder] = []
+    made: list[ScratchFolder] = []
     token = _scope.set(made)
     try:
         yield
     finally:
         _scope.reset(token)
         for folder in made:
-            folder._fs.delete(folder._root, True)
-            folder._fs.cancelDeleteOnExit(folder._root)
+            folder.release()
 
 
 def output_folder(spark: SparkSession, path: str | None, label: str) -> Folder:
