@@ -2,6 +2,8 @@
 
 import pickle
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import TypeVar
 
 import pyarrow as pa
@@ -30,9 +32,14 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def with_variant(docs: DataFrame) -> DataFrame:
+    """The columns of :data:`DOCUMENT` and ``text``."""
+    return ids_and_texts(docs).withColumn("variant", F.hash("text"))
+
+
 def identified(docs: DataFrame) -> DataFrame:
-    """The columns of :data:`DOCUMENT` and ``text``, for the rows that have an id."""
-    return ids_and_texts(docs).where("doc_id IS NOT NULL").withColumn("variant", F.hash("text"))
+    """:func:`with_variant` for the rows that have an id."""
+    return with_variant(docs).where("doc_id IS NOT NULL")
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -41,10 +48,11 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     Packed like that, the caller's columns can't clash with those of ``findings``.
     """
     rows = docs.select(
-        F.struct("*").alias("row"), F.hash(F.col("text").cast("string")).alias("row_variant")
+        F.struct("*").alias("row"),
+        F.col("doc_id").cast("long"),
+        F.hash(F.col("text").cast("string")).alias("variant"),
     )
-    matched = F.expr("row.doc_id = doc_id AND row_variant = variant")
-    return rows.join(findings, matched, "left").drop("row_variant", *DOCUMENT)
+    return rows.join(findings, list(DOCUMENT), "left")
 
 
 def map_blocks(
@@ -80,12 +88,17 @@ def per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[],
     return built
 
 
-def store(rows: DataFrame, folder: Folder | None = None, *partition_by: str) -> DataFrame:
+def store(
+    rows: DataFrame,
+    folder: Folder | None = None,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Cut the lineage with a table in shared scratch space, and free the shuffles behind it."""
     spark = rows.sparkSession
     path = (folder or scratch_folder(spark, "step")) / "table"
     with temporary_settings(spark, {}, _REMOVE_SHUFFLE_FILES):
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.options(**options or {}).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -118,11 +131,12 @@ def mark_copies(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add ``has_earlier`` and ``has_later``: whether rows with this ``key`` precede or follow.
 
     Rows are compared within their salt first. Only each salt's first row then meets the others.
-    ``has_later`` is exact for a key's first row, and may be false for others.
+    Rows that are equal in ``key`` and ``order`` are merged. ``has_later`` is exact for the first
+    row of a key, and may be false for others.
     """
+    window = Window.partitionBy(key, "_salt").orderBy(*order)
 
     def marked(table: DataFrame) -> DataFrame:
-        window = Window.partitionBy(key, "_salt").orderBy(*order)
         return table.withColumns(
             {
                 "has_earlier": F.col("has_earlier") | F.lag(key).over(window).isNotNull(),
@@ -130,7 +144,8 @@ def mark_copies(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
             }
         )
 
-    unmarked = {"_salt": salt(*order), "has_earlier": F.lit(False), "has_later": F.lit(False)}
-    within_salt = marked(rows.withColumns(unmarked))
+    is_new = reduce(or_, (~F.lag(name).over(window).eqNullSafe(F.col(name)) for name in order))
+    salted = rows.withColumn("_salt", salt(*order)).withColumn("_is_new", is_new).where("_is_new")
+    within_salt = marked(salted.withColumns({"has_earlier": F.lit(False), "has_later": F.lit(False)}))
     firsts_together = within_salt.withColumn("_salt", F.expr("if(has_earlier, _salt, -1)"))
-    return marked(firsts_together).drop("_salt")
+    return marked(firsts_together).drop("_salt", "_is_new")

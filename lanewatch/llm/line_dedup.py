@@ -193,7 +193,7 @@ def _lines_to_drop(docs: DataFrame, min_docs: int, batches: int) -> DataFrame:
 
     def dropped() -> DataFrame:
         dealt = hashed_lines(docs).withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)))
-        lines = frames.store(dealt, scratch_folder(spark, "lines"), "batch")
+        lines = frames.store(dealt, partition_by=["batch"])
         index = LineIndex(spark, scratch_folder(spark, "line-index").path, min_docs)
         for batch in range(batches):
             index.add(lines.where(F.col("batch") == batch), batch)

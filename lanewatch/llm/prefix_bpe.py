@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.llm.frames import ids_and_texts, map_blocks, per_worker
 from lanewatch.llm.texts import Ragged
-from lanewatch.llm.tokenizing import ID_TYPE, TOKEN_BLOCK_BYTES, ChunkEncoder, safe_cuts
+from lanewatch.llm.tokenizing import ID_TYPE, TOKEN_BLOCK_BYTES, ChunkEncoder, packed_ids, safe_cuts
 
 # What byte-level vocabularies split a text into before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,8 +45,8 @@ class PrefixEncoder:
         self._endings = {token[start:] for token in ranks for start in range(len(token))}
         self._pattern = regex.compile(SPLIT_PATTERN)
         self._may_follow = lru_cache(_CACHED_PAIRS)(self._survive_merging)
-        self.ids = ChunkEncoder(self._ids_of_chunk)
-        self.tables = ChunkEncoder(self._table_of_chunk)
+        self.ids = ChunkEncoder(lambda chunks: list(map(self._ids_of_chunk, chunks)))
+        self.tables = ChunkEncoder(lambda chunks: list(map(self._table_of_chunk, chunks)))
 
     def extend(self, piece: bytes, table: list[int]) -> list[int]:
         """Complete ``table``, which holds the last token of the first prefixes of ``piece``."""
@@ -107,12 +107,14 @@ class PrefixEncoder:
     def _pieces(self, text: str) -> list[bytes]:
         return [piece.encode() for piece in self._pattern.findall(text)]
 
-    def _ids_of_chunk(self, chunk: str) -> list[int]:
-        pieces = self._pieces(chunk)
-        return [id for piece in pieces for id in self._read_back(piece, self.extend(piece, []))]
+    def _ids_of_chunk(self, chunk: str) -> bytes:
+        ids = []
+        for piece in self._pieces(chunk):
+            ids += self._read_back(piece, self.extend(piece, []))
+        return packed_ids(ids)
 
-    def _table_of_chunk(self, chunk: str) -> list[int]:
-        return [token for piece in self._pieces(chunk) for token in self.extend(piece, [])]
+    def _table_of_chunk(self, chunk: str) -> bytes:
+        return b"".join(packed_ids(self.extend(piece, [])) for piece in self._pieces(chunk))
 
     def _read_back(self, piece: bytes, table: list[int]) -> list[int]:
         """The ids of a piece. One that is a token stays whole, even if no merges lead to it."""
@@ -221,4 +223,4 @@ def _shared_encoder(spark: SparkSession, ranks_path: str) -> Callable[[], Prefix
 
 
 def _spliced(values: np.ndarray, start: int, end: int, middle: list[int]) -> bytes:
-    return np.concatenate([values[:start], np.array(middle, ID_TYPE), values[end:]]).tobytes()
+    return values[:start].tobytes() + packed_ids(middle) + values[end:].tobytes()

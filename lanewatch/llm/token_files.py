@@ -11,7 +11,7 @@ A null or empty text is just the end id, and a very long one is a frame of many
 is written. Null ids come first, and rows with one id are ordered by a hash of their text.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +19,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewatch.llm import rans
-from lanewatch.llm.frames import ids_and_texts, map_blocks, per_worker
+from lanewatch.llm.frames import ids_and_texts, map_blocks, per_worker, store
 from lanewatch.llm.texts import Ragged, blocks, offsets_of
-from lanewatch.llm.tokenizing import TOKEN_BLOCK_BYTES, ChunkEncoder, shared_tokenizer
+from lanewatch.llm.tokenizing import TOKEN_BLOCK_BYTES, shared_tokenizer
+from lanewatch.sources.folders import scratch_scope
 
 _FREQUENCIES = "id long, frequency long"
 _FRAMES = "file int, start_in_file long, doc_ids array<long>, lengths array<long>, stream binary"
 _INDEX = "file int, file_start long"
-# Frames are large and already compressed. Small row groups let many tasks share a file.
+# Frames are large, and general codecs gain little on them.
+# Small row groups let many tasks share a file.
 _FRAME_OPTIONS = {
     "compression": "none",
     "parquet.enable.dictionary": "false",
@@ -38,34 +40,15 @@ _FRAME_OPTIONS = {
 def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 1) -> None:
     """Write the ids of all ``docs``, each followed by ``end_id``, to the new folder ``path``.
 
-    The texts are encoded twice, to count and to write, which is cheaper than storing raw ids.
+    Tokenizing costs most, so it is done once; plain ids wait in scratch space to be counted.
     """
-    spark, rows = docs.sparkSession, ids_and_texts(docs)
-    tokenizer = shared_tokenizer(spark, tokenizer_path)
-    frequencies = rans.scale_counts(_count_ids(rows, tokenizer, end_id))
-    listed = pa.table({"id": np.arange(len(frequencies)), "frequency": frequencies})
-    spark.createDataFrame(listed).coalesce(1).write.parquet(f"{path}/frequencies")
-    table = per_worker(spark, lambda: rans.FrequencyTable(frequencies))
-
-    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = 0
-        for block in blocks(batches, max_bytes=TOKEN_BLOCK_BYTES):
-            ids = tokenizer().encode(block["text"], end_id)
-            yield pa.record_batch(
-                {
-                    "file": block["file"][:1],
-                    "start_in_file": [written],
-                    "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
-                    "lengths": [ids.sizes()],
-                    "stream": [rans.encode(ids.values, table())],
-                }
-            )
-            written += len(ids.values)
-
-    order = F.col("doc_id"), F.hash("text")
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    coded = ordered.withColumn("file", F.spark_partition_id()).mapInArrow(frames, _FRAMES)
-    coded.write.options(**_FRAME_OPTIONS).parquet(f"{path}/frames")
+    spark = docs.sparkSession
+    with scratch_scope():
+        plain = store(_plain_frames(docs, tokenizer_path, end_id), options=_FRAME_OPTIONS)
+        frequencies = rans.scale_counts(_count_ids(plain))
+        listed = pa.table({"id": np.arange(len(frequencies)), "frequency": frequencies})
+        spark.createDataFrame(listed).coalesce(1).write.parquet(f"{path}/frequencies")
+        _coded_frames(plain, frequencies).write.options(**_FRAME_OPTIONS).parquet(f"{path}/frames")
     _index(spark.read.schema(_FRAMES).parquet(f"{path}/frames")).write.parquet(f"{path}/index")
 
 
@@ -96,25 +79,64 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     # The index has a row for each shuffle partition of the writer, at most.
     index = F.broadcast(spark.read.schema(_INDEX).parquet(f"{path}/index"))
     frames = spark.read.schema(_FRAMES).parquet(f"{path}/frames").join(index, "file")
-    placed = frames.selectExpr("file_start + start_in_file AS start", "doc_ids", "lengths", "stream")
+    placed = frames.withColumn("start", F.col("file_start") + F.col("start_in_file"))
     schema = "doc_id long, start long, n_tokens long, ids binary"
     return map_blocks(placed, documents, schema, sized_by="stream", max_bytes=1)
 
 
-def _count_ids(rows: DataFrame, tokenizer: Callable[[], ChunkEncoder], end_id: int) -> np.ndarray:
+def _plain_frames(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+    """The frames, with the ids as the narrowest integers that hold them in place of a stream."""
+    tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_path)
+
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
+        for block in blocks(batches, max_bytes=TOKEN_BLOCK_BYTES):
+            ids = tokenizer().encode(block["text"], end_id)
+            narrow = ids.values.astype(f"<u{np.min_scalar_type(ids.values.max()).itemsize}")
+            yield pa.record_batch(
+                {
+                    "file": block["file"][:1],
+                    "start_in_file": [written],
+                    "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
+                    "lengths": [ids.sizes()],
+                    "stream": [narrow.tobytes()],
+                }
+            )
+            written += len(narrow)
+
+    order = F.col("doc_id"), F.hash("text")
+    ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn("file", F.spark_partition_id()).mapInArrow(frames, _FRAMES)
+
+
+def _plain_ids(frame: pa.RecordBatch) -> np.ndarray:
+    data = frame["stream"][0].as_buffer()
+    return np.frombuffer(data, f"<u{data.size // frame['lengths'].flatten().sum().as_py()}")
+
+
+def _count_ids(plain: DataFrame) -> np.ndarray:
     """How often each id occurs. Each task, and then the result, has a row per id at most."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
-        for block in blocks(batches, max_bytes=TOKEN_BLOCK_BYTES):
-            ids = tokenizer().encode(block["text"], end_id).values
-            more = np.bincount(ids, minlength=len(counts))
+        for frame in blocks(batches, "stream", max_bytes=1):
+            more = np.bincount(_plain_ids(frame), minlength=len(counts))
             counts = more + np.pad(counts, (0, len(more) - len(counts)))
         yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    tallies = rows.select("text").mapInArrow(tally, "id long, n long")
+    tallies = plain.select("lengths", "stream").mapInArrow(tally, "id long, n long")
     totals = tallies.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["id"].to_numpy(), totals["n"].to_numpy(), end_id + 1)
+    return np.bincount(totals["id"].to_numpy(), totals["n"].to_numpy(), minlength=1)
+
+
+def _coded_frames(plain: DataFrame, frequencies: np.ndarray) -> DataFrame:
+    table = per_worker(plain.sparkSession, lambda: rans.FrequencyTable(frequencies))
+
+    def coded(frame: pa.RecordBatch) -> dict:
+        columns = dict(zip(frame.column_names, frame.columns))
+        return columns | {"stream": [rans.encode(_plain_ids(frame), table())]}
+
+    return map_blocks(plain, coded, _FRAMES, sized_by="stream", max_bytes=1)
 
 
 def _index(frames: DataFrame) -> DataFrame:

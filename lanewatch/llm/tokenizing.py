@@ -6,7 +6,8 @@ their ids out again. The ids are exactly those of the whole text.
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,15 +16,15 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from lanewatch.llm.frames import per_worker
-from lanewatch.llm.texts import Ragged, is_among, is_ascii_letter, is_space
+from lanewatch.llm.texts import Ragged, is_among, is_ascii_letter, is_space, offsets_of
 
 # Ids are stored and returned as little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 # Larger blocks repeat more words, which saves cache lookups.
 TOKEN_BLOCK_BYTES = 4 << 20
 
-_CACHE_ENTRIES = 700_000
 _CACHED_CHUNK_BYTES = 48
+_WORDS_PER_CALL = 200
 _WORD_CLOSERS = b".,;:!?#$%&*"
 # The last but one UTF-8 byte of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = b"\xc2\x9a\x80\x81"
@@ -53,34 +54,49 @@ def safe_cuts(texts: Ragged) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-class ChunkEncoder(dict):
-    """Applies ``encode_chunk`` between safe cuts, and remembers a bounded number of its results."""
+def packed_ids(ids: Sequence[int]) -> bytes:
+    """The ``ids`` as bytes of :data:`ID_TYPE`."""
+    return np.array(ids, ID_TYPE).tobytes()
 
-    def __init__(self, encode_chunk: Callable[[str], list[int]]):
-        super().__init__()
-        self._encode_chunk = encode_chunk
 
-    def __missing__(self, chunk: bytes) -> bytes:
-        ids = np.array(self._encode_chunk(chunk.decode(errors="replace")), ID_TYPE).tobytes()
-        if len(chunk) <= _CACHED_CHUNK_BYTES:
-            if len(self) >= _CACHE_ENTRIES:
-                self.clear()
-            self[chunk] = ids
-        return ids
+class ChunkEncoder:
+    """Encodes texts between safe cuts, and remembers the ids of up to ``capacity`` chunks.
+
+    ``encode_chunks`` gives the :func:`packed_ids` of each of some distinct chunks.
+    """
+
+    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], capacity: int = 690_000):
+        self._encode_chunks, self._capacity = encode_chunks, capacity
+        self._cache: dict[bytes, bytes] = {}
 
     def encode(self, column: pa.Array, end_id: int | None = None) -> Ragged:
         """The ids of each text of ``column``, followed by ``end_id`` if there is one."""
         texts = Ragged.of_bytes(column)
         cuts = safe_cuts(texts)
         chunks = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary())
+        encoded = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False))
         ids, chunk_offsets = Ragged.of_bytes(encoded.take(chunks.indices), ID_TYPE)
         offsets = chunk_offsets[np.searchsorted(cuts, texts.offsets)]
         if end_id is None:
             return Ragged(ids, offsets)
         return Ragged(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
+    def _look_up(self, chunks: np.ndarray) -> pa.Array:
+        found = np.fromiter(map(self._cache.get, chunks), object, len(chunks))
+        missing = np.flatnonzero(np.equal(found, None))
+        fresh = self._encode_chunks([chunk.decode(errors="replace") for chunk in chunks[missing]])
+        found[missing] = np.fromiter(fresh, object, len(fresh))
+        self._remember(chunks[missing], fresh)
+        return pa.array(found, pa.large_binary())
+
+    def _remember(self, chunks: np.ndarray, ids: list[bytes]) -> None:
+        """Frequent words turn up early, so the entries that came last make room for new ones."""
+        entries = [entry for entry in zip(chunks, ids) if len(entry[0]) <= _CACHED_CHUNK_BYTES]
+        del entries[self._capacity // 2 :]
+        for _ in range(len(self._cache) + len(entries) - self._capacity):
+            self._cache.popitem()
+        self._cache.update(entries)
+
 
 def shared_tokenizer(spark: SparkSession, path: str) -> Callable[[], ChunkEncoder]:
     """Ship the ``tokenizers`` file at ``path``, on the submitting machine, to the workers.
@@ -97,4 +113,25 @@ def shared_tokenizer(spark: SparkSession, path: str) -> Callable[[], ChunkEncode
 
 
 def _chunk_encoder(tokenizer: Tokenizer) -> ChunkEncoder:
-    return ChunkEncoder(lambda chunk: tokenizer.encode(chunk, add_special_tokens=False).ids)
+    def encode_chunks(chunks: list[str]) -> list[bytes]:
+        plain = [chunk for chunk in chunks if chunk[0] == " " and chunk[1:].isalpha()]
+        known: dict[str, bytes] = {}
+        for first in range(0, len(plain), _WORDS_PER_CALL):
+            known.update(_encode_together(tokenizer, plain[first : first + _WORDS_PER_CALL]))
+        return [
+            known.get(chunk) or packed_ids(tokenizer.encode(chunk, add_special_tokens=False).ids)
+            for chunk in chunks
+        ]
+
+    return ChunkEncoder(encode_chunks)
+
+
+def _encode_together(tokenizer: Tokenizer, words: list[str]) -> Iterable[tuple[str, bytes]]:
+    """Each word with its ids, from one call; nothing if the tokenizer sees other words in them."""
+    encoding = tokenizer.encode("".join(words), add_special_tokens=False)
+    sizes = np.bincount(np.array(encoding.word_ids, np.int64))
+    if len(sizes) != len(words):
+        return ()
+    ids = packed_ids(encoding.ids)
+    edges = (offsets_of(sizes) * np.dtype(ID_TYPE).itemsize).tolist()
+    return zip(words, [ids[start:end] for start, end in pairwise(edges)])
