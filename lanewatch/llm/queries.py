@@ -1,13 +1,23 @@
 """The corpus operators as jobs over the table ``documents`` of a data folder.
 
-Each applies one operator to the whole table and condenses texts and ids to checksums, which makes
+Each applies one operator to the whole table. Most condense texts and ids to checksums, which makes
 results cheap to store and to compare between runs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewatch.llm import line_dedup, packing, prefix_bpe, repetition, sharding, token_files
+from lanewatch.llm import (
+    line_dedup,
+    near_dedup,
+    packing,
+    passage_dedup,
+    prefix_bpe,
+    repetition,
+    sharding,
+    token_files,
+    toxicity,
+)
 from lanewatch.llm.frames import ids_and_texts, store
 from lanewatch.llm.tokenizing import vocabulary_file
 from lanewatch.sources.folders import output_folder
@@ -68,6 +78,31 @@ def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", kept.alias("kept_sha256"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of word pairs have a Jaccard similarity of 0.8 or more."""
+    return near_dedup.groups(documents(spark, data_dir), near_dedup.Forest(shingle_words=2))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every passage of fifty or more words out of all texts but the first that has it."""
+    return passage_dedup.report(documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text for toxicity, learning from the table ``labels`` but for a held-out fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs, labels = documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels"))
+    model = toxicity.learn(docs, labels.where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "expected_toxic_tokens",
+        "spans",
+    )
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
