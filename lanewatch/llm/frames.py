@@ -25,6 +25,9 @@ DOCUMENT = ("doc_id", "variant")
 SALTS = 4096
 
 _REMOVE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Stored steps grow with the corpus, and Spark would judge them by their compressed files, which can
+# be a twentieth of what they take in memory. Only tables with a known bound are broadcast, by hint.
+_NO_GUESSED_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -45,14 +48,15 @@ def identified(docs: DataFrame) -> DataFrame:
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Each row of ``docs`` as the struct ``row``, beside what was found for its :data:`DOCUMENT`.
 
-    Packed like that, the caller's columns can't clash with those of ``findings``.
+    Packed like that, the caller's columns can't clash with those of ``findings``. These grow with
+    the corpus and are never broadcast.
     """
     rows = docs.select(
         F.struct("*").alias("row"),
         F.col("doc_id").cast("long"),
         F.hash(F.col("text").cast("string")).alias("variant"),
     )
-    return rows.join(findings, list(DOCUMENT), "left")
+    return rows.join(findings.hint("merge"), list(DOCUMENT), "left")
 
 
 def map_blocks(
@@ -97,7 +101,7 @@ def store(
     """Cut the lineage with a table in shared scratch space, and free the shuffles behind it."""
     spark = rows.sparkSession
     path = (folder or scratch_folder(spark, "step")) / "table"
-    with temporary_settings(spark, {}, _REMOVE_SHUFFLE_FILES):
+    with temporary_settings(spark, _NO_GUESSED_BROADCASTS, _REMOVE_SHUFFLE_FILES):
         rows.write.options(**options or {}).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
