@@ -150,6 +150,7 @@ def mark_copies(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
     is_new = reduce(or_, (~F.lag(name).over(window).eqNullSafe(F.col(name)) for name in order))
     salted = rows.withColumn("_salt", salt(*order)).withColumn("_is_new", is_new).where("_is_new")
-    within_salt = marked(salted.withColumns({"has_earlier": F.lit(False), "has_later": F.lit(False)}))
+    unmarked = {"has_earlier": F.lit(False), "has_later": F.lit(False)}
+    within_salt = marked(salted.withColumns(unmarked))
     firsts_together = within_salt.withColumn("_salt", F.expr("if(has_earlier, _salt, -1)"))
     return marked(firsts_together).drop("_salt", "_is_new")

@@ -76,7 +76,7 @@ class LineIndex:
         self._buckets = runs[0].buckets if runs else buckets or partitions
 
     def runs(self) -> list[Run]:
-        """The runs in use, oldest first. Other folders were merged into these and may be removed."""
+        """The runs in use, oldest first. Others were merged into these and may be removed."""
         matches = (re.fullmatch(_RUN_NAME.format(*[r"(\d+)"] * 5), n) for n in self._folder.names())
         stored = [Run(*map(int, match.groups())) for match in matches if match]
         in_use: list[Run] = []
@@ -86,7 +86,7 @@ class LineIndex:
         return in_use
 
     def add(self, lines: DataFrame, batch: int) -> None:
-        """Count the :func:`hashed_lines` of a batch. Batches go 0, 1, ...; a repeat does nothing."""
+        """Count the :func:`hashed_lines` of a batch. Batches go 0, 1, ...; repeats are ignored."""
         runs = self.runs()
         due = runs[-1].last + 1 if runs else 0
         if batch > due:

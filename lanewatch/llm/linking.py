@@ -41,11 +41,12 @@ class Candidates:
         """``doc_id, wanted``: the ``id`` and ``digest`` of the units whose full sets are needed."""
         ids = self.screened.select("id").union(self.crowded.select("id")).distinct()
         needed = self.units.join(ids, "id", "left_semi")
-        return needed.groupBy("doc_id").agg(F.collect_list(F.struct("id", "digest")).alias("wanted"))
+        wanted = F.collect_list(F.struct("id", "digest"))
+        return needed.groupBy("doc_id").agg(wanted.alias("wanted"))
 
 
 def distinct_units(sketches: DataFrame) -> DataFrame:
-    """``id, digest, size, signature`` of each distinct set, and the least ``doc_id`` that has it."""
+    """``id, digest, size, signature`` of each distinct set, and its least ``doc_id``."""
     units = sketches.where("size > 0 AND doc_id IS NOT NULL").groupBy("digest", "size", "signature")
     numbered = units.agg(F.min("doc_id").alias("doc_id"))
     return store(numbered.withColumn("id", F.monotonically_increasing_id()))

@@ -103,7 +103,7 @@ def _sketches(rows: DataFrame, sets_of: Callable[[pa.Array], Ragged], labels: in
 
 
 def _leaves(units: DataFrame, search: Search) -> DataFrame:
-    """Each unit's sort key in each tree. Below its ``root``, a tree borrows the next two's labels."""
+    """Each unit's sort key in each tree. Below the ``root`` come the next two trees' labels."""
     borrowed = (
         linking.labels_from((F.col("band") + ahead) % search.bands, search, search.labels_per_band)
         for ahead in (1, 2)

@@ -4,13 +4,13 @@ A paragraph is a line. Paragraphs that collide in a band are verified by their e
 similarity and clustered into components, and all but the first of a component are removed.
 
 A passage that is pasted into a longer paragraph, or that runs over several short ones, leaves no
-two paragraphs similar. For those, one more band holds the minimum of every window of text (Schleimer
-et al., "Winnowing", 2003). Where such minima collide outside the removed paragraphs, the words
-around them are compared exactly, and each stretch that repeats an earlier one goes too.
+two paragraphs similar. For those, one more band holds the minimum of every window of text
+(Schleimer et al., "Winnowing", 2003). Where such minima collide outside the removed paragraphs, the
+words around them are compared, and each stretch that repeats an earlier one exactly goes too.
 
 "First" means by id and then by place, also within one text. Words lie between ASCII white space and
-are compared with A-Z in lower case. Null, empty and short texts stay as they are. Rows that agree in
-id and text are one document with one result. A row without an id is neither compared nor changed.
+are compared with A-Z in lower case. Null, empty and short texts stay as they are. Rows that agree
+in id and text are one document with one result. A row without an id is not compared or changed.
 """
 
 import math
@@ -29,9 +29,8 @@ from lanewatch.llm.texts import Ragged, Spans
 
 _PLACE = (*DOCUMENT, "start")
 _SKETCHES = (
-    "doc_id long, variant int, "
-    "paragraphs array<struct<start: int, end: int, digest: binary, size: long, signature: binary>>, "
-    "minima array<struct<hash: long, start: int>>"
+    "doc_id long, variant int, minima array<struct<hash: long, start: int>>, "
+    "paragraphs array<struct<start: int, end: int, digest: binary, size: long, signature: binary>>"
 )
 
 
@@ -80,7 +79,7 @@ def drop_repeated_passages(docs: DataFrame, banding: Banding = Banding()) -> Dat
 
 
 def repeated_spans(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
-    """``doc_id, variant, spans`` for the documents that repeat something: disjoint and ascending."""
+    """``doc_id, variant, spans`` for the documents that repeat something; spans ascend."""
     return frames.store_only_result(docs.sparkSession, partial(_repeated_spans, docs, banding))
 
 
@@ -204,7 +203,8 @@ def _windows(suspects: DataFrame, removed: DataFrame, min_words: int) -> DataFra
         def marks(name: str) -> np.ndarray:
             text = batch[name].value_parent_indices().to_numpy()
             places = batch[name].flatten().to_numpy() + block.offsets[text]
-            return np.bincount(np.searchsorted(words.starts, places), minlength=len(hashes) + 1)[:-1]
+            marked = np.searchsorted(words.starts, places)
+            return np.bincount(marked, minlength=len(hashes) + 1)[:-1]
 
         is_removed = np.cumsum(marks("removed_starts") - marks("removed_ends")) > 0
         firsts = np.flatnonzero(
@@ -226,14 +226,16 @@ def _windows(suspects: DataFrame, removed: DataFrame, min_words: int) -> DataFra
         .toDF(*DOCUMENT, "removed_starts", "removed_ends")
     )
     rows = suspects.drop("wanted").join(gone, list(DOCUMENT), "left")
-    return frames.map_blocks(rows, windows, "doc_id long, variant int, start int, end int, hash long")
+    schema = "doc_id long, variant int, start int, end int, hash long"
+    return frames.map_blocks(rows, windows, schema)
 
 
 def _merged(spans: Column) -> Column:
     """The union of sorted spans, of which none lies inside another."""
 
     def gap_after(index: Column) -> Column:
-        return F.coalesce(F.get(spans, index)["end"] < F.get(spans, index + 1)["start"], F.lit(True))
+        is_apart = F.get(spans, index)["end"] < F.get(spans, index + 1)["start"]
+        return F.coalesce(is_apart, F.lit(True))
 
     return F.zip_with(
         F.filter(spans, lambda _, index: gap_after(index - 1)),
@@ -249,7 +251,8 @@ def _without(docs: DataFrame, spans: DataFrame) -> DataFrame:
         def is_line_end(place: Column) -> Column:
             return F.substring("bytes", place + 1, 1) == F.lit(b"\n")
 
-        is_whole = ((span["start"] == 0) | is_line_end(span["start"] - 1)) & is_line_end(span["end"])
+        begins_line = (span["start"] == 0) | is_line_end(span["start"] - 1)
+        is_whole = begins_line & is_line_end(span["end"])
         return span.withField("end", span["end"] + is_whole.cast("int"))
 
     found = frames.with_findings(docs, spans)

@@ -154,7 +154,7 @@ def encode(
     """``doc_id, n_tokens, ids`` for every row, without a shuffle.
 
     ``editable`` adds ``last_tokens``, the table that :func:`edit` needs, with an id for each byte.
-    ``round_trip`` adds ``decoded`` as :func:`decode` would, without sending the ids to Python again.
+    ``round_trip`` adds ``decoded`` as :func:`decode` would, within the same task.
     """
     encoder = _shared_encoder(docs.sparkSession, ranks_path)
 

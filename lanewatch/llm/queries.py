@@ -89,7 +89,7 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every text for toxicity, learning from the table ``labels`` but for a held-out fifth."""
+    """Score every text for toxicity, learning from four fifths of the table ``labels``."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs, labels = documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels"))
     model = toxicity.learn(docs, labels.where(~held_out))

@@ -85,7 +85,7 @@ def struct_lists(offsets: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Arr
 def blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut ``batches`` between rows, so that a block's ``column`` passes ``max_bytes`` by one row."""
+    """Cut ``batches`` so that only a block's last row takes its ``column`` past ``max_bytes``."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // max_bytes, prepend=-1))

@@ -190,7 +190,7 @@ def _spans(block: Ragged, tokens: Spans, runs: Spans) -> pa.Array:
 
 def _sample_of_stretches(sequences: DataFrame, count: int) -> pa.Table:
     firsts = F.sequence(F.lit(1), F.size("tokens"), F.lit(_SEQUENCE_TOKENS))
-    cut = sequences.where("size(tokens) > 0").select("tokens", "tags", F.explode(firsts).alias("at"))
+    cut = sequences.where("size(tokens) > 0").withColumn("at", F.explode(firsts))
     parts = cut.select(
         *(F.slice(name, F.col("at"), _SEQUENCE_TOKENS).alias(name) for name in ("tokens", "tags"))
     )

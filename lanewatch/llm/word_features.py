@@ -31,7 +31,8 @@ def normalised(words: pa.Array) -> pa.Array:
     try:
         return pc.utf8_lower(words.cast(pa.string()))
     except pa.ArrowInvalid:
-        return pc.utf8_lower(pa.array([word.decode(errors="replace") for word in words.to_pylist()]))
+        repaired = [word.decode(errors="replace") for word in words.cast(pa.binary()).to_pylist()]
+        return pc.utf8_lower(pa.array(repaired))
 
 
 def features_of(words: pa.Array) -> pa.Array:

@@ -35,8 +35,8 @@ AWKWARD_TEXT = st.lists(st.sampled_from(_AWKWARD), max_size=25).map("".join)
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "row variant _salt id ids size start end line lines high low dropped kept copy component digest "
-    "spans removed bytes measures score tree root file batch count"
+    "row variant _salt id ids size start end line lines high low dropped kept copy component "
+    "digest spans removed bytes measures score tree root file batch count"
 ).split()
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
@@ -45,7 +45,8 @@ _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 def prose(seed: object, count: int) -> list[str]:
     """``count`` invented words, nearly all different."""
     draw = random.Random(str(seed))
-    return ["".join(draw.choices("abdeghiklmnoprstué", k=draw.randint(3, 11))) for _ in range(count)]
+    letters = "abdeghiklmnoprstué"
+    return ["".join(draw.choices(letters, k=draw.randint(3, 11))) for _ in range(count)]
 
 
 def sentence(seed: object, count: int) -> str:

@@ -35,4 +35,5 @@ def test_copies_are_marked_across_salts(spark):
         marked = frames.mark_copies(rows.union(rows), "key", ["id"])
         firsts = marked.where("NOT has_earlier").select("key", "id", "has_later")
         assert marked.count() == 3000
-        assert unordered(firsts) == unordered(rows.groupBy("key").agg(F.min("id"), F.count("*") > 1))
+        wanted = rows.groupBy("key").agg(F.min("id"), F.count("*") > 1)
+        assert unordered(firsts) == unordered(wanted)

@@ -45,8 +45,8 @@ def test_chunks_get_the_ids_of_the_whole_text(both_ways, texts):
 
 def test_a_full_cache_stays_bounded_and_right():
     encoder = tokenizing.ChunkEncoder(lambda chunks: [packed_ids([len(c)]) for c in chunks], 10)
-    for seed in (1, 2, 3, 1):
-        assert encoder.encode(pa.array([sentence(seed, 30)])).values.sum() == len(sentence(seed, 30))
+    for text in (sentence(seed, 30) for seed in (1, 2, 3, 1)):
+        assert encoder.encode(pa.array([text])).values.sum() == len(text)
         assert len(encoder._cache) <= 10
 
 

@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, replaced, sentence, table, unorde
 
 def by_hand(rows, min_words=50):
     """``doc_id, text`` without later similar paragraphs, and then without later equal windows."""
-    texts = {doc_id: text or "" for doc_id, text in sorted(r for r in set(rows) if r[0] is not None)}
+    texts = dict(sorted((doc_id, text or "") for doc_id, text in rows if doc_id is not None))
     word = r"[^\x20\x09-\x0D]"
     paragraphs = {
         (doc_id, *line.span()): corpus.shingles_of(line[0], 5)

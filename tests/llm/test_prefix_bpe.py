@@ -19,7 +19,7 @@ from tests.llm.corpus import AWKWARD_TEXT, ODD_TEXTS, sha256, table, unordered
 
 
 def library_for(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -105,7 +105,7 @@ def test_odd_long_and_repeated_rows_are_encoded_edited_and_decoded(spark, path,
 
 
 def test_an_unknown_id_is_an_error(spark, path):
-    rows = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(packed_ids([99_999])).alias("ids"))
+    rows = spark.range(1).select("id", F.lit(packed_ids([99_999]))).toDF("doc_id", "ids")
     with pytest.raises(PythonException, match="not in the vocabulary"):
         prefix_bpe.decode(rows, path).collect()
 

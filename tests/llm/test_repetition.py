@@ -17,7 +17,7 @@ def counted(doc_id, text):
     words = words_of(text)
     windows = [tuple(words[first : first + 8]) for first in range(len(words) - 7)]
     seen = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
+    covered = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)}
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     return (
         doc_id,

@@ -65,7 +65,8 @@ def test_an_id_without_a_frequency_is_refused():
 
 
 def test_recorded_documents_come_back_in_order(spark, recorded, path):
-    wanted = [(*row[:3], zlib.crc32(row[3])) for row in by_hand(corpus.recorded_rows(recorded), path)]
+    encoded = by_hand(corpus.recorded_rows(recorded), path)
+    wanted = [(*row[:3], zlib.crc32(row[3])) for row in encoded]
     assert unordered(queries.token_archive(spark, recorded)) == unordered(wanted)
 
 
@@ -79,7 +80,8 @@ def test_odd_long_and_repeated_rows_over_several_files(spark, path, tmp_path, mo
     }
     with settings(spark, three_files):
         token_files.write_tokens(table(spark, rows), path, str(tmp_path))
-    assert unordered(token_files.read_tokens(spark, str(tmp_path))) == unordered(by_hand(rows, path))
+    found = token_files.read_tokens(spark, str(tmp_path))
+    assert unordered(found) == unordered(by_hand(rows, path))
     assert spark.read.parquet(str(tmp_path / "index")).count() == 3
 
 

@@ -27,7 +27,8 @@ def model(spark):
     rows += [(n, replaced(insulting(0), [n % 2 * 59], n)) for n in range(-80, 0)]
     rows += [(300, None), (301, ""), (None, "no id"), rows[0]]
     labels = [(n, int(n < 60)) for n in range(-80, 302)] + [(3, 0), (70, None), (None, 1), (999, 1)]
-    return toxicity.learn(table(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    verdicts = spark.createDataFrame(labels, "doc_id long, toxic int")
+    return toxicity.learn(table(spark, rows), verdicts)
 
 
 def test_marginals_are_those_of_all_taggings():
