@@ -10,12 +10,13 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewatch.jobs import all_jobs
+from lanewatch.jobs.replays import ReplayOptions
 from lanewatch.session import build_session
 from lanewatch.sources.commits import publish
 from lanewatch.sources.feeds import open_feed
 from lanewatch.streaming.catalog import STREAM_JOBS
 from lanewatch.streaming.runner import measure_run, run_job
-from lanewatch.streaming.sinks import CONSOLE, RecordSink, open_sink
+from lanewatch.streaming.sinks import CONSOLE
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -36,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
         one = jobs.add_parser(name, help=description.splitlines()[0], description=description)
-        one.set_defaults(command=_run, job=job)
+        one.set_defaults(command=_run, job=job, set=[])
         one.add_argument("data_dir", help="the folder that holds the input tables")
         one.add_argument("--save", metavar="PATH", help="publish the result as a table there")
         one.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -47,6 +48,8 @@ def _parser() -> argparse.ArgumentParser:
                 one.add_argument(flag, action="store_true")
             else:
                 one.add_argument(flag, type=kind, default=option.default)
+        if name in STREAM_JOBS:
+            _add_parameters(one, ", ".join(STREAM_JOBS[name].parameters) or "none")
 
     stream = commands.add_parser("stream", help="run a live job, and report how fast it was")
     stream.set_defaults(command=_stream)
@@ -59,29 +62,45 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="reuse it to resume a stopped run")
     stream.add_argument("--quarantine", help="a table for the records that can't be decoded")
     stream.add_argument("--seconds", type=float, help="the time limit; 600 for a measured live run")
+    _add_parameters(stream, "team, player, window, slide, lateness, horizon, forget_after, ...")
     return parser
 
 
+def _add_parameters(parser: argparse.ArgumentParser, offered: str) -> None:
+    parser.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=lambda assignment: assignment.partition("=")[::2],
+        metavar="NAME=VALUE",
+        help=f"a parameter of the job ({offered}); durations are in seconds",
+    )
+
+
 def _options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
-    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
+    options = [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
+    if job.__name__ in STREAM_JOBS:
+        options += inspect.signature(ReplayOptions).parameters.values()
+    return options
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     chosen = {option.name: getattr(options, option.name) for option in _options_of(options.job)}
-    result = options.job(spark, options.data_dir, **chosen)
+    result = options.job(spark, options.data_dir, **chosen, **dict(options.set))
     if options.save:
         result = publish(result, options.save)
     result.show(options.rows, truncate=False)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    job, sink = STREAM_JOBS[options.job], open_sink(options.sink)
+    job = STREAM_JOBS[options.job].with_parameters(**dict(options.set))
+    sink = job.sink_at(options.sink, as_records=True)
     locations = {name: getattr(options, name) for name in job.feeds}
     feeds = {name: open_feed(place, options.live) for name, place in locations.items() if place}
     time_limit = None if options.seconds is None else timedelta(seconds=options.seconds)
     controls = {"quarantine": options.quarantine, "time_limit": time_limit}
-    if isinstance(sink, RecordSink):
+    if options.sink != CONSOLE:
         measure_run(spark, job, feeds, sink, options.checkpoint, **controls).show(truncate=False)
     else:
         run_job(spark, job, feeds, sink, options.checkpoint, **controls)

@@ -44,8 +44,7 @@ def hit_damage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kill_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each death to the last hero that hit the victim, and count the helpers."""
-    deaths = heroes.deaths(read_messages(spark, data_dir))
-    return exchanges.kill_credits(deaths, read_hits(spark, data_dir))
+    return exchanges.kill_credits(read_messages(spark, data_dir), read_hits(spark, data_dir))
 
 
 def damage_health_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

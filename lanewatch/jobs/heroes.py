@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewatch.jobs.inputs import read_messages, set_aside
-from lanewatch.operators import heroes, loads, snapshots
+from lanewatch.operators import heroes, loads, routes, snapshots
 from lanewatch.properties import ATTRIBUTE_COLUMNS, HERO
 from lanewatch.sources.commits import publish
 from lanewatch.sources.folders import output_folder
@@ -55,6 +55,11 @@ def distance_travelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return heroes.distance_travelled(read_messages(spark, data_dir))
 
 
+def common_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the routes across the map that at least five lives, and one in a thousand, take."""
+    return routes.common_routes(routes.paths(read_messages(spark, data_dir)))
+
+
 def position_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map where each side's living heroes spend their time, across all games."""
     return heroes.position_heatmap(read_messages(spark, data_dir))

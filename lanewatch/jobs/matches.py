@@ -1,5 +1,7 @@
 """Jobs on whole recorded games."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewatch.jobs.inputs import read_hits, read_messages
@@ -47,7 +49,7 @@ def match_sample(
         kept = valid[name].join(chosen, "game", "left_semi").select(*raw[name].columns)
         kept.write.parquet(table_path(folder.path, name))
 
-    side_by_side(spark, write_feed, list(checks))
+    side_by_side(spark, *(partial(write_feed, name) for name in checks))
     return chosen
 
 

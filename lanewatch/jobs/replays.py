@@ -1,154 +1,135 @@
 """The live jobs, run to the end over the recorded feeds of a data folder.
 
-Each returns what its sink then holds. Given an ``output`` folder, it keeps the ``results``, the
-``checkpoint`` and a ``quarantine`` of invalid records there; another call with that folder resumes
-a stopped run, and adds nothing to a finished one. ``display`` also shows up to 100 rows of every
-batch. To follow topics or landing folders, see :func:`measured_run` and ``streaming.runner``.
+Each returns what its sink then holds, and takes the options of :class:`ReplayOptions` as well as
+the parameters that ``streaming.catalog`` gives it, such as ``team`` or ``window``. To follow topics
+or landing folders, see :func:`measured_run`, :func:`live_job_plan` and ``streaming.runner``.
 """
 
-from collections.abc import Callable
+import json
+from dataclasses import dataclass, fields
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewatch.operators import selections
 from lanewatch.operators.feed_health import label_feeds
 from lanewatch.sources.feeds import Feed, Recording, open_feed
 from lanewatch.sources.folders import output_folder
 from lanewatch.sources.replay import Order
-from lanewatch.sources.tables import table_path
-from lanewatch.streaming import catalog, exchanges
-from lanewatch.streaming.catalog import StreamJob
+from lanewatch.sources.tables import COMBAT_FEED, HERO_FEED, table_path
+from lanewatch.streaming import catalog
+from lanewatch.streaming.job import StreamJob
+from lanewatch.streaming.plan import run_plan
 from lanewatch.streaming.runner import measure_run, run_job
-from lanewatch.streaming.sinks import (
-    FanOut,
-    RecordFolder,
-    TableSink,
-    UpsertSink,
-    open_sink,
-    with_display,
+from lanewatch.streaming.sinks import with_display
+
+# Durations are in seconds.
+DEFAULT_PLAN = (
+    {"job": "hero_jobs_fanout_stream", "parameters": {"team": 3, "player": 7, "forget_after": 300}},
+    {"job": "damage_windows_stream", "parameters": {"window": 600, "slide": 120, "lateness": 300}},
+    {"job": "attack_efficiency_stream", "parameters": {"horizon": 60}},
+    {"job": "hourly_damage_stream"},
+    {"job": "kda_scoreboard_stream"},
 )
 
-# Spark drops late rows by the watermark of two batches earlier, so it takes three to see that.
-_ARRIVAL_BATCHES = 3
 
-_FANOUT_VIEWS = {
-    "hero_attributes": selections.hero_attributes,
-    "team_attributes": selections.team_attributes,
-    "player_snapshots": selections.player_snapshots,
-    "hero_positions": selections.hero_positions,
-}
-
-
-def attack_efficiency_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+@dataclass(frozen=True)
+class ReplayOptions:
+    """How a job is run over recordings."""
+
+    # A folder for the results, the checkpoint and a quarantine of invalid records. Another call
+    # with it resumes a stopped run, and adds nothing to a finished one.
+    output: str | None = None
+    # Whether to show up to 100 rows of every batch too.
+    display: bool = False
+    # The least number of batches, and the most rows of a feed in one, which by default grows with
+    # the cluster. A record is late only compared with earlier batches. So for the jobs that go by
+    # arrival, set ``batch_rows`` to what a live batch would hold.
+    batches: int | None = None
+    batch_rows: int | None = None
+
+    def recordings(self, data_dir: str, order: Order = Order.EVENT_TIME) -> dict[str, Feed]:
+        """Both feeds of ``data_dir``."""
+        # Spark drops late rows by the watermark of two batches earlier; it takes three to see that.
+        batches = self.batches or (3 if order is Order.ARRIVAL else 2)
+        return {
+            name: Recording(table_path(data_dir, name), batches, self.batch_rows)
+            for name in (HERO_FEED, COMBAT_FEED)
+        }
+
+
+def attack_efficiency_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The main job: relate each hit to the health its attacker gained within five minutes."""
-    return _replay(spark, data_dir, catalog.attack_efficiency_stream, RecordFolder, output, display)
+    return _replay(spark, data_dir, catalog.attack_efficiency_stream, options)
 
 
-def attack_efficiency_late_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def attack_efficiency_late_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Run attack efficiency in true arrival order; gains may be 2 minutes late, hits 10 seconds."""
-    job = catalog.attack_efficiency_late_stream
-    return _replay(spark, data_dir, job, RecordFolder, output, display)
+    return _replay(spark, data_dir, catalog.attack_efficiency_late_stream, options)
 
 
-def hit_gain_pairs_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def hit_gain_pairs_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish each hit with every health gain of its attacker in the five minutes before."""
-    return _replay(spark, data_dir, catalog.hit_gain_pairs_stream, TableSink, output, display)
+    return _replay(spark, data_dir, catalog.hit_gain_pairs_stream, options)
 
 
-def hero_feed_relay(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def hero_feed_relay(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Copy the raw hero feed unchanged: the baseline that other live jobs are measured against."""
-    return _replay(spark, data_dir, catalog.hero_feed_relay, TableSink, output, display)
+    return _replay(spark, data_dir, catalog.hero_feed_relay, options)
 
 
-def hero_attributes_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def hero_attributes_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish each hero's level, health and experience after every change."""
-    return _replay(spark, data_dir, catalog.hero_attributes_stream, RecordFolder, output, display)
+    return _replay(spark, data_dir, catalog.hero_attributes_stream, options)
 
 
-def team_attributes_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
-    """Publish strength, agility and intellect of the heroes of team 2."""
-    return _replay(spark, data_dir, catalog.team_attributes_stream, RecordFolder, output, display)
+def team_attributes_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Publish strength, agility and intellect of the heroes of one ``team``, by default 2."""
+    return _replay(spark, data_dir, catalog.team_attributes_stream, options)
 
 
-def player_snapshots_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
-    """Follow the full state of player slot 0 in every game."""
-    return _replay(spark, data_dir, catalog.player_snapshots_stream, TableSink, output, display)
+def player_snapshots_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Follow the full state of one ``player`` slot, by default 0, in every game."""
+    return _replay(spark, data_dir, catalog.player_snapshots_stream, options)
 
 
-def hero_positions_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def hero_positions_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish each hero's world coordinates after every change."""
-    return _replay(spark, data_dir, catalog.hero_positions_stream, RecordFolder, output, display)
+    return _replay(spark, data_dir, catalog.hero_positions_stream, options)
 
 
-def hero_snapshots_arrival_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def hero_snapshots_arrival_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store full hero states, applying late changes as they arrive, and quarantine bad records."""
-    job = catalog.hero_snapshots_arrival_stream
-    return _replay(spark, data_dir, job, TableSink, output, display, quarantine=True)
+    return _replay(spark, data_dir, catalog.hero_snapshots_arrival_stream, options, quarantine=True)
 
 
-def hero_silence_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def hero_silence_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Raise an alert when a hero falls silent for over two minutes, as after a disconnect."""
-    return _replay(spark, data_dir, catalog.hero_silence_stream, TableSink, output, display)
+    return _replay(spark, data_dir, catalog.hero_silence_stream, options)
 
 
-def team_levels_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def team_levels_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish a team's total level whenever a member appears or changes level."""
-    return _replay(spark, data_dir, catalog.team_levels_stream, RecordFolder, output, display)
+    return _replay(spark, data_dir, catalog.team_levels_stream, options)
 
 
-def primary_attribute_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def primary_attribute_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Announce each new attribute record of a hero, across all games."""
-    return _replay(spark, data_dir, catalog.primary_attribute_stream, TableSink, output, display)
+    return _replay(spark, data_dir, catalog.primary_attribute_stream, options)
 
 
-def primary_attribute_by_game_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def primary_attribute_by_game_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Announce each new attribute record of a hero within its own game."""
-    job = catalog.primary_attribute_by_game_stream
-    return _replay(spark, data_dir, job, TableSink, output, display)
+    return _replay(spark, data_dir, catalog.primary_attribute_by_game_stream, options)
 
 
-def health_gains_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def health_gains_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish every rise in a hero's health as it happens."""
-    return _replay(spark, data_dir, catalog.health_gains_stream, TableSink, output, display)
+    return _replay(spark, data_dir, catalog.health_gains_stream, options)
 
 
 def team_positions_stream(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output: str | None = None,
-    display: bool = False,
-    per_game: bool = False,
+    spark: SparkSession, data_dir: str, *, per_game: bool = False, **options
 ) -> DataFrame:
     """Publish the five current positions of each side on every change.
 
@@ -156,89 +137,62 @@ def team_positions_stream(
     one game. ``per_game`` keeps the games apart and adds the ``game`` column.
     """
     job = catalog.team_positions_by_game_stream if per_game else catalog.team_positions_stream
-    return _replay(spark, data_dir, job, TableSink, output, display)
+    return _replay(spark, data_dir, job, options)
 
 
-def team_positions_by_game_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def team_positions_by_game_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish the five current positions of each team of every game on every change."""
-    return team_positions_stream(spark, data_dir, output=output, display=display, per_game=True)
+    return _replay(spark, data_dir, catalog.team_positions_by_game_stream, options)
 
 
-def territory_area_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def territory_area_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish the area that each team spans in every game."""
-    return _replay(spark, data_dir, catalog.territory_area_stream, TableSink, output, display)
+    return _replay(spark, data_dir, catalog.territory_area_stream, options)
 
 
-def damage_events_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def damage_events_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Pick all damage events out of the combat log."""
-    return _replay(spark, data_dir, catalog.damage_events_stream, TableSink, output, display)
+    return _replay(spark, data_dir, catalog.damage_events_stream, options)
 
 
-def damage_windows_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def damage_windows_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish each hero's damage per sliding five-minute window, two minutes after it ends."""
-    return _replay(spark, data_dir, catalog.damage_windows_stream, RecordFolder, output, display)
+    return _replay(spark, data_dir, catalog.damage_windows_stream, options)
 
 
-def damage_windows_late_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def damage_windows_late_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish sliding damage totals in true arrival order, giving up on hits that are too late."""
-    return _replay(spark, data_dir, catalog.damage_windows_late_stream, TableSink, output, display)
+    return _replay(spark, data_dir, catalog.damage_windows_late_stream, options)
 
 
-def team_fights_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def team_fights_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Detect fights as stretches of hero-on-hero damage, and publish each when it is over."""
-    return _replay(spark, data_dir, catalog.team_fights_stream, TableSink, output, display)
+    return _replay(spark, data_dir, catalog.team_fights_stream, options)
 
 
-def combat_dedup_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def combat_dedup_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Land the combat log in an archive with resent records removed."""
-    return _replay(spark, data_dir, catalog.combat_dedup_stream, TableSink, output, display)
+    return _replay(spark, data_dir, catalog.combat_dedup_stream, options)
 
 
-def hourly_damage_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, display: bool = False
-) -> DataFrame:
+def hourly_damage_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep running hourly damage totals per hero across all games."""
+    return _replay(spark, data_dir, catalog.hourly_damage_stream, options)
 
-    def totals(path: str) -> UpsertSink:
-        return UpsertSink(path, ["window_start", "attacker"])
 
-    return _replay(spark, data_dir, catalog.hourly_damage_stream, totals, output, display)
+def kda_scoreboard_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Keep a scoreboard of kills, deaths and assists per game and hero."""
+    return _replay(spark, data_dir, catalog.kda_scoreboard_stream, options)
 
 
-def kda_scoreboard_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
-) -> DataFrame:
-    """Keep a scoreboard of kills, deaths and assists per game and hero."""
-    job, folder = catalog.death_credits_stream, output_folder(spark, output, "scoreboard")
-    scoreboard = UpsertSink(folder / "results", exchanges.SCORE_KEYS, exchanges.add_up_scores)
-    run_job(spark, job, _recordings(data_dir, job), scoreboard, folder / "checkpoint")
-    return scoreboard.read(spark, exchanges.SCOREBOARD_SCHEMA)
+def match_report_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Publish every hero's damage, healing, abilities and gold when its match goes quiet."""
+    return _replay(spark, data_dir, catalog.match_report_stream, options)
 
 
-def hero_jobs_fanout_stream(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
-) -> DataFrame:
+def hero_jobs_fanout_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Serve four sinks from one pass over the hero feed, and count what each holds per game."""
-    job, folder = catalog.hero_snapshots_stream, output_folder(spark, output, "fanout")
-    sinks = {name: TableSink(folder / name) for name in _FANOUT_VIEWS}
-    fan_out = FanOut([(_FANOUT_VIEWS[name], sink) for name, sink in sinks.items()])
-    run_job(spark, job, _recordings(data_dir, job), fan_out, folder / "checkpoint")
-    common = "game bigint, event_time timestamp"
-    held = {name: sink.read(spark, common) for name, sink in sinks.items()}
+    held = _replay_all(spark, data_dir, catalog.hero_jobs_fanout_stream, options)
     return (
         label_feeds(held, "game", "event_time")
         .groupBy(F.col("feed").alias("sink"), "game")
@@ -250,11 +204,35 @@ def hero_jobs_fanout_stream(
     )
 
 
+def live_job_plan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    plan: str | None = None,
+    hero_feed: str | None = None,
+    combat_feed: str | None = None,
+    output: str | None = None,
+    live: bool = False,
+    seconds: float | None = None,
+) -> DataFrame:
+    """Run several live jobs, each with its own parameters and sink, and report what those hold.
+
+    ``plan`` is a JSON list like :data:`DEFAULT_PLAN`, whose entries may also name a ``sink``. The
+    checkpoints, and the other sinks, are kept in ``output``. The feeds are given as for
+    :func:`measured_run`. The jobs stop when their input ends or after ``seconds``.
+    """
+    feeds = ReplayOptions().recordings(data_dir) | _named_feeds(hero_feed, combat_feed, live)
+    entries = json.loads(plan) if plan else DEFAULT_PLAN
+    folder = output_folder(spark, output, "plan")
+    return run_plan(spark, entries, feeds, folder.path, _duration(seconds))
+
+
 def measured_run(
     spark: SparkSession,
     data_dir: str,
     *,
     job_name: str = "attack_efficiency_stream",
+    parameters: str | None = None,
     hero_feed: str | None = None,
     combat_feed: str | None = None,
     sink: str | None = None,
@@ -268,41 +246,48 @@ def measured_run(
     recordings in ``data_dir`` and an empty scratch folder. With ``live``, feed paths are folders
     that files keep landing in. The run stops when its input ends or after ``seconds``, by default
     600 for live feeds. Its log is appended to ``run_events`` under ``checkpoint``.
+    ``parameters`` is a JSON object of the job's parameters, with durations in seconds.
     """
-    job = catalog.find_job(job_name)
-    named = {catalog.HERO_FEED: hero_feed, catalog.COMBAT_FEED: combat_feed}
-    feeds = {
-        name: open_feed(named[name], live) if named[name] else recording
-        for name, recording in _recordings(data_dir, job).items()
-    }
-    results = open_sink(sink or output_folder(spark, None, "results").path)
+    job = catalog.find_job(job_name).with_parameters(**json.loads(parameters or "{}"))
+    recordings = ReplayOptions().recordings(data_dir, job.order)
+    feeds = recordings | _named_feeds(hero_feed, combat_feed, live)
+    results = job.sink_at(sink or output_folder(spark, None, "results").path, as_records=True)
     checkpoint = output_folder(spark, checkpoint, "run").path
-    time_limit = None if seconds is None else timedelta(seconds=seconds)
-    return measure_run(spark, job, feeds, results, checkpoint, time_limit=time_limit)
+    return measure_run(spark, job, feeds, results, checkpoint, time_limit=_duration(seconds))
+
 
+def _duration(seconds: float | None) -> timedelta | None:
+    return None if seconds is None else timedelta(seconds=seconds)
 
-def _recordings(data_dir: str, job: StreamJob) -> dict[str, Feed]:
-    options = {"min_batches": _ARRIVAL_BATCHES} if job.order is Order.ARRIVAL else {}
-    return {name: Recording(table_path(data_dir, name), **options) for name in job.feeds}
+
+def _named_feeds(hero_feed: str | None, combat_feed: str | None, live: bool) -> dict[str, Feed]:
+    named = {HERO_FEED: hero_feed, COMBAT_FEED: combat_feed}
+    return {name: open_feed(location, live) for name, location in named.items() if location}
 
 
 def _replay(
-    spark: SparkSession,
-    data_dir: str,
-    job: StreamJob,
-    make_sink: Callable[[str], TableSink | RecordFolder | UpsertSink],
-    output: str | None,
-    display: bool,
-    quarantine: bool = False,
+    spark: SparkSession, data_dir: str, job: StreamJob, options: dict, quarantine: bool = False
 ) -> DataFrame:
-    folder = output_folder(spark, output, "replay")
-    sink = make_sink(folder / "results")
+    (result,) = _replay_all(spark, data_dir, job, options, quarantine).values()
+    return result
+
+
+def _replay_all(
+    spark: SparkSession, data_dir: str, job: StreamJob, options: dict, quarantine: bool = False
+) -> dict[str, DataFrame]:
+    """Run ``job`` and read each of its outputs back."""
+    general = {field.name for field in fields(ReplayOptions)}
+    replay = ReplayOptions(**{name: options[name] for name in options.keys() & general})
+    job = job.with_parameters(**{name: options[name] for name in options.keys() - general})
+    folder = output_folder(spark, replay.output, "replay")
+    sink = job.sink_at(folder / "results")
     run_job(
         spark,
         job,
-        _recordings(data_dir, job),
-        with_display(sink) if display else sink,
+        replay.recordings(data_dir, job.order),
+        with_display(sink) if replay.display else sink,
         folder / "checkpoint",
-        quarantine=folder / "quarantine" if quarantine or output else None,
+        quarantine=folder / "quarantine" if quarantine or replay.output else None,
     )
-    return sink.read(spark, job.schema)
+    sinks = job.sinks_at(folder / "results")
+    return {output.name: part.read(spark, output.schema) for output, part in sinks.items()}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewatch.jobs.inputs import read_messages
 from lanewatch.operators import teams, territory
+from lanewatch.operators.snapshots import game_cuts
 from lanewatch.properties import TEAM
 
 
@@ -41,7 +42,8 @@ def territory_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def territory_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize how much ground each team held over the course of its game."""
-    return territory.control(_read_positions(spark, data_dir))
+    messages = read_messages(spark, data_dir)
+    return territory.control(teams.team_positions(messages), game_cuts(messages))
 
 
 def territory_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ STYLES = 4
 _COUNTS = ("hits_on_heroes", "other_hits", "deaths")
 _TRAITS = (*_COUNTS, "distance")
 _ROWS_PER_PARTITION = 500_000
+_MIN_PARTITIONS = 8
 
 
 def performances(messages: DataFrame, hits: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def fit(rows: DataFrame, styles: int = STYLES, seed: int = 42) -> Sections:
     if any(model["scale"].values()):
         # The first centres are drawn by position, so reruns need the same rows in the same places.
         vectors = (
-            rows.repartition(count // _ROWS_PER_PARTITION + 1, *HERO)
+            rows.repartition(count // _ROWS_PER_PARTITION + _MIN_PARTITIONS, *HERO)
             .sortWithinPartitions(*HERO)
             .select(array_to_vector(F.array(*map(F.expr, _standardized(model)))).alias("features"))
         )

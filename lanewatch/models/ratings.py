@@ -5,7 +5,6 @@ gets one imagined win and one imagined loss against an opponent of rating 1. Tha
 and keeps the rating of an unbeaten hero finite.
 """
 
-import logging
 import math
 
 import numpy as np
@@ -14,20 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.plans.graphs import max_edges_per_task, number_nodes
-from lanewatch.plans.reuse import materialize
-
-_log = logging.getLogger(__name__)
+from lanewatch.plans.reuse import LatestStep, materialize
 
 _SCHEMA = "hero_key string, wins bigint, losses bigint, rating double"
 _TOLERANCE = 1e-9
-_MAX_ITERATIONS = 1000
 
 
-def duel_ratings(kills: DataFrame) -> DataFrame:
+def duel_ratings(kills: DataFrame, max_iterations: int = 10_000) -> DataFrame:
     """Each hero's ``wins``, ``losses`` and most likely ``rating``, taking each kill as a duel.
 
     Duels are first counted per pair of heroes. If a table of all pairs would fit one task, Newton's
     method runs there. With more heroes than that, the ratings are iterated across the cluster.
+    Ratings that haven't settled after ``max_iterations`` are an error.
     """
     pairs = materialize(
         kills.where("killer_key IS NOT NULL")
@@ -36,17 +33,19 @@ def duel_ratings(kills: DataFrame) -> DataFrame:
     )
     heroes = pairs.select(F.explode(F.array("source", "target"))).distinct().count()
     if heroes**2 <= max_edges_per_task(pairs):
-        return pairs.groupBy(F.lit(True).alias("all")).applyInArrow(_rate_by_newton, _SCHEMA)
-    return _rate_by_joins(pairs)
+        return pairs.groupBy(F.lit(True).alias("all")).applyInArrow(
+            lambda table: _rate_by_newton(table, max_iterations), _SCHEMA
+        )
+    return _rate_by_joins(pairs, max_iterations)
 
 
-def _rate_by_newton(pairs: pa.Table) -> pa.Table:
+def _rate_by_newton(pairs: pa.Table, max_iterations: int) -> pa.Table:
     heroes, winner, loser = number_nodes(pairs)
     won = np.zeros((len(heroes), len(heroes)), np.int64)
     won[winner, loser] = pairs["duels"].to_numpy()
     met, wins = won + won.T, won.sum(axis=1)
     rating = np.ones(len(heroes))
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         chance, imagined = rating[:, None] / np.add.outer(rating, rating), rating / (rating + 1)
         surplus = wins + 1 - (met * chance).sum(axis=1) - 2 * imagined
         variance = met * chance * chance.T
@@ -55,11 +54,12 @@ def _rate_by_newton(pairs: pa.Table) -> pa.Table:
         longest = np.abs(step).max()
         rating *= np.exp(step / max(longest, 1))
         if longest < _TOLERANCE:
-            break
-    return pa.table({"hero_key": heroes, "wins": wins, "losses": won.sum(axis=0), "rating": rating})
+            losses = won.sum(axis=0)
+            return pa.table({"hero_key": heroes, "wins": wins, "losses": losses, "rating": rating})
+    raise RuntimeError(f"the ratings have not settled after {max_iterations} iterations")
 
 
-def _rate_by_joins(pairs: DataFrame) -> DataFrame:
+def _rate_by_joins(pairs: DataFrame, max_iterations: int) -> DataFrame:
     """The iteration of Newman, "Efficient Computation of Rankings from Pairwise Comparisons".
 
     All heroes move at once, so each goes only half the way. The imagined duels alone pin the
@@ -70,8 +70,9 @@ def _rate_by_joins(pairs: DataFrame) -> DataFrame:
         " AS (hero_key, opponent, won, lost)"
     )
     ratings = meetings.select("hero_key", F.lit(1.0).alias("rating")).distinct()
-    for _ in range(_MAX_ITERATIONS):
-        step = materialize(
+    latest = LatestStep()
+    for _ in range(max_iterations):
+        step = latest.store(
             meetings.join(ratings.selectExpr("hero_key AS opponent", "rating AS other"), "opponent")
             .join(ratings.selectExpr("hero_key", "rating AS own"), "hero_key")
             .groupBy("hero_key", "own")
@@ -91,5 +92,4 @@ def _rate_by_joins(pairs: DataFrame) -> DataFrame:
         ratings = step.drop("own").withColumn("rating", F.col("rating") * rescale)
         if max(moved, abs(shift)) < _TOLERANCE:
             return ratings
-    _log.warning("ratings still moved by %.1e after %d iterations", moved, _MAX_ITERATIONS)
-    return ratings
+    raise RuntimeError(f"the ratings have not settled after {max_iterations} iterations")

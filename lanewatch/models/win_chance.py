@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lanewatch.models import linear
 from lanewatch.operators import matches, teams
 from lanewatch.plans import ordered
+from lanewatch.plans.slices import UNCUT
 from lanewatch.properties import TEAMS
 
 # Leads in experience and levels pile up by chance alone, roughly with the root of the time played.
@@ -19,8 +20,9 @@ _FEATURES = {
 def examples(messages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Features and label per game and minute. No feature looks past the end of its minute."""
     timeline = teams.lead_timeline(messages, ["level_lead", "xp_lead", "alive_lead"])
+    count = ordered.total(F.lit(1))
     return (
-        ordered.scan(timeline, ["game"], ["minute_start"], minutes_played=ordered.total(F.lit(1)))
+        ordered.scan(timeline, ["game"], ["minute_start"], UNCUT, minutes_played=count)
         .join(matches.winners(outcomes), "game", "left")
         .select(
             "game",

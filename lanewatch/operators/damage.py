@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions.names import hero_key, is_hero
 from lanewatch.functions.times import HOUR, MINUTE, interval, micros
+from lanewatch.plans.slices import Cuts, find_cuts
 
 WINDOW_LENGTH = 5 * MINUTE
 WINDOW_SLIDE = MINUTE
@@ -17,6 +18,14 @@ BURST_LENGTH = timedelta(seconds=10)
 EVERYONE = "ALL"
 
 _BURSTS_PER_BLOCK = 6
+# What a burst adds up. Amounts are exact decimals, so that equal bursts tie whatever came before
+# them; those too large for that stay doubles.
+_BURST_PARTS = {
+    "hits": "1",
+    "exact": "CAST(if(abs(amount) < 1e15, amount, 0) AS decimal(28, 12))",
+    "huge_hits": "int(abs(amount) >= 1e15)",
+    "huge": "if(abs(amount) < 1e15, 0, amount)",
+}
 
 
 def damage_events(events: DataFrame) -> DataFrame:
@@ -40,6 +49,11 @@ def hits_on_heroes(hits: DataFrame) -> DataFrame:
     return hits.where("on_other_hero")
 
 
+def hit_cuts(hits: DataFrame) -> Cuts:
+    """Where to cut the hits of each hot game, for scans over them by game or by hero."""
+    return find_cuts(hits, ["game"], ["combat_time", "seq"])
+
+
 def sliding_totals(
     hits: DataFrame, length: timedelta = WINDOW_LENGTH, slide: timedelta = WINDOW_SLIDE
 ) -> DataFrame:
@@ -97,7 +111,8 @@ def best_bursts(hits: DataFrame, length: timedelta = BURST_LENGTH) -> DataFrame:
     """Each hero's most damaging stretch of ``length`` in a game; the earliest wins a tie.
 
     Hits are totalled per instant, and time is cut into blocks that each get a copy of the stretch
-    just before them. The sliding sum then never sees more than one block's worth of instants.
+    just before them. A burst is a block's running total less that of ``length`` earlier, so the
+    cost doesn't depend on how densely hits lie.
     """
     hero, span = ["game", "attacker_key"], micros(length)
     block_span = _BURSTS_PER_BLOCK * span
@@ -106,14 +121,23 @@ def best_bursts(hits: DataFrame, length: timedelta = BURST_LENGTH) -> DataFrame:
         return f"{instant} - pmod({instant}, {block_span})"
 
     blocks = f"array_distinct(array({block_of('instant')}, {block_of(f'(instant + {span})')}))"
-    burst = Window.partitionBy(*hero, "block").orderBy("instant").rangeBetween(1 - span, 0)
-    return (
+    block = Window.partitionBy(*hero, "block").orderBy("instant")
+
+    def in_burst(part: str) -> Column:
+        now = F.sum(part).over(block.rangeBetween(Window.unboundedPreceding, 0))
+        earlier = F.sum(part).over(block.rangeBetween(Window.unboundedPreceding, -span))
+        return now - F.zeroifnull(earlier)
+
+    totals = (
         hits.where("amount IS NOT NULL")
         .groupBy(*hero, F.unix_micros("combat_time").alias("instant"))
-        .agg(F.sum("amount").alias("amount"), F.count("*").alias("hits"))
-        .selectExpr("*", f"explode({blocks}) AS block")
-        .withColumns({"amount": F.sum("amount").over(burst), "hits": F.sum("hits").over(burst)})
+        .agg(*(F.expr(f"sum({value}) AS {part}") for part, value in _BURST_PARTS.items()))
+    )
+    return (
+        totals.selectExpr("*", f"explode({blocks}) AS block")
+        .withColumns({part: in_burst(part) for part in _BURST_PARTS})
         .where(f"block = {block_of('instant')}")
+        .withColumn("amount", F.expr("double(exact) + if(huge_hits > 0, huge, 0)"))
         .groupBy(*hero)
         .agg(F.expr("max(struct(amount, -instant AS earliness, hits)) AS best"))
         .selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewatch.functions.times import interval, shift_time
-from lanewatch.operators.damage import hits_on_heroes
+from lanewatch.operators.damage import hit_cuts, hits_on_heroes
 from lanewatch.plans import ordered
 from lanewatch.plans.graphs import connected_components, page_rank
 from lanewatch.plans.reuse import materialize
@@ -44,15 +44,15 @@ def skirmishes(hits: DataFrame, pause: timedelta = SKIRMISH_PAUSE) -> DataFrame:
     pauses. A hit ties its attacker's bout to its target's, and skirmishes are the connected
     components of that much smaller graph.
     """
-    hero, order = ["game", "hero_key"], ["combat_time", "seq"]
+    hero, order, cuts = ["game", "hero_key"], ["combat_time", "seq"], hit_cuts(hits)
     sides = hits_on_heroes(hits).selectExpr(
         "game", *order, "amount", "explode(array(attacker_key, target_key)) AS hero_key"
     )
-    sides = ordered.scan(sides, hero, order, previous_time=ordered.previous("combat_time"))
+    sides = ordered.scan(sides, hero, order, cuts, previous_time=ordered.previous("combat_time"))
     goes_on = F.col("combat_time") <= shift_time("previous_time", pause)
     # A bout is named by its first hit. Two bouts that one hit opens belong together anyway.
     opening_seq = F.when(goes_on, None).otherwise(F.col("seq"))
-    sides = ordered.scan(sides, hero, order, bout=ordered.latest(opening_seq))
+    sides = ordered.scan(sides, hero, order, cuts, bout=ordered.latest(opening_seq))
     sides = materialize(sides.drop("previous_time"))
     ties = sides.groupBy(F.col("game").alias("graph"), "seq").agg(
         F.min("bout").alias("source"), F.max("bout").alias("target")

@@ -4,9 +4,11 @@ Functions that take ``messages`` take the rows of ``decode.hero_messages`` and r
 properties they need.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,17 +42,18 @@ def is_death() -> Column:
 
 def health_gains(messages: DataFrame, initial_health: int = INITIAL_HEALTH) -> DataFrame:
     """Every rise in a hero's health; the first snapshot rises from ``initial_health``."""
-    return (
-        hero_snapshots(messages, ["health"], previous=["health"])
-        .select(
-            "seq",
-            *HERO,
-            hero_key("name").alias("hero_key"),
-            health_change(initial_health).alias("hp_change"),
-            "event_time",
-        )
-        .where("hp_change > 0")
-    )
+    return gains_among(hero_snapshots(messages, ["health"], previous=["health"]), initial_health)
+
+
+def gains_among(snapshots: DataFrame, initial_health: int = INITIAL_HEALTH) -> DataFrame:
+    """:func:`health_gains` from snapshots with ``health`` and ``previous_health``."""
+    return snapshots.select(
+        "seq",
+        *HERO,
+        hero_key("name").alias("hero_key"),
+        health_change(initial_health).alias("hp_change"),
+        "event_time",
+    ).where("hp_change > 0")
 
 
 def deaths(messages: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -108,9 +111,10 @@ def _stretches(messages: DataFrame, column: str, label: Callable[[Column], Colum
             F.max(snapshot)["xp"].alias("final_xp"),
             F.count("*").alias("snapshots"),
         )
+        .select("*", *(f"start.{name}" for name in EVENT_ORDER))
     )
     following = ordered.previous("start")
-    return ordered.scan(stretches, HERO, ["stretch"], backwards=True, next_start=following)
+    return ordered.scan(stretches, HERO, EVENT_ORDER, cuts, backwards=True, next_start=following)
 
 
 def steps(messages: DataFrame) -> DataFrame:
@@ -173,14 +177,6 @@ def position_heatmap(
     return tiles.withColumn("share", F.col("dwell_ms") / side_total)
 
 
-def beat_record(record: float, attributes: Iterable[float]) -> tuple[str | None, float]:
-    """The first attribute above ``record`` and its value, or None and the standing record."""
-    for attribute, value in zip(ATTRIBUTE_COLUMNS, attributes):
-        if value > record:
-            return attribute, value
-    return None, record
-
-
 def attribute_records(
     snapshots: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER
 ) -> DataFrame:
@@ -206,19 +202,42 @@ def _fold_records(snapshots: DataFrame, keys: Sequence[str], order: Sequence[str
     """Fold each partition as it streams by, holding one batch at a time."""
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_key, record = None, 0.0
+        last_key, standing = None, 0.0
         for batch in batches:
-            attributes, records = [], []
-            key_rows = zip(*(batch[name].to_numpy(False).tolist() for name in keys))
-            value_rows = zip(*(batch[name].to_numpy().tolist() for name in ATTRIBUTE_COLUMNS))
-            for key, values in zip(key_rows, value_rows):
-                attribute, record = beat_record(record if key == current_key else 0.0, values)
-                current_key = key
-                attributes.append(attribute)
-                records.append(record)
-            batch = batch.append_column("attribute", pa.array(attributes, pa.string()))
-            batch = batch.append_column("record_value", pa.array(records, pa.float32()))
-            yield batch.filter(batch["attribute"].is_valid())
+            is_first = np.zeros(len(batch), bool)
+            for key in (batch[name].to_numpy(False) for name in keys):
+                is_first[1:] |= key[1:] != key[:-1]
+            (first_key,) = batch.select(list(keys))[:1].to_pylist()
+            values = np.array([batch[name].to_numpy() for name in ATTRIBUTE_COLUMNS])
+            rows, attributes, standing = _records(
+                values, np.cumsum(is_first), standing if first_key == last_key else 0.0
+            )
+            (last_key,) = batch.select(list(keys))[-1:].to_pylist()
+            yield (
+                batch.take(rows)
+                .append_column("attribute", pa.array(ATTRIBUTE_COLUMNS).take(attributes))
+                .append_column("record_value", pa.array(values[attributes, rows]))
+            )
 
     schema = f"{snapshots.schema.toDDL()}, attribute string, record_value float"
     return snapshots.sortWithinPartitions(*keys, *order).mapInArrow(fold, schema)
+
+
+def _records(
+    values: np.ndarray, key: np.ndarray, standing: float
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The rows that set a record, the attribute of each, and the last key's final record.
+
+    ``values`` has a row per attribute, and ``key`` counts the keys from 0, whose record is
+    ``standing``. A record is never below an earlier strength, which rules out most rows at once.
+    """
+    strongest = pd.Series(values[0]).groupby(key).cummax().groupby(key).shift(fill_value=0)
+    possible = np.flatnonzero(values.max(axis=0) > strongest.to_numpy())
+    records, beaten = {0: standing}, []
+    for row, own, attributes in zip(possible, key[possible].tolist(), values.T[possible].tolist()):
+        record = records.get(own, 0.0)
+        if max(attributes) > record:
+            first = next(place for place, value in enumerate(attributes) if value > record)
+            records[own] = attributes[first]
+            beaten.append((row, first))
+    return *np.array(beaten, np.int64).reshape(-1, 2).T, records.get(key[-1], 0.0)

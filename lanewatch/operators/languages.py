@@ -1,7 +1,8 @@
 """The language that each XML manual declares."""
 
 from collections.abc import Iterator
-from xml.etree import ElementTree
+from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -12,10 +13,10 @@ def declared_language(document: str | bytes) -> str | None:
     """The last language that an XML document declares; raises if it isn't well-formed.
 
     An element declares one through the ``language`` attribute if it is a ``Product``, or else
-    through its leading text if it has ``name="Language"``; no text means no language. The parser
-    never loads external entities or DTDs.
+    through its leading text if it has ``name="Language"``; no text means no language. External
+    entities and DTDs are never loaded, and count as empty.
     """
-    for element in reversed(list(ElementTree.fromstring(document).iter())):
+    for element in reversed(list(_parse(document).iter())):
         if element.tag == "Product" and element.get("language") is not None:
             return element.get("language")
         if element.get("name") == "Language":
@@ -23,6 +24,16 @@ def declared_language(document: str | bytes) -> str | None:
     return None
 
 
+def _parse(document: str | bytes) -> Element:
+    tree, parser = TreeBuilder(), expat.ParserCreate(namespace_separator="}")
+    parser.buffer_text = True
+    parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
+    parser.CharacterDataHandler = tree.data
+    parser.ExternalEntityRefHandler = lambda *_: True
+    parser.Parse(document, True)
+    return tree.close()
+
+
 def with_language(files: DataFrame) -> DataFrame:
     """Replace each file's ``xml_text``, text or bytes, by ``well_formed`` and ``language``.
 
@@ -32,7 +43,7 @@ def with_language(files: DataFrame) -> DataFrame:
     def inspect(document: str | bytes | None) -> tuple[bool, str | None]:
         try:
             return True, declared_language(document or "")
-        except (ElementTree.ParseError, LookupError, ValueError):
+        except (expat.ExpatError, LookupError, ValueError):
             return False, None
 
     def inspect_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.operators import damage, decode
 from lanewatch.properties import EVENT_ORDER, HERO, PROPERTY_COLUMNS, PROPERTY_TYPES
-from lanewatch.sources.commits import KeyedTable
+from lanewatch.sources.commits import Commits, KeyedTable
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -30,15 +30,23 @@ class LoadedTable:
     def apply(self, load: DataFrame, path: str) -> None:
         """Merge the raw records in ``load`` into the table at ``path``.
 
-        Loads must come in ``seq`` order. The table remembers the last ``seq`` it has taken in and
-        skips records up to there, so a repeated or overlapping load counts nothing twice.
+        Loads must come in ``seq`` order. The table remembers the stretches of ``seq`` that it has
+        taken in and skips their records, so a repeated or overlapping load counts nothing twice.
+        A load with records before or between those stretches is refused.
         """
-        table = KeyedTable(load.sparkSession, path, self.keys)
+        spark, seq = load.sparkSession, F.col("seq")
+        table, first_seqs = KeyedTable(spark, path, self.keys), Commits(spark, path, "from")
         taken = table.last_load()
-        fresh = load if taken is None else load.where(F.col("seq") > taken)
-        last_seq = fresh.agg(F.max("seq")).first()[0]
-        if last_seq is not None:
-            table.upsert(self.summarize(fresh), last_seq, self.merge)
+        is_fresh = F.lit(True) if taken is None else seq > taken
+        lowest, first, last = load.agg(F.min(seq), F.min(F.when(is_fresh, seq)), F.max(seq)).first()
+        if lowest != first:
+            ends = [end for end in first_seqs.numbers() if lowest <= end <= taken]
+            seen = " OR ".join(f"seq BETWEEN {first_seqs.read_note(e)} AND {e}" for e in ends)
+            if not load.where(~is_fresh).where(f"NOT ({seen or 'true'})").isEmpty():
+                raise ValueError(f"the table at {path} has moved past records that it never saw")
+        if first is not None:
+            first_seqs.write_note(first, last)
+            table.upsert(self.summarize(load.where(is_fresh)), last, self.merge)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The table at ``path`` as of its last complete load."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lanewatch.functions.times import millis_between, utc_date
 from lanewatch.plans import ordered
 from lanewatch.plans.reuse import share
+from lanewatch.plans.slices import find_cuts
 
 STARTED, PROGRESS, TERMINATED = "started", "progress", "terminated"
 UNKNOWN_JOB = "unknown"
@@ -74,16 +75,19 @@ def timeline(events: DataFrame, stall_factor: float = 3.0) -> DataFrame:
         .groupBy("run_id", F.col("event_time").alias("batch_time"))
         .agg(F.sum("num_input_rows").alias("input_rows"))
     )
+    cuts = find_cuts(events, ["run_id"], ["event_time"]).by("batch_time")
     batches = share(
         ordered.scan(
             batches,
             ["run_id"],
             ["batch_time"],
+            cuts,
             backwards=True,
             next_time=ordered.previous("batch_time"),
             later_rows=ordered.total("input_rows").before(),
         ).withColumn("batch_ms", millis_between("batch_time", "next_time")),
         "run_id",
+        balanced=not cuts,
     )
     # The exact median keeps one counter per distinct duration. Durations add up to the length of
     # their run, so even a run of a year has no more than a quarter of a million distinct ones.
@@ -107,15 +111,17 @@ def scorecards(events: DataFrame, latencies: DataFrame) -> DataFrame:
     Latencies are first counted per distinct value. A percentile is then the first value at which
     the running count reaches its rank, so no run's latencies are ever gathered in one place.
     """
+    cuts = find_cuts(latencies, ["run_id"], ["latency_ms", "seq"]).by("latency_ms")
     counts = share(
         latencies.where("run_id IS NOT NULL")
         .groupBy("run_id", "latency_ms")
         .agg(F.count("*").alias("records"), F.count("latency_ms").alias("timed")),
         "run_id",
+        balanced=not cuts,
     )
     totals = counts.groupBy("run_id").agg(F.sum("timed").alias("num_records"))
     figures = (
-        ordered.scan(counts, ["run_id"], ["latency_ms"], reached=ordered.total("timed"))
+        ordered.scan(counts, ["run_id"], ["latency_ms"], cuts, reached=ordered.total("timed"))
         .join(totals, "run_id")
         .groupBy("run_id")
         .agg(
@@ -146,6 +152,7 @@ def regressions(events: DataFrame, history: int = 10, threshold: float = 0.75) -
         throughput(events).select(*run).dropna(),
         ["job_name"],
         ["started_at", "run_id"],
+        find_cuts(events, ["job_name"], ["event_time", "run_id"]).by("started_at", "run_id"),
         number=ordered.total(F.lit(1)),
     )
     # There are few jobs, so each run is handed to its successors rather than windowed by job.

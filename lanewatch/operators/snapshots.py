@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.plans import ordered
 from lanewatch.plans.reuse import share
-from lanewatch.plans.slices import Cuts, find_cuts
+from lanewatch.plans.slices import Cuts, find_cuts, with_samples_of
 from lanewatch.properties import ALL_CARRIED, EVENT_ORDER, HERO, PROPERTY_COLUMNS
 
 
@@ -16,6 +16,10 @@ def hero_snapshots(
     columns: Sequence[str] = PROPERTY_COLUMNS,
     previous: Sequence[str] = (),
     per_instant: bool = False,
+    *,
+    keys: Sequence[str] = HERO,
+    order: Sequence[str] = EVENT_ORDER,
+    cuts: Cuts | None = None,
 ) -> DataFrame:
     """The state of a hero after each of its messages, from the moment all properties are set.
 
@@ -25,16 +29,20 @@ def hero_snapshots(
 
     One move is sent as several messages. ``per_instant`` skips the half-way states, and keeps only
     the snapshot after a hero's last message of each instant.
+
+    Messages apply in ``order`` to the state of their ``keys``. Unless ``cuts`` are given, the
+    messages are sampled for hot heroes.
     """
     known = ordered.all_bits("carried")
     running = {"known": known} | {name: ordered.latest(name) for name in columns}
     if previous:
         running["known_before"] = known.before()
         running |= {f"previous_{name}": ordered.previous(name) for name in previous}
-    needed = dict.fromkeys([*HERO, *EVENT_ORDER, "carried", *columns, *previous])
+    needed = dict.fromkeys([*keys, *EVENT_ORDER, "carried", *columns, *previous])
     changes = messages.select(*needed)
     changes = _merge_instants(changes) if per_instant else changes
-    states = ordered.scan(changes, HERO, EVENT_ORDER, hero_cuts(messages), **running)
+    cuts = hero_cuts(messages, order) if cuts is None else cuts
+    states = ordered.scan(changes, keys, order, cuts, **running)
     return states.where(F.col("known") == ALL_CARRIED).selectExpr(
         "seq",
         *HERO,
@@ -49,12 +57,18 @@ def hero_snapshots(
 
 def share_messages(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Decode the property ``columns`` once, for a query that takes snapshots in several ways."""
-    return share(messages.select(*HERO, *EVENT_ORDER, "carried", *columns), *HERO)
+    needed = messages.select(*HERO, *EVENT_ORDER, "carried", *columns)
+    return with_samples_of(messages, share(needed, *HERO, balanced=not hero_cuts(messages)))
 
 
-def hero_cuts(messages: DataFrame) -> Cuts:
+def hero_cuts(messages: DataFrame, order: Sequence[str] = EVENT_ORDER) -> Cuts:
     """Where to cut the history of each hot hero, for scans over its messages or snapshots."""
-    return find_cuts(messages, HERO, EVENT_ORDER)
+    return find_cuts(messages, HERO, order)
+
+
+def game_cuts(messages: DataFrame) -> Cuts:
+    """Where to cut the history of each hot game, for scans by game or by team."""
+    return find_cuts(messages, ["game"], EVENT_ORDER)
 
 
 def final_snapshots(messages: DataFrame, columns: Sequence[str]) -> DataFrame:

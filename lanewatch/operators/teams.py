@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions.geometry import world_x, world_y
 from lanewatch.functions.times import MINUTE, floor_time
-from lanewatch.operators.snapshots import hero_snapshots
+from lanewatch.operators.snapshots import game_cuts, hero_snapshots
 from lanewatch.plans import ordered
 from lanewatch.plans.reuse import share
-from lanewatch.plans.slices import Cuts, find_cuts
+from lanewatch.plans.slices import SLICE, UNCUT, Cuts, find_cuts
 from lanewatch.properties import (
     ALIVE,
     EVENT_ORDER,
@@ -21,6 +21,7 @@ from lanewatch.properties import (
     TEAMS,
 )
 
+LEVEL_COLUMNS = ("team_number", "level")
 SIGHTING_COLUMNS = ("team_number", *POSITION_COLUMNS)
 
 # What a hero adds to each of its side's leads, as SQL over one property of its snapshot.
@@ -37,14 +38,20 @@ def team_levels(messages: DataFrame) -> DataFrame:
 
     Members are never removed: a hero that switches sides stays in its old team at its last level.
     """
-    columns = ["team_number", "level"]
-    changes = (
-        hero_snapshots(messages, columns, previous=columns)
-        .where("NOT (level <=> previous_level AND team_number <=> previous_team_number)")
-        .select(*TEAM, "name", *EVENT_ORDER, "level")
-    )
+    changes = level_changes(hero_snapshots(messages, LEVEL_COLUMNS, previous=LEVEL_COLUMNS))
+    return level_totals(changes, game_cuts(messages))
+
+
+def level_changes(snapshots: DataFrame) -> DataFrame:
+    """The snapshots in which one of the :data:`LEVEL_COLUMNS` differs from its previous value."""
+    unchanged = F.expr("level <=> previous_level AND team_number <=> previous_team_number")
+    return snapshots.where(~unchanged).select(*TEAM, "name", *EVENT_ORDER, "level")
+
+
+def level_totals(changes: DataFrame, cuts: Cuts) -> DataFrame:
+    """:func:`team_levels` from :func:`level_changes`."""
     steps = ordered.scan(
-        changes, [*TEAM, "name"], EVENT_ORDER, remembered=ordered.previous("level")
+        changes, [*TEAM, "name"], EVENT_ORDER, cuts, remembered=ordered.previous("level")
     ).selectExpr(
         *TEAM,
         *EVENT_ORDER,
@@ -52,9 +59,8 @@ def team_levels(messages: DataFrame) -> DataFrame:
         "bigint(remembered IS NULL) AS joined",
         f"level != coalesce(remembered, {INITIAL_LEVEL}) AS is_news",
     )
-    totals = ordered.scan(
-        steps, TEAM, EVENT_ORDER, total_level=ordered.total("rise"), members=ordered.total("joined")
-    )
+    running = {"total_level": ordered.total("rise"), "members": ordered.total("joined")}
+    totals = ordered.scan(steps, TEAM, EVENT_ORDER, cuts, **running)
     return totals.where("is_news").select("seq", *TEAM, "total_level", "members", "event_time")
 
 
@@ -101,9 +107,8 @@ def full_team_positions(
         )
         .where(F.size("members") == size)
     )
-    # Unless they are stored, Spark sizes the sightings by the compressed feed and broadcasts them.
     slotted = (
-        seen.join(rosters if cuts else rosters.hint("shuffle_hash"), list(keys))
+        _with_rosters(seen, rosters, keys, cuts)
         .where(F.isnull("overfull_since") | (F.struct(*order) < F.col("overfull_since")))
         .selectExpr(*keys, *order, "array_position(members, name) AS slot", "x", "y")
     )
@@ -116,10 +121,21 @@ def full_team_positions(
     return gather_positions(filled.dropna(subset=list(coordinates)).drop("slot", "x", "y"), size)
 
 
+def _with_rosters(
+    seen: DataFrame, rosters: DataFrame, keys: Sequence[str], cuts: Cuts
+) -> DataFrame:
+    """Join by team and slice, with a copy of a hot team's roster for each of its slices."""
+    if cuts:
+        seen = cuts.with_slice(seen)
+        rosters = seen.select(*keys, SLICE).distinct().join(rosters, list(keys))
+    # Left to itself, Spark sizes the sightings by the compressed feed and broadcasts them.
+    return seen.join(rosters.hint("shuffle_hash"), [*keys, SLICE] if cuts else list(keys))
+
+
 def team_positions(messages: DataFrame) -> DataFrame:
     """:func:`full_team_positions` for every team of every game."""
     seen = sightings(hero_snapshots(messages, SIGHTING_COLUMNS))
-    return full_team_positions(seen, cuts=find_cuts(messages, ["game"], EVENT_ORDER))
+    return full_team_positions(seen, cuts=game_cuts(messages))
 
 
 def coordinate_columns(size: int = TEAM_SIZE) -> list[str]:
@@ -164,4 +180,4 @@ def lead_timeline(messages: DataFrame, leads: Sequence[str]) -> DataFrame:
         )
     )
     totals = {lead: ordered.total(lead) for lead in leads}
-    return ordered.scan(changes, ["game"], ["minute_start"], **totals)
+    return ordered.scan(changes, ["game"], ["minute_start"], UNCUT, **totals)

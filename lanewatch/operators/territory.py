@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from lanewatch.functions import geometry
 from lanewatch.functions.times import MINUTE, floor_time, millis_between
-from lanewatch.operators.snapshots import hero_snapshots
+from lanewatch.operators.snapshots import hero_cuts, hero_snapshots
 from lanewatch.plans import ordered
 from lanewatch.plans.neighbours import nearest_in_other_group
 from lanewatch.plans.reuse import evaluate_once
+from lanewatch.plans.slices import UNCUT, Cuts
 from lanewatch.plans.temporal import join_latest
 from lanewatch.properties import (
     ALIVE,
@@ -80,12 +81,16 @@ def last_per_minute(positions: DataFrame) -> DataFrame:
     )
 
 
-def control(positions: DataFrame) -> DataFrame:
-    """How long each team held ground, and its time-weighted mean, peak and final area."""
+def control(positions: DataFrame, cuts: Cuts) -> DataFrame:
+    """How long each team held ground, and its time-weighted mean, peak and final area.
+
+    ``cuts`` are the ``game_cuts`` of the messages behind the positions.
+    """
     held = ordered.scan(
         areas(last_per_instant(positions)).drop("seq"),
         TEAM,
         ["event_time"],
+        cuts.by("event_time"),
         held_since=ordered.previous("event_time"),
         held_area=ordered.previous("area"),
     ).withColumn("held_ms", F.coalesce(millis_between("held_since", "event_time"), F.lit(0)))
@@ -111,7 +116,7 @@ def overlaps(positions: DataFrame) -> DataFrame:
         )
     )
     both = ordered.scan(
-        minutes, ["game"], ["minute_start"], **{side: ordered.latest(side) for side in sides}
+        minutes, ["game"], ["minute_start"], UNCUT, **{side: ordered.latest(side) for side in sides}
     ).dropna(subset=sides)
     for side in sides:
         shape = {
@@ -150,8 +155,9 @@ def intrusions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     )
     intrudes = F.col("can_intrude") & geometry.strictly_inside("positions", "point")
     marked = facing.select(*HERO, "event_time", intrudes.alias("intrudes"))
+    cuts = hero_cuts(messages).by("event_time")
     return (
-        ordered.scan(marked, HERO, ["event_time"], intruded=ordered.previous("intrudes"))
+        ordered.scan(marked, HERO, ["event_time"], cuts, intruded=ordered.previous("intrudes"))
         .groupBy(*HERO)
         .agg(
             F.count("*").alias("sightings"),

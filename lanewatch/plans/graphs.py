@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewatch.plans.reuse import materialize
+from lanewatch.plans.reuse import LatestStep, materialize
 
 TASK_EDGES_SETTING = "spark.lanewatch.maxEdgesPerTask"
 DEFAULT_TASK_EDGES = 1_000_000
@@ -109,6 +109,7 @@ def _contract_to_stars(edges: DataFrame) -> DataFrame:
     links = edges.where("source != target").selectExpr(
         "graph", "greatest(source, target) AS node", "least(source, target) AS other"
     )
+    latest = LatestStep()
     while not all_stars(links):
         larger_moved = (
             with_least_neighbour(both_ways(links))
@@ -120,7 +121,7 @@ def _contract_to_stars(edges: DataFrame) -> DataFrame:
             .selectExpr("graph", "if(other = least, node, other) AS node", "least AS other")
             .distinct()
         )
-        links = materialize(smaller_moved)
+        links = latest.store(smaller_moved)
     return (
         _nodes(edges)
         .join(links, ["graph", "node"], "left")
@@ -157,7 +158,8 @@ def _rank_by_joins(edges: DataFrame, damping: float) -> DataFrame:
             (damping * F.col("weight") / F.col("outgoing")).alias("passed_on"),
         )
     )
-    ranks = materialize(_nodes(edges).withColumn("rank", F.lit(0.0)))
+    latest = LatestStep()
+    ranks = latest.store(_nodes(edges).withColumn("rank", F.lit(0.0)))
     for _ in range(_rank_iterations(damping) + 1):
         received = (
             links.join(ranks, ["graph", "node"])
@@ -167,7 +169,7 @@ def _rank_by_joins(edges: DataFrame, damping: float) -> DataFrame:
             .agg(F.sum("received").alias("received"), F.max("rank").alias("before"))
         )
         rest = received.groupBy("graph").agg(((1 - F.sum("received")) / F.count("*")).alias("rest"))
-        step = materialize(
+        step = latest.store(
             received.join(rest, "graph").selectExpr(
                 "graph", "node", "received + rest AS rank", "before"
             )

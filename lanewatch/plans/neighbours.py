@@ -6,7 +6,6 @@ cluster. A random panel of points also gets its exact answer, from one more pass
 and larger blocks are tried until the panel shows that the result is good enough.
 """
 
-import logging
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -17,11 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewatch.plans.reuse import materialize
+from lanewatch.plans.reuse import LatestStep, materialize
 from lanewatch.sources.commits import empty_table
 
-_log = logging.getLogger(__name__)
-
 _MATCHES = "id bigint, group bigint, neighbour_id bigint, neighbour_group bigint, distance double"
 _PANEL_SIZE = 400
 _CURVES_PER_PASS = 4
@@ -43,7 +40,8 @@ def nearest_in_other_group(
 
     Returns ``id, group, neighbour_id, neighbour_group`` and their true Euclidean ``distance``; no
     rows if there is only one group. The search goes on until ``good_share`` of the panel has a
-    distance within ``slack`` times the smallest possible one.
+    distance within ``slack`` times the smallest possible one, and fails if sixteen passes don't
+    get it there.
     """
     points = materialize(points.select("id", "group", "vector"))
     point = F.struct("group", "id", "vector")
@@ -56,15 +54,15 @@ def nearest_in_other_group(
     smallest = _exact_distances(points, panel)
 
     random, best = np.random.default_rng(seed), empty_table(points.sparkSession, _MATCHES)
+    latest = LatestStep()
     for block_size in _BLOCK_SIZES:
         found = _search_curves(points, count, panel, anchors, block_size, random)
-        best = materialize(_closest(best.unionByName(found)))
+        best = latest.store(_closest(best.unionByName(found)))
         on_panel = best.where(f"id IN ({', '.join(map(str, smallest))})").collect()
         share = np.mean([row.distance <= slack * smallest[row.id] for row in on_panel])
         if share >= good_share:
             return best
-    _log.warning("only %.0f%% of the checked neighbours are close to the best", 100 * share)
-    return best
+    raise RuntimeError(f"only {share:.0%} of the checked neighbours came close to the best")
 
 
 def _exact_distances(points: DataFrame, panel: _Points) -> dict[int, float]:

@@ -10,7 +10,7 @@ cuts every hot key into slices of consecutive rows:
 3. These values go in front of their slice as a seed row, and one window per slice does the rest.
 
 The sample only decides how work is spread, never the result. Without hot keys, what is left is the
-plain window; an input that is no more than one task's share as a whole isn't even sampled.
+plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lanewatch.plans.reuse import materialize
-from lanewatch.plans.sizes import has_small_input
 from lanewatch.plans.slices import SLICE, Cuts, find_cuts
 
 _IS_SEED = "_is_seed"
@@ -77,7 +76,7 @@ def all_bits(value: Column | str) -> Running:
 
 def last_non_null(value: str, order: Sequence[str], backwards: bool = False) -> Column:
     """Aggregate: the non-null ``value`` that comes last in ``order``, or first if ``backwards``."""
-    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+    position = f"struct({', '.join(order)})"
     pick = "min_by" if backwards else "max_by"
     return F.expr(f"{pick}({value}, if({value} IS NULL, NULL, {position})) AS {value}")
 
@@ -94,12 +93,10 @@ def scan(
 ) -> DataFrame:
     """Add or replace the ``running`` columns, taking each key's rows in ``order``.
 
-    ``cuts`` come from ``slices.find_cuts`` for the same order. Without them, a large input is first
-    stored so that it can be sampled; that suits rows that are already condensed.
+    ``cuts`` come from ``slices.find_cuts`` on the table that the rows derive from. Without them,
+    the rows are sampled themselves, which suits rows that come straight from a table.
     """
-    if cuts is None and not has_small_input(rows):
-        rows = materialize(rows)
-        cuts = find_cuts(rows, keys, order)
+    cuts = find_cuts(rows, keys, order) if cuts is None else cuts
     direction = F.desc if backwards else F.asc
     if not cuts:
         return _over(rows, Window.partitionBy(*keys).orderBy(*map(direction, order)), running)

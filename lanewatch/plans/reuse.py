@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewatch.plans.sizes import has_small_input
-from lanewatch.sources.folders import scratch_folder
+from lanewatch.sources.folders import Folder, OwnFolder, scratch_folder
 
 
 def evaluate_once(rows: DataFrame, **columns: Column | str) -> DataFrame:
@@ -23,18 +22,37 @@ def evaluate_once(rows: DataFrame, **columns: Column | str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage by writing ``rows`` to shared scratch space, where no executor owns them."""
-    path = scratch_folder(rows.sparkSession, "rows") / "table"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
-def share(rows: DataFrame, *keys: str, balanced: bool = False) -> DataFrame:
+class LatestStep:
+    """:func:`materialize` for loops: each table is removed once the next one is complete."""
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may derive from the table before."""
+        folder = scratch_folder(rows.sparkSession, "step")
+        stored = _written(rows, folder)
+        if self._folder is not None:
+            self._folder.release()
+        self._folder = folder
+        return stored
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder / "table")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder / "table")
+
+
+def share(rows: DataFrame, *keys: str, balanced: bool) -> DataFrame:
     """Prepare ``rows`` for several readers in one query, most of which group them by ``keys``.
 
-    If the input is small, or known to be ``balanced`` over its keys, the rows meet in one shuffle
-    that all readers reuse. Otherwise a hot key could swamp that shuffle, and they are stored.
+    If they are ``balanced`` over their keys, the rows meet in one shuffle that all readers reuse.
+    Otherwise a hot key would swamp that shuffle, and they are stored.
     """
-    if not (balanced or has_small_input(rows)):
+    if not balanced:
         return materialize(rows)
     # Spark only reuses identical shuffles. Packing keeps each reader's choice of columns out of
     # this one, and a condition that Spark can't see through does the same for its filters.

@@ -20,9 +20,3 @@ def input_bytes(rows: DataFrame) -> int | None:
 def task_input_bytes(rows: DataFrame) -> int:
     """How much input one task may have to sort by itself."""
     return int(rows.sparkSession.conf.get(TASK_INPUT_SETTING, str(DEFAULT_TASK_INPUT_BYTES)))
-
-
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether every table that ``rows`` reads is known to be less than one task's share."""
-    size = input_bytes(rows)
-    return size is not None and size < task_input_bytes(rows)

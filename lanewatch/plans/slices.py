@@ -3,35 +3,43 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from weakref import WeakKeyDictionary
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewatch.plans.sizes import has_small_input, input_bytes, task_input_bytes
+from lanewatch.plans.sizes import input_bytes, task_input_bytes
 
 SLICE = "_slice"
 
 # A share is the part of the rows that one task should get. Slicing takes a second pass over the hot
 # keys, so it starts at two shares: four slices of half a share each.
-_MAX_SHARES = 20_000
 _SLICES_PER_SHARE = 2
 _MIN_SLICES_PER_KEY = 4
+# Shares are made smaller to keep all cores busy, down to what is worth starting a task for.
+_SMALLEST_SHARE_BYTES = 256 * 1024
+# This bounds the sample that is collected and the cuts that are broadcast.
+_MAX_SHARES = 100_000
 
-_SAMPLE_PER_SHARE = 50
-_MIN_SAMPLE = 4_000
+_SAMPLE_PER_SHARE = 20
+_MIN_SAMPLE = 2_000
 _MIN_SAMPLE_PER_SLICE = 3
 # Generous, so that the first, rough draw yields more rows than the sample needs.
-_BYTES_PER_ROW = 100
+_BYTES_PER_ROW = 50
+
+# The sample of a DataFrame lasts as long as it does, so that all its scans share one.
+_samples: WeakKeyDictionary[DataFrame, dict[tuple, pa.Table]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
 class Cuts:
     """Where hot keys are cut; false if there are none.
 
-    ``points`` has a row per hot value of ``keys``, with the ascending positions at which its slices
-    begin. There are never more than 40,000 positions in all, so it is safe to broadcast.
+    ``points`` has a row of ``keys`` and ``order`` for each position at which a slice begins. There
+    are never more than 200,000 for one table, so they are safe to broadcast. Any positions give
+    right results, so cuts can be handed down to rows that derive from the sampled ones.
     """
 
     keys: Sequence[str] = ()
@@ -41,53 +49,91 @@ class Cuts:
     def __bool__(self) -> bool:
         return self.points is not None and len(self.points) > 0
 
+    def by(self, *order: str) -> "Cuts":
+        """The cuts for rows that keep only the first columns of the order, under these names."""
+        if not self:
+            return self
+        kept = self.points.select([*self.keys, *self.order[: len(order)]])
+        return Cuts(self.keys, order, kept.rename_columns([*self.keys, *order]))
+
     def hot_rows(self, rows: DataFrame) -> DataFrame:
         """At least the rows of the hot keys, by a filter that Spark can push towards the source."""
         return rows.where(F.col(self.keys[0]).isin(self.points[self.keys[0]].unique().to_pylist()))
 
-    def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add :data:`SLICE`: the number of its key's cuts up to each row, by binary search."""
-        points = F.broadcast(rows.sparkSession.createDataFrame(self.points))
-        sliced = rows.join(points, list(self.keys), "left").withColumn(SLICE, F.lit(0))
-        longest = max(len(cuts) for cuts in self.points["_cuts"])
-        for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
-            passed = f"get(_cuts, {SLICE} + {step - 1}) <= struct({', '.join(self.order)})"
-            sliced = sliced.withColumn(SLICE, F.expr(f"{SLICE} + if({passed}, {step}, 0)"))
+    def with_slice(self, rows: DataFrame, **positions: Sequence[str]) -> DataFrame:
+        """Add :data:`SLICE`: the number of its key's cuts up to each row, by binary search.
+
+        Given ``positions``, each as SQL for the order columns, add their slices instead.
+        """
+        lists = self._lists()
+        broadcast = F.broadcast(rows.sparkSession.createDataFrame(lists))
+        sliced = rows.join(broadcast, list(self.keys), "left")
+        longest = max(len(cuts) for cuts in lists["_cuts"])
+        for name, values in (positions or {SLICE: self.order}).items():
+            position = ", ".join(f"{value} AS {field}" for value, field in zip(values, self.order))
+            sliced = sliced.withColumn(name, F.lit(0))
+            for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
+                passed = f"get(_cuts, {name} + {step - 1}) <= struct({position})"
+                sliced = sliced.withColumn(name, F.expr(f"{name} + if({passed}, {step}, 0)"))
         return sliced.drop("_cuts")
 
+    def _lists(self) -> pa.Table:
+        """A row for each hot key, with its ascending positions as ``_cuts``."""
+        points, starts = _in_key_order(self.points, self.keys, self.order)
+        positions = points.select(list(self.order)).to_struct_array().combine_chunks()
+        hot_keys = points.select(list(self.keys)).take(starts[:-1])
+        return hot_keys.append_column("_cuts", pa.ListArray.from_arrays(starts, positions))
+
+
+# For rows of which a key can only have few, such as one for each minute of a game.
+UNCUT = Cuts()
+
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts:
     """Sample ``rows`` for keys with well over a task's share, and cut those into even slices.
 
-    The sample is drawn by a hash of the ``order`` columns, which Spark applies before decoding a
-    feed. Cuts also serve any rows that are derived from these and keep the columns, and any finer
-    key: the cuts of a game's messages fit its teams' snapshots.
+    The sample is drawn by a hash of the last ``order`` column, which Spark applies before decoding
+    a feed. Cuts also serve any rows that are derived from these and keep the columns, and any
+    finer key: the cuts of a game's messages fit its teams' snapshots.
     """
-    if has_small_input(rows):
-        return Cuts()
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    shares = min(max(cores, (size or 0) // task_input_bytes(rows)), _MAX_SHARES)
-    sample_size = max(_SAMPLE_PER_SHARE * shares, _MIN_SAMPLE)
-    lot = F.expr(f"xxhash64({', '.join(order)}) / pow(2, 64) + 0.5")
-    drawn = rows.where(lot < sample_size * _BYTES_PER_ROW / size) if size else rows
-    sample = drawn.select(*keys, *order).orderBy(lot).limit(sample_size).toArrow()
+    shares = cores
+    if size is not None:
+        shares = max(size // task_input_bytes(rows), min(cores, size // _SMALLEST_SHARE_BYTES), 1)
+    shares = min(shares, _MAX_SHARES)
+    sample = _sample(rows, keys, order, max(_SAMPLE_PER_SHARE * shares, _MIN_SAMPLE), size)
     per_slice = max(math.ceil(len(sample) / (shares * _SLICES_PER_SHARE)), _MIN_SAMPLE_PER_SLICE)
-    return _cut_sample(sample.drop_null(), list(keys), list(order), per_slice)
-
-
-def _cut_sample(sample: pa.Table, keys: list[str], order: list[str], per_slice: int) -> Cuts:
-    """Cut after every ``per_slice`` sampled rows of each key that has enough of them."""
-    sample = sample.sort_by([(name, "ascending") for name in order])
-    numbered = sample.select(keys).append_column("row", pa.array(range(len(sample)), pa.int64()))
-    by_key = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
-    cut_rows = {
-        key: rows[per_slice::per_slice]
-        for key, rows in enumerate(by_key["row_list"].to_pylist())
-        if len(rows) > per_slice * _MIN_SLICES_PER_KEY
-    }
-    if not cut_rows:
-        return Cuts()
-    positions = sample.select(order).take([*chain(*cut_rows.values())]).to_struct_array()
-    starts = [0, *accumulate(map(len, cut_rows.values()))]
-    cuts = pa.ListArray.from_arrays(starts, positions.combine_chunks())
-    return Cuts(keys, order, by_key.select(keys).take([*cut_rows]).append_column("_cuts", cuts))
+    sample, starts = _in_key_order(sample.drop_null(), keys, order)
+    counts = np.diff(starts)
+    place = np.arange(len(sample)) - np.repeat(starts[:-1], counts)
+    is_hot = np.repeat(counts > per_slice * _MIN_SLICES_PER_KEY, counts)
+    return Cuts(keys, order, sample.filter(is_hot & (place > 0) & (place % per_slice == 0)))
+
+
+def with_samples_of(source: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows``, which are those of ``source`` in another form and so needn't be sampled again."""
+    _samples[rows] = _samples.setdefault(source, {})
+    return rows
+
+
+def _sample(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, size: int | None
+) -> pa.Table:
+    known, request = _samples.setdefault(rows, {}), (*order, count)
+    if request not in known or not set(keys) <= set(known[request].column_names):
+        lot = F.expr(f"xxhash64({order[-1]}) / pow(2, 64) + 0.5")
+        drawn = rows.where(lot < count * _BYTES_PER_ROW / size) if size else rows
+        known[request] = drawn.select(*keys, *order).orderBy(lot).limit(count).toArrow()
+    return known[request].select([*keys, *order])
+
+
+def _in_key_order(
+    table: pa.Table, keys: Sequence[str], order: Sequence[str]
+) -> tuple[pa.Table, np.ndarray]:
+    """The sorted ``table``, and the rows at which its keys start, followed by its length."""
+    table = table.sort_by([(name, "ascending") for name in (*keys, *order)])
+    is_start = np.zeros(len(table) + 1, bool)
+    is_start[[0, -1]] = True
+    for values in (table[name].to_numpy() for name in keys):
+        is_start[1:-1] |= values[1:] != values[:-1]
+    return table, np.flatnonzero(is_start).astype(np.int32)

@@ -1,13 +1,21 @@
 """Spark sessions and the settings this library prefers."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Feed lines compress to about a dozen bytes each but are costly to process. Spark's smallest input
+# split (4 MB) and shuffle partition (1 MB) would leave most cores idle on a modest table.
+_SCAN_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 _temporary_settings_lock = threading.RLock()
 
 
@@ -20,7 +28,9 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(
         map={"spark.sql.session.timeZone": "UTC", **(settings or {})}
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, _SCAN_SETTINGS)
+    return spark
 
 
 def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
@@ -54,8 +64,9 @@ def temporary_settings(
                     spark.conf.set(name, value)
 
 
-def side_by_side(spark: SparkSession, action: Callable, items: Sequence) -> list:
-    """``action`` for each of a few ``items`` at once, so that their Spark jobs share the cores."""
-    with ThreadPoolExecutor(len(items)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of a few ``actions``, run at once so that their Spark jobs share the cores."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        started = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in started]

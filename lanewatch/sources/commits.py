@@ -1,24 +1,25 @@
 """Parquet tables that change by whole commits, so a failed or repeated write does no harm.
 
 A commit is written under a hidden name and then renamed, and readers only see renamed ones.
-Nothing is overwritten or removed. A table has one writer at a time.
+Nothing is overwritten, and a writer removes only commits of its own, when asked to. A table has
+one writer at a time.
 """
 
-import uuid
+import json
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewatch.plans.reuse import materialize, share
-from lanewatch.plans.sizes import has_small_input
-from lanewatch.sources.folders import Folder
+from lanewatch.sources.folders import Folder, OwnFolder, scratch_scope
 
 Schema = StructType | str
 
-_MAX_LOOKUP_VALUES = 5_000
+_LISTED_KEYS = 256
+_NOTE = "note.json"
 
 
 class Commits:
@@ -28,6 +29,7 @@ class Commits:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._prefix = f"{label}="
+        self._own: dict[int, OwnFolder] = {}
 
     def numbers(self) -> list[int]:
         """The numbers of the complete commits, ascending."""
@@ -44,10 +46,28 @@ class Commits:
 
     def write(self, rows: DataFrame, number: int, options: Mapping[str, str] | None = None) -> None:
         """Store ``rows`` as commit ``number``, unless that commit is already there."""
+        writer = rows.write.options(**options or {})
+        self._commit(number, lambda folder: writer.parquet(folder.path))
+
+    def write_note(self, value: object, number: int) -> None:
+        """Store a small JSON ``value`` as commit ``number``, unless that is already there."""
+        self._commit(number, lambda folder: folder.write_text(_NOTE, json.dumps(value)))
+
+    def read_note(self, number: int) -> object:
+        """The value of commit ``number``."""
+        return json.loads(Folder(self._spark, self.path(number)).read_text(_NOTE))
+
+    def release_before(self, number: int) -> None:
+        """Remove the commits before ``number`` that this object wrote."""
+        for old in [own for own in self._own if own < number]:
+            self._own.pop(old).release()
+
+    def _commit(self, number: int, fill: Callable[[Folder], None]) -> None:
         if not self.has(number):
-            hidden = f"_writing-{uuid.uuid4().hex}"
-            rows.write.options(**options or {}).parquet(self._folder / hidden)
-            self._folder.rename(hidden, f"{self._prefix}{number}")
+            hidden = OwnFolder(self._spark, self._folder.path, "_writing")
+            fill(hidden)
+            hidden.publish_as(f"{self._prefix}{number}")
+            self._own[number] = hidden
 
     def read(self, number: int, schema: Schema | None = None) -> DataFrame:
         """The rows of commit ``number``."""
@@ -98,11 +118,11 @@ class KeyedTable:
         """The number of the newest complete load."""
         return max((number for _, number in self._current()), default=None)
 
-    def read(self, schema: Schema) -> DataFrame:
-        """The table as of the newest complete load."""
+    def read(self, schema: Schema, as_of: int | None = None) -> DataFrame:
+        """The table as of a load, by default the newest complete one."""
         parts = [
             commits.read(number, schema).withColumn("_age", F.lit(-place))
-            for place, (commits, number) in enumerate(self._current())
+            for place, (commits, number) in enumerate(self._current(as_of))
         ]
         if len(parts) < 2:
             return parts[0].drop("_age") if parts else empty_table(self._spark, schema)
@@ -119,44 +139,53 @@ class KeyedTable:
         changes: DataFrame,
         load: int,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        keep: str = "true",
     ) -> None:
         """Apply one row per key as load number ``load``; a load that isn't newer is ignored.
 
         A change replaces the stored row. With ``merge``, it is instead combined with that row:
-        ``merge`` gets the rows of both kinds and returns one per key.
+        ``merge`` gets the rows of both kinds and returns one per key. When the table is written
+        out again, unchanged rows stay only if they meet the condition ``keep``.
         """
         current = self._current()
         if current and load <= current[-1][1]:
             return
-        stored = self.read(changes.schema)
-        if current and merge:
-            changes = merge(self._with_stored_rows(changes, stored))
         is_base = not 0 < len(current) <= self._max_deltas
-        if current and is_base:
-            changes = share(changes, *self._keys, balanced=True)
-            changes = changes.unionByName(stored.join(changes, self._keys, "left_anti"))
-        commits = self._bases if is_base else self._deltas
-        commits.write(changes.sortWithinPartitions(*self._keys), load)
-
-    def _with_stored_rows(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
-        """The ``changes`` and the ``stored`` rows of their keys.
-
-        Files are sorted by key. If the changes have few values of the first key column, naming
-        those lets Parquet skip most of a large table.
-        """
-        if has_small_input(stored):
-            changes = share(changes, *self._keys, balanced=True)
-        else:
-            changes, leading = materialize(changes), self._keys[0]
-            values = changes.select(leading).distinct().limit(_MAX_LOOKUP_VALUES).toArrow()[0]
-            if len(values) < _MAX_LOOKUP_VALUES:
-                stored = stored.where(F.col(leading).isin(values.to_pylist()))
-        return changes.unionByName(stored.join(changes, self._keys, "left_semi"))
-
-    def _current(self) -> list[tuple[Commits, int]]:
+        with scratch_scope():
+            if current and merge:
+                changes = materialize(changes)
+                stored = self.read(changes.schema).where(may_have_key_of(changes, self._keys[0]))
+                changes = merge(changes.unionByName(stored.join(changes, self._keys, "left_semi")))
+            if current and is_base:
+                changes = share(changes, *self._keys, balanced=True)
+                stored = self.read(changes.schema).where(keep)
+                changes = changes.unionByName(stored.join(changes, self._keys, "left_anti"))
+            commits = self._bases if is_base else self._deltas
+            commits.write(changes.sortWithinPartitions(*self._keys), load)
+
+    def release_before(self, load: int) -> None:
+        """Remove this object's own commits that the table as of ``load`` no longer needs."""
+        for _, base in self._current(load)[:1]:
+            self._bases.release_before(base)
+            self._deltas.release_before(base)
+
+    def _current(self, as_of: int | None = None) -> list[tuple[Commits, int]]:
         """The newest base and the deltas after it, oldest first."""
-        bases = self._bases.numbers()
+        bases, deltas = (
+            [load for load in commits.numbers() if as_of is None or load <= as_of]
+            for commits in (self._bases, self._deltas)
+        )
         if not bases:
             return []
-        later = [(self._deltas, load) for load in self._deltas.numbers() if load > bases[-1]]
+        later = [(self._deltas, load) for load in deltas if load > bases[-1]]
         return [(self._bases, bases[-1]), *later]
+
+
+def may_have_key_of(rows: DataFrame, key: str) -> Column:
+    """A filter that passes at least the ``key`` values of ``rows``, and lets Parquet skip others.
+
+    Keys mostly rise with time. So the lowest values, the stragglers, are named one by one, and all
+    from there on pass. Files that are sorted by the key are then read only near their end.
+    """
+    lowest = rows.select(key).distinct().orderBy(key).limit(_LISTED_KEYS).toArrow()[0].to_pylist()
+    return F.col(key).isin(lowest) | (F.col(key) > F.lit(lowest[-1])) if lowest else F.lit(False)

@@ -3,6 +3,7 @@
 All three deliver rows of ``FEED_SCHEMA``, so a job doesn't know which one it reads.
 """
 
+import math
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
@@ -12,8 +13,9 @@ from lanewatch.sources.tables import FEED_SCHEMA, read_parquet
 
 TOPIC_SCHEME = "kafka://"
 
-# One state key may get a third of a batch, which then takes up to a gigabyte in its Python worker.
-MAX_BATCH_ROWS = 4_000_000
+# Unless a feed is given a limit, a batch has up to this much for each core of the cluster.
+ROWS_PER_CORE = 2_000_000
+BYTES_PER_CORE = 32 * 1024**2
 
 _SHARD_BITS = 16
 _UNORDERED_BYTES_PER_CORE = 1024**3
@@ -35,7 +37,7 @@ class Topic:
     servers: str
     name: str
     starting_offsets: str = "latest"
-    max_batch_rows: int = MAX_BATCH_ROWS
+    max_batch_rows: int | None = None
     is_live: ClassVar[bool] = True
 
     @classmethod
@@ -63,7 +65,7 @@ class Topic:
         records = spark.readStream.format("kafka").options(
             **self.read_options(),
             startingOffsets=self.starting_offsets,
-            maxOffsetsPerTrigger=self.max_batch_rows,
+            maxOffsetsPerTrigger=self.max_batch_rows or ROWS_PER_CORE * _cores(spark),
         )
         return from_kafka_records(records.load())
 
@@ -73,7 +75,11 @@ class Topic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as ``FEED_SCHEMA``; ``seq`` is unique and rises per shard."""
+    """Rows of Spark's Kafka source as ``FEED_SCHEMA``; ``seq`` is unique and rises per shard.
+
+    Between shards, ``seq`` says nothing about arrival. The jobs that go by arrival order therefore
+    need a topic on which each hero stays on one shard, as it does if records are keyed by game.
+    """
     return records.selectExpr(
         f"shiftleft(offset, {_SHARD_BITS}) + partition AS seq",
         "partition AS shard",
@@ -89,13 +95,14 @@ class LandingFolder:
     """A folder in which new Parquet files of feed records keep arriving."""
 
     path: str
-    max_batch_bytes: int = 128 * 1024 * 1024
+    max_batch_bytes: int | None = None
     is_live: ClassVar[bool] = True
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Follow the folder, oldest files first. Files that vanish unread don't stop a job."""
         reader = spark.readStream.schema(FEED_SCHEMA).option("ignoreMissingFiles", True)
-        return reader.option("maxBytesPerTrigger", self.max_batch_bytes).parquet(self.path)
+        batch_bytes = self.max_batch_bytes or BYTES_PER_CORE * _cores(spark)
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -104,12 +111,12 @@ class Recording:
 
     path: str
     min_batches: int = 2
-    max_batch_rows: int = MAX_BATCH_ROWS
+    max_batch_rows: int | None = None
     is_live: ClassVar[bool] = False
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Stream the table's own files, in no particular order."""
-        batch_bytes = spark.sparkContext.defaultParallelism * _UNORDERED_BYTES_PER_CORE
+        batch_bytes = _UNORDERED_BYTES_PER_CORE * _cores(spark)
         reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
         # The file source takes a folder or a pattern, and the table may be a single file.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
@@ -119,9 +126,18 @@ class Recording:
         """The whole table."""
         return read_parquet(spark, self.path, FEED_SCHEMA)
 
+    def batch_count(self, spark: SparkSession, rows: int) -> int:
+        """Into how many batches an ordered replay of so many ``rows`` is cut."""
+        batch_rows = self.max_batch_rows or ROWS_PER_CORE * _cores(spark)
+        return max(self.min_batches, math.ceil(rows / batch_rows), 1)
+
 
 def open_feed(location: str, live: bool = False) -> Feed:
     """The feed at a ``kafka://`` address, or at a path: a recording, or a folder if ``live``."""
     if location.startswith(TOPIC_SCHEME):
         return Topic.parse(location)
     return LandingFolder(location) if live else Recording(location)
+
+
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism

@@ -5,14 +5,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 class Folder:
@@ -60,33 +60,50 @@ class Folder:
             raise OSError(f"could not rename {self / name} to {new_name}")
 
     def set_modified(self, name: str, epoch_ms: int) -> None:
-        """Set a file's modification time, and fail where the file system ignores that."""
-        file = self._hadoop_path(self / name)
-        self._fs.setTimes(file, epoch_ms, -1)
-        if self._fs.getFileStatus(file).getModificationTime() != epoch_ms:
-            raise OSError(f"the file system of {self.path} can't set modification times")
+        """Set a file's modification time. Some file systems ignore that."""
+        self._fs.setTimes(self._hadoop_path(self / name), epoch_ms, -1)
 
+    def modified(self, name: str) -> int:
+        """A file's modification time in epoch milliseconds."""
+        return self._fs.getFileStatus(self._hadoop_path(self / name)).getModificationTime()
 
-class ScratchFolder(Folder):
-    """A folder that this object made under a new name, and may therefore remove."""
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file."""
+        with closing(self._fs.create(self._hadoop_path(self / name), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """Read a small file."""
+        with closing(self._fs.open(self._hadoop_path(self / name))) as stream:
+            return stream.readAllBytes().decode()
+
+
+class OwnFolder(Folder):
+    """A folder under a new name that only this object knows, which it may therefore remove."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-        self.create()
-        self._fs.deleteOnExit(self._root)
+        self._spark, self._parent = spark, Folder(spark, parent)
+        super().__init__(spark, self._parent / f"{prefix}-{uuid.uuid4().hex}")
+
+    def publish_as(self, name: str) -> None:
+        """Give the folder a name that is not yet taken."""
+        self._parent.rename(self._root.getName(), name)
+        super().__init__(self._spark, self._parent / name)
 
     def release(self) -> None:
-        """Remove the folder now instead of at the end of the application."""
+        """Remove the folder."""
         self._fs.delete(self._root, True)
         self._fs.cancelDeleteOnExit(self._root)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """Make a new folder that all executors can reach.
 
     It is removed at the end of the enclosing :func:`scratch_scope`, or else of the application.
     """
-    folder = ScratchFolder(spark, _shared_root(spark), f"lanewatch-{label}")
+    folder = OwnFolder(spark, _shared_root(spark), f"lanewatch-{label}")
+    folder.create()
+    folder._fs.deleteOnExit(folder._root)
     if (made_in_scope := _scope.get()) is not None:
         made_in_scope.append(folder)
     return folder
@@ -95,7 +112,7 @@ def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made within the block when it ends, as long-lived jobs must."""
-    made: list[ScratchFolder] = []
+    made: list[OwnFolder] = []
     token = _scope.set(made)
     try:
         yield

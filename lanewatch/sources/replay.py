@@ -1,25 +1,24 @@
 """Replaying recorded feeds as streams, in order and in batches of bounded size."""
 
-import math
 from collections.abc import Mapping
-from datetime import datetime, timezone
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from enum import Enum
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewatch.functions.times import micros
 from lanewatch.sources.commits import Commits
 from lanewatch.sources.feeds import Feed, Recording
 from lanewatch.sources.folders import Folder
 from lanewatch.sources.tables import FEED_SCHEMA
 
-# The time of the record that closes a replay. It moves every watermark past all real records.
-END_OF_FEED = datetime(2200, 1, 1, tzinfo=timezone.utc)
-
-_LAST_SEQ = 2**63 - 1
 _MIN_FILE_ROWS = 20_000
 _MAX_FILES = 50_000
+_FILE_CALLS_AT_ONCE = 16
 # Small row groups let many tasks share a file when a batch has few files.
 _SPLITTABLE = {"parquet.block.size": str(8 * 1024**2)}
 
@@ -37,14 +36,16 @@ def open_streams(
     feeds: Mapping[str, Feed],
     workspace: str,
     order: Order,
-    closing_payloads: Mapping[str, str] | None = None,
+    close_after: timedelta | None = None,
 ) -> dict[str, DataFrame]:
     """A stream for each of a job's ``feeds``. Live ones come as they are.
 
     Recordings are replayed so that no batch has a record that belongs before an earlier batch. For
-    that they are range-partitioned into files under ``workspace``, once; a resumed run finds them
-    there. A feed's closing payload is sent last, at :data:`END_OF_FEED`, to release the results
-    that the job holds back for late records.
+    that they are range-partitioned into files under ``workspace``, once. A resumed run finds them
+    there, and is refused if a recording has changed since.
+
+    With ``close_after``, each recording ends in a closing record, that long after the newest real
+    one. It has no ``seq``, and releases the results that a job holds back for late records.
 
     The recordings move in step, since whatever one is ahead would pile up in the job's state. In
     event time they share their files. Arrival orders can't be compared, and share the batch count.
@@ -53,17 +54,25 @@ def open_streams(
     if order is Order.ANY or not recorded:
         return {name: feed.stream(spark) for name, feed in feeds.items()}
     streams = {name: feed.stream(spark) for name, feed in feeds.items() if name not in recorded}
-    sizes = {name: feed.read(spark).count() for name, feed in recorded.items()}
-    batches = max(
-        max(feed.min_batches, math.ceil(sizes[name] / feed.max_batch_rows))
+    records = {
+        name: feed.read(spark).select("seq", "record_time", "payload", F.lit(name).alias("feed"))
         for name, feed in recorded.items()
-    )
+    }
+    contents = _describe(records)
+    wanted = max(feed.batch_count(spark, contents[name]["rows"]) for name, feed in recorded.items())
+    batches = _agree_with_earlier_runs(Commits(spark, workspace, "contents"), contents, wanted)
+    if close_after is not None:
+        newest = max((found["newest"] for found in contents.values() if found["rows"]), default=0)
+        closing = F.lit(None), F.timestamp_micros(F.lit(newest + micros(close_after))), F.lit("")
+        for name, rows in records.items():
+            records[name] = rows.union(spark.range(0, 1, 1, 1).select(*closing, F.lit(name)))
     staged = Commits(spark, workspace, "replay")
     groups = [list(recorded)] if order is Order.EVENT_TIME else [[name] for name in recorded]
     for number, names in enumerate(groups):
-        parts = (_records(spark, name, recorded[name], closing_payloads) for name in names)
-        files = batches * _files_per_batch(spark, sum(sizes[name] for name in names), batches)
-        in_order = reduce(DataFrame.union, parts).repartitionByRange(files, *order.value)
+        size = sum(contents[name]["rows"] for name in names)
+        in_order = reduce(DataFrame.union, (records[name] for name in names)).repartitionByRange(
+            batches * _files_per_batch(spark, size, batches), *map(F.asc_nulls_last, order.value)
+        )
         staged.write(in_order, number, options=_SPLITTABLE)
         written = _date_in_name_order(Folder(spark, staged.path(number)))
         for name in names:
@@ -77,15 +86,27 @@ def open_streams(
     return {name: streams[name] for name in feeds}
 
 
-def _records(
-    spark: SparkSession, name: str, feed: Recording, closing_payloads: Mapping[str, str] | None
-) -> DataFrame:
-    """The columns of a recording that jobs read, and its closing record if it gets one."""
-    records = feed.read(spark).select("seq", "record_time", "payload")
-    if closing_payloads:
-        closing = F.lit(_LAST_SEQ), F.lit(END_OF_FEED), F.lit(closing_payloads[name])
-        records = records.union(spark.range(0, 1, 1, 1).select(*closing))
-    return records.withColumn("feed", F.lit(name))
+def _describe(records: Mapping[str, DataFrame]) -> dict[str, dict]:
+    """Each recording's number of ``rows``, its ``newest`` time and a ``checksum``, from one job."""
+    summary = F.struct(
+        F.count("*").alias("rows"),
+        F.max(F.unix_micros("record_time")).alias("newest"),
+        F.bit_xor(F.xxhash64("seq", "record_time")).alias("checksum"),
+    )
+    found = reduce(DataFrame.union, records.values()).groupBy("feed").agg(summary).collect()
+    return {name: {"rows": 0} for name in records} | {name: row.asDict() for name, row in found}
+
+
+def _agree_with_earlier_runs(notes: Commits, contents: dict[str, dict], batches: int) -> int:
+    """The number of batches that the replay began with, provided that its records are the same."""
+    notes.write_note({"contents": contents, "batches": batches}, 0)
+    first = notes.read_note(0)
+    if first["contents"] != contents:
+        raise ValueError(
+            "a recording has changed since its replay began; use a new checkpoint, "
+            "or follow a growing feed as a landing folder"
+        )
+    return first["batches"]
 
 
 def _files_per_batch(spark: SparkSession, rows: int, batches: int) -> int:
@@ -96,6 +117,9 @@ def _files_per_batch(spark: SparkSession, rows: int, batches: int) -> int:
 def _date_in_name_order(folder: Folder) -> int:
     """Make the file source, which goes by modification time, read part files in their order."""
     parts = [name for name in folder.names() if name.startswith("part-")]
-    for place, name in enumerate(sorted(parts, key=lambda part: int(part.split("-")[1])), 1):
-        folder.set_modified(name, 1000 * place)
+    parts.sort(key=lambda part: int(part.split("-")[1]))
+    with ThreadPoolExecutor(min(len(parts) // 64 + 1, _FILE_CALLS_AT_ONCE)) as pool:
+        list(pool.map(folder.set_modified, parts, count(1000, 1000)))
+    if parts and folder.modified(parts[0]) != 1000:
+        raise OSError(f"the file system of {folder.path} can't set modification times")
     return len(parts)

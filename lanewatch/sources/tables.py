@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewatch.session import set_defaults
-
+HERO_FEED, COMBAT_FEED = "hero_feed", "combat_feed"
 FEED_SCHEMA = (
     "seq bigint, shard int, shard_offset bigint, game_key bigint, "
     "record_time timestamp, payload string"
 )
 
 SCHEMAS = {
-    "hero_feed": FEED_SCHEMA,
-    "combat_feed": FEED_SCHEMA,
+    HERO_FEED: FEED_SCHEMA,
+    COMBAT_FEED: FEED_SCHEMA,
     "output_feed": (
         "seq bigint, shard int, shard_offset bigint, run_id bigint, "
         "record_time timestamp, payload string"
@@ -24,13 +23,6 @@ SCHEMAS = {
     "xml_files": "doc_id bigint, file_path string, xml_text string",
 }
 
-# Feed lines compress to about a dozen bytes each but are costly to process. Spark's smallest input
-# split (4 MB) and shuffle partition (1 MB) would leave most cores idle on a modest table.
-_SCAN_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-}
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies; it may be one file or a folder of files."""
@@ -44,5 +36,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet table by its declared ``schema``."""
-    set_defaults(spark, _SCAN_SETTINGS)
     return spark.read.schema(schema).parquet(path)

@@ -1,32 +1,73 @@
-"""A folder tree of XML files, read as a table."""
+"""A folder tree of XML files, read as a table.
 
+Spark's file sources list all files on one machine, and skip empty files and names that start with
+a dot or an underscore. So the executors list and read the tree themselves, through Arrow's file
+systems: a path that all of them mount, ``hdfs://``, ``s3://`` or ``gs://``.
+"""
+
+import re
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewatch.plans.reuse import materialize
 from lanewatch.sources.folders import Folder
 
+_FILES_PER_TASK = 10_000
+_BATCH_BYTES = 16 * 1024**2
+
 
-def read_xml_tree(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The files under ``root`` as ``doc_id, file_path, xml_text``, subfolders included.
+def read_xml_tree(spark: SparkSession, root: str) -> DataFrame:
+    """All files under ``root`` as ``doc_id, file_path, xml_text``, whatever their names.
 
     ``xml_text`` stays bytes, so that each file's own encoding declaration applies. ``doc_id`` is a
-    hash of the path below ``root``. Like any Spark source, this skips names that start with a dot
-    or an underscore.
+    hash of the path below ``root``.
     """
-    files = spark.read.format("binaryFile").load(
-        root, recursiveFileLookup=True, pathGlobFilter=pattern
-    )
-    contents = files.selectExpr("_metadata.file_path AS uri", "content")
-    # The scan passes over files of no length, but its listing has them, and they are malformed.
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    root_length = len(Folder(spark, root).absolute_path())
-
-    def with_file_path(rows: DataFrame) -> DataFrame:
-        path = F.url_decode(F.replace(F.parse_url("uri", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-        return rows.withColumn("file_path", F.substr(path, F.lit(root_length + 2))).drop("uri")
-
-    contents = with_file_path(contents)
-    empty = with_file_path(listed).join(contents.select("file_path"), "file_path", "left_anti")
-    return contents.unionByName(empty, allowMissingColumns=True).selectExpr(
-        "xxhash64(file_path) AS doc_id", "file_path", "content AS xml_text"
+    folder = Folder(spark, root)
+    address, path = None if folder.is_local() else folder.uri("."), folder.absolute_path()
+    cores = spark.sparkContext.defaultParallelism
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = _connect(address, path)
+        for batch in batches:
+            for parent in batch["file_path"].to_pylist():
+                entries = files.get_file_info(FileSelector(f"{base}/{parent}"))
+                if entries := [e for e in entries if e.type in (FileType.File, FileType.Directory)]:
+                    paths = [f"{parent}/{entry.base_name}".lstrip("/") for entry in entries]
+                    kinds = [entry.is_file for entry in entries]
+                    yield pa.record_batch({"file_path": paths, "is_file": kinds})
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = _connect(address, path)
+        for batch in batches:
+            held, size = [], 0
+            for count, name in enumerate(batch["file_path"].to_pylist(), 1):
+                with files.open_input_stream(f"{base}/{name}", compression=None) as stream:
+                    held.append({"file_path": name, "xml_text": stream.read()})
+                size += len(held[-1]["xml_text"])
+                if size >= _BATCH_BYTES or count == len(batch):
+                    yield pa.RecordBatch.from_pylist(held)
+                    held, size = [], 0
+
+    levels, folders = [], spark.range(1).select(F.lit("").alias("file_path"))
+    while count := folders.count():
+        spread = folders.repartition(min(count, cores), "file_path")
+        entries = spread.mapInArrow(list_folders, "file_path string, is_file boolean")
+        levels.append(materialize(entries))
+        folders = levels[-1].where("NOT is_file")
+    listed = reduce(DataFrame.union, levels).where("is_file")
+    return (
+        listed.repartition(max(cores, listed.count() // _FILES_PER_TASK), "file_path")
+        .mapInArrow(read_files, "file_path string, xml_text binary")
+        .selectExpr("xxhash64(file_path) AS doc_id", "*")
     )
+
+
+def _connect(address: str | None, local_path: str) -> tuple[FileSystem, str]:
+    if address is None:
+        return LocalFileSystem(), local_path
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))

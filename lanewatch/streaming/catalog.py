@@ -1,57 +1,47 @@
 """The live jobs by name: what each reads, computes and returns, whatever the source and sink."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewatch.functions.times import MINUTE, interval
+from lanewatch.functions.geometry import world_x, world_y
+from lanewatch.functions.times import HOUR, MINUTE, interval
 from lanewatch.operators import damage, decode, fights, selections, teams, territory
-from lanewatch.operators.exchanges import hit_gain_pairs
-from lanewatch.properties import ATTRIBUTE_COLUMNS, POSITION_COLUMNS, PROPERTIES
-from lanewatch.sources.commits import Commits
+from lanewatch.operators.exchanges import CREDIT_HORIZON, GAIN_HORIZON
+from lanewatch.operators.heroes import gains_among
+from lanewatch.properties import (
+    ATTRIBUTE_COLUMNS,
+    HERO,
+    POSITION_COLUMNS,
+    PROPERTIES,
+    PROPERTY_COLUMNS,
+    TEAMS,
+)
 from lanewatch.sources.replay import Order
-from lanewatch.streaming import across_games, exchanges, heroes
-from lanewatch.streaming.state import BY_ARRIVAL
+from lanewatch.sources.tables import COMBAT_FEED, HERO_FEED
+from lanewatch.streaming import exchanges, heroes, reports
+from lanewatch.streaming.batches import Batch
+from lanewatch.streaming.exchanges import HIT_LATENESS, MESSAGE_LATENESS, Clock
+from lanewatch.streaming.job import Output, StreamJob
 
-HERO_FEED, COMBAT_FEED = "hero_feed", "combat_feed"
 COMBAT_LATENESS = 2 * MINUTE
 
-_SNAPSHOT = ", ".join(
-    [
-        "seq bigint, game bigint, name string",
-        *(f"{prop.column} {prop.data_type}" for prop in PROPERTIES),
-        "event_time timestamp",
-    ]
-)
+_HERO = "seq bigint, game bigint, name string"
+_PROPERTIES = ", ".join(f"{prop.column} {prop.data_type}" for prop in PROPERTIES)
+_SNAPSHOT = f"{_HERO}, {_PROPERTIES}, event_time timestamp"
 _COORDINATES = ", ".join(f"{name} double" for name in teams.coordinate_columns())
-_EFFICIENCY = (
-    "game bigint, attacker_key string, event_time timestamp, amount double, "
-    "attack_efficiency double"
-)
+_EFFICIENCY = {
+    "schema": "game bigint, attacker_key string, event_time timestamp, amount double, "
+    "attack_efficiency double",
+    "measure": "attack_efficiency",
+    "as_records": True,
+    "flushes": True,
+}
 _WINDOW = "window_start timestamp, window_end timestamp"
 
-
-@dataclass(frozen=True)
-class StreamJob:
-    """A live job: ``build`` turns one raw stream per name in ``feeds`` into rows of ``schema``."""
-
-    name: str
-    feeds: tuple[str, ...]
-    schema: str
-    build: Callable[..., DataFrame]
-    # How a recording is replayed for this job.
-    order: Order = Order.EVENT_TIME
-    # Whether the end of a recording releases the rows that still wait for late records.
-    flushes: bool = False
-    output_mode: str = "append"
-    # A batch step after ``build``, which carries a few rows from batch to batch in commits.
-    second_stage: Callable[[DataFrame, int, Commits], DataFrame] | None = None
-    # Spark settings that only this job needs.
-    settings: Mapping[str, str] = field(default_factory=dict)
-
-
 STREAM_JOBS: dict[str, StreamJob] = {}
 
 
@@ -62,10 +52,21 @@ def find_job(name: str) -> StreamJob:
     return STREAM_JOBS[name]
 
 
-def _job(*feeds: str, schema: str, **options) -> Callable[[Callable], StreamJob]:
+def _job(
+    *feeds: str,
+    order: Order = Order.EVENT_TIME,
+    flushes: bool = False,
+    carries_heroes: bool = True,
+    outputs: tuple[Output, ...] = (),
+    **output,
+) -> Callable[[Callable], StreamJob]:
+    """Register a job with several ``outputs``, or with the fields of its only one."""
+
     def register(build: Callable[..., DataFrame]) -> StreamJob:
-        STREAM_JOBS[build.__name__] = StreamJob(build.__name__, feeds, schema, build, **options)
-        return STREAM_JOBS[build.__name__]
+        name = build.__name__
+        results = outputs or (Output(name.removesuffix("_stream"), **output),)
+        STREAM_JOBS[name] = StreamJob(name, feeds, build, results, order, flushes, carries_heroes)
+        return STREAM_JOBS[name]
 
     return register
 
@@ -74,21 +75,34 @@ def _hits(combat_feed: DataFrame) -> DataFrame:
     return damage.hero_hits(decode.combat_events(combat_feed))
 
 
-def _allow_lateness(hits: DataFrame) -> DataFrame:
-    return hits.withWatermark("combat_time", interval(COMBAT_LATENESS))
+def _allow(lateness: timedelta, hits: DataFrame) -> DataFrame:
+    return hits.withWatermark("combat_time", interval(lateness))
 
 
-@_job(HERO_FEED, COMBAT_FEED, schema=_EFFICIENCY, flushes=True)
-def attack_efficiency_stream(hero_feed: DataFrame, combat_feed: DataFrame) -> DataFrame:
+@_job(HERO_FEED, COMBAT_FEED, **_EFFICIENCY)
+def attack_efficiency_stream(
+    batch: Batch,
+    *,
+    horizon: timedelta = GAIN_HORIZON,
+    lateness: timedelta = HIT_LATENESS,
+    message_lateness: timedelta = MESSAGE_LATENESS,
+) -> DataFrame:
     """Relate each hit to the health that its attacker gained in the five minutes before."""
-    return exchanges.attack_efficiency(decode.hero_messages(hero_feed), _hits(combat_feed))
-
-
-@_job(HERO_FEED, COMBAT_FEED, schema=_EFFICIENCY, flushes=True, order=Order.ARRIVAL)
-def attack_efficiency_late_stream(hero_feed: DataFrame, combat_feed: DataFrame) -> DataFrame:
+    clock = Clock.before(batch, lateness, message_lateness)
+    return exchanges.attack_efficiency(batch, clock, horizon)
+
+
+@_job(HERO_FEED, COMBAT_FEED, order=Order.ARRIVAL, **_EFFICIENCY)
+def attack_efficiency_late_stream(
+    batch: Batch,
+    *,
+    horizon: timedelta = GAIN_HORIZON,
+    lateness: timedelta = HIT_LATENESS,
+    message_lateness: timedelta = MESSAGE_LATENESS,
+) -> DataFrame:
     """Attack efficiency with both feeds taken in the order they really arrived."""
-    messages = decode.hero_messages(hero_feed)
-    return exchanges.attack_efficiency(messages, _hits(combat_feed), order=BY_ARRIVAL)
+    clock = Clock.before(batch, lateness, message_lateness)
+    return exchanges.attack_efficiency(batch, clock, horizon, heroes.ARRIVAL_ORDER)
 
 
 @_job(
@@ -96,25 +110,50 @@ def attack_efficiency_late_stream(hero_feed: DataFrame, combat_feed: DataFrame)
     COMBAT_FEED,
     schema="hit_seq bigint, gain_seq bigint, game bigint, attacker_key string, amount double, "
     "combat_time timestamp, hp_change bigint, gain_time timestamp",
-    # Spark refuses any join after custom state, in case that state emits rows behind the
-    # watermark. Here the watermark is taken from the very rows that it emits.
-    settings={"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"},
+    measure="hp_change",
 )
-def hit_gain_pairs_stream(hero_feed: DataFrame, combat_feed: DataFrame) -> DataFrame:
+def hit_gain_pairs_stream(
+    batch: Batch,
+    *,
+    horizon: timedelta = GAIN_HORIZON,
+    lateness: timedelta = HIT_LATENESS,
+    message_lateness: timedelta = MESSAGE_LATENESS,
+) -> DataFrame:
     """Pair each hit with its attacker's recent health gains, as soon as both have arrived."""
-    gains = heroes.health_gains(decode.hero_messages(hero_feed))
-    return hit_gain_pairs(
-        _hits(combat_feed).withWatermark("combat_time", interval(exchanges.HIT_LATENESS)),
-        gains.withWatermark("event_time", interval(exchanges.MESSAGE_LATENESS)),
-    )
+    return exchanges.hit_gain_pairs(batch, Clock.before(batch, lateness, message_lateness), horizon)
 
 
 @_job(
-    HERO_FEED, COMBAT_FEED, schema=f"{exchanges.SCORE_SCHEMA}, event_time timestamp", flushes=True
+    HERO_FEED,
+    COMBAT_FEED,
+    schema="game bigint, hero_key string, kills bigint, deaths bigint, assists bigint, kda double",
+    keys=exchanges.SCORE_KEYS,
+    measure="kda",
+    flushes=True,
+)
+def kda_scoreboard_stream(
+    batch: Batch,
+    *,
+    horizon: timedelta = CREDIT_HORIZON,
+    lateness: timedelta = HIT_LATENESS,
+    message_lateness: timedelta = MESSAGE_LATENESS,
+) -> DataFrame:
+    """Give a hero's kills, deaths and assists in its game, again whenever they change."""
+    return exchanges.scoreboard(batch, Clock.before(batch, lateness, message_lateness), horizon)
+
+
+@_job(
+    HERO_FEED,
+    COMBAT_FEED,
+    schema="game bigint, session_start timestamp, session_end timestamp, name string, "
+    "team_number int, level int, xp int, damage_dealt double, healing_done double, "
+    "abilities bigint, damage_taken double, gold double",
+    measure="damage_dealt",
+    carries_heroes=False,
 )
-def death_credits_stream(hero_feed: DataFrame, combat_feed: DataFrame) -> DataFrame:
-    """Name the victim, killer and helpers of each death."""
-    return exchanges.death_credits(decode.hero_messages(hero_feed), _hits(combat_feed))
+def match_report_stream(batch: Batch, *, gap: timedelta = reports.SESSION_GAP) -> DataFrame:
+    """Give every hero's closing figures once its match has been quiet for over ten minutes."""
+    return reports.match_reports(batch, gap)
 
 
 @_job(HERO_FEED, schema="seq bigint, payload string", order=Order.ANY)
@@ -123,134 +162,159 @@ def hero_feed_relay(hero_feed: DataFrame) -> DataFrame:
     return hero_feed
 
 
-@_job(HERO_FEED, schema=_SNAPSHOT)
-def hero_snapshots_stream(hero_feed: DataFrame) -> DataFrame:
+@_job(HERO_FEED, schema=_SNAPSHOT, measure="health")
+def hero_snapshots_stream(batch: Batch) -> DataFrame:
     """Rebuild each hero's full state after every message."""
-    return heroes.hero_snapshots(decode.hero_messages(hero_feed))
+    return heroes.snapshots(batch, PROPERTY_COLUMNS)
 
 
-@_job(HERO_FEED, schema=_SNAPSHOT, order=Order.ARRIVAL)
-def hero_snapshots_arrival_stream(hero_feed: DataFrame) -> DataFrame:
+@_job(HERO_FEED, schema=_SNAPSHOT, measure="health", order=Order.ARRIVAL)
+def hero_snapshots_arrival_stream(batch: Batch) -> DataFrame:
     """Rebuild each hero's full state, applying late messages when they arrive."""
-    return heroes.hero_snapshots(decode.hero_messages(hero_feed), order=BY_ARRIVAL)
+    return heroes.snapshots(batch, PROPERTY_COLUMNS, order=heroes.ARRIVAL_ORDER)
 
 
 @_job(
     HERO_FEED,
-    schema="seq bigint, game bigint, name string, level int, health int, xp int, "
-    "event_time timestamp",
+    schema=f"{_HERO}, level int, health int, xp int, event_time timestamp",
+    measure="health",
+    as_records=True,
 )
-def hero_attributes_stream(hero_feed: DataFrame) -> DataFrame:
+def hero_attributes_stream(batch: Batch) -> DataFrame:
     """Give each hero's level, health and experience after every message."""
-    snapshots = heroes.hero_snapshots(decode.hero_messages(hero_feed), selections.PROGRESS_COLUMNS)
-    return selections.hero_attributes(snapshots)
+    return selections.hero_attributes(heroes.snapshots(batch, selections.PROGRESS_COLUMNS))
 
 
 @_job(
     HERO_FEED,
-    schema="seq bigint, game bigint, name string, strength float, agility float, "
-    "intellect float, event_time timestamp",
+    schema=f"{_HERO}, strength float, agility float, intellect float, event_time timestamp",
+    measure="strength",
+    as_records=True,
 )
-def team_attributes_stream(hero_feed: DataFrame) -> DataFrame:
-    """Give strength, agility and intellect of the first side's heroes."""
-    columns = ["team_number", *ATTRIBUTE_COLUMNS]
-    snapshots = heroes.hero_snapshots(decode.hero_messages(hero_feed), columns)
-    return selections.team_attributes(snapshots)
+def team_attributes_stream(batch: Batch, *, team: int = TEAMS[0]) -> DataFrame:
+    """Give strength, agility and intellect of one side's heroes."""
+    snapshots = heroes.snapshots(batch, ["team_number", *ATTRIBUTE_COLUMNS])
+    return selections.team_attributes(snapshots, team)
 
 
-@_job(HERO_FEED, schema=_SNAPSHOT)
-def player_snapshots_stream(hero_feed: DataFrame) -> DataFrame:
-    """Follow the full state of the first player slot in every game."""
-    return selections.player_snapshots(hero_snapshots_stream.build(hero_feed))
+@_job(HERO_FEED, schema=_SNAPSHOT, measure="health")
+def player_snapshots_stream(batch: Batch, *, player: int = 0) -> DataFrame:
+    """Follow the full state of one player slot in every game."""
+    return selections.player_snapshots(heroes.snapshots(batch, PROPERTY_COLUMNS), player)
 
 
 @_job(
     HERO_FEED,
-    schema="seq bigint, game bigint, name string, world_x float, world_y float, "
-    "event_time timestamp",
+    schema=f"{_HERO}, world_x float, world_y float, event_time timestamp",
+    measure="world_x",
+    as_records=True,
 )
-def hero_positions_stream(hero_feed: DataFrame) -> DataFrame:
+def hero_positions_stream(batch: Batch) -> DataFrame:
     """Give each hero's world coordinates after every message."""
-    snapshots = heroes.hero_snapshots(decode.hero_messages(hero_feed), POSITION_COLUMNS)
-    return selections.hero_positions(snapshots)
+    return selections.hero_positions(heroes.snapshots(batch, POSITION_COLUMNS))
+
+
+@_job(
+    HERO_FEED,
+    outputs=tuple(
+        replace(job.outputs[0], as_records=False, where=condition)
+        for job, condition in (
+            (hero_attributes_stream, "true"),
+            (team_attributes_stream, "is_team"),
+            (player_snapshots_stream, "is_player"),
+            (hero_positions_stream, "true"),
+        )
+    ),
+)
+def hero_jobs_fanout_stream(batch: Batch, *, team: int = TEAMS[0], player: int = 0) -> DataFrame:
+    """Give the results of four jobs from one pass over the hero feed."""
+    return heroes.snapshots(batch, PROPERTY_COLUMNS).withColumns(
+        {
+            "world_x": world_x(),
+            "world_y": world_y(),
+            "is_team": F.col("team_number") == team,
+            "is_player": F.col("player_id") == player,
+        }
+    )
 
 
 @_job(
     HERO_FEED,
     schema="seq bigint, game bigint, team_number int, total_level bigint, event_time timestamp",
+    measure="total_level",
+    as_records=True,
 )
-def team_levels_stream(hero_feed: DataFrame) -> DataFrame:
+def team_levels_stream(batch: Batch) -> DataFrame:
     """Give a team's total level whenever a member appears or changes level."""
-    return heroes.team_levels(decode.hero_messages(hero_feed))
+    return heroes.team_levels(batch)
 
 
 @_job(
     HERO_FEED,
     schema="seq bigint, name string, attribute string, record_value float",
-    second_stage=across_games.attribute_records,
+    measure="record_value",
 )
-def primary_attribute_stream(hero_feed: DataFrame) -> DataFrame:
+def primary_attribute_stream(batch: Batch) -> DataFrame:
     """Announce each new attribute record of a hero, across games."""
-    return heroes.attribute_records(decode.hero_messages(hero_feed))
+    return heroes.attribute_records(batch, ["name"])
 
 
 @_job(
     HERO_FEED,
-    schema="seq bigint, game bigint, name string, attribute string, record_value float, "
-    "event_time timestamp",
+    schema=f"{_HERO}, attribute string, record_value float, event_time timestamp",
+    measure="record_value",
 )
-def primary_attribute_by_game_stream(hero_feed: DataFrame) -> DataFrame:
+def primary_attribute_by_game_stream(batch: Batch) -> DataFrame:
     """Announce each new attribute record of a hero within its game."""
-    return heroes.attribute_records(decode.hero_messages(hero_feed))
+    return heroes.attribute_records(batch, HERO)
 
 
 @_job(
     HERO_FEED,
-    schema="seq bigint, game bigint, name string, hero_key string, hp_change bigint, "
-    "event_time timestamp",
+    schema=f"{_HERO}, hero_key string, hp_change bigint, event_time timestamp",
+    measure="hp_change",
 )
-def health_gains_stream(hero_feed: DataFrame) -> DataFrame:
+def health_gains_stream(batch: Batch) -> DataFrame:
     """Give every rise in a hero's health."""
-    return heroes.health_gains(decode.hero_messages(hero_feed))
+    return gains_among(heroes.snapshots(batch, ["health"], previous=["health"]))
 
 
-@_job(
-    HERO_FEED,
-    schema=f"seq bigint, team_number int, event_time timestamp, {_COORDINATES}",
-    second_stage=across_games.side_positions,
-)
-def team_positions_stream(hero_feed: DataFrame) -> DataFrame:
+@_job(HERO_FEED, schema=f"seq bigint, team_number int, event_time timestamp, {_COORDINATES}")
+def team_positions_stream(batch: Batch) -> DataFrame:
     """Give the five positions of each side, pooling all games."""
-    return heroes.hero_snapshots(decode.hero_messages(hero_feed), teams.SIGHTING_COLUMNS)
+    return teams.spread_positions(heroes.team_positions(batch, ["team_number"]))
 
 
 @_job(
     HERO_FEED,
     schema=f"seq bigint, game bigint, team_number int, event_time timestamp, {_COORDINATES}",
 )
-def team_positions_by_game_stream(hero_feed: DataFrame) -> DataFrame:
+def team_positions_by_game_stream(batch: Batch) -> DataFrame:
     """Give the five positions of each team of each game."""
-    return teams.spread_positions(heroes.team_positions(decode.hero_messages(hero_feed)))
+    return teams.spread_positions(heroes.team_positions(batch))
 
 
 @_job(
-    HERO_FEED, schema="seq bigint, game bigint, team_number int, event_time timestamp, area double"
+    HERO_FEED,
+    schema="seq bigint, game bigint, team_number int, event_time timestamp, area double",
+    measure="area",
 )
-def territory_area_stream(hero_feed: DataFrame) -> DataFrame:
+def territory_area_stream(batch: Batch) -> DataFrame:
     """Give the area that each team of each game spans."""
-    return territory.areas(heroes.team_positions(decode.hero_messages(hero_feed)))
+    return territory.areas(heroes.team_positions(batch))
 
 
 @_job(HERO_FEED, schema="last_seq bigint, game bigint, name string, silent_since timestamp")
-def hero_silence_stream(hero_feed: DataFrame) -> DataFrame:
+def hero_silence_stream(hero_feed: DataFrame, *, silence: timedelta = heroes.SILENCE) -> DataFrame:
     """Raise an alert when a hero has sent nothing for over two minutes."""
-    return heroes.silences(decode.hero_messages(hero_feed))
+    return heroes.silences(decode.hero_messages(hero_feed), silence)
 
 
 @_job(
     COMBAT_FEED,
     schema="seq bigint, game bigint, combat_type string, attacker string, target string, "
     "amount double, combat_time timestamp",
+    measure="amount",
     order=Order.ANY,
 )
 def damage_events_stream(combat_feed: DataFrame) -> DataFrame:
@@ -261,46 +325,75 @@ def damage_events_stream(combat_feed: DataFrame) -> DataFrame:
 @_job(
     COMBAT_FEED,
     schema=f"{_WINDOW}, game bigint, attacker string, damage_total double, event_time timestamp",
+    measure="damage_total",
+    as_records=True,
 )
-def damage_windows_stream(combat_feed: DataFrame) -> DataFrame:
+def damage_windows_stream(
+    combat_feed: DataFrame,
+    *,
+    window: timedelta = damage.WINDOW_LENGTH,
+    slide: timedelta = damage.WINDOW_SLIDE,
+    lateness: timedelta = COMBAT_LATENESS,
+) -> DataFrame:
     """Give each hero's final damage total for sliding five-minute windows."""
-    return damage.sliding_totals(_allow_lateness(_hits(combat_feed)))
+    return damage.sliding_totals(_allow(lateness, _hits(combat_feed)), window, slide)
 
 
 @_job(
     COMBAT_FEED,
     schema=f"{_WINDOW}, game bigint, attacker string, hits bigint, damage_total double, "
     "event_time timestamp",
+    measure="damage_total",
     order=Order.ARRIVAL,
 )
-def damage_windows_late_stream(combat_feed: DataFrame) -> DataFrame:
+def damage_windows_late_stream(
+    combat_feed: DataFrame,
+    *,
+    window: timedelta = damage.WINDOW_LENGTH,
+    slide: timedelta = damage.WINDOW_SLIDE,
+    lateness: timedelta = COMBAT_LATENESS,
+) -> DataFrame:
     """Sliding damage totals in true arrival order, with the number of hits that were in time."""
-    return damage_windows_stream.build(combat_feed)
+    return damage.sliding_totals(_allow(lateness, _hits(combat_feed)), window, slide)
 
 
-@_job(COMBAT_FEED, schema=f"{_WINDOW}, attacker string, damage_total double", output_mode="update")
-def hourly_damage_stream(combat_feed: DataFrame) -> DataFrame:
+@_job(
+    COMBAT_FEED,
+    schema=f"{_WINDOW}, attacker string, damage_total double",
+    keys=("window_start", "attacker"),
+    measure="damage_total",
+)
+def hourly_damage_stream(
+    combat_feed: DataFrame, *, window: timedelta = HOUR, lateness: timedelta = COMBAT_LATENESS
+) -> DataFrame:
     """Give each hero's running damage total per hour, again after every batch that adds to it."""
-    return damage.hourly_totals(_allow_lateness(_hits(combat_feed)))
+    return damage.hourly_totals(_allow(lateness, _hits(combat_feed)), window)
 
 
 @_job(
     COMBAT_FEED,
     schema="game bigint, fight_start timestamp, fight_end timestamp, hits bigint, "
     "heroes bigint, damage_total double",
+    measure="damage_total",
 )
-def team_fights_stream(combat_feed: DataFrame) -> DataFrame:
+def team_fights_stream(
+    combat_feed: DataFrame, *, lateness: timedelta = COMBAT_LATENESS
+) -> DataFrame:
     """Give each stretch of hero-on-hero damage in a game, once it is over."""
-    return fights.team_fights(_allow_lateness(damage.hits_on_heroes(_hits(combat_feed))))
+    return fights.team_fights(_allow(lateness, damage.hits_on_heroes(_hits(combat_feed))))
 
 
 @_job(COMBAT_FEED, schema="record_time timestamp, payload string, seq bigint", flushes=True)
-def combat_dedup_stream(combat_feed: DataFrame) -> DataFrame:
+def combat_dedup_stream(
+    combat_feed: DataFrame, *, lateness: timedelta = COMBAT_LATENESS
+) -> DataFrame:
     """Pass on the combat log without its resent records."""
-    # Unlike dropDuplicates, an aggregate thins out a flood of copies before the shuffle.
+    # Unlike dropDuplicates, an aggregate thins out a flood of copies before the shuffle. The record
+    # that closes a replay, which has no seq, must first move the watermark and is dropped last.
     return (
         combat_feed.where("payload IS NOT NULL")
-        .withWatermark("record_time", interval(COMBAT_LATENESS))
+        .withWatermark("record_time", interval(lateness))
         .groupBy("record_time", "payload")
         .agg(F.min("seq").alias("seq"))
+        .where("seq IS NOT NULL")
     )

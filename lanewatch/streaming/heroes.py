@@ -1,156 +1,108 @@
-"""Live forms of the hero and team operators. ``messages`` is a stream of hero messages.
+"""Live forms of the hero and team operators: their batch plans, seeded by earlier micro-batches.
 
 Within a micro-batch, messages apply in order. Across micro-batches they apply as they come, and
 none is dropped, so results equal the backfills' whenever the feed arrives in event-time order.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewatch.functions.geometry import CELL_SIZE, MAP_TOP
-from lanewatch.functions.names import hero_key
-from lanewatch.functions.times import MINUTE, interval
-from lanewatch.operators.heroes import beat_record
-from lanewatch.operators.teams import SIGHTING_COLUMNS, coordinate_columns, gather_positions
-from lanewatch.properties import (
-    ATTRIBUTE_COLUMNS,
-    EVENT_ORDER,
-    HERO,
-    INITIAL_HEALTH,
-    INITIAL_LEVEL,
-    PROPERTY_COLUMNS,
-    PROPERTY_TYPES,
-    TEAM_SIZE,
-)
-from lanewatch.streaming import state
-from lanewatch.streaming.state import BY_EVENT_TIME, HERO_MEMORY, Rows, Turn
-
+from lanewatch.functions.times import MINUTE, interval, micros, shift_time
+from lanewatch.operators import decode, heroes, teams
+from lanewatch.operators.snapshots import game_cuts, hero_cuts, hero_snapshots
+from lanewatch.plans import ordered
+from lanewatch.plans.reuse import materialize
+from lanewatch.plans.slices import Cuts
+from lanewatch.properties import ATTRIBUTE_COLUMNS, EVENT_ORDER, HERO, TEAM, TEAM_SIZE
+from lanewatch.sources.tables import HERO_FEED
+from lanewatch.streaming.batches import Batch, without_seeds
+
+ARRIVAL_ORDER = ("seq",)
 SILENCE = 2 * MINUTE
 
 
-def hero_snapshots(
+def read_messages(batch: Batch, columns: Sequence[str]) -> DataFrame:
+    """The batch's hero messages with the property ``columns``, decoded once."""
+    messages = decode.hero_messages(batch.feed(HERO_FEED))
+    return materialize(messages.select(*HERO, *EVENT_ORDER, "carried", *columns))
+
+
+def follow(
+    batch: Batch,
     messages: DataFrame,
-    columns: Sequence[str] = PROPERTY_COLUMNS,
-    order: Sequence[str] = BY_EVENT_TIME,
+    columns: Sequence[str],
+    previous: Sequence[str] = (),
+    order: Sequence[str] = EVENT_ORDER,
 ) -> DataFrame:
-    """The property ``columns`` of a hero after each message, once all its properties are set."""
-
-    def fold(turn: Turn) -> Iterator[Rows]:
-        for snapshots in state.follow_heroes(turn.rows, turn.memory["heroes"], columns):
-            yield state.only(snapshots, "micros", "seq", "name", *columns)
-
-    return state.fold_by_game(
-        state.all_messages(messages, columns),
-        fold,
-        split_on=["name"],
-        output=_snapshot_types(columns),
-        memory=HERO_MEMORY,
-        order=order,
-    ).select("seq", *HERO, *columns, "event_time")
-
-
-def health_gains(messages: DataFrame) -> DataFrame:
-    """Every rise in a hero's health, as ``hp_change``."""
-
-    def fold(turn: Turn) -> Iterator[Rows]:
-        for gains in follow_gains(turn):
-            yield state.only(gains, "micros", "seq", "name", "hp_change")
-
-    return state.fold_by_game(
-        state.changing_messages(messages, ["health"]),
-        fold,
-        split_on=["name"],
-        output={"seq": "bigint", "name": "string", "hp_change": "bigint"},
-        memory=HERO_MEMORY,
-    ).withColumn("hero_key", hero_key("name"))
-
-
-def follow_gains(turn: Turn) -> Iterator[Rows]:
-    """In a fold that follows ``health``: each hero's snapshots with an ``hp_change`` above 0."""
-    for snapshots in state.follow_heroes(turn.rows, turn.memory["heroes"], ["health"]):
-        before = np.nan_to_num(snapshots["previous_health"], nan=INITIAL_HEALTH)
-        change = snapshots["health"] - before
-        yield state.take(snapshots | {"hp_change": change.astype(np.int64)}, change > 0)
-
-
-def attribute_records(messages: DataFrame) -> DataFrame:
-    """The snapshots that set a record in their game, with ``attribute`` and ``record_value``."""
-
-    def fold(turn: Turn) -> Iterator[Rows]:
-        records = turn.memory["records"]
-        for snapshots in state.follow_heroes(turn.rows, turn.memory["heroes"], ATTRIBUTE_COLUMNS):
-            name, beaten = snapshots["name"][0], {}
-            attributes = zip(*(snapshots[column].tolist() for column in ATTRIBUTE_COLUMNS))
-            for row, values in enumerate(attributes):
-                attribute, records[name] = beat_record(records.get(name, 0.0), values)
-                if attribute:
-                    beaten[row] = attribute
-            kept = state.only(snapshots, "micros", "seq", "name", *ATTRIBUTE_COLUMNS)
-            yield state.take(kept, [*beaten]) | {"attribute": np.array([*beaten.values()], object)}
-
-    values = " ".join(f"WHEN '{column}' THEN {column}" for column in ATTRIBUTE_COLUMNS)
-    return state.fold_by_game(
-        state.all_messages(messages, ATTRIBUTE_COLUMNS),
-        fold,
-        split_on=["name"],
-        output=_snapshot_types(ATTRIBUTE_COLUMNS) | {"attribute": "string"},
-        memory=HERO_MEMORY | {"records": "map<string, double>"},
-    ).selectExpr("*", f"CASE attribute {values} END AS record_value")
-
-
-def team_levels(messages: DataFrame) -> DataFrame:
-    """A team's ``total_level`` whenever a member appears or changes level."""
-    columns = ("team_number", "level")
-
-    def fold(turn: Turn) -> Iterator[Rows]:
-        for levels, snapshots in _follow_teams(turn, columns):
-            total, totals = sum(levels.values()), {}
-            members = zip(snapshots["name"].tolist(), snapshots["level"].astype(int).tolist())
-            for row, (name, level) in enumerate(members):
-                total += level - levels.get(name, 0)
-                if level != levels.get(name, INITIAL_LEVEL):
-                    totals[row] = total
-                levels[name] = level
-            changes = state.take(state.only(snapshots, "micros", "seq", "team_number"), [*totals])
-            yield changes | {"total_level": np.array([*totals.values()], np.int64)}
-
-    return state.fold_by_game(
-        state.changing_messages(messages, columns),
-        fold,
-        output={"seq": "bigint", "team_number": "int", "total_level": "bigint"},
-        memory=HERO_MEMORY | {"teams": "map<int, map<string, int>>"},
-    )
-
+    """``hero_snapshots`` for the batch's ``messages``, which also go into the carried heroes.
 
-def team_positions(messages: DataFrame, size: int = TEAM_SIZE) -> DataFrame:
-    """A team's ``positions``, by member name, after each snapshot while it has ``size`` names."""
-    coordinates = coordinate_columns(size)
+    A hero is carried as one message that holds all that it has been sent.
+    """
+    timed = messages.withColumn("heard_at", F.col("event_time"))
+    known = batch.recall("heroes", HERO, timed.drop(*EVENT_ORDER).schema, messages)
+    seeded, keys = timed.unionByName(known, allowMissingColumns=True), HERO
+    cuts, keep = hero_cuts(messages, order), "true"
+    if batch.forget_after is not None:
+        seeded, keys = _with_stints(seeded, order, cuts, batch.forget_after), (*HERO, "stint")
+        if (newest := messages.agg(F.max(F.unix_micros("event_time"))).first()[0]) is not None:
+            keep = f"unix_micros(heard_at) >= {newest - micros(batch.forget_after)}"
+    batch.remember("heroes", HERO, _summed_up(seeded, keys, columns, order), keep)
+    snapshots = hero_snapshots(seeded, columns, previous, keys=keys, order=order, cuts=cuts)
+    return without_seeds(snapshots)
+
+
+def snapshots(batch: Batch, columns: Sequence[str], **options: Sequence[str]) -> DataFrame:
+    """:func:`follow` for a job that has no other use for the messages."""
+    return follow(batch, read_messages(batch, columns), columns, **options)
+
+
+def attribute_records(batch: Batch, keys: Sequence[str]) -> DataFrame:
+    """The snapshots that set a record for ``keys``, with ``attribute`` and ``record_value``."""
+    messages = read_messages(batch, ATTRIBUTE_COLUMNS)
+    schema = f"{messages.select(*keys).schema.toDDL()}, record_value float"
+    standing = batch.recall("records", keys, schema, messages).select(
+        *keys, *(F.col("record_value").alias(name) for name in ATTRIBUTE_COLUMNS)
+    )
+    seeded = follow(batch, messages, ATTRIBUTE_COLUMNS).unionByName(standing, True)
+    records = materialize(without_seeds(heroes.attribute_records(seeded, keys)))
+    highest = F.max("record_value").alias("record_value")
+    batch.remember("records", keys, records.groupBy(*keys).agg(highest))
+    return records
 
-    def fold(turn: Turn) -> Iterator[Rows]:
-        for points, snapshots in _follow_teams(turn, SIGHTING_COLUMNS):
-            if len(points) <= size:
-                tracks = _track_members(points, snapshots, size)
-                full = np.flatnonzero(~np.isnan(tracks).any(axis=0))
-                rows = state.only(snapshots, "micros", "seq", "team_number")
-                yield state.take(rows | dict(zip(coordinates, tracks)), full)
 
-    folded = state.fold_by_game(
-        state.all_messages(messages, SIGHTING_COLUMNS),
-        fold,
-        output={"seq": "bigint", "team_number": "int"} | dict.fromkeys(coordinates, "double"),
-        memory=HERO_MEMORY | {"teams": "map<int, map<string, array<double>>>"},
-    )
-    return gather_positions(folded, size)
+def team_levels(batch: Batch) -> DataFrame:
+    """A team's ``total_level`` whenever a member appears or changes level."""
+    member, columns = (*TEAM, "name"), teams.LEVEL_COLUMNS
+    messages = read_messages(batch, columns)
+    changes = materialize(teams.level_changes(follow(batch, messages, columns, previous=columns)))
+    levels = changes.groupBy(*member).agg(ordered.last_non_null("level", EVENT_ORDER))
+    batch.remember("members", member, levels)
+    seeded = changes.unionByName(batch.recall("members", member, levels.schema, messages), True)
+    return without_seeds(teams.level_totals(seeded, game_cuts(messages)))
+
+
+def team_positions(batch: Batch, keys: Sequence[str] = TEAM) -> DataFrame:
+    """A team's ``positions``, by member name, after each snapshot while it has five names."""
+    member, messages = (*keys, "name"), read_messages(batch, teams.SIGHTING_COLUMNS)
+    seen = teams.sightings(follow(batch, messages, teams.SIGHTING_COLUMNS))
+    seen = materialize(seen.select(*member, *EVENT_ORDER, "x", "y"))
+    known = batch.recall("members", member, seen.drop(*EVENT_ORDER).schema, seen)
+    seeded = seen.unionByName(known, allowMissingColumns=True)
+    # One name too many is carried too, and keeps the team silent.
+    last = F.max(F.struct(*EVENT_ORDER, "x", "y")).alias("last")
+    members = teams.first_members(seeded, keys, EVENT_ORDER, TEAM_SIZE + 1, last)
+    moved = without_seeds(members.select(*member, "last.*"))
+    batch.remember("members", member, moved.drop(*EVENT_ORDER))
+    return without_seeds(teams.full_team_positions(seeded, keys))
 
 
 def silences(messages: DataFrame, longest_gap: timedelta = SILENCE) -> DataFrame:
     """An alert for each hero's last message before a gap of more than ``longest_gap``.
 
-    A hero's messages form a session, which Spark closes and forgets once the feed has moved on.
+    A hero's messages form a session, which Spark closes and forgets once the stream has moved on.
     The watermark trails by a millisecond because a gap of exactly ``longest_gap`` is no silence.
     """
     return (
@@ -162,42 +114,26 @@ def silences(messages: DataFrame, longest_gap: timedelta = SILENCE) -> DataFrame
     )
 
 
-def _snapshot_types(columns: Sequence[str]) -> dict[str, str]:
-    return {"seq": "bigint", "name": "string"} | {name: PROPERTY_TYPES[name] for name in columns}
-
-
-def _follow_teams(turn: Turn, columns: Sequence[str]) -> Iterator[tuple[dict, Rows]]:
-    """For each team of a game, what is remembered of its members and its ordered snapshots."""
-    per_hero = list(state.follow_heroes(turn.rows, turn.memory["heroes"], columns))
-    if per_hero:
-        snapshots = state.in_order(state.concat(per_hero), BY_EVENT_TIME)
-        for team, rows in state.split_by(snapshots, "team_number"):
-            yield turn.memory["teams"].setdefault(int(team), {}), rows
+def _with_stints(rows: DataFrame, order: Sequence[str], cuts: Cuts, gap: timedelta) -> DataFrame:
+    """Add ``stint``, which goes up whenever a hero has been silent for longer than ``gap``."""
+    rows = ordered.scan(rows, HERO, order, cuts, heard_before=ordered.maximum("heard_at").before())
+    returns = F.col("heard_at") > shift_time("heard_before", gap)
+    return ordered.scan(rows, HERO, order, cuts, stint=ordered.total(F.when(returns, 1)))
 
 
-def _track_members(points: dict[str, list[float]], snapshots: Rows, size: int) -> np.ndarray:
-    """Each member's x and y after every snapshot, as ``2 * size`` rows; NaN until it is seen.
-
-    The tracks end where one name too many appears. ``points`` is brought up to date, and that name
-    goes into it too, which marks the team as overfull.
-    """
-    names = [*dict.fromkeys([*points, *snapshots["name"]])]
-    if len(names) > size:
-        points[names[size]] = []
-        snapshots = state.take(snapshots, slice((snapshots["name"] == names[size]).argmax()))
-    position = _world_position(snapshots)
-    tracks = np.full((size, *position.shape), np.nan)
-    for slot, name in enumerate(sorted(names[:size])):
-        own = np.where(snapshots["name"] == name, position, np.nan)
-        x, y = map(state.forward_fill, points.get(name, (np.nan, np.nan)), own)
-        points[name] = [float(x[-1]), float(y[-1])]
-        tracks[slot] = x[1:], y[1:]
-    return np.concatenate(tracks)
-
-
-def _world_position(snapshots: Rows) -> np.ndarray:
-    """``geometry.world_x`` and ``world_y`` as two rows of doubles."""
-    cell_x, cell_y, vec_x, vec_y = (
-        snapshots[name].astype(np.float32) for name in ("cell_x", "cell_y", "vec_x", "vec_y")
+def _summed_up(
+    seeded: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The row to carry for each hero that has a new message, from its last stint."""
+    state = ["carried", *columns, "heard_at"]
+    summed = seeded.groupBy(*keys).agg(
+        F.max("seq").alias("seq"),
+        F.bit_or("carried").alias("carried"),
+        *(ordered.last_non_null(name, order) for name in columns),
+        F.max("heard_at").alias("heard_at"),
     )
-    return np.array([cell_x * CELL_SIZE + vec_x, cell_y * -CELL_SIZE - vec_y + MAP_TOP], np.float64)
+    changed = without_seeds(summed)
+    if "stint" in keys:
+        last_stint = F.max(F.struct("stint", *state)).alias("last")
+        changed = changed.groupBy(*HERO).agg(last_stint).select(*HERO, "last.*")
+    return changed.select(*HERO, *state)

@@ -4,7 +4,7 @@ import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,25 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from lanewatch.functions.names import COMBAT_HERO_PREFIX
+from lanewatch.functions.times import MINUTE
 from lanewatch.operators import decode, results, runs
-from lanewatch.session import temporary_settings
-from lanewatch.sources.commits import Commits
+from lanewatch.session import side_by_side, temporary_settings
+from lanewatch.sources.commits import empty_table
 from lanewatch.sources.feeds import Feed
-from lanewatch.sources.folders import Folder
-from lanewatch.sources.replay import END_OF_FEED, open_streams
+from lanewatch.sources.folders import Folder, scratch_scope
+from lanewatch.sources.replay import open_streams
 from lanewatch.sources.tables import SCHEMAS
-from lanewatch.streaming.catalog import COMBAT_FEED, HERO_FEED, StreamJob
-from lanewatch.streaming.sinks import RecordSink, Sink, TableSink, computed_once
+from lanewatch.streaming.batches import Batch, Memory
+from lanewatch.streaming.job import FORGET_AFTER, StreamJob
+from lanewatch.streaming.sinks import FanOut, RecordSink, Sink, TableSink
 
 LIVE_TIME_LIMIT = timedelta(seconds=600)
 
-# Valid records that reach every watermark and end up in no result, to close a replay with.
-_CLOSING_PAYLOADS = {
-    HERO_FEED: f"{decode.INITIALIZE}/0/end_of_feed",
-    COMBAT_FEED: f"0/damage/{COMBAT_HERO_PREFIX}_end/{COMBAT_HERO_PREFIX}_of_feed/0",
-}
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# The record that closes a replay is no record of the feed.
+_IS_REAL = "seq IS NOT NULL"
 _POLL_SECONDS = 1
 
 
@@ -41,6 +38,8 @@ class RunLog:
     job_name: str
     run_id: int = field(default_factory=time.time_ns)
     events: list[tuple] = field(default_factory=list)
+    # The records of each batch that the job has counted itself, until the batch is logged.
+    counted: dict[int, int] = field(default_factory=dict)
 
     def add(self, kind: str, at: datetime | None = None, input_rows: int | None = None) -> None:
         """Note an event, by default as happening now."""
@@ -73,25 +72,25 @@ def run_job(
         raise ValueError(f"{job.name} needs a source for {' and '.join(missing)}")
 
     feeds = {name: feeds[name] for name in job.feeds}
-    closing_payloads = _CLOSING_PAYLOADS if job.flushes else None
-    streams = open_streams(spark, feeds, f"{checkpoint}/feeds", job.order, closing_payloads)
-    inputs = [_counted(rows, name) if log else rows for name, rows in streams.items()]
-    writers = {"job": _connect(job, job.build(*inputs), sink, checkpoint)}
+    close_after = job.parameters["lateness"] + MINUTE if job.flushes else None
+    streams = open_streams(spark, feeds, f"{checkpoint}/feeds", job.order, close_after)
+    if job.runs_per_batch:
+        memory = Memory(spark, f"{checkpoint}/carried")
+        writers = {"job": _batch_by_batch(job, streams, sink, memory, log)}
+    else:
+        writers = {"job": _as_one_stream(job, streams, sink, log)}
     if quarantine:
-        rejects = (decode.REJECTS_OF[name](rows) for name, rows in streams.items())
+        rejects = (decode.REJECTS_OF[name](rows.where(_IS_REAL)) for name, rows in streams.items())
         writers["quarantine"] = TableSink(quarantine).writer(reduce(DataFrame.union, rejects))
-    settings, defaults = dict(job.settings), _stream_defaults(spark, checkpoint)
     if not any(feed.is_live for feed in feeds.values()):
         writers = {part: writer.trigger(availableNow=True) for part, writer in writers.items()}
-        # Streams can't merge small partitions, and a replay's state needs no room to grow into.
-        settings[_PARTITIONS] = defaults[_PARTITIONS]
 
     queries: list[StreamingQuery] = []
     note_progress = _progress_reader(log) if log else lambda query: None
     if log:
         log.add(runs.STARTED)
     try:
-        with temporary_settings(spark, settings, defaults):
+        with temporary_settings(spark, {}, _stream_defaults(spark, checkpoint)):
             for part, writer in writers.items():
                 queries.append(writer.start(checkpointLocation=f"{checkpoint}/{part}"))
         _wait(queries, time_limit, note_progress)
@@ -107,7 +106,7 @@ def measure_run(
     spark: SparkSession,
     job: StreamJob,
     feeds: Mapping[str, Feed],
-    sink: RecordSink,
+    sink: Sink,
     checkpoint: str,
     *,
     log_path: str | None = None,
@@ -118,9 +117,8 @@ def measure_run(
 
     Live feeds are followed for :data:`LIVE_TIME_LIMIT` unless told otherwise. The run's events are
     appended to the table at ``log_path``, by default under ``checkpoint``, even if the run fails.
+    Only JSON records carry the time of their writing, so other sinks have no latency figures.
     """
-    if not isinstance(sink, RecordSink):
-        raise ValueError("a measured run needs a topic or folder to read its results back from")
     if time_limit is None and any(feed.is_live for feed in feeds.values()):
         time_limit = LIVE_TIME_LIMIT
     log = RunLog(job.name)
@@ -131,7 +129,7 @@ def measure_run(
         if log.events:
             events = log.table(spark).coalesce(1)
             events.write.mode("append").parquet(log_path or f"{checkpoint}/run_events")
-    latency = runs.latency_summary(results.declared_latency(sink.records(spark), job.schema))
+    latency = runs.latency_summary(_latencies(spark, sink, job.schema))
     return (
         runs.throughput(events)
         .withColumn("latency", latency.select(F.struct("*")).scalar())
@@ -150,11 +148,9 @@ def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     """Defaults for starting a stream. The checkpoint fixes the first two for good."""
     setting, package = "spark.sql.streaming", "org.apache.spark.sql.execution.streaming"
     defaults = {
-        _PARTITIONS: str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         f"{setting}.stateStore.providerClass": f"{package}.state.RocksDBStateStoreProvider",
         f"{setting}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Spark sends a key's whole state along with every Arrow batch of its rows.
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "200000",
         # Merges a hot key's rows into sessions before the shuffle.
         f"{setting}.sessionWindow.merge.sessions.in.local.partition": "true",
     }
@@ -167,26 +163,47 @@ def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     return defaults
 
 
-def _connect(job: StreamJob, rows: DataFrame, sink: Sink, checkpoint: str) -> DataStreamWriter:
-    columns = StructType.fromDDL(job.schema).names
-
-    def finish_batch(batch: DataFrame, batch_id: int) -> None:
-        memory = Commits(batch.sparkSession, f"{checkpoint}/carried", "batch")
-        with computed_once(batch) as stored:
-            sink.write_batch(job.second_stage(stored, batch_id, memory).select(*columns), batch_id)
-
-    if job.second_stage:
-        writer = rows.writeStream.foreachBatch(finish_batch)
-    elif job.output_mode == "append":
-        writer = sink.writer(rows.select(*columns))
-    else:
-        writer = rows.select(*columns).writeStream.foreachBatch(sink.write_batch)
-    return writer.outputMode(job.output_mode)
+def _latencies(spark: SparkSession, sink: Sink, schema: str) -> DataFrame:
+    if isinstance(sink, FanOut):
+        return reduce(DataFrame.union, (_latencies(spark, part, schema) for _, part in sink.routes))
+    if isinstance(sink, RecordSink):
+        return results.declared_latency(sink.records(spark), schema)
+    return empty_table(spark, "latency_ms bigint")
+
+
+def _batch_by_batch(
+    job: StreamJob, streams: Mapping[str, DataFrame], sink: Sink, memory: Memory, log: RunLog | None
+) -> DataStreamWriter:
+    parameters = job.parameters
+    forget_after = parameters.pop(FORGET_AFTER, None)
+
+    def run_batch(records: DataFrame, number: int) -> None:
+        # Spark has marked the batch before as done, so no restart can go back further than that.
+        memory.release_before(number - 1)
+        batch = Batch(number, records, memory, forget_after)
+        if log:
+            real = records.where(_IS_REAL)
+            batch.pending.append(lambda: log.counted.update({number: real.count()}))
+        with scratch_scope():
+            write = partial(sink.write_batch, job.presented(job.build(batch, **parameters)), number)
+            side_by_side(records.sparkSession, write, *batch.pending)
+
+    labelled = (
+        rows.select("seq", "record_time", "payload", F.lit(name).alias("feed"))
+        for name, rows in streams.items()
+    )
+    return reduce(DataFrame.union, labelled).writeStream.foreachBatch(run_batch)
 
 
-def _counted(feed: DataFrame, name: str) -> DataFrame:
-    """Report each batch's real records; Spark's own count includes the one closing a replay."""
-    return feed.observe(name, F.count_if(F.col("record_time") < F.lit(END_OF_FEED)).alias("rows"))
+def _as_one_stream(
+    job: StreamJob, streams: Mapping[str, DataFrame], sink: Sink, log: RunLog | None
+) -> DataStreamWriter:
+    count = F.expr(f"count_if({_IS_REAL}) AS rows")
+    inputs = [rows.observe(name, count) if log else rows for name, rows in streams.items()]
+    rows = job.presented(job.build(*inputs, **job.parameters))
+    if job.outputs[0].keys:
+        return rows.writeStream.foreachBatch(sink.write_batch).outputMode("update")
+    return sink.writer(rows)
 
 
 def _progress_reader(log: RunLog) -> Callable[[StreamingQuery], None]:
@@ -197,6 +214,7 @@ def _progress_reader(log: RunLog) -> Callable[[StreamingQuery], None]:
             if batch.batchId not in logged and "addBatch" in batch.durationMs:
                 logged.add(batch.batchId)
                 rows = sum(counts["rows"] for counts in batch.observedMetrics.values())
+                rows += log.counted.pop(batch.batchId, 0)
                 log.add(runs.PROGRESS, datetime.fromisoformat(batch.timestamp), rows)
 
     return note_new_batches

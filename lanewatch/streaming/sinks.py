@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,11 +127,10 @@ class RecordTopic(RecordSink):
 
 @dataclass(frozen=True)
 class UpsertSink(Sink):
-    """Keeps one row per key. A batch's rows replace the stored ones, or ``merge`` with them."""
+    """Keeps one row per key. A batch's rows replace the stored ones."""
 
     path: str
     keys: Sequence[str]
-    merge: Step | None = None
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         table = KeyedTable(rows.sparkSession, self.path, self.keys)
@@ -138,7 +138,7 @@ class UpsertSink(Sink):
             drain(rows)
             return
         with computed_once(rows) as batch:
-            table.upsert(self.merge(batch) if self.merge else batch, batch_id, self.merge)
+            table.upsert(batch, batch_id)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The current row of every key."""
@@ -166,12 +166,8 @@ class FanOut(Sink):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         with computed_once(rows) as batch:
-
-            def serve(route: tuple[Step, Sink]) -> None:
-                view, sink = route
-                sink.write_batch(view(batch), batch_id)
-
-            side_by_side(rows.sparkSession, serve, self.routes)
+            writes = (partial(to.write_batch, view(batch), batch_id) for view, to in self.routes)
+            side_by_side(rows.sparkSession, *writes)
 
 
 def with_display(sink: Sink) -> Sink:
@@ -179,13 +175,25 @@ def with_display(sink: Sink) -> Sink:
     return FanOut([(lambda rows: rows, target) for target in (sink, ConsoleSink())])
 
 
-def open_sink(location: str) -> Sink:
-    """The console, a ``kafka://`` topic of records, or a folder of records."""
+def open_sink(location: str, keys: Sequence[str] = (), as_records: bool = True) -> Sink:
+    """The console, a ``kafka://`` topic of records, or a folder.
+
+    A folder keeps one row for each value of the ``keys``, if there are any, or else appends.
+    """
     if location == CONSOLE:
         return ConsoleSink()
     if location.startswith(TOPIC_SCHEME):
         return RecordTopic(Topic.parse(location))
-    return RecordFolder(location)
+    if keys:
+        return UpsertSink(location, keys)
+    return RecordFolder(location) if as_records else TableSink(location)
+
+
+def sub_location(location: str, name: str) -> str:
+    """Where one of several results goes: a subfolder, a topic with a suffix, or the console."""
+    if location == CONSOLE:
+        return location
+    return f"{location}{'.' if location.startswith(TOPIC_SCHEME) else '/'}{name}"
 
 
 def drain(rows: DataFrame) -> None:

@@ -33,13 +33,13 @@ def spark():
 @pytest.fixture(scope="session")
 def recorded() -> str:
     """The data folder of some thirty recorded games."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _recorded_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def many_games() -> str:
     """The data folder with enough games to judge models and estimates by."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _recorded_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +60,9 @@ def tiny_tasks(spark):
     """Treat all but the smallest graphs as too large for one task."""
     with settings(spark, {TASK_EDGES_SETTING: "3"}):
         yield
+
+
+def _recorded_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

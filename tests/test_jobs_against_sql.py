@@ -15,18 +15,21 @@ from tests.support import (
 
 STATED = sorted(set(all_jobs()) & set(sql.names()))
 
-# Jobs whose plans change when their input is large.
+# Jobs that slice hot keys.
 SCANNING = [
     "attack_efficiency_backfill",
-    "damage_windows_merge",
+    "attack_efficiency_stream",
+    "common_routes",
     "distance_travelled",
     "feed_lateness",
     "feed_offset_gaps",
     "hero_level_history",
     "hero_lives",
     "hero_snapshots",
-    "hero_state_upsert",
+    "hero_snapshots_arrival_stream",
     "hit_context",
+    "hit_gain_pairs_stream",
+    "kda_scoreboard_stream",
     "kill_credits",
     "match_summary",
     "position_heatmap",
@@ -36,12 +39,22 @@ SCANNING = [
     "skirmish_groups",
     "team_lead_timeline",
     "team_levels_backfill",
+    "team_levels_stream",
     "team_positions_stream",
     "territory_control",
     "territory_intrusions",
     "throughput_timeline",
 ]
-ONE_ROW_REPORTS = {"latency_report", "measured_run"}
+SCANNING_WITHOUT_SQL = [
+    "death_risk",
+    "hit_damage_model",
+    "hit_damage_quantiles",
+    "play_style_clusters",
+    "suspicious_play_scores",
+    "territory_overlap",
+    "win_probability",
+]
+ROWS_WITHOUT_INPUT = {"latency_report": 1, "measured_run": 1, "live_job_plan": 8}
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +85,8 @@ def test_recorded_games(name, on_recorded, recorded):
     assert_same(on_recorded[name].result(), wanted)
 
 
-@pytest.mark.parametrize("name", STATED)
+# No odd game ever goes quiet, so match reports get theirs with pauses, in test_streams.
+@pytest.mark.parametrize("name", [name for name in STATED if name != "match_report_stream"])
 def test_odd_rows(name, on_odd, odd):
     wanted = expected(odd, name)
     assert wanted.num_rows > 0
@@ -84,6 +98,12 @@ def test_slicing_hot_keys_changes_nothing(name, on_odd_in_slices, odd):
     assert_same(on_odd_in_slices[name].result(), expected(odd, name))
 
 
+@pytest.mark.parametrize("name", SCANNING_WITHOUT_SQL)
+def test_slicing_changes_no_learned_or_estimated_result(name, on_odd_in_slices, on_odd):
+    assert on_odd[name].result().num_rows > 0
+    assert_same(on_odd_in_slices[name].result(), on_odd[name].result())
+
+
 @pytest.mark.parametrize("name", sorted(all_jobs()))
 def test_empty_tables(name, on_empty):
-    assert on_empty[name].result().num_rows == (1 if name in ONE_ROW_REPORTS else 0)
+    assert on_empty[name].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -32,7 +32,7 @@ def test_the_last_declaration_wins(document, language):
 def test_audit_and_inventory_share_out_the_files(spark, tmp_path):
     secret = tmp_path / "outside.txt"
     secret.write_text("leaked")
-    external = f'<!DOCTYPE a [<!ENTITY e SYSTEM "{secret.as_uri()}">]><a name="Language">&e;</a>'
+    external = f'<!DOCTYPE a [<!ENTITY e SYSTEM "{secret.as_uri()}">]><a name="Language">x&e;</a>'
     files = [
         (1, "top.xml", '<Product language=""/>'),
         (2, "a/b/1.xml", '<Product language="en"/>'),
@@ -46,9 +46,13 @@ def test_audit_and_inventory_share_out_the_files(spark, tmp_path):
     data = data_folder(tmp_path / "data", xml_files=files)
     assert rows_of(manuals.language_audit(spark, data), "doc_id", "status") == [
         (4, "no_language"),
-        *((doc_id, "malformed") for doc_id in (5, 6, 7, 8)),
+        *((doc_id, "malformed") for doc_id in (5, 6, 7)),
+    ]
+    assert rows_of(manuals.language_inventory(spark, data)) == [
+        ("", "", 1, 1),
+        ("a", "en", 2, 0.5),
+        ("b", "x", 1, 1 / 3),
     ]
-    assert rows_of(manuals.language_inventory(spark, data)) == [("", "", 1, 1), ("a", "en", 2, 0.5)]
 
 
 def test_recorded_manuals_agree_with_xpath(spark, recorded):
@@ -67,10 +71,13 @@ def test_recorded_manuals_agree_with_xpath(spark, recorded):
     assert counted + audit.count() == files.num_rows + len(malformed)
 
 
-def test_a_folder_tree_is_read_with_subfolders_encodings_and_empty_files(spark, tmp_path):
+def test_a_folder_tree_is_read_with_all_names_encodings_and_empty_files(spark, tmp_path):
     root = tmp_path / "old manuals"
     contents = {
         "top.xml": b"<r/>",
+        "_drafts/x.xml": b"<r/>",
+        ".h/y.xml": b"<r/>",
+        "a/_index.xml": b"<r/>",
         "a b+c/deep/é%20.xml": b"<r>",
         "a b+c/empty.xml": b"",
         "a b+c/wide.xml": '<Product language="日本語"/>'.encode("utf-16"),
@@ -80,9 +87,12 @@ def test_a_folder_tree_is_read_with_subfolders_encodings_and_empty_files(spark,
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(content)
     assert rows_of(manuals.language_audit(spark, str(root), tree=True), "file_path", "status") == [
+        (".h/y.xml", "no_language"),
+        ("_drafts/x.xml", "no_language"),
         ("a b+c/deep/é%20.xml", "malformed"),
         ("a b+c/empty.xml", "malformed"),
         ("a b+c/odd.xml", "malformed"),
+        ("a/_index.xml", "no_language"),
         ("top.xml", "no_language"),
     ]
     inventory = manuals.language_inventory(spark, str(root), tree=True)

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from lanewatch.jobs import learning, sql
+from lanewatch.models import ratings
 from lanewatch.models.store import load_model
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -177,9 +178,19 @@ def test_planted_foul_play_gets_the_highest_scores(spark, tmp_path):
     data = data_folder(tmp_path, hero_feed=feed(messages), combat_feed=feed(blows))
     scores: pd.DataFrame = table_of(learning.suspicious_play_scores(spark, data)).to_pandas()
     assert len(scores) == 43 and (scores.suspicion >= 0).all()
+    assert scores.suspected_of[~scores.flagged].isna().all()
     flagged = scores[scores.flagged]
     assert dict(zip(flagged.name.str.removeprefix("ent_unit_hero_"), flagged.suspected_of)) == {
         "script": "scripted",
         "cheat": "cheating",
         "thrower": "throwing",
     }
+
+
+@pytest.mark.parametrize("by_joins", [False, True])
+def test_ratings_that_have_not_settled_are_an_error(spark, request, by_joins):
+    if by_joins:
+        request.getfixturevalue("tiny_tasks")
+    kills = spark.range(9).selectExpr("'a' AS killer_key", "'b' AS victim_key")
+    with pytest.raises(Exception, match="not settled"):
+        ratings.duel_ratings(kills, max_iterations=1).collect()

@@ -1,6 +1,7 @@
-"""The shared plan shapes against brute force, on both sides of their size checks."""
+"""The shared plan shapes against brute force, with and without hot keys."""
 
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -8,10 +9,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lanewatch.plans import graphs, ordered, temporal
+from lanewatch.plans import graphs, neighbours, ordered, temporal
 from lanewatch.plans.neighbours import nearest_in_other_group
-from lanewatch.plans.sizes import has_small_input
-from lanewatch.sources.tables import read_table
+from lanewatch.plans.reuse import LatestStep
+from lanewatch.plans.slices import find_cuts
 from tests.support import assert_near_best, at, rows_of, settings
 
 
@@ -66,10 +67,25 @@ def test_a_hot_key_at_a_single_instant_spreads_over_tasks(spark, sliced):
     assert max(Counter(task for *_, task in found).values()) < 0.4 * len(found)
 
 
-def test_inputs_of_unknown_size_count_as_large(spark, recorded):
-    assert has_small_input(read_table(spark, recorded, "hero_feed"))
-    assert not has_small_input(spark.range(10**12))
-    assert not has_small_input(spark.sparkContext.parallelize([(1,)]).toDF("id int"))
+def test_inputs_of_unknown_size_are_searched_for_hot_keys_too(spark):
+    rows = spark.sparkContext.parallelize([(0, seq) for seq in range(3000)], 2)
+    assert find_cuts(rows.toDF("key int, seq int"), ["key"], ["seq"])
+
+
+def test_a_loop_keeps_only_its_latest_step(spark):
+    latest, rows, files = LatestStep(), spark.range(3), []
+    for _ in range(3):
+        rows = latest.store(rows.selectExpr("id + 1 AS id"))
+        files.append(Path(rows.inputFiles()[0].removeprefix("file:")))
+    assert [file.exists() for file in files] == [False, False, True]
+    assert rows_of(rows) == [(3,), (4,), (5,)]
+
+
+def test_a_search_that_misses_its_goal_fails(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_BLOCK_SIZES", (1024,))
+    points = spark.range(9).selectExpr("id", "id AS group", "array(double(id)) AS vector")
+    with pytest.raises(RuntimeError, match="close to the best"):
+        nearest_in_other_group(points, slack=0.5)
 
 
 def test_temporal_joins_match_brute_force(spark, either_way):

@@ -49,7 +49,14 @@ def test_only_a_hero_with_far_more_than_its_share_is_cut(spark, tmp_path):
     messages = read_messages(spark, data_folder(tmp_path, hero_feed=feed(records)))
     assert not hero_cuts(messages)
     with settings(spark, {TASK_INPUT_SETTING: "20000"}):
-        (hot,) = hero_cuts(messages).points.to_pylist()
-    assert (hot["game"], hot["name"]) == (1, "ent_unit_hero_Flood")
-    bounds = [0, *(cut["seq"] for cut in hot["_cuts"]), len(records)]
+        cuts = hero_cuts(messages).points.to_pylist()
+    assert {(cut["game"], cut["name"]) for cut in cuts} == {(1, "ent_unit_hero_Flood")}
+    bounds = [0, *(cut["seq"] for cut in cuts), len(records)]
     assert all(0 < end - start < len(records) / 4 for start, end in zip(bounds, bounds[1:]))
+
+
+def test_bursts_use_only_frames_that_grow(spark, odd):
+    """Spark adds up a frame with two moving ends anew for every row, which is quadratic."""
+    result = all_jobs()["burst_damage"](spark, odd)
+    frames = re.findall(r"specifiedwindowframe\(\w+, ([-\w]+)", final_plan(result))
+    assert set(frames) == {"unboundedpreceding"}

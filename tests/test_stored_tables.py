@@ -52,6 +52,12 @@ def test_keyed_table_across_a_rewrite(spark, tmp_path, merge):
             wanted[key] = load + 5 + (wanted.get(key, 0) if merge else 0)
         assert rows_of(table.read(changes.schema)) == sorted(wanted.items())
     assert sorted(os.listdir(tmp_path)) == ["base=-1", "base=1", "delta=0", "delta=2"]
+    assert table.read(changes.schema, as_of=0).count() == 3
+    KeyedTable(spark, str(tmp_path), ["key"]).release_before(2)
+    table.release_before(0)
+    assert len(os.listdir(tmp_path)) == 4
+    table.release_before(1)
+    assert sorted(os.listdir(tmp_path)) == ["base=1", "delta=2"]
 
 
 @pytest.mark.parametrize("name, source", list(zip(LOADED, ["hero_feed", "combat_feed"])))
@@ -69,6 +75,14 @@ def test_loads_may_fail_repeat_and_overlap(spark, odd, tmp_path, name, source):
     assert_same(table.read(spark, path), expected(odd, name))
 
 
+def test_a_load_that_was_skipped_is_refused(spark, odd, tmp_path):
+    first, second, third = loads.cut_into_loads(read_table(spark, odd, "combat_feed"), 3)
+    for load in (first, third):
+        loads.DAMAGE_WINDOWS.apply(load, str(tmp_path))
+    with pytest.raises(ValueError, match="never saw"):
+        loads.DAMAGE_WINDOWS.apply(second, str(tmp_path))
+
+
 def test_a_late_message_replaces_only_older_values(spark, tmp_path):
     records = [
         (10, update("A", health=1)),

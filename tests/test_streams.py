@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from lanewatch.jobs import replays
 from lanewatch.operators import runs
+from lanewatch.sources.commits import Commits
 from lanewatch.sources.feeds import LandingFolder, Recording, Topic, from_kafka_records, open_feed
 from lanewatch.sources.replay import Order, open_streams
 from lanewatch.sources.tables import FEED_SCHEMA, read_table, table_path
 from lanewatch.streaming import catalog
-from lanewatch.streaming.exchanges import SCORE_KEYS, SCOREBOARD_SCHEMA, add_up_scores
+from lanewatch.streaming.plan import run_plan
 from lanewatch.streaming.runner import measure_run, run_job
 from lanewatch.streaming.sinks import (
     ConsoleSink,
@@ -26,10 +27,11 @@ from lanewatch.streaming.sinks import (
     RecordTopic,
     Sink,
     TableSink,
-    UpsertSink,
     open_sink,
 )
+from tests.odd_tables import odd_tables
 from tests.support import (
+    ALWAYS_SLICE,
     assert_same,
     at,
     data_folder,
@@ -45,27 +47,27 @@ from tests.support import (
     write_rows,
 )
 
+# A valid message that only moves the hero feed on.
+IDLE = "update/1/x/y/z"
+
 # A job for each kind of state, and the SQL statements of those that have none of their own name.
 STATEFUL = [
     "attack_efficiency_stream",
     "combat_dedup_stream",
     "damage_windows_stream",
-    "death_credits_stream",
     "hero_silence_stream",
     "hero_snapshots_arrival_stream",
     "hero_snapshots_stream",
     "hit_gain_pairs_stream",
     "hourly_damage_stream",
+    "kda_scoreboard_stream",
     "primary_attribute_stream",
     "team_fights_stream",
     "team_levels_stream",
     "team_positions_by_game_stream",
     "team_positions_stream",
 ]
-STATED_AS = {
-    "death_credits_stream": "kda_scoreboard_stream",
-    "hero_snapshots_stream": "hero_snapshots",
-}
+STATED_AS = {"hero_snapshots_stream": "hero_snapshots"}
 
 
 @dataclass(frozen=True)
@@ -89,17 +91,18 @@ def state_of(spark, checkpoint, **options):
     return spark.read.format("statestore").load(f"{checkpoint}/job", **options)
 
 
+def carried(spark, checkpoint, name):
+    commits = Commits(spark, f"{checkpoint}/carried/{name}", "batch")
+    return commits.read(commits.numbers()[-1])
+
+
 def crash_and_resume(spark, data, name, folder):
     job, path, checkpoint = catalog.find_job(name), f"{folder}/sink", f"{folder}/checkpoint"
-    sink, schema = RecordFolder(path), job.schema
-    if name == "death_credits_stream":
-        sink, schema = UpsertSink(path, SCORE_KEYS, add_up_scores), SCOREBOARD_SCHEMA
-    elif name == "hourly_damage_stream":
-        sink = UpsertSink(path, ["window_start", "attacker"])
+    sink = job.sink_at(path, as_records=True)
     with pytest.raises(StreamingQueryException, match="power cut"):
         run_job(spark, job, recordings(data, job, 4), CrashAfter(sink, 1), checkpoint)
     run_job(spark, job, recordings(data, job, 4), sink, checkpoint)
-    return sink.read(spark, schema)
+    return sink.read(spark, job.schema)
 
 
 @pytest.fixture(scope="module")
@@ -117,6 +120,23 @@ def test_a_crash_between_write_and_commit_loses_and_doubles_nothing(name, resume
     assert_same(resumed[name].result(), expected(odd, STATED_AS.get(name, name)))
 
 
+def test_match_reports_of_odd_games_with_pauses_survive_a_crash(spark, tmp_path):
+    def paused(time):
+        """After every 100 seconds comes a pause, which leaves a gap of about ten minutes."""
+        return time + (time - at(0)) // timedelta(seconds=100) * timedelta(seconds=590)
+
+    tables = {
+        name: [(*row[:4], paused(row[4]), row[5]) for row in odd_tables(seed=1)[name]]
+        for name in ("hero_feed", "combat_feed")
+    }
+    data = data_folder(tmp_path, **tables)
+    wanted = expected(data, "match_report_stream")
+    assert len(set(rows_of(wanted, "game", "session_start"))) > len(set(rows_of(wanted, "game")))
+    assert_same(crash_and_resume(spark, data, "match_report_stream", tmp_path), wanted)
+    held = rows_of(carried(spark, f"{tmp_path}/checkpoint", "sessions"), "session_end")
+    assert min(held) > min(rows_of(wanted, "session_end"))
+
+
 def test_a_crash_between_the_sinks_of_one_batch(spark, odd, tmp_path):
     job, checkpoint = catalog.hero_attributes_stream, str(tmp_path / "checkpoint")
     first, second = TableSink(str(tmp_path / "first")), TableSink(str(tmp_path / "second"))
@@ -201,16 +221,32 @@ def test_attack_efficiency_waits_for_late_gains_and_then_forgets(spark, tmp_path
     settled = [(at(100), 2.0), (at(191), 3.0)]
     assert deliver(hero_feed=late_gain, combat_feed=late_hit) == settled
 
-    games = F.inline(F.map_values("value.groupState.games"))
-    memory = state_of(spark, live.checkpoint).select(games).collect()
-    assert [key for row in memory for key in row.history] == []
-    assert [hits.amount for row in memory for hits in row.waiting.values()] == [[1]]
-
     # The hit is too late and is dropped. The message is too, but still lowers the health.
     too_late = [(95, update("A", health=4)), (1001, update("A", health=9))]
     too_late.append((2000, update("B", xp=2)))
     hits = [(150, hit("a", "b", 7)), (1002, hit("a", "b", 20)), (2000, hit("c", "b", 1))]
     assert deliver(hero_feed=too_late, combat_feed=hits) == [*settled, (at(1002), 4.0)]
+    assert min(rows_of(carried(spark, live.checkpoint, "hits"), "combat_time")) == (at(1000),)
+    assert carried(spark, live.checkpoint, "gains").where("NOT is_new").isEmpty()
+
+
+def test_each_allowance_holds_to_the_millisecond_in_arrival_order(spark, tmp_path):
+    """In event-time order there would be four rows, with efficiencies of 7, 2, 2 and 1.5."""
+    live = Live(spark, catalog.attack_efficiency_late_stream, tmp_path)
+    deliver = partial(live.deliver, "event_time", "attack_efficiency")
+    messages = [(0, initialize("A", health=9)), (0, initialize("B", health=9)), (400, IDLE)]
+    assert deliver(hero_feed=messages, combat_feed=[(200, hit("c", "x", 1))]) == []
+
+    # Hits may be ten seconds behind the newest.
+    hits = [(189.999, hit("a", "x", 70)), (190, hit("a", "x", 20)), (900, hit("c", "x", 1))]
+    hits += [(299.999, hit("b", "x", 60)), (300, hit("a", "x", 60))]
+    settled = [(at(190), 2.0), (at(299.999), 6.0)]
+    assert deliver(hero_feed=[(420, IDLE)], combat_feed=hits) == settled
+
+    # Gains may be two minutes behind. By arrival, A's health rises by 30, falls and rises by 20.
+    late = [(299.999, update("B", health=29)), (300, update("A", health=39))]
+    late += [(298, update("A", health=9)), (299, update("A", health=29)), (900, IDLE)]
+    assert deliver(hero_feed=late) == [*settled, (at(300), 1.0)]
 
 
 def test_windows_take_late_hits_until_they_close(spark, tmp_path):
@@ -267,9 +303,82 @@ def test_the_live_join_pairs_a_late_gain_and_forgets_what_is_out_of_reach(spark,
     gains = [(90, update("A", health=600)), (1000, update("A", health=700))]
     pairs = deliver(hero_feed=gains, combat_feed=[(1000, hit("a", "b", 1))])
     assert pairs == [*first, (at(100), at(90)), (at(1000), at(1000))]
-    for side, time in {"left": "combat_time", "right": "gain_time"}.items():
-        kept = state_of(spark, live.checkpoint, joinSide=side).select(f"value.{time}")
-        assert set(rows_of(kept)) == {(at(1000),)}
+    assert deliver(combat_feed=[(1001, hit("c", "b", 1))]) == pairs
+    for name, time in {"hits": "combat_time", "gains": "event_time"}.items():
+        assert min(rows_of(carried(spark, live.checkpoint, name), time)) == (at(1000),)
+
+
+def test_a_hot_heros_rows_of_one_batch_spread_over_tasks(spark, tmp_path):
+    heroes = ["Flood" if number % 3 == 0 else f"Calm{number % 50}" for number in range(9000)]
+    records = [(0, initialize(hero)) for hero in sorted(set(heroes))]
+    records += [(1, update(hero, xp=number)) for number, hero in enumerate(heroes)]
+    data, job = data_folder(tmp_path, hero_feed=feed(records)), catalog.hero_attributes_stream
+    shares = []
+
+    class TaskCounter(Sink):
+        def write_batch(self, rows, batch_id):
+            found = rows_of(rows.select("name", F.spark_partition_id().alias("task")))
+            tasks = Counter(task for name, task in found if name.endswith("Flood"))
+            shares.append(max(tasks.values()) / tasks.total())
+
+    with settings(spark, ALWAYS_SLICE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run_job(spark, job, recordings(data, job, 2), TaskCounter(), str(tmp_path / "checkpoint"))
+    assert len(shares) == 2 and max(shares) < 0.3
+
+
+def test_a_long_run_leaves_only_what_a_restart_may_need(spark, odd, tmp_path):
+    replays.attack_efficiency_stream(spark, odd, output=str(tmp_path), batches=5)
+    for name in ("hits", "gains", "clock"):
+        assert Commits(spark, f"{tmp_path}/checkpoint/carried/{name}", "batch").numbers() == [3, 4]
+
+
+def test_records_of_the_far_future_are_kept_and_no_closing_record_is(spark, tmp_path):
+    future = (datetime(2201, 1, 1) - at(0)).total_seconds()
+    hits = [(0, hit("a", "b", 10)), (future, hit("a", "b", 20))]
+    messages = [(0, initialize("A", health=9)), (future, update("A", health=19))]
+    data = data_folder(tmp_path, hero_feed=feed(messages), combat_feed=feed(hits))
+    archive = replays.combat_dedup_stream(spark, data, output=str(tmp_path / "out"), lateness=0)
+    assert rows_of(archive, "record_time", "payload") == [(at(time), line) for time, line in hits]
+    assert spark.read.schema("seq bigint").parquet(str(tmp_path / "out/quarantine")).isEmpty()
+    report = replays.measured_run(spark, data).first()
+    assert (report.input_rows, report.num_records) == (4, 2)
+
+
+def test_a_recording_that_has_grown_since_its_replay_is_refused(spark, tmp_path):
+    def replay(count):
+        records = feed([(second, hit("a", "b", 1)) for second in range(count)])
+        data = data_folder(tmp_path, combat_feed=records)
+        return replays.combat_dedup_stream(spark, data, output=str(tmp_path / "out"), batches=1)
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert replay(10).count() == 10
+    layout = spark.read.format("state-metadata").load(str(tmp_path / "out/checkpoint/job"))
+    assert layout.first().numPartitions == 3
+    with pytest.raises(ValueError, match="has changed"):
+        replay(20)
+
+
+def test_a_plan_follows_growing_folders_with_each_jobs_own_sink_and_parameters(spark, tmp_path):
+    plan = [
+        {"job": "hero_jobs_fanout_stream", "parameters": {"team": 3, "forget_after": 60}},
+        {"job": "hourly_damage_stream"},
+        {"job": "kda_scoreboard_stream"},
+    ]
+
+    def deliver(first_seq, **records):
+        for name, lines in records.items():
+            write_rows(tmp_path / name / f"{first_seq}.parquet", name, feed(lines, first_seq))
+        feeds = {name: Live.Folder(str(tmp_path / name)) for name in records}
+        return {row[0]: row[1:] for row in rows_of(run_plan(spark, plan, feeds, f"{tmp_path}/out"))}
+
+    messages = [(0, initialize("A", team_number=3)), (0, initialize("B"))]
+    first = deliver(0, hero_feed=messages, combat_feed=[(50, hit("a", "b", 7))])
+    assert (first["hourly_damage"], first["kda_scoreboard"]) == ((1, 7), (0, 0))
+    # B is heard of just in time, and A too late: it is forgotten.
+    messages = [(60, update("B", life_state=1)), (60.001, update("A", xp=1)), (500, IDLE)]
+    second = deliver(100, hero_feed=messages, combat_feed=[(500, hit("a", "b", 2))])
+    assert (second["hourly_damage"], second["kda_scoreboard"]) == ((1, 9), (2, 1))
+    assert (second["hero_attributes"], second["team_attributes"]) == ((3, 1500), (1, 10))
 
 
 def test_records_have_the_topic_fields_and_their_write_time(spark, odd, tmp_path):
@@ -323,9 +432,13 @@ def test_a_run_leaves_the_sessions_settings_as_they_were(spark, odd):
         assert spark.conf.getAll == before
 
 
-def test_unknown_jobs_and_missing_feeds_are_refused(spark, odd, tmp_path):
+def test_unknown_jobs_and_parameters_and_missing_feeds_are_refused(spark, odd, tmp_path):
     with pytest.raises(ValueError, match="unknown job"):
         replays.measured_run(spark, odd, job_name="nonsense")
+    with pytest.raises(ValueError, match="unknown parameter 'team'"):
+        replays.damage_windows_stream(spark, odd, team=3)
+    with pytest.raises(ValueError, match="a label"):
+        replays.live_job_plan(spark, odd, plan=json.dumps([{"job": "hero_feed_relay"}] * 2))
     with pytest.raises(ValueError, match="needs a source for hero_feed"):
         run_job(spark, catalog.hero_feed_relay, {}, ConsoleSink(), str(tmp_path))
 

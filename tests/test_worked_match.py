@@ -110,3 +110,17 @@ def test_a_kill_goes_to_the_last_hit_within_twenty_seconds(spark, tmp_path):
     )
     credits = rows_of(combat.kill_credits(spark, data), "death_seq", "killer_key", "assists")
     assert credits == [(2, "DOTA_HERO_KILLER", 1), (4, None, 0)]
+
+
+def test_equal_bursts_of_fractional_amounts_go_to_the_earliest(spark, tmp_path):
+    amounts = [(0, "a", 0.3), (20, "a", 0.1), (21, "a", 0.2), (40, "a", 0.15), (49.999, "a", 0.15)]
+    amounts += [(0, "b", -1e300), (15, "b", 0.5), (0, "c", 1), (1, "c", 1e300)]
+    amounts += [(step / 1000, "d", 0.1) for step in range(30_000)]
+    records = feed([(time, hit(hero, "x", amount)) for time, hero, amount in amounts])
+    bursts = combat.burst_damage(spark, data_folder(tmp_path, combat_feed=records))
+    assert [row[2:] for row in rows_of(bursts)] == [
+        (at(0), 0.3, 1),
+        (at(15), 0.5, 1),
+        (at(1), 1e300, 2),
+        (at(9.999), 1000.0, 10_000),
+    ]
