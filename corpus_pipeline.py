@@ -3,8 +3,8 @@
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last
 return the columns of the documents, with ``n_chars`` brought up to date where texts may change.
 Null, empty and short texts go in the first stage, and a repeated row stays once after the third.
-A document that loses all its text to later stages stays, with an empty text. An empty table gives
-an empty result. Other columns are carried along, whatever their names.
+A document that is left without a word goes in the stage that emptied it. An empty table gives an
+empty result. Other columns are carried along, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share."""
-    return _recounted(line_dedup.drop_common_lines(docs))
+    return _tidied(line_dedup.drop_common_lines(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages of fifty or more words that repeat an earlier one."""
-    return _recounted(passage_dedup.drop_repeated_passages(docs))
+    return _tidied(passage_dedup.drop_repeated_passages(docs))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +70,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
+def _tidied(docs: DataFrame) -> DataFrame:
+    """Drop the documents that have no word left, and count the characters of the others anew."""
+    docs = docs.where(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
