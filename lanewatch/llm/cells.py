@@ -95,9 +95,9 @@ def screen(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.Rec
 
 
 def verify(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
-    """``id, other``: links that join what the similar pairs of each cell join, one per member."""
+    """``id, other``: links between the components that the similar pairs of each cell join."""
     for cells in _whole_cells(batches):
-        ids = cells["id"].to_numpy()
+        ids = cells["component"].to_numpy()
         sets = Ragged.of_bytes(cells["shingles"], SHINGLE_TYPE)
         firsts, ends = _extents(_cell_starts(cells))
         least = ids.copy()

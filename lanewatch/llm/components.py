@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewatch.llm.frames import salt, salted_join, store
+from lanewatch.llm.frames import salt, store
 from lanewatch.sources.folders import scratch_folder
 
 
@@ -23,9 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if _all_stars(hooked):
             return hooked.select("id", F.col("other").alias("component"))
         hooks = hooked.where("is_hook").selectExpr("id AS other", "other AS beyond")
-        links = salted_join(hooked, hooks, ["other"], "id", "left").selectExpr(
-            "id", "coalesce(beyond, other) AS other"
-        )
+        links = hooked.join(hooks, "other", "left").withColumn("other", F.nvl("beyond", "other"))
 
 
 def _hook(links: DataFrame) -> DataFrame:

@@ -24,10 +24,17 @@ DOCUMENT = ("doc_id", "variant")
 # The number of parts into which the rows of one key are split.
 SALTS = 4096
 
-_REMOVE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Stored steps grow with the corpus, and Spark would judge them by their compressed files, which can
 # be a twentieth of what they take in memory. Only tables with a known bound are broadcast, by hint.
 _NO_GUESSED_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Spark splits a hot key's partition if both sides of a join come straight from their shuffles, as
+# stored tables do. Other joins on such keys need salted_join.
+_SPLIT_HOT_JOINS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -101,7 +108,7 @@ def store(
     """Cut the lineage with a table in shared scratch space, and free the shuffles behind it."""
     spark = rows.sparkSession
     path = (folder or scratch_folder(spark, "step")) / "table"
-    with temporary_settings(spark, _NO_GUESSED_BROADCASTS, _REMOVE_SHUFFLE_FILES):
+    with temporary_settings(spark, _NO_GUESSED_BROADCASTS | _SPLIT_HOT_JOINS, _FREE_SHUFFLES):
         rows.write.options(**options or {}).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lanewatch.llm import cells, minhash
 from lanewatch.llm.cells import Search
 from lanewatch.llm.components import connected_components
-from lanewatch.llm.frames import map_blocks, salted_join, store
+from lanewatch.llm.frames import map_blocks, store
 from lanewatch.llm.texts import Ragged
 
 _CELL = ("root", "cell")
@@ -35,14 +35,13 @@ class Candidates:
     search: Search
     units: DataFrame
     screened: DataFrame
-    crowded: DataFrame
+    # The units whose full sets are needed, each with the list of its crowded ``roots``.
+    needed: DataFrame
 
     def wanted_sets(self) -> DataFrame:
-        """``doc_id, wanted``: the ``id`` and ``digest`` of the units whose full sets are needed."""
-        ids = self.screened.select("id").union(self.crowded.select("id")).distinct()
-        needed = self.units.join(ids, "id", "left_semi")
+        """``doc_id, wanted``: the ``id`` and ``digest`` of the needed units of each document."""
         wanted = F.collect_list(F.struct("id", "digest"))
-        return needed.groupBy("doc_id").agg(wanted.alias("wanted"))
+        return self.needed.groupBy("doc_id").agg(wanted.alias("wanted"))
 
 
 def distinct_units(sketches: DataFrame) -> DataFrame:
@@ -84,7 +83,10 @@ def find_candidates(
     described = everyone.join(units, "id").selectExpr(
         *_CELL, "id", "id AS side", "id AS component", "size", "size AS max_overlap", "signature"
     )
-    return Candidates(search, units, _screened(described, search), crowded.select("root", "id"))
+    screened = _screened(described, search)
+    reasons = crowded.unionByName(screened.select("id"), allowMissingColumns=True)
+    needed = units.join(reasons.groupBy("id").agg(F.collect_list("root").alias("roots")), "id")
+    return Candidates(search, units, screened, store(needed))
 
 
 def full_sets(docs: DataFrame, sets_of: Callable[[pa.Array], Ragged]) -> DataFrame:
@@ -104,13 +106,14 @@ def full_sets(docs: DataFrame, sets_of: Callable[[pa.Array], Ragged]) -> DataFra
 
 def components(candidates: Candidates, sets: DataFrame) -> DataFrame:
     """``digest, doc_id, component`` for every unit, given the :func:`full_sets` that are wanted."""
-    search, units = candidates.search, candidates.units
-    sets = store(sets.join(units.select("id", "size", "signature"), "id"))
+    search, sets = candidates.search, store(sets.join(candidates.needed, "id"))
     found = connected_components(_links(candidates.screened, sets, search))
-    rest = _rest_of_crowded_roots(_in_components(candidates.crowded, found), sets, search)
-    if rest is not None and not (links := store(_links(rest, sets, search))).isEmpty():
-        found = connected_components(found.toDF("id", "other").union(links))
-    return _in_components(units, found).select("digest", "doc_id", "component")
+    units = _in_components(candidates.units, found)
+    if (links := _rest_of_crowded_roots(sets, found, search)) is not None:
+        merged = connected_components(links).toDF("component", "merged")
+        units = units.join(merged, "component", "left")
+        units = units.withColumn("component", F.coalesce("merged", "component"))
+    return store(units.select("digest", "doc_id", "component"))
 
 
 def _in_components(rows: DataFrame, found: DataFrame) -> DataFrame:
@@ -123,9 +126,9 @@ def _lent_to_cells(crowded: DataFrame) -> DataFrame:
     Among many edits of one text that is the original, which may be all that links them.
     """
     per_unit = crowded.withColumn("bands", F.count("*").over(Window.partitionBy("id")))
-    per_cell = per_unit.groupBy(*_CELL).agg(F.max(F.struct("bands", "id")).alias("best"))
-    per_root = per_cell.withColumn("typical", F.max("best").over(Window.partitionBy("root")))
-    return per_root.where("typical != best").select(*_CELL, "typical.id")
+    typical = store(per_unit.groupBy("root").agg(F.max(F.struct("bands", "id"))["id"].alias("id")))
+    # A cell is named after its first unit.
+    return crowded.where("cell = id").drop("id").join(typical, "root")
 
 
 def _per_cell(members: DataFrame, task: Callable, search: Search, schema) -> DataFrame:
@@ -138,28 +141,26 @@ def _screened(members: DataFrame, search: Search) -> DataFrame:
 
 
 def _links(screened: DataFrame, sets: DataFrame, search: Search) -> DataFrame:
-    members = screened.join(sets.drop("size"), "id")
+    members = screened.join(sets.select("id", "signature", "shingles"), "id")
     return _per_cell(members, cells.verify, search, "id long, other long")
 
 
-def _rest_of_crowded_roots(crowded: DataFrame, sets: DataFrame, search: Search) -> DataFrame | None:
-    """The screened tiles of all crowded roots with several components; None if there are none."""
-    crowded = store(crowded)
-    mixed = crowded.groupBy("root").agg(F.expr("min(component) < max(component) AS mixed"))
-    mixed = store(mixed.where("mixed").select("root"))
-    if mixed.isEmpty():
+def _rest_of_crowded_roots(sets: DataFrame, found: DataFrame, search: Search) -> DataFrame | None:
+    """The links between the components ``found`` that share a crowded root, if there are any."""
+    crowded = _with_max_overlap(sets.where("size(roots) > 0")).drop("shingles")
+    may_link = search.is_similar(F.col("max_overlap"), F.col("size"), F.col("max_overlap"))
+    members = store(_in_components(crowded.where(may_link), found))
+    members = members.withColumn("root", F.explode("roots"))
+    layout = store(_layout(members, search.cell_size))
+    if layout.isEmpty():
         return None
-    members = store(salted_join(crowded, mixed, ["root"], "id", "left_semi"))
-    linkable = _with_max_overlap(sets.join(members, "id", "left_semi")).where(
-        search.is_similar(F.col("max_overlap"), F.col("size"), F.col("max_overlap"))
-    )
-    tiles = _tiles(store(members.join(linkable, "id")), search)
-    screened = _screened(tiles.join(sets.select("id", "signature"), "id"), search)
-    return None if screened.isEmpty() else screened
+    screened = _screened(_tiles(members.join(layout, "root"), search), search)
+    links = store(_links(screened, sets, search))
+    return None if links.isEmpty() else links
 
 
 def _with_max_overlap(sets: DataFrame) -> DataFrame:
-    """``id, size, max_overlap``: a shingle that no other of the ``sets`` has is in no overlap."""
+    """Add ``max_overlap``: a shingle that no other of the ``sets`` has is in no overlap."""
 
     def holders(block: pa.RecordBatch) -> dict:
         shingles = Ragged.of_bytes(block["shingles"], "<i8")
@@ -172,33 +173,37 @@ def _with_max_overlap(sets: DataFrame) -> DataFrame:
     )
     totals = tallies.groupBy("shingle").agg(F.min("id").alias("id"), F.sum("n").alias("n"))
     unshared = totals.where("n = 1").groupBy("id").agg(F.count("*").alias("unshared"))
-    return sets.join(unshared, "id", "left").selectExpr(
-        "id", "size", "size - coalesce(unshared, 0) AS max_overlap"
+    return sets.join(unshared, "id", "left").withColumn(
+        "max_overlap", F.col("size") - F.zeroifnull("unshared")
     )
 
 
-def _tiles(members: DataFrame, search: Search) -> DataFrame:
-    """Cells in which each unit outside its root's largest component meets every other unit.
-
-    The outsiders are hashed into the first ``outer`` blocks and the rest into ``inner`` further
-    ones. A tile is two blocks, of which at least one holds outsiders.
-    """
+def _layout(members: DataFrame, block_size: int) -> DataFrame:
+    """For each root with several components: the ``largest``, and the blocks in and outside it."""
     parts = members.groupBy("root", "component").agg(
         F.count("*").alias("n"), F.min("size").alias("smallest")
     )
-    layout = parts.groupBy("root").agg(
+    roots = parts.groupBy("root").agg(
         F.max(F.struct("n", "component"))["component"].alias("largest"),
-        F.ceil((F.sum("n") - F.max("n")) / search.cell_size).alias("outer"),
-        F.ceil(F.max("n") / search.cell_size).alias("inner"),
+        F.ceil((F.sum("n") - F.max("n")) / block_size).alias("outer"),
+        F.ceil(F.max("n") / block_size).alias("inner"),
         F.min("smallest").alias("smallest"),
     )
+    return roots.where(F.col("outer") > 0)
+
+
+def _tiles(members: DataFrame, search: Search) -> DataFrame:
+    """Cells in which each unit outside its root's largest component meets every other unit.
+
+    The outsiders are hashed into the first ``outer`` blocks and the rest into ``inner`` further
+    ones. A tile is two blocks, of which at least one holds outsiders.
+    """
     outer, inner, own, partner = map(F.col, ("outer", "inner", "block", "partner"))
     is_inside, hashed = F.col("component") == F.col("largest"), F.xxhash64("root", "id")
     block = F.when(is_inside, outer + F.pmod(hashed, inner)).otherwise(F.pmod(hashed, outer))
     last_partner = F.when(is_inside, outer).otherwise(outer + inner) - 1
     paired = (
-        salted_join(members, layout.where(outer > 0), ["root"], "id")
-        .where(search.is_similar(F.col("max_overlap"), F.col("size"), F.col("smallest")))
+        members.where(search.is_similar(F.col("max_overlap"), F.col("size"), F.col("smallest")))
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), last_partner)))
     )
@@ -210,4 +215,5 @@ def _tiles(members: DataFrame, search: Search) -> DataFrame:
         "component",
         "size",
         "max_overlap",
+        "signature",
     )

@@ -74,10 +74,9 @@ def _groups(docs: DataFrame, forest: Forest) -> DataFrame:
     units = linking.distinct_units(sketches)
     candidates = linking.find_candidates(units, _leaves(units, search), search, _deepen)
     sets = linking.full_sets(rows.join(candidates.wanted_sets(), "doc_id"), sets_of)
-    linked = frames.store(linking.components(candidates, sets))
-    names = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = frames.salted_join(linked.drop("doc_id"), names, ["component"], "digest")
-    members = frames.salted_join(sketches, named, ["digest"], "doc_id", "left")
+    linked = linking.components(candidates, sets)
+    names = frames.store(linked.groupBy("component").agg(F.min("doc_id").alias("component_id")))
+    members = sketches.join(linked.drop("doc_id").join(names, "component"), "digest", "left")
     return members.selectExpr(
         *DOCUMENT,
         "size AS n_shingles",

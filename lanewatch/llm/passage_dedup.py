@@ -98,7 +98,7 @@ def _repeated_spans(docs: DataFrame, banding: Banding) -> DataFrame:
         suspects.where("wanted IS NOT NULL"), partial(_paragraph_sets, banding=banding)
     )
     linked = linking.components(candidates, sets).drop("doc_id")
-    clustered = frames.salted_join(paragraphs.drop("signature"), linked, ["digest"], "doc_id")
+    clustered = paragraphs.join(linked, "digest")
     near_copies = frames.store(_later_copies(clustered, "component"))
     windows = _windows(suspects.where("collisions IS NOT NULL"), near_copies, banding.min_words)
     spans = near_copies.union(_later_copies(windows, "hash")).groupBy(*DOCUMENT)

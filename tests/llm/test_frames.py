@@ -17,7 +17,7 @@ def skewed(spark):
 
 
 def largest_share_of_hot_key(rows):
-    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    tasks = rows.toArrow().to_pandas()
     return tasks[tasks.key == -1].task.value_counts(normalize=True).max()
 
 
@@ -26,7 +26,20 @@ def test_a_salted_join_is_a_join(spark):
     with settings(spark, EVERY_SHUFFLE_AS_PLANNED):
         joined = frames.salted_join(rows, lookup, ["key"], "id", "left")
         assert unordered(joined) == unordered(rows.join(lookup, "key", "left"))
-        assert largest_share_of_hot_key(joined) < 0.2
+        assert largest_share_of_hot_key(joined.withColumn("task", F.spark_partition_id())) < 0.2
+
+
+def test_a_hot_key_is_split_where_stored_tables_are_joined(spark):
+    rows = frames.store(spark.range(90_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key"))
+    lookup = frames.store(spark.range(-1, 700).selectExpr("id AS key", "id * 2 AS value"))
+    small_partitions = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with settings(spark, EVERY_SHUFFLE_AS_PLANNED | small_partitions):
+        joined = rows.join(lookup, "key", "left").withColumn("task", F.spark_partition_id())
+        assert largest_share_of_hot_key(frames.store(joined)) < 0.4
 
 
 def test_copies_are_marked_across_salts(spark):

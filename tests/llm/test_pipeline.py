@@ -27,6 +27,7 @@ def test_each_stage_takes_effect_and_clean_texts_arrive_whole(spark, tmp_path, m
     rows = [(doc_id, f"Subscribe now\n{text}") for doc_id, text in clean.items()]
     rows += [(20, None), (21, ""), (22, "too short"), (23, "spam and eggs " * 50), rows[3]]
     rows += [(30, clean[1]), (31, replaced(prose(2, 300), [150], 1)), (40, f"{own} {passage}")]
+    rows += [(doc_id, sentence("boilerplate", 30)) for doc_id in range(50, 60)]
     stored, store = [], corpus_pipeline.store
 
     def recording(result, folder):
@@ -36,7 +37,7 @@ def test_each_stage_takes_effect_and_clean_texts_arrive_whole(spark, tmp_path, m
 
     monkeypatch.setattr(corpus_pipeline, "store", recording)
     pieces = sorted(corpus_pipeline.run(spark, folder_with(tmp_path, rows)).collect())
-    assert [table.num_rows for table in stored[:4]] == [16, 16, 13, 13]
+    assert [table.num_rows for table in stored[:4]] == [26, 16, 13, 13]
     for table in stored[:4]:
         assert table.schema == SCHEMA
         assert all(row["n_chars"] == len(row["text"]) for row in table.to_pylist())

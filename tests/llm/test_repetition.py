@@ -83,6 +83,7 @@ def test_each_limit_rejects_just_beyond_it(spark):
     kept = repetition.drop_repetitive(docs)
     assert unordered(kept.select("doc_id")) == [(1,), (3,), (5,)]
     corpus.assert_extras_intact(kept)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("repetition(") == 1
 
 
 def test_tables_without_rows_or_words(spark):
