@@ -51,7 +51,7 @@ class ReplayOptions:
     def recordings(self, data_dir: str, order: Order = Order.EVENT_TIME) -> dict[str, Feed]:
         """Both feeds of ``data_dir``."""
         # Spark drops late rows by the watermark of two batches earlier; it takes three to see that.
-        batches = self.batches or (3 if order is Order.ARRIVAL else 2)
+        batches = self.batches or (3 if order is Order.ARRIVAL else 1)
         return {
             name: Recording(table_path(data_dir, name), batches, self.batch_rows)
             for name in (HERO_FEED, COMBAT_FEED)

@@ -8,7 +8,6 @@ from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -231,8 +230,10 @@ def _records(
     ``values`` has a row per attribute, and ``key`` counts the keys from 0, whose record is
     ``standing``. A record is never below an earlier strength, which rules out most rows at once.
     """
-    strongest = pd.Series(values[0]).groupby(key).cummax().groupby(key).shift(fill_value=0)
-    possible = np.flatnonzero(values.max(axis=0) > strongest.to_numpy())
+    # Floats above zero sort like their bits, so with the key in front one maximum serves all keys.
+    ranks = key << 32 | np.where(values > 0, values, 0).view(np.uint32)
+    strongest_before = np.append(0, np.maximum.accumulate(ranks[0])[:-1])
+    possible = np.flatnonzero(ranks.max(axis=0) > strongest_before)
     records, beaten = {0: standing}, []
     for row, own, attributes in zip(possible, key[possible].tolist(), values.T[possible].tolist()):
         record = records.get(own, 0.0)

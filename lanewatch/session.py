@@ -9,6 +9,12 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Live jobs build their plans anew for every batch. Noting the Python line behind each column
+    # expression would cost several more calls to the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 # Feed lines compress to about a dozen bytes each but are costly to process. Spark's smallest input
 # split (4 MB) and shuffle partition (1 MB) would leave most cores idle on a modest table.
 _SCAN_SETTINGS = {
@@ -25,9 +31,7 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a UTC session; without ``master``, spark-submit's choice applies."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={"spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     set_defaults(spark, _SCAN_SETTINGS)
     return spark

@@ -17,6 +17,7 @@ from lanewatch.plans import ordered
 from lanewatch.plans.reuse import materialize
 from lanewatch.plans.slices import Cuts
 from lanewatch.properties import ATTRIBUTE_COLUMNS, EVENT_ORDER, HERO, TEAM, TEAM_SIZE
+from lanewatch.session import side_by_side
 from lanewatch.sources.tables import HERO_FEED
 from lanewatch.streaming.batches import Batch, without_seeds
 
@@ -42,9 +43,12 @@ def follow(
     A hero is carried as one message that holds all that it has been sent.
     """
     timed = messages.withColumn("heard_at", F.col("event_time"))
-    known = batch.recall("heroes", HERO, timed.drop(*EVENT_ORDER).schema, messages)
-    seeded, keys = timed.unionByName(known, allowMissingColumns=True), HERO
-    cuts, keep = hero_cuts(messages, order), "true"
+    known, cuts = side_by_side(
+        messages.sparkSession,
+        lambda: batch.recall("heroes", HERO, timed.drop(*EVENT_ORDER).schema, messages),
+        lambda: hero_cuts(messages, order),
+    )
+    seeded, keys, keep = timed.unionByName(known, allowMissingColumns=True), HERO, "true"
     if batch.forget_after is not None:
         seeded, keys = _with_stints(seeded, order, cuts, batch.forget_after), (*HERO, "stint")
         if (newest := messages.agg(F.max(F.unix_micros("event_time"))).first()[0]) is not None:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewatch.jobs import all_jobs, sql
 from lanewatch.plans.sizes import TASK_INPUT_SETTING
 from lanewatch.properties import PROPERTIES
+from lanewatch.streaming.catalog import STREAM_JOBS
 
 START = datetime(2024, 1, 1)
 ALWAYS_SLICE = {TASK_INPUT_SETTING: "1"}
@@ -153,8 +154,11 @@ def run_together(tasks: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Futu
 
 
 def run_jobs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
-    """:func:`run_together` for jobs by name."""
-    jobs = all_jobs()
+    """:func:`run_together` for jobs by name. Live ones get two batches, so they carry state."""
+    jobs = {
+        name: partial(job, batches=2) if name in STREAM_JOBS else job
+        for name, job in all_jobs().items()
+    }
     return run_together({name: partial(jobs[name], spark, data_dir) for name in names})
 
 
