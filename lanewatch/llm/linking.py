@@ -23,9 +23,12 @@ from lanewatch.llm import cells, minhash
 from lanewatch.llm.cells import Search
 from lanewatch.llm.components import connected_components
 from lanewatch.llm.frames import map_blocks, store
+from lanewatch.llm.overlaps import with_max_overlap
 from lanewatch.llm.texts import Ragged
 
 _CELL = ("root", "cell")
+# A unit is copied once for each block that it must meet, so blocks are larger than cells.
+_CELLS_PER_BLOCK = 4
 
 
 @dataclass(frozen=True)
@@ -147,11 +150,11 @@ def _links(screened: DataFrame, sets: DataFrame, search: Search) -> DataFrame:
 
 def _rest_of_crowded_roots(sets: DataFrame, found: DataFrame, search: Search) -> DataFrame | None:
     """The links between the components ``found`` that share a crowded root, if there are any."""
-    crowded = _with_max_overlap(sets.where("size(roots) > 0")).drop("shingles")
+    crowded = with_max_overlap(sets.where("size(roots) > 0")).drop("shingles")
     may_link = search.is_similar(F.col("max_overlap"), F.col("size"), F.col("max_overlap"))
     members = store(_in_components(crowded.where(may_link), found))
     members = members.withColumn("root", F.explode("roots"))
-    layout = store(_layout(members, search.cell_size))
+    layout = store(_layout(members, _CELLS_PER_BLOCK * search.cell_size))
     if layout.isEmpty():
         return None
     screened = _screened(_tiles(members.join(layout, "root"), search), search)
@@ -159,25 +162,6 @@ def _rest_of_crowded_roots(sets: DataFrame, found: DataFrame, search: Search) ->
     return None if links.isEmpty() else links
 
 
-def _with_max_overlap(sets: DataFrame) -> DataFrame:
-    """Add ``max_overlap``: a shingle that no other of the ``sets`` has is in no overlap."""
-
-    def holders(block: pa.RecordBatch) -> dict:
-        shingles = Ragged.of_bytes(block["shingles"], "<i8")
-        distinct, first, count = np.unique(shingles.values, return_index=True, return_counts=True)
-        holder = block["id"].take(np.searchsorted(shingles.offsets, first, "right") - 1)
-        return {"shingle": distinct, "id": holder, "n": count}
-
-    tallies = map_blocks(
-        sets.select("id", "shingles"), holders, "shingle long, id long, n long", "shingles"
-    )
-    totals = tallies.groupBy("shingle").agg(F.min("id").alias("id"), F.sum("n").alias("n"))
-    unshared = totals.where("n = 1").groupBy("id").agg(F.count("*").alias("unshared"))
-    return sets.join(unshared, "id", "left").withColumn(
-        "max_overlap", F.col("size") - F.zeroifnull("unshared")
-    )
-
-
 def _layout(members: DataFrame, block_size: int) -> DataFrame:
     """For each root with several components: the ``largest``, and the blocks in and outside it."""
     parts = members.groupBy("root", "component").agg(
