@@ -93,7 +93,7 @@ def measure(text: Column, min_repeat_words: int) -> Column:
 def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The suffixes in order, by prefix doubling; the last of the ``symbols`` must be unique.
 
-    Also gives the ranks of each round: those of round ``k`` are equal where the next ``2 ** k``
+    Also gives the ranks of each pass: those of pass ``k`` are equal where the next ``2 ** k``
     symbols are. Only suffixes that are still tied are sorted again.
     """
     order = np.arange(len(symbols))
