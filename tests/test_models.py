@@ -194,3 +194,17 @@ def test_ratings_that_have_not_settled_are_an_error(spark, request, by_joins):
     kills = spark.range(9).selectExpr("'a' AS killer_key", "'b' AS victim_key")
     with pytest.raises(Exception, match="not settled"):
         ratings.duel_ratings(kills, max_iterations=1).collect()
+
+
+def test_suspicion_agrees_with_the_rulings_on_reviewed_games(spark, many_games, tmp_path):
+    for name in ("hero_feed", "combat_feed"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{many_games}/reviewed_{name}.parquet")
+    scores = table_of(learning.suspicious_play_scores(spark, str(tmp_path))).to_pandas()
+    rulings = pd.read_parquet(f"{many_games}/play_verdicts.parquet").sort_values("verdict_id")
+    ruled = scores.merge(rulings.drop_duplicates(["game", "name"], keep="last").dropna())
+    fair = ruled[ruled.verdict == "fair"]
+    for kind in ("scripted", "cheating", "throwing"):
+        foul = ruled[ruled.verdict == kind]
+        gaps = np.subtract.outer(foul[f"{kind}_score"].values, fair[f"{kind}_score"].values)
+        assert (np.sign(gaps).mean() + 1) / 2 >= 0.65, kind
+    assert ruled.flagged.any() and (ruled.verdict[ruled.flagged] != "fair").mean() >= 0.8
