@@ -26,6 +26,7 @@ from lanewatch.llm import frames, linking, minhash, texts
 from lanewatch.llm.cells import Search
 from lanewatch.llm.frames import DOCUMENT
 from lanewatch.llm.texts import Ragged, Spans
+from lanewatch.sources.folders import Folder, scratch_folder, scratch_scope
 
 _PLACE = (*DOCUMENT, "start")
 _SKETCHES = (
@@ -84,7 +85,22 @@ def repeated_spans(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
 
 
 def _repeated_spans(docs: DataFrame, banding: Banding) -> DataFrame:
-    rows, search = frames.identified(docs), banding.search()
+    folders = [scratch_folder(docs.sparkSession, name) for name in ("suspects", "near-copies")]
+    with scratch_scope():
+        suspects, near_copies = _compare_sketches(frames.identified(docs), banding, *folders)
+    windows = frames.store(_windows(suspects, near_copies, banding.min_words))
+    repeats = windows.where("hash IS NULL").select(*_PLACE, "end")
+    repeats = repeats.union(_later_copies(windows.where("hash IS NOT NULL"), "hash"))
+    spans = near_copies.union(repeats).groupBy(*DOCUMENT)
+    listed = spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return listed.withColumn("spans", _merged(F.col("spans")))
+
+
+def _compare_sketches(
+    rows: DataFrame, banding: Banding, for_suspects: Folder, for_copies: Folder
+) -> tuple[DataFrame, DataFrame]:
+    """Store the texts with ``collisions`` or wanted sets, and the paragraphs that are to go."""
+    search = banding.search()
     sketches = frames.store(_sketches(rows, banding))
     paragraphs = sketches.select(*DOCUMENT, F.inline("paragraphs"))
     units = linking.distinct_units(paragraphs)
@@ -93,17 +109,13 @@ def _repeated_spans(docs: DataFrame, banding: Banding) -> DataFrame:
     # One join sets aside the texts that any later step has to look at again.
     reasons = frames.store(_colliding_minima(sketches))
     reasons = reasons.join(candidates.wanted_sets(), "doc_id", "full")
-    suspects = frames.store(rows.join(reasons, "doc_id"))
+    suspects = frames.store(rows.join(reasons, "doc_id"), for_suspects)
     sets = linking.full_sets(
         suspects.where("wanted IS NOT NULL"), partial(_paragraph_sets, banding=banding)
     )
     linked = linking.components(candidates, sets).drop("doc_id")
     clustered = paragraphs.join(linked, "digest")
-    near_copies = frames.store(_later_copies(clustered, "component"))
-    windows = _windows(suspects.where("collisions IS NOT NULL"), near_copies, banding.min_words)
-    spans = near_copies.union(_later_copies(windows, "hash")).groupBy(*DOCUMENT)
-    listed = spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    return listed.withColumn("spans", _merged(F.col("spans")))
+    return suspects, frames.store(_later_copies(clustered, "component"), for_copies)
 
 
 def _later_copies(spans: DataFrame, key: str) -> DataFrame:
@@ -194,7 +206,11 @@ def _colliding_minima(sketches: DataFrame) -> DataFrame:
 
 
 def _windows(suspects: DataFrame, removed: DataFrame, min_words: int) -> DataFrame:
-    """The windows of ``min_words`` that hold a colliding minimum and nothing ``removed``."""
+    """The windows of ``min_words`` that hold a colliding minimum and nothing ``removed``.
+
+    Those that repeat an earlier one of their own block need no shuffle to tell. They come merged
+    into spans, with a null ``hash``.
+    """
 
     def windows(batch: pa.RecordBatch) -> dict:
         block = Ragged.of_bytes(batch["text"])
@@ -212,22 +228,43 @@ def _windows(suspects: DataFrame, removed: DataFrame, min_words: int) -> DataFra
             & ~_sliding(np.maximum, is_removed, min_words)
             & _window_fits(words.offsets, min_words)
         )
-        starts, stops = _within_texts(block, words)
-        text = np.searchsorted(words.offsets, firsts, "right") - 1
-        return {name: batch[name].take(text) for name in DOCUMENT} | {
-            "start": starts[firsts],
-            "end": stops[firsts + min_words - 1],
-            "hash": minhash.window_hashes(hashes, min_words)[firsts].view(np.int64),
-        }
+        return _combined(batch, block, words, firsts, hashes, min_words)
 
     gone = (
         removed.groupBy(*DOCUMENT)
         .agg(F.collect_set("start"), F.collect_set("end"))
         .toDF(*DOCUMENT, "removed_starts", "removed_ends")
     )
-    rows = suspects.drop("wanted").join(gone, list(DOCUMENT), "left")
+    rows = suspects.where("collisions IS NOT NULL").drop("wanted").dropDuplicates(list(DOCUMENT))
     schema = "doc_id long, variant int, start int, end int, hash long"
-    return frames.map_blocks(rows, windows, schema)
+    return frames.map_blocks(rows.join(gone, list(DOCUMENT), "left"), windows, schema)
+
+
+def _combined(
+    batch: pa.RecordBatch,
+    block: Ragged,
+    words: Spans,
+    firsts: np.ndarray,
+    word_hashes: np.ndarray,
+    width: int,
+) -> dict:
+    """Of the windows at ``firsts``, the earliest with each hash, and the runs of all others."""
+    hashes = minhash.window_hashes(word_hashes, width)[firsts].view(np.int64)
+    owner = texts.owners(words.offsets)
+    order = np.lexsort([batch[name].to_numpy()[owner[firsts]] for name in reversed(DOCUMENT)])
+    earliest = order[np.unique(hashes[order], return_index=True)[1]]
+    is_repeat = np.zeros(len(owner), bool)
+    is_repeat[np.delete(firsts, earliest)] = True
+    repeats = texts.runs(is_repeat, words.offsets)
+    first = np.append(firsts[earliest], repeats.starts)
+    last = np.append(firsts[earliest], repeats.ends - 1) + width - 1
+    starts, stops = _within_texts(block, words)
+    no_hashes = pa.nulls(len(repeats.starts), pa.int64())
+    return {name: batch[name].take(owner[first]) for name in DOCUMENT} | {
+        "start": starts[first],
+        "end": stops[last],
+        "hash": pa.concat_arrays([pa.array(hashes[earliest]), no_hashes]),
+    }
 
 
 def _merged(spans: Column) -> Column:
