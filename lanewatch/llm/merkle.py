@@ -1,12 +1,13 @@
 """Document fingerprints as Merkle trees over paragraphs and sections.
 
-Each line of a text is a paragraph and a leaf. A section ends with an empty line, or with a
-paragraph whose hash says so, about every eighth. Borders thus depend on content alone, and an
-insertion leaves the other sections as they were. The root hashes the sections. Roots are equal
+Each line of a text is a paragraph. A section ends with an empty line, or with a paragraph whose
+hash says so, about every eighth. Borders thus depend on content alone, and an insertion leaves the
+other sections as they were. The root hashes the sections, a section its paragraphs, and a paragraph
+its sentences, so that an edit doesn't hide what is left of a long paragraph. Roots are equal
 exactly if the texts are, and the branches that differ lead to the edits.
 
 Trees are column expressions of the whole text, so ids play no part. A null or empty text is one
-empty paragraph.
+empty paragraph, which has no sentences.
 """
 
 from collections.abc import Callable
@@ -17,23 +18,25 @@ from pyspark.sql import functions as F
 # The last hexadecimal digits of the paragraph hashes that close a section.
 _CLOSING_DIGITS = ("0", "8")
 _HASH_DIGITS = 64
+# The marks that end a sentence. Every character of a paragraph lies in exactly one sentence.
+_STOPS = ".!?。"
+_SENTENCE = f"[^{_STOPS}]+[{_STOPS}]*|[{_STOPS}]+"
+_SECTION = ("doc_id", "side", "section")
 
 
 def tree(text: Column) -> Column:
     """The tree of ``text``: a struct of its ``root`` hash and its ``sections``.
 
     A section has a ``hash``, the number of its ``first`` paragraph from 0, and ``paragraphs``, each
-    with a ``hash`` and its ``chars``. Hashes are SHA-256 in hexadecimal.
+    with a ``hash``, its ``chars`` and its ``sentences``, which have a ``hash`` and ``chars`` too.
+    Hashes are SHA-256 in hexadecimal.
     """
 
-    def leaf(line: Column) -> Column:
-        return F.struct(_hash("paragraph", line).alias("hash"), F.length(line).alias("chars"))
-
     def rooted(sections: Column) -> Column:
         return F.struct(_parent_hash("root", sections).alias("root"), sections.alias("sections"))
 
-    leaves = F.transform(F.split(F.coalesce(text.cast("string"), F.lit("")), "\n"), leaf)
-    return _let(_let(leaves, _sections), rooted)
+    lines = F.split(F.coalesce(text.cast("string"), F.lit("")), "\n")
+    return _let(_let(F.transform(lines, _paragraph), _sections), rooted)
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -42,10 +45,10 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """How alike two trees are: 1 for equal roots, else the share of text in common paragraphs.
+    """How alike two trees are: 1 for equal roots, else the share of text in common sentences.
 
-    A distinct paragraph weighs its characters and line end. The differing roots weigh one each, so
-    texts that differ only in the order or number of equal paragraphs stay just below 1.
+    A distinct sentence weighs one more than its characters. The differing roots weigh one each, so
+    texts that differ only in the order or number of equal sentences stay just below 1.
     """
 
     def weight(keys: Column) -> Column:
@@ -65,60 +68,97 @@ def likeness(one: Column, other: Column) -> Column:
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     """Where documents differ between two tables of :func:`fingerprints`.
 
-    Gives ``doc_id, side, section, paragraph, chars`` for each paragraph that only the side
-    ``before`` or ``after`` has, or has more often. Only differing roots are opened, and below them
-    only differing sections. A section that differs without such a paragraph, as when paragraphs
-    were moved, gives one row with a null ``paragraph``; whole sections that moved give none.
-    A document on one side only differs everywhere. Rows without an id are left out, and repeated
-    rows count once.
+    Gives ``doc_id, side, section, paragraph, chars, sentences`` for each paragraph that only the
+    side ``before`` or ``after`` has, or has more often. ``sentences`` lists those of its sentences,
+    from 0, of which the same holds. Only differing nodes are opened, from the roots down.
+
+    A section that differs without such a paragraph, as when paragraphs were moved, gives one row
+    with a null ``paragraph``. If whole sections have only moved, each side gives one row with a
+    null ``section``. A document on one side only differs everywhere. Rows without an id are left
+    out, and repeated rows count once.
     """
     trees = before.select("doc_id", "tree.*", F.lit("before").alias("side")).union(
         after.select("doc_id", "tree.*", F.lit("after"))
     )
     roots = trees.where("doc_id IS NOT NULL").withColumnRenamed("root", "hash")
     roots = roots.repartition("doc_id").dropDuplicates(["doc_id", "side", "hash"])
+    sentences = _compared_sentences(_compared_paragraphs(_compared_sections(roots)))
+    paragraphs = sentences.groupBy(*_SECTION, "paragraph", "chars").agg(
+        F.sort_array(F.collect_set(_if_unmatched("sentence"))).alias("sentences")
+    )
+    edited = F.when(F.isnotnull("paragraph"), F.struct("paragraph", "chars", "sentences"))
+    sections = paragraphs.groupBy(*_SECTION).agg(F.collect_list(edited).alias("edited"))
+    return sections.select(*_SECTION, F.inline_outer("edited"))
+
+
+def _compared_sections(roots: DataFrame) -> DataFrame:
+    """The unmatched sections below unmatched roots, or all of them where none is unmatched."""
     sections = (
-        _unmatched(roots, "hash")
+        _mark_unmatched(roots, "hash")
+        .where("unmatched")
         .select("doc_id", "side", F.posexplode("sections").alias("section", "node"))
-        .select("doc_id", "side", "section", "node.*")
-    )
-    paragraphs = (
-        _unmatched(sections, "section")
-        .select("*", F.posexplode("paragraphs").alias("place", "node"))
-        .selectExpr("doc_id", "side", "section", "first + place AS paragraph", "node.*")
-    )
-    edited = F.when(F.col("unmatched"), F.struct("paragraph", "chars"))
-    return (
-        _mark_unmatched(paragraphs, "paragraph")
-        .groupBy("doc_id", "side", "section")
-        .agg(F.collect_list(edited).alias("edited"))
-        .select("doc_id", "side", "section", F.inline_outer("edited"))
+        .select(*_SECTION, "node.*")
     )
+    only_moved = ~F.max("unmatched").over(Window.partitionBy("doc_id"))
+    marked = _mark_unmatched(sections, "section").withColumn("only_moved", only_moved)
+    return marked.where("unmatched OR only_moved")
+
+
+def _compared_paragraphs(sections: DataFrame) -> DataFrame:
+    opened = _opened(sections, "paragraphs", "section")
+    paragraphs = opened.selectExpr(*_SECTION, "first + place AS paragraph", "node.*")
+    return _mark_unmatched(paragraphs, "paragraph")
+
 
+def _compared_sentences(paragraphs: DataFrame) -> DataFrame:
+    opened = _opened(paragraphs, "sentences", "paragraph", "chars")
+    sentences = opened.selectExpr(*_SECTION, "paragraph", "chars", "place AS sentence", "node.hash")
+    return _mark_unmatched(sentences, "paragraph", "sentence")
 
-def _mark_unmatched(nodes: DataFrame, order: str) -> DataFrame:
+
+def _opened(nodes: DataFrame, children: str, *own: str) -> DataFrame:
+    """``place, node`` of each child. A matched node has one row, with these and ``own`` null."""
+    blanked = nodes.withColumns({name: _if_unmatched(name) for name in (children, *own)})
+    return blanked.select("*", F.posexplode_outer(children).alias("place", "node"))
+
+
+def _mark_unmatched(nodes: DataFrame, *order: str) -> DataFrame:
     """Pair the n-th node of a hash on one side of a document with the n-th on the other."""
-    copy = F.row_number().over(Window.partitionBy("doc_id", "hash", "side").orderBy(order))
+    copy = F.row_number().over(Window.partitionBy("doc_id", "hash", "side").orderBy(*order))
     sides = F.count("*").over(Window.partitionBy("doc_id", "hash", "copy"))
     return nodes.withColumn("copy", copy).withColumn("unmatched", sides == 1)
 
 
-def _unmatched(nodes: DataFrame, order: str) -> DataFrame:
-    return _mark_unmatched(nodes, order).where("unmatched")
+def _if_unmatched(name: str) -> Column:
+    return F.when(F.col("unmatched"), F.col(name))
+
+
+def _paragraph(line: Column) -> Column:
+    def leaf(text: Column) -> Column:
+        return F.struct(_hash("sentence", text).alias("hash"), F.length(text).alias("chars"))
+
+    def above(sentences: Column) -> Column:
+        return F.struct(
+            _parent_hash("paragraph", sentences).alias("hash"),
+            F.length(line).alias("chars"),
+            sentences.alias("sentences"),
+        )
+
+    return _let(F.transform(F.regexp_extract_all(line, F.lit(_SENTENCE), 0), leaf), above)
 
 
-def _sections(leaves: Column) -> Column:
+def _sections(paragraphs: Column) -> Column:
     def closes(number: Column) -> Column:
-        leaf = F.element_at(leaves, number)
-        by_hash = F.substring(leaf["hash"], _HASH_DIGITS, 1).isin(*_CLOSING_DIGITS)
-        return by_hash | (leaf["chars"] == 0) | (number == F.size(leaves))
+        paragraph = F.element_at(paragraphs, number)
+        by_hash = F.substring(paragraph["hash"], _HASH_DIGITS, 1).isin(*_CLOSING_DIGITS)
+        return by_hash | (paragraph["chars"] == 0) | (number == F.size(paragraphs))
 
     def section(first: Column, end: Column) -> Column:
-        paragraphs = F.slice(leaves, first + 1, end - first)
+        own = F.slice(paragraphs, first + 1, end - first)
         return F.struct(
-            _parent_hash("section", paragraphs).alias("hash"),
+            _parent_hash("section", own).alias("hash"),
             first.alias("first"),
-            paragraphs.alias("paragraphs"),
+            own.alias("paragraphs"),
         )
 
     def between(ends: Column) -> Column:
@@ -126,12 +166,12 @@ def _sections(leaves: Column) -> Column:
             ends, lambda end, index: section(F.coalesce(F.get(ends, index - 1), F.lit(0)), end)
         )
 
-    return _let(F.filter(F.sequence(F.lit(1), F.size(leaves)), closes), between)
+    return _let(F.filter(F.sequence(F.lit(1), F.size(paragraphs)), closes), between)
 
 
 def _leaf_keys(of_tree: Column) -> Column:
     """Each distinct leaf as its hash and then its size, since Spark intersects strings fastest."""
-    leaves = F.flatten(of_tree["sections"]["paragraphs"])
+    leaves = F.flatten(F.flatten(of_tree["sections"]["paragraphs"])["sentences"])
     return F.array_distinct(
         F.transform(leaves, lambda leaf: F.concat(leaf["hash"], leaf["chars"].cast("string")))
     )

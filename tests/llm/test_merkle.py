@@ -1,5 +1,7 @@
 """Merkle trees against plain hashing, and the edits that they locate."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,10 +11,18 @@ from tests.llm.corpus import ODD_TEXTS, sentence, sha256, table, unordered
 PARAGRAPHS = [sentence(number, 10) for number in range(200)]
 
 
+def paragraph_by_hand(line):
+    stops = [character in ".!?。" for character in line]
+    cuts = [at for at in range(len(line)) if at == 0 or (stops[at - 1] and not stops[at])]
+    sentences = [line[start:end] for start, end in pairwise([*cuts, len(line)])]
+    hashes = "".join(sha256(f"sentence:{text}".encode()) for text in sentences)
+    return sha256(f"paragraph:{hashes}".encode())
+
+
 def root_by_hand(text):
     sections, leaves, lines = [], "", (text or "").split("\n")
     for number, line in enumerate(lines, 1):
-        leaves += sha256(f"paragraph:{line}".encode())
+        leaves += paragraph_by_hand(line)
         if not line or leaves[-1] in "08" or number == len(lines):
             sections.append(sha256(f"section:{leaves}".encode()))
             leaves = ""
@@ -24,12 +34,13 @@ def trees(spark, rows):
 
 
 def test_roots_of_odd_long_and_repeated_rows(spark):
-    rows = [*enumerate([*ODD_TEXTS, "\n".join(PARAGRAPHS * 200)]), (None, "one"), (5, "one")]
+    long = [joint.join(PARAGRAPHS * 200) for joint in ("\n", ". ", " 😀 ")]
+    rows = [*enumerate([*ODD_TEXTS, *long, "...a?! b。c."]), (None, "one"), (5, "one")]
     found = merkle.fingerprints(table(spark, rows)).select("doc_id", "tree.root")
     assert unordered(found) == unordered((doc_id, root_by_hand(text)) for doc_id, text in rows)
 
 
-def test_likeness_is_the_share_of_text_in_common_paragraphs(spark):
+def test_likeness_is_the_share_of_text_in_common_sentences(spark):
     cases = [
         (None, "", 1.0),
         ("a\nb", "a\nb", 1.0),
@@ -37,6 +48,7 @@ def test_likeness_is_the_share_of_text_in_common_paragraphs(spark):
         ("", "abc", 0.0),
         ("123456789\nabc", "123456789\nuvwxyz", 20 / (14 + 17 + 2)),
         ("abc\ndef", "def\nabc\nabc", 16 / 18),
+        ("The same. Old", "The same. Newer", 20 / (15 + 17 + 2)),
     ]
     pairs = spark.createDataFrame(cases, "one string, other string, wanted double")
     likeness = merkle.likeness(merkle.tree(F.col("one")), merkle.tree(F.col("other")))
@@ -66,5 +78,19 @@ def test_paragraphs_that_only_moved_mark_their_sections(spark):
     assert unordered(merkle.locate_edits(before, after).select("paragraph").distinct()) == [(None,)]
 
 
+def test_an_edit_within_a_paragraph_is_located_by_its_sentences(spark):
+    before = trees(spark, [(1, ["Title", "One. Two. Three. Four."])])
+    after = trees(spark, [(1, ["Title", "One. Second. Three. Four. Five."])])
+    found = merkle.locate_edits(before, after).select("side", "paragraph", "sentences")
+    assert unordered(found) == [("after", 1, [1, 4]), ("before", 1, [1])]
+
+
+def test_sections_that_only_moved_mark_their_document(spark):
+    before = trees(spark, [(1, ["a", "", "b", ""]), (2, ["a", "", "b", ""])])
+    after = trees(spark, [(1, ["b", "", "a", ""]), (2, ["a", "", "b", ""])])
+    found = merkle.locate_edits(before, after).select("doc_id", "side", "section", "paragraph")
+    assert unordered(found) == [(1, "after", None, None), (1, "before", None, None)]
+
+
 def test_an_empty_table(spark):
     assert merkle.locate_edits(trees(spark, []), trees(spark, [])).collect() == []
