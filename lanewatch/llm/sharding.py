@@ -109,6 +109,17 @@ class SlotMap:
         numbered = slotted.withColumn("in_slot", in_slot).join(F.broadcast(starts), "virtual_slot")
         return numbered.select(placed.alias("row")).select("row.*")
 
+    def write(
+        self, rows: DataFrame, path: str, size: Column | None = None, version: int | None = None
+    ) -> None:
+        """Write the rows of :meth:`assign` as Parquet to ``shard=<n>`` in the new folder ``path``.
+
+        Many tasks write to a shard, each a file of whole slots in the order of ``position``, so
+        there is no further shuffle. A shard without rows gets no folder.
+        """
+        placed = self.assign(rows, size, version).sortWithinPartitions("shard", "position")
+        placed.write.partitionBy("shard").parquet(path)
+
     def _slotted(self, rows: DataFrame, size: Column | None) -> DataFrame:
         size = F.coalesce(record_size(F.col("text")) if size is None else size, F.lit(0))
         slot = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), size)), F.lit(self.slots))

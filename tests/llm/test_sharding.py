@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,19 @@ def test_odd_long_and_repeated_rows_are_all_placed(spark, tmp_path):
     corpus.assert_extras_intact(placed.drop("virtual_slot", "shard", "position"))
 
 
+def test_shards_are_written_as_folders_of_ordered_files(spark, tmp_path):
+    docs = table(spark, [*enumerate(ODD_TEXTS * 10), (None, "no id"), (5, "one")])
+    slot_map, shards = SlotMap(spark, str(tmp_path / "map"), slots=64), tmp_path / "shards"
+    slot_map.rebalance(docs, 3)
+    slot_map.write(docs, str(shards))
+    placed = slot_map.assign(docs)
+    assert unordered(spark.read.parquet(str(shards)).select(placed.columns)) == unordered(placed)
+    files = list(shards.glob("*/*.parquet"))
+    assert {file.parent.name for file in files} == {"shard=0", "shard=1", "shard=2"}
+    for positions in (pq.read_table(file)["position"].to_pylist() for file in files):
+        assert positions == sorted(positions)
+
+
 def test_an_empty_table_gets_a_map_that_suits_later_rows(spark, tmp_path):
     slot_map = SlotMap(spark, str(tmp_path), slots=400)
     with pytest.raises(FileNotFoundError):
