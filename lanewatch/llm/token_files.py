@@ -11,11 +11,11 @@ A null or empty text is just the end id, and a very long one is a frame of many
 is written. Null ids come first, and rows with one id are ordered by a hash of their text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewatch.llm import rans
@@ -58,9 +58,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before it, and ``ids`` holds little-endian unsigned
     32-bit integers. Every block's checksum is verified.
     """
-    stored = spark.read.schema(_FREQUENCIES).parquet(f"{path}/frequencies").toArrow()
-    frequencies = stored.sort_by("id")["frequency"].to_numpy()
-    table = per_worker(spark, lambda: rans.FrequencyTable(frequencies))
+    table = _stored_frequencies(spark, path)
 
     def documents(frame: pa.RecordBatch) -> dict:
         ids = Ragged(
@@ -76,14 +74,55 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             "ids": ids.to_binary(),
         }
 
-    # The index has a row for each shuffle partition of the writer, at most.
-    index = F.broadcast(spark.read.schema(_INDEX).parquet(f"{path}/index"))
-    frames = spark.read.schema(_FRAMES).parquet(f"{path}/frames").join(index, "file")
-    placed = frames.withColumn("start", F.col("file_start") + F.col("start_in_file"))
+    placed = _placed_frames(spark, path, _stored_index(spark, path))
     schema = "doc_id long, start long, n_tokens long, ids binary"
     return map_blocks(placed, documents, schema, sized_by="stream", max_bytes=1)
 
 
+def read_range(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
+    """``start, ids``: the pieces that make up the corpus's ids from ``start`` to before ``end``.
+
+    This is how a training run resumes at a token. The index picks the files, and the checkpoints
+    the blocks, so nothing else is decoded. What lies outside the corpus gives no rows.
+    """
+    table, index = _stored_frequencies(spark, path), _stored_index(spark, path)
+    first_file, last_file = index.select(
+        F.max(F.when(F.col("file_start") <= start, F.col("file"))),
+        F.max(F.when(F.col("file_start") < end, F.col("file"))),
+    ).first()
+
+    def piece(frame: pa.RecordBatch) -> dict:
+        origin = frame["start"][0].as_py()
+        ids = rans.decode(frame["stream"][0].as_py(), table(), max(start - origin, 0), end - origin)
+        return {"start": [max(start, origin)], "ids": [ids.tobytes()]}
+
+    overlapping = _placed_frames(spark, path, index).where(
+        F.col("file").between(first_file or 0, last_file or 0)
+        & (F.greatest("start", F.lit(start)) < F.least(_frame_end("start"), F.lit(end)))
+    )
+    return map_blocks(overlapping, piece, "start long, ids binary", sized_by="stream", max_bytes=1)
+
+
+def _stored_frequencies(spark: SparkSession, path: str) -> Callable[[], rans.FrequencyTable]:
+    stored = spark.read.schema(_FREQUENCIES).parquet(f"{path}/frequencies").toArrow()
+    frequencies = stored.sort_by("id")["frequency"].to_numpy()
+    return per_worker(spark, lambda: rans.FrequencyTable(frequencies))
+
+
+def _stored_index(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_INDEX).parquet(f"{path}/index")
+
+
+def _placed_frames(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
+    # The index has a row for each shuffle partition of the writer, at most.
+    frames = spark.read.schema(_FRAMES).parquet(f"{path}/frames").join(F.broadcast(index), "file")
+    return frames.withColumn("start", F.col("file_start") + F.col("start_in_file"))
+
+
+def _frame_end(start: str) -> Column:
+    return F.aggregate("lengths", F.col(start), lambda total, length: total + length)
+
+
 def _plain_frames(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """The frames, with the ids as the narrowest integers that hold them in place of a stream."""
     tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_path)
@@ -140,7 +179,6 @@ def _coded_frames(plain: DataFrame, frequencies: np.ndarray) -> DataFrame:
 
 
 def _index(frames: DataFrame) -> DataFrame:
-    frame_end = F.expr("aggregate(lengths, start_in_file, (total, length) -> total + length)")
-    files = frames.groupBy("file").agg(F.max(frame_end).alias("n_tokens"))
+    files = frames.groupBy("file").agg(F.max(_frame_end("start_in_file")).alias("n_tokens"))
     through = F.sum("n_tokens").over(Window.orderBy("file"))
     return files.select("file", (through - F.col("n_tokens")).alias("file_start"))

@@ -8,12 +8,16 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from lanewatch.llm import queries, rans, token_files
-from lanewatch.llm.tokenizing import packed_ids, vocabulary_file
+from lanewatch.llm.tokenizing import ID_TYPE, packed_ids, vocabulary_file
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, sentence, table, unordered
 from tests.support import settings
 
 BLOCK = rans.LANES * rans.MAX_STEPS
+THREE_FILES = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
 
 
 @pytest.fixture(scope="module")
@@ -74,19 +78,30 @@ def test_odd_long_and_repeated_rows_over_several_files(spark, path, tmp_path, mo
     monkeypatch.setattr(token_files, "TOKEN_BLOCK_BYTES", 500)
     texts = [*ODD_TEXTS, sentence(1, 30_000), *(sentence(n, 40) for n in range(20))]
     rows = [*((7 - 3 * n, text) for n, text in enumerate(texts)), (None, "no id"), (-8, "one")]
-    three_files = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with settings(spark, three_files):
+    with settings(spark, THREE_FILES):
         token_files.write_tokens(table(spark, rows), path, str(tmp_path))
     found = token_files.read_tokens(spark, str(tmp_path))
     assert unordered(found) == unordered(by_hand(rows, path))
     assert spark.read.parquet(str(tmp_path / "index")).count() == 3
 
 
+def test_a_range_of_ids_is_read_across_blocks_frames_and_files(spark, path, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "TOKEN_BLOCK_BYTES", 500)
+    rows = [(n, sentence(n, 30_000 if n == 9 else 40)) for n in range(20)]
+    with settings(spark, THREE_FILES):
+        token_files.write_tokens(table(spark, rows), path, str(tmp_path))
+    ids = np.frombuffer(b"".join(row[3] for row in by_hand(rows, path)), ID_TYPE)
+    count = len(ids)
+    ranges = [(-5, 2 * count), (BLOCK, 2 * BLOCK), (count - 300, count - 1), (7, 7), (count, 2**40)]
+    for start, end in ranges:
+        pieces = sorted(token_files.read_range(spark, str(tmp_path), start, end).collect())
+        assert b"".join(piece.ids for piece in pieces) == ids[max(start, 0) : end].tobytes()
+        assert all(ids[piece.start :].tobytes().startswith(piece.ids) for piece in pieces)
+
+
 def test_an_empty_table_is_written_but_never_over_an_archive(spark, path, tmp_path):
     token_files.write_tokens(table(spark, []), path, str(tmp_path))
     assert token_files.read_tokens(spark, str(tmp_path)).collect() == []
+    assert token_files.read_range(spark, str(tmp_path), 0, 10).collect() == []
     with pytest.raises(AnalysisException, match="already exists"):
         token_files.write_tokens(table(spark, []), path, str(tmp_path))
