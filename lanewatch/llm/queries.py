@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewatch.llm import (
     line_dedup,
+    merkle,
     near_dedup,
     packing,
     passage_dedup,
@@ -103,6 +104,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its Merkle tree, by which a later version's edits can be located."""
+    return merkle.fingerprints(documents(spark, data_dir))
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
