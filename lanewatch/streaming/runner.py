@@ -155,11 +155,9 @@ def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
         f"{setting}.sessionWindow.merge.sessions.in.local.partition": "true",
     }
     if Folder(spark, checkpoint).is_local():
-        # On local files, Spark's usual way starts several processes per rename, and its checksums
-        # repeat those that Hadoop keeps.
+        # On local files, Spark's usual way starts several processes per rename.
         manager = f"{package}.checkpointing.FileSystemBasedCheckpointFileManager"
         defaults[f"{setting}.checkpointFileManagerClass"] = manager
-        defaults[f"{setting}.checkpoint.fileChecksum.enabled"] = "false"
     return defaults
 
 

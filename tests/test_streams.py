@@ -432,6 +432,12 @@ def test_a_run_leaves_the_sessions_settings_as_they_were(spark, odd):
         assert spark.conf.getAll == before
 
 
+def test_state_files_have_checksums_on_local_paths_too(spark, odd, tmp_path):
+    replays.combat_dedup_stream(spark, odd, output=str(tmp_path))
+    logs = list(tmp_path.rglob("[0-9]*.changelog"))
+    assert logs and all(log.with_name(f"{log.name}.crc").exists() for log in logs)
+
+
 def test_unknown_jobs_and_parameters_and_missing_feeds_are_refused(spark, odd, tmp_path):
     with pytest.raises(ValueError, match="unknown job"):
         replays.measured_run(spark, odd, job_name="nonsense")
