@@ -5,8 +5,8 @@ similarity and clustered into components, and all but the first of a component a
 
 A passage that is pasted into a longer paragraph, or that runs over several short ones, leaves no
 two paragraphs similar. For those, one more band holds the minimum of every window of text
-(Schleimer et al., "Winnowing", 2003). Where such minima collide outside the removed paragraphs, the
-words around them are compared, and each stretch that repeats an earlier one exactly goes too.
+(Schleimer et al., "Winnowing", 2003). Where such minima collide, the words around them are
+compared, and each stretch that repeats an earlier one exactly goes too, whatever banding removed.
 
 "First" means by id and then by place, also within one text. Words lie between ASCII white space and
 are compared with A-Z in lower case. Null, empty and short texts stay as they are. Rows that agree
@@ -88,12 +88,10 @@ def _repeated_spans(docs: DataFrame, banding: Banding) -> DataFrame:
     folders = [scratch_folder(docs.sparkSession, name) for name in ("suspects", "near-copies")]
     with scratch_scope():
         suspects, near_copies = _compare_sketches(frames.identified(docs), banding, *folders)
-    windows = frames.store(_windows(suspects, near_copies, banding.min_words))
+    windows = frames.store(_windows(suspects, banding.min_words))
     repeats = windows.where("hash IS NULL").select(*_PLACE, "end")
     repeats = repeats.union(_later_copies(windows.where("hash IS NOT NULL"), "hash"))
-    spans = near_copies.union(repeats).groupBy(*DOCUMENT)
-    listed = spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    return listed.withColumn("spans", _merged(F.col("spans")))
+    return _merged(near_copies.union(repeats))
 
 
 def _compare_sketches(
@@ -205,8 +203,8 @@ def _colliding_minima(sketches: DataFrame) -> DataFrame:
     return colliding.groupBy("doc_id").agg(F.collect_set("start").alias("collisions"))
 
 
-def _windows(suspects: DataFrame, removed: DataFrame, min_words: int) -> DataFrame:
-    """The windows of ``min_words`` that hold a colliding minimum and nothing ``removed``.
+def _windows(suspects: DataFrame, min_words: int) -> DataFrame:
+    """The windows of ``min_words`` that hold a colliding minimum.
 
     Those that repeat an earlier one of their own block need no shuffle to tell. They come merged
     into spans, with a null ``hash``.
@@ -215,29 +213,18 @@ def _windows(suspects: DataFrame, removed: DataFrame, min_words: int) -> DataFra
     def windows(batch: pa.RecordBatch) -> dict:
         block = Ragged.of_bytes(batch["text"])
         words, hashes = minhash.hashed_words(block)
-
-        def marks(name: str) -> np.ndarray:
-            text = batch[name].value_parent_indices().to_numpy()
-            places = batch[name].flatten().to_numpy() + block.offsets[text]
-            marked = np.searchsorted(words.starts, places)
-            return np.bincount(marked, minlength=len(hashes) + 1)[:-1]
-
-        is_removed = np.cumsum(marks("removed_starts") - marks("removed_ends")) > 0
+        text = batch["collisions"].value_parent_indices().to_numpy()
+        places = batch["collisions"].flatten().to_numpy() + block.offsets[text]
+        collisions = np.bincount(np.searchsorted(words.starts, places), minlength=len(hashes) + 1)
         firsts = np.flatnonzero(
-            _sliding(np.maximum, marks("collisions") > 0, _phrases_per_window(min_words))
-            & ~_sliding(np.maximum, is_removed, min_words)
+            _sliding(np.maximum, collisions[:-1] > 0, _phrases_per_window(min_words))
             & _window_fits(words.offsets, min_words)
         )
         return _combined(batch, block, words, firsts, hashes, min_words)
 
-    gone = (
-        removed.groupBy(*DOCUMENT)
-        .agg(F.collect_set("start"), F.collect_set("end"))
-        .toDF(*DOCUMENT, "removed_starts", "removed_ends")
-    )
     rows = suspects.where("collisions IS NOT NULL").drop("wanted").dropDuplicates(list(DOCUMENT))
     schema = "doc_id long, variant int, start int, end int, hash long"
-    return frames.map_blocks(rows.join(gone, list(DOCUMENT), "left"), windows, schema)
+    return frames.map_blocks(rows, windows, schema)
 
 
 def _combined(
@@ -267,18 +254,25 @@ def _combined(
     }
 
 
-def _merged(spans: Column) -> Column:
-    """The union of sorted spans, of which none lies inside another."""
+def _merged(spans: DataFrame) -> DataFrame:
+    """The union of each document's spans, which may overlap or lie inside each other.
+
+    With starts and ends sorted separately, a gap is where an end comes before the next start.
+    """
 
     def gap_after(index: Column) -> Column:
-        is_apart = F.get(spans, index)["end"] < F.get(spans, index + 1)["start"]
-        return F.coalesce(is_apart, F.lit(True))
+        return F.coalesce(F.get("ends", index) < F.get("starts", index + 1), F.lit(True))
 
-    return F.zip_with(
-        F.filter(spans, lambda _, index: gap_after(index - 1)),
-        F.filter(spans, lambda _, index: gap_after(index)),
-        lambda first, last: F.struct(first["start"].alias("start"), last["end"].alias("end")),
+    listed = spans.groupBy(*DOCUMENT).agg(
+        F.sort_array(F.collect_list("start")).alias("starts"),
+        F.sort_array(F.collect_list("end")).alias("ends"),
+    )
+    union = F.zip_with(
+        F.filter("starts", lambda _, index: gap_after(index - 1)),
+        F.filter("ends", lambda _, index: gap_after(index)),
+        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
     )
+    return listed.select(*DOCUMENT, union.alias("spans"))
 
 
 def _without(docs: DataFrame, spans: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, replaced, sentence, table, unorde
 
 
 def by_hand(rows, min_words=50):
-    """``doc_id, text`` without later similar paragraphs, and then without later equal windows."""
+    """``doc_id, text`` without later similar paragraphs and without any later equal window."""
     texts = dict(sorted((doc_id, text or "") for doc_id, text in rows if doc_id is not None))
     word = r"[^\x20\x09-\x0D]"
     paragraphs = {
@@ -27,13 +27,12 @@ def by_hand(rows, min_words=50):
             gone[doc_id][start:end] = b"x" * (end - start)
     seen = set()
     for doc_id, text in texts.items():
-        spans, before = [found.span() for found in re.finditer(f"{word}+", text)], gone[doc_id][:]
+        spans = [found.span() for found in re.finditer(f"{word}+", text)]
         words = corpus.words_of(corpus.lower_ascii(text))
         for first, ((start, _), (_, end)) in enumerate(zip(spans, spans[min_words - 1 :])):
-            if b"x" not in before[start:end]:
-                if (window := " ".join(words[first : first + min_words])) in seen:
-                    gone[doc_id][start:end] = b"x" * (end - start)
-                seen.add(window)
+            if (window := " ".join(words[first : first + min_words])) in seen:
+                gone[doc_id][start:end] = b"x" * (end - start)
+            seen.add(window)
     for doc_id, text in rows:
         for span in reversed(list(re.finditer(b"x+", gone.get(doc_id, b"")))):
             head, tail = text[: span.start()], text[span.end() :]
@@ -72,6 +71,17 @@ def test_whole_edited_pasted_and_broken_passages_go_but_the_first_stays(spark):
         assert found[doc_id].removed_bytes == len(text.encode()) - len(found[doc_id].text.encode())
 
 
+def test_a_copied_passage_of_long_and_short_paragraphs_goes_whole(spark):
+    passage = "\n".join([sentence(1, 40), sentence(2, 60), sentence(3, 40)])
+    edited, head, tail = replaced(prose(2, 60), [30], 1), sentence(4, 70), sentence(5, 70)
+    texts = [passage, passage, f"a\n{passage}\nb", edited, f"{head} {edited} {tail}"]
+    rows = list(enumerate(texts))
+    found = sorted(passage_dedup.report(table(spark, rows)).collect())
+    assert [row.text for row in found] == [passage, "", "a\nb", "", f"{head}  {tail}"]
+    assert [row.n_removed for row in found] == [0, 1, 1, 1, 1]
+    assert [(row.doc_id, row.text) for row in found] == list(by_hand(rows))
+
+
 def test_odd_long_and_repeated_rows_with_tiny_buckets(spark):
     draw = random.Random(1)
     stock = [replaced(prose(n % 3, 60), draw.sample(range(60), n % 4), n) for n in range(60)]
