@@ -1,9 +1,12 @@
 """Removal of repeated passages, by MinHash banding of paragraphs.
 
 A paragraph is a line. Paragraphs that collide in a band are verified by their exact Jaccard
-similarity and clustered into components, and all but the first of a component are removed.
+similarity and clustered into components, and all but the first of a component are matched. A run of
+neighbouring matched paragraphs is removed if it has enough words for a passage. As one edit can
+take a short paragraph below the threshold, three short ones in a row are also compared as a whole
+with those that have the same outer two, and that can match the middle one.
 
-A passage that is pasted into a longer paragraph, or that runs over several short ones, leaves no
+A passage that is pasted into a longer paragraph, or whose lines are broken elsewhere, leaves no
 two paragraphs similar. For those, one more band holds the minimum of every window of text
 (Schleimer et al., "Winnowing", 2003). Where such minima collide, the words around them are
 compared, and each stretch that repeats an earlier one exactly goes too, whatever banding removed.
@@ -31,7 +34,8 @@ from lanewatch.sources.folders import Folder, scratch_folder, scratch_scope
 _PLACE = (*DOCUMENT, "start")
 _SKETCHES = (
     "doc_id long, variant int, minima array<struct<hash: long, start: int>>, "
-    "paragraphs array<struct<start: int, end: int, digest: binary, size: long, signature: binary>>"
+    "paragraphs array<struct<start: int, end: int, first_word: int, end_word: int, "
+    "digest: binary, size: long, signature: binary>>"
 )
 
 
@@ -89,9 +93,11 @@ def _repeated_spans(docs: DataFrame, banding: Banding) -> DataFrame:
     with scratch_scope():
         suspects, near_copies = _compare_sketches(frames.identified(docs), banding, *folders)
     windows = frames.store(_windows(suspects, banding.min_words))
+    settled = frames.store(_settled(windows.where("hash IS NOT NULL")))
+    windows = windows.where("hash IS NULL").union(settled)
     repeats = windows.where("hash IS NULL").select(*_PLACE, "end")
-    repeats = repeats.union(_later_copies(windows.where("hash IS NOT NULL"), "hash"))
-    return _merged(near_copies.union(repeats))
+    later = _later_copies(windows.where("hash IS NOT NULL"), "hash").select(*_PLACE, "end")
+    return _merged(near_copies.union(repeats).union(later))
 
 
 def _compare_sketches(
@@ -99,40 +105,83 @@ def _compare_sketches(
 ) -> tuple[DataFrame, DataFrame]:
     """Store the texts with ``collisions`` or wanted sets, and the paragraphs that are to go."""
     search = banding.search()
-    sketches = frames.store(_sketches(rows, banding))
+    for_sketches = scratch_folder(rows.sparkSession, "sketches")
+    sketches = frames.store(_sketches(rows, banding), for_sketches)
     paragraphs = sketches.select(*DOCUMENT, F.inline("paragraphs"))
     units = linking.distinct_units(paragraphs)
+    paragraphs = frames.store(paragraphs.drop("size", "signature"))
+    reasons = frames.store(_colliding_minima(sketches))
+    # The signatures of short paragraphs take more room than their text, so only the units' stay.
+    for_sketches.release()
     buckets = linking.with_roots(units, search).select("root", "id")
     candidates = linking.find_candidates(units, buckets, search)
     # One join sets aside the texts that any later step has to look at again.
-    reasons = frames.store(_colliding_minima(sketches))
     reasons = reasons.join(candidates.wanted_sets(), "doc_id", "full")
     suspects = frames.store(rows.join(reasons, "doc_id"), for_suspects)
     sets = linking.full_sets(
         suspects.where("wanted IS NOT NULL"), partial(_paragraph_sets, banding=banding)
     )
     linked = linking.components(candidates, sets).drop("doc_id")
-    clustered = paragraphs.join(linked, "digest")
-    return suspects, frames.store(_later_copies(clustered, "component"), for_copies)
+    matched = _later_copies(paragraphs.join(linked, "digest"), "component")
+    return suspects, frames.store(_long_runs(matched, banding.min_words), for_copies)
 
 
 def _later_copies(spans: DataFrame, key: str) -> DataFrame:
-    return frames.mark_copies(spans, key, _PLACE).where("has_earlier").select(*_PLACE, "end")
+    return frames.mark_copies(spans, key, _PLACE).where("has_earlier")
+
+
+def _long_runs(paragraphs: DataFrame, min_words: int) -> DataFrame:
+    """The spans of the runs of neighbouring ``paragraphs`` that have ``min_words`` together."""
+
+    def gap_after(index: Column) -> Column:
+        is_apart = F.get("parts", index)["end_word"] < F.get("parts", index + 1)["first_word"]
+        return F.coalesce(is_apart, F.lit(True))
+
+    parts = F.sort_array(F.collect_set(F.struct("start", "end", "first_word", "end_word")))
+    runs = F.zip_with(
+        F.filter("parts", lambda _, index: gap_after(index - 1)),
+        F.filter("parts", lambda _, index: gap_after(index)),
+        lambda head, tail: F.struct(head.alias("head"), tail.alias("tail")),
+    )
+    listed = paragraphs.groupBy(*DOCUMENT).agg(parts.alias("parts"))
+    return (
+        listed.select(*DOCUMENT, F.inline(runs))
+        .where(F.col("tail.end_word") - F.col("head.first_word") >= min_words)
+        .select(*DOCUMENT, "head.start", "tail.end")
+    )
 
 
-def _paragraphs(block: Ragged, words: Spans, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of each line with enough words, and the word after its last."""
+def _paragraphs(
+    block: Ragged, words: Spans, hashes: np.ndarray, banding: Banding
+) -> tuple[np.ndarray, np.ndarray, Ragged]:
+    """The first word of each line, the word after its last, and the set by which it is compared.
+
+    The middle one of three short lines that make a passage comes again, with the set of all three.
+    """
     line_starts = np.union1d(np.flatnonzero(block.values == ord("\n")), block.offsets)
-    edges = np.searchsorted(words.starts, line_starts)
-    long_enough = np.diff(edges) >= max(min_words, 1)
-    return edges[:-1][long_enough], edges[1:][long_enough]
+    edges = np.unique(np.searchsorted(words.starts, line_starts))
+    is_short = np.diff(edges) < banding.min_words
+    joins_next = is_short[:-1] & is_short[1:] & ~np.isin(edges[1:-1], words.offsets)
+    is_passage = edges[3:] - edges[:-3] >= banding.min_words
+    middles = np.flatnonzero(joins_next[:-1] & joins_next[1:] & is_passage) + 1
+    lines = np.sort(np.append(np.arange(len(is_short)), middles))
+    is_triple = np.diff(lines, prepend=-1) == 0
+    firsts, ends = edges[lines - is_triple], edges[lines + 1 + is_triple]
+    sets = minhash.shingle_sets(hashes, firsts, ends, banding.shingle_words)
+    # Triples that overlap in one text are alike without being copies. Keyed by their outer lines,
+    # they share no shingle.
+    line_hashes = np.add.reduceat(sets.values, sets.offsets[:-1])[~is_triple]
+    outer = np.column_stack([line_hashes[middles - 1], line_hashes[middles + 1]])
+    keys = np.zeros(len(lines), np.uint64)
+    keys[is_triple] = minhash.window_hashes(outer.ravel(), 2)[::2]
+    keyed = Ragged(sets.values ^ keys.repeat(sets.sizes()), sets.offsets)
+    return edges[lines], edges[lines + 1], keyed
 
 
 def _paragraph_sets(column: pa.Array, banding: Banding) -> Ragged:
     block = Ragged.of_bytes(column)
-    words, hashes = minhash.hashed_words(block)
-    firsts, ends = _paragraphs(block, words, banding.min_words)
-    return minhash.shingle_sets(hashes, firsts, ends, banding.shingle_words)
+    _, _, sets = _paragraphs(block, *minhash.hashed_words(block), banding)
+    return sets
 
 
 def _sketches(rows: DataFrame, banding: Banding) -> DataFrame:
@@ -142,14 +191,17 @@ def _sketches(rows: DataFrame, banding: Banding) -> DataFrame:
         block = Ragged.of_bytes(batch["text"])
         words, hashes = minhash.hashed_words(block)
         starts, stops = _within_texts(block, words)
-        firsts, ends = _paragraphs(block, words, banding.min_words)
-        sets = minhash.shingle_sets(hashes, firsts, ends, banding.shingle_words)
+        firsts, ends, sets = _paragraphs(block, words, hashes, banding)
+        offsets = np.searchsorted(firsts, words.offsets)
+        words_before = words.offsets[texts.owners(offsets)]
         places, minima = _window_minima(hashes, words.offsets, banding.min_words)
         return {name: batch[name] for name in DOCUMENT} | {
             "paragraphs": texts.struct_lists(
-                np.searchsorted(firsts, words.offsets),
+                offsets,
                 start=starts[firsts],
                 end=stops[ends - 1],
+                first_word=(firsts - words_before).astype("i4"),
+                end_word=(ends - words_before).astype("i4"),
                 **minhash.sketch_columns(sets, labels),
             ),
             "minima": texts.struct_lists(
@@ -254,6 +306,24 @@ def _combined(
     }
 
 
+def _settled(windows: DataFrame) -> DataFrame:
+    """Sort distinct ``windows`` once, set the ``hash`` of repeats to null, and drop the originals.
+
+    A hash at either end of a batch may go on in another, so its first window stays as it is.
+    """
+
+    def task(batches):
+        for batch in batches:
+            hashes = batch["hash"].to_numpy()
+            is_repeat = np.append(False, hashes[1:] == hashes[:-1])
+            undecided = pa.array(hashes, mask=is_repeat)
+            marked = batch.drop_columns("hash").append_column("hash", undecided)
+            yield marked.filter(is_repeat | (hashes == hashes[0]) | (hashes == hashes[-1]))
+
+    ordered = windows.repartitionByRange("hash", *_PLACE).sortWithinPartitions("hash", *_PLACE)
+    return ordered.mapInArrow(task, windows.schema)
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """The union of each document's spans, which may overlap or lie inside each other.
 

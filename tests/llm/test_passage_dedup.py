@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import defaultdict
+from itertools import groupby
 
 import pytest
 
@@ -9,22 +11,33 @@ from lanewatch.llm import passage_dedup, queries
 from lanewatch.llm.passage_dedup import Banding
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, prose, replaced, sentence, table, unordered
+from tests.support import settings
 
 
 def by_hand(rows, min_words=50):
-    """``doc_id, text`` without later similar paragraphs and without any later equal window."""
+    """``doc_id, text`` without long runs of later similar paragraphs or any later equal window."""
     texts = dict(sorted((doc_id, text or "") for doc_id, text in rows if doc_id is not None))
     word = r"[^\x20\x09-\x0D]"
-    paragraphs = {
-        (doc_id, *line.span()): corpus.shingles_of(line[0], 5)
-        for doc_id, text in texts.items()
-        for line in re.finditer(rf"{word}([^\n]*{word})?", text)
-        if len(corpus.words_of(line[0])) >= min_words
-    }
+    paragraph = re.compile(rf"{word}([^\n]*{word})?")
+    alone, between = {}, defaultdict(dict)
+    for doc_id, text in texts.items():
+        lines = list(paragraph.finditer(text))
+        alone |= {(doc_id, line.start()): corpus.shingles_of(line[0], 5) for line in lines}
+        for head, middle, tail in zip(lines, lines[1:], lines[2:]):
+            sizes = [len(corpus.words_of(line[0])) for line in (head, middle, tail)]
+            if max(sizes) < min_words <= sum(sizes):
+                peers = between[alone[doc_id, head.start()], alone[doc_id, tail.start()]]
+                triple = text[head.start() : tail.end()]
+                peers[doc_id, middle.start()] = corpus.shingles_of(triple, 5)
+    groups = map(corpus.similar_groups, [alone, *between.values()])
+    matched = {place for group in groups for place, first in group.items() if place != first}
     gone = {doc_id: bytearray(len(text)) for doc_id, text in texts.items()}
-    for (doc_id, start, end), first in corpus.similar_groups(paragraphs).items():
-        if first != (doc_id, start, end):
-            gone[doc_id][start:end] = b"x" * (end - start)
+    for doc_id, text in texts.items():
+        runs = groupby(paragraph.finditer(text), lambda line: (doc_id, line.start()) in matched)
+        for run in (list(lines) for is_matched, lines in runs if is_matched):
+            start, end = run[0].start(), run[-1].end()
+            if len(corpus.words_of(text[start:end])) >= min_words:
+                gone[doc_id][start:end] = b"x" * (end - start)
     seen = set()
     for doc_id, text in texts.items():
         spans = [found.span() for found in re.finditer(f"{word}+", text)]
@@ -71,17 +84,34 @@ def test_whole_edited_pasted_and_broken_passages_go_but_the_first_stays(spark):
         assert found[doc_id].removed_bytes == len(text.encode()) - len(found[doc_id].text.encode())
 
 
-def test_a_copied_passage_of_long_and_short_paragraphs_goes_whole(spark):
+@pytest.mark.parametrize("batch_rows", ["2", "10000"])
+def test_a_copied_passage_of_long_and_short_paragraphs_goes_whole(spark, batch_rows):
     passage = "\n".join([sentence(1, 40), sentence(2, 60), sentence(3, 40)])
     edited, head, tail = replaced(prose(2, 60), [30], 1), sentence(4, 70), sentence(5, 70)
     texts = [passage, passage, f"a\n{passage}\nb", edited, f"{head} {edited} {tail}"]
     rows = list(enumerate(texts))
-    found = sorted(passage_dedup.report(table(spark, rows)).collect())
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = sorted(passage_dedup.report(table(spark, rows)).collect())
     assert [row.text for row in found] == [passage, "", "a\nb", "", f"{head}  {tail}"]
     assert [row.n_removed for row in found] == [0, 1, 1, 1, 1]
     assert [(row.doc_id, row.text) for row in found] == list(by_hand(rows))
 
 
+def test_edited_passages_of_short_paragraphs_go_but_lone_and_new_paragraphs_stay(spark):
+    one, two, three = (sentence(seed, 30) for seed in (1, 2, 3))
+    passage = f"{one}\n{two}\n{three}"
+    edited = [
+        f"a\n{one}\n{replaced(prose(2, 30), [15], 1)}\n{three}\nb",
+        "\n\n".join(replaced(prose(seed, 30), [0], seed) for seed in (1, 2, 3)),
+    ]
+    staying = [f"c\n{two}\nd", f"{one}\n{sentence(4, 30)}\n{three}"]
+    staying += ["\n".join(sentence(("own", n), size) for n, size in enumerate([1, 49, 49] * 4))]
+    rows = list(enumerate([passage, *edited, *staying]))
+    found = sorted(passage_dedup.report(table(spark, rows)).collect())
+    assert [row.text for row in found] == [passage, "a\nb", "", *staying]
+    assert [(row.doc_id, row.text) for row in found] == list(by_hand(rows))
+
+
 def test_odd_long_and_repeated_rows_with_tiny_buckets(spark):
     draw = random.Random(1)
     stock = [replaced(prose(n % 3, 60), draw.sample(range(60), n % 4), n) for n in range(60)]
