@@ -23,14 +23,17 @@ _COPY_SKETCH_SIZE = 4
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     """``doc_id, text, toxic`` of up to half of ``max_documents`` for each label, without copies.
 
-    The ids are drawn first, so that the corpus is never shuffled.
+    The ids are drawn first, so that the corpus is never shuffled. The column ``weight`` is the
+    inverse of the rate at which the ids with a row's label were drawn.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    totals, per_label = dict(verdicts.groupBy("toxic").count().collect()), max_documents // 2
     toxic, clean = (
         verdicts.where(F.col("toxic") == label)
         .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_documents // 2)
+        .limit(per_label)
+        .withColumn("weight", F.lit(max(totals.get(label, 0) / max(per_label, 1), 1.0)))
         for label in (True, False)
     )
     drawn = frames.ids_and_texts(docs).join(F.broadcast(toxic.union(clean)), "doc_id")

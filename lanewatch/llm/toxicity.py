@@ -162,21 +162,28 @@ def _evidence(marginals: Ragged) -> np.ndarray:
 
 
 def _calibrated(model: Model, sample: DataFrame) -> Model:
-    """Weigh the evidence by logistic regression, leaning towards the highest marginal alone."""
+    """Weigh the evidence by logistic regression, leaning towards the highest marginal alone.
+
+    Rows count by their ``weight``, so that scores follow the toxic share among all labels.
+    """
     shared = frames.per_worker(sample.sparkSession, lambda: model)
 
     def described(batch: pa.RecordBatch) -> dict:
         _, marginals = shared().marginals(Ragged.of_bytes(batch["text"]))
-        return {"evidence": _evidence(marginals).tolist(), "toxic": batch["toxic"]}
-
-    rows = frames.map_blocks(sample, described, "evidence array<double>, toxic boolean").collect()
-    evidence, toxic = map(np.array, zip(*sorted(rows)))
+        labels = {name: batch[name] for name in ("toxic", "weight")}
+        return {"evidence": _evidence(marginals).tolist()} | labels
+
+    schema = "evidence array<double>, toxic boolean, weight double"
+    rows = frames.map_blocks(sample, described, schema).collect()
+    evidence, toxic, counts = map(np.array, zip(*sorted(rows)))
+    # Against the prior, the sample counts for the rows that it has, however many it stands for.
+    counts /= counts.mean()
     prior = np.array(_HIGHEST_MARGINAL)
 
     def loss_and_slope(weights: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds, shift = evidence @ weights, weights - prior
-        loss = (np.logaddexp(0, log_odds) - toxic * log_odds).sum() + shift @ shift / 2
-        return loss, (_logistic(log_odds) - toxic) @ evidence + shift
+        loss = (counts * (np.logaddexp(0, log_odds) - toxic * log_odds)).sum() + shift @ shift / 2
+        return loss, (counts * (_logistic(log_odds) - toxic)) @ evidence + shift
 
     return replace(model, evidence_weights=tuple(minimise(loss_and_slope, prior, 200).tolist()))
 

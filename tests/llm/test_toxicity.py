@@ -81,6 +81,18 @@ def test_odd_and_repeated_rows_score_alike_after_saving(spark, model, tmp_path):
     assert toxicity.score(table(spark, []), model).collect() == []
 
 
+@pytest.mark.parametrize("max_documents", [200, 4000])
+def test_scores_follow_the_toxic_share_however_much_is_sampled(spark, max_documents):
+    # One text in twenty is toxic, and half of those have no word that gives them away.
+    draw, stock = random.Random(1), prose("stock", 40)
+    rows = [(n, " ".join(draw.choices(stock, k=60) + INSULTS[:1] * (n < 50))) for n in range(2000)]
+    labels = [(n, int(n < 100)) for n in range(2000)]
+    docs, verdicts = table(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int")
+    learned = toxicity.learn(docs, verdicts, toxicity.Training(max_documents))
+    scores = [row.score for row in toxicity.score(docs, learned).collect()]
+    assert np.mean(scores) == pytest.approx(0.05, abs=0.02)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0)]])
 def test_without_both_kinds_of_label_nothing_is_toxic(spark, labels):
     docs = table(spark, [(1, "zorvex")], 1)
