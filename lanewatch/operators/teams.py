@@ -93,13 +93,15 @@ def full_team_positions(
     """A team's latest ``positions``, by member name, after each of its :func:`sightings`.
 
     Rows come only while exactly ``size`` names are known; one more silences the team for good.
-    The roster is settled first, so that each member has a fixed slot to carry forward.
+    The roster is settled first, so that each member has a fixed slot to carry forward. If hot
+    teams are cut, the rows also tell their ``SLICE``, within which they group without a shuffle.
     """
     cuts = find_cuts(seen, keys, order) if cuts is None else cuts
-    seen = share(seen.select(*keys, "name", *order, "x", "y"), *keys, balanced=not cuts)
+    seen = seen.select(*keys, "name", *order, "x", "y")
+    seen = share(seen, *keys, balanced=not cuts, tasks=cuts.tasks)
     place = F.col("place")
     rosters = (
-        first_members(seen, keys, order, size + 1)
+        first_members(cuts.in_place().spread(seen, keys), keys, order, size + 1)
         .groupBy(*keys)
         .agg(
             F.sort_array(F.collect_list(F.when(place <= size, F.col("name")))).alias("members"),
@@ -107,10 +109,11 @@ def full_team_positions(
         )
         .where(F.size("members") == size)
     )
+    part = [*keys, SLICE] if cuts else keys
     slotted = (
         _with_rosters(seen, rosters, keys, cuts)
         .where(F.isnull("overfull_since") | (F.struct(*order) < F.col("overfull_since")))
-        .selectExpr(*keys, *order, "array_position(members, name) AS slot", "x", "y")
+        .selectExpr(*part, *order, "array_position(members, name) AS slot", "x", "y")
     )
     coordinates = {
         f"{axis}{slot}": ordered.latest(F.expr(f"if(slot = {slot}, {axis}, NULL)"))

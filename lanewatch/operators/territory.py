@@ -13,7 +13,8 @@ from lanewatch.operators.snapshots import hero_cuts, hero_snapshots
 from lanewatch.plans import ordered
 from lanewatch.plans.neighbours import nearest_in_other_group
 from lanewatch.plans.reuse import evaluate_once
-from lanewatch.plans.slices import UNCUT, Cuts
+from lanewatch.plans.sizes import deal_out
+from lanewatch.plans.slices import SLICE, UNCUT, Cuts
 from lanewatch.plans.temporal import join_latest
 from lanewatch.properties import (
     ALIVE,
@@ -65,11 +66,16 @@ def areas(positions: DataFrame) -> DataFrame:
     )
 
 
-def last_per_instant(positions: DataFrame) -> DataFrame:
-    """Each team's positions once all messages of an instant have been applied."""
-    return positions.groupBy(*TEAM, "event_time").agg(
-        F.max("seq").alias("seq"), F.max_by("positions", "seq").alias("positions")
-    )
+def last_per_instant(positions: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Each team's positions once all messages of an instant have been applied.
+
+    An instant may span slices. Each is thinned out first, and the rest meets in so many ``tasks``.
+    """
+    instant = (*TEAM, "event_time")
+    last = F.max("seq").alias("seq"), F.max_by("positions", "seq").alias("positions")
+    if tasks and SLICE in positions.columns:
+        positions = deal_out(positions.groupBy(*instant, SLICE).agg(*last), tasks, *instant)
+    return positions.groupBy(*instant).agg(*last)
 
 
 def last_per_minute(positions: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def control(positions: DataFrame, cuts: Cuts) -> DataFrame:
     ``cuts`` are the ``game_cuts`` of the messages behind the positions.
     """
     held = ordered.scan(
-        areas(last_per_instant(positions)).drop("seq"),
+        areas(last_per_instant(positions, cuts.tasks)).drop("seq"),
         TEAM,
         ["event_time"],
         cuts.by("event_time"),
