@@ -149,10 +149,11 @@ def intrusions(messages: DataFrame, positions: DataFrame) -> DataFrame:
         F.expr(f"life_state = {ALIVE} AND {enemy} IS NOT NULL AS can_intrude"),
         geometry.world_point().alias("point"),
     )
+    cuts = hero_cuts(messages).by("event_time")
     facing = join_latest(
         sightings,
         "event_time",
-        last_per_instant(positions),
+        last_per_instant(positions, cuts.tasks),
         "event_time",
         TEAM,
         ["positions"],
@@ -161,7 +162,6 @@ def intrusions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     )
     intrudes = F.col("can_intrude") & geometry.strictly_inside("positions", "point")
     marked = facing.select(*HERO, "event_time", intrudes.alias("intrudes"))
-    cuts = hero_cuts(messages).by("event_time")
     return (
         ordered.scan(marked, HERO, ["event_time"], cuts, intruded=ordered.previous("intrudes"))
         .groupBy(*HERO)

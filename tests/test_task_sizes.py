@@ -97,3 +97,16 @@ def test_the_tasks_of_a_scan_do_not_grow_with_its_input(spark, monkeypatch):
 
 def test_territory_control_is_spread(spark, games):
     assert_spread(spark, games, teams.territory_control)
+
+
+def test_intrusions_are_spread(spark, games):
+    assert_spread(spark, games, teams.territory_intrusions)
+
+
+def test_the_instants_of_a_hot_game_are_spread(spark, tmp_path):
+    lobby = write_games(tmp_path, [900, 30, 30])
+    with as_large(spark, lobby):
+        assert game_cuts(read_messages(spark, lobby))
+        result = teams.territory_intrusions(spark, lobby)
+        assert "game, team_number, event_time" not in left_to_spark(result)
+        assert_same(result, expected(lobby, "territory_intrusions"))
