@@ -5,11 +5,15 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewatch.session import side_by_side
-from lanewatch.sources.feeds import Feed
+from lanewatch.sources.feeds import Feed, Recording
+from lanewatch.sources.folders import Folder
+from lanewatch.sources.replay import Order, Staged, stage_together
 from lanewatch.streaming.catalog import find_job
 from lanewatch.streaming.job import Output, StreamJob
 from lanewatch.streaming.runner import run_job
@@ -25,6 +29,7 @@ class Entry:
     label: str
     job: StreamJob
     sink: str
+    checkpoint: str
 
     @classmethod
     def parse(cls, entry: Mapping, folder: str) -> "Entry":
@@ -33,7 +38,8 @@ class Entry:
             raise ValueError(f"an entry has a job, and may have parameters, sink, label: {entry}")
         job = find_job(entry["job"]).with_parameters(**entry.get("parameters", {}))
         label = entry.get("label", job.name)
-        return cls(label, job, entry.get("sink", f"{folder}/{label}/results"))
+        sink = entry.get("sink", f"{folder}/{label}/results")
+        return cls(label, job, sink, f"{folder}/{label}/checkpoint")
 
     def sinks(self) -> dict[str, tuple[Output, Sink]]:
         """The sinks that can be read back, by their name in the report."""
@@ -58,10 +64,11 @@ def run_plan(
     entries = [Entry.parse(entry, folder) for entry in plan]
     if not entries or len({entry.label for entry in entries}) < len(entries):
         raise ValueError("a plan needs entries, and a label for each that repeats a job")
+    staged = _stage_once(spark, entries, feeds, f"{folder}/feeds")
 
     def run(entry: Entry) -> None:
-        sink, checkpoint = entry.job.sink_at(entry.sink), f"{folder}/{entry.label}/checkpoint"
-        run_job(spark, entry.job, feeds, sink, checkpoint, time_limit=time_limit)
+        job, sink, shared = entry.job, entry.job.sink_at(entry.sink), staged.get(entry.label)
+        run_job(spark, job, feeds, sink, entry.checkpoint, time_limit=time_limit, shared=shared)
 
     side_by_side(spark, *(partial(run, entry) for entry in entries))
     summaries = (
@@ -75,3 +82,30 @@ def run_plan(
     )
     no_rows = spark.range(0).selectExpr("'' AS sink", "0L AS records", "0D AS total")
     return reduce(DataFrame.union, summaries, no_rows)
+
+
+def _stage_once(
+    spark: SparkSession, entries: Sequence[Entry], feeds: Mapping[str, Feed], workspace: str
+) -> dict[str, Staged]:
+    """One ordered copy of the recordings, by the label of each job that is to begin with it.
+
+    Jobs that go by arrival keep their own, as their results depend on how batches are cut.
+    """
+    recordings = {name: feed for name, feed in feeds.items() if isinstance(feed, Recording)}
+    jobs = {
+        entry.label: entry.job
+        for entry in entries
+        if entry.job.order is Order.EVENT_TIME
+        and recordings.keys() & entry.job.feeds
+        and not Folder(spark, entry.checkpoint).names()
+    }
+    if len(jobs) < 2:
+        return {}
+    read = {name for job in jobs.values() for name in job.feeds}
+    needed = {name: feed for name, feed in recordings.items() if name in read}
+    close_after = max((job.close_after for job in jobs.values() if job.flushes), default=None)
+    try:
+        return dict.fromkeys(jobs, stage_together(spark, needed, workspace, close_after))
+    except (PySparkException, Py4JJavaError):
+        # Each job then stages its own, so an unreadable recording fails only those that read it.
+        return {}
