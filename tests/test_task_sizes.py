@@ -110,3 +110,11 @@ def test_the_instants_of_a_hot_game_are_spread(spark, tmp_path):
         result = teams.territory_intrusions(spark, lobby)
         assert "game, team_number, event_time" not in left_to_spark(result)
         assert_same(result, expected(lobby, "territory_intrusions"))
+
+
+def test_the_formations_to_compare_are_spread(spark, games):
+    def formations(spark, data_dir):
+        last = territory.last_per_minute(team_positions(read_messages(spark, data_dir)))
+        return last.withColumn("positions", F.to_json("positions"))
+
+    assert_spread(spark, games, formations)
