@@ -118,3 +118,7 @@ def test_the_formations_to_compare_are_spread(spark, games):
         return last.withColumn("positions", F.to_json("positions"))
 
     assert_spread(spark, games, formations)
+
+
+def test_lives_are_spread(spark, games):
+    assert_spread(spark, games, heroes.hero_lives)
