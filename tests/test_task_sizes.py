@@ -122,3 +122,7 @@ def test_the_formations_to_compare_are_spread(spark, games):
 
 def test_lives_are_spread(spark, games):
     assert_spread(spark, games, heroes.hero_lives)
+
+
+def test_level_histories_are_spread(spark, games):
+    assert_spread(spark, games, heroes.hero_level_history)
