@@ -126,3 +126,7 @@ def test_lives_are_spread(spark, games):
 
 def test_level_histories_are_spread(spark, games):
     assert_spread(spark, games, heroes.hero_level_history)
+
+
+def test_only_possible_records_are_gathered_across_games(spark, games):
+    assert_spread(spark, games, heroes.primary_attribute_backfill, "name")
