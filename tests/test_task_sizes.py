@@ -130,3 +130,7 @@ def test_level_histories_are_spread(spark, games):
 
 def test_only_possible_records_are_gathered_across_games(spark, games):
     assert_spread(spark, games, heroes.primary_attribute_backfill, "name")
+
+
+def test_overlaps_are_spread_until_only_minutes_are_left(spark, games):
+    assert_spread(spark, games, teams.territory_overlap, "game, minute_start", "game")
