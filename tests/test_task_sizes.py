@@ -134,3 +134,10 @@ def test_only_possible_records_are_gathered_across_games(spark, games):
 
 def test_overlaps_are_spread_until_only_minutes_are_left(spark, games):
     assert_spread(spark, games, teams.territory_overlap, "game, minute_start", "game")
+
+
+def test_death_risk_examples_are_spread(spark, games):
+    def examples(spark, data_dir):
+        return death_risk.examples(read_messages(spark, data_dir))
+
+    assert_spread(spark, games, examples)
