@@ -141,3 +141,7 @@ def test_death_risk_examples_are_spread(spark, games):
         return death_risk.examples(read_messages(spark, data_dir))
 
     assert_spread(spark, games, examples)
+
+
+def test_only_possible_records_are_gathered_within_games(spark, games):
+    assert_spread(spark, games, heroes.primary_attribute_by_game, "game, name")
