@@ -145,3 +145,15 @@ def test_death_risk_examples_are_spread(spark, games):
 
 def test_only_possible_records_are_gathered_within_games(spark, games):
     assert_spread(spark, games, heroes.primary_attribute_by_game, "game, name")
+
+
+def test_damage_examples_are_spread_until_only_hits_are_left(spark, games):
+    def examples(spark, data_dir):
+        return hit_damage.examples(read_hits(spark, data_dir), read_messages(spark, data_dir))
+
+    with as_large(spark, games):
+        result = examples(spark, games)
+        assert [keys.split(",")[0] for keys in left_to_spark(result)] == ["seq"]
+        found = table_of(result)
+    assert found.num_rows > 0
+    assert_same(found, table_of(examples(spark, games)))
