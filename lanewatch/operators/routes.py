@@ -9,6 +9,8 @@ from lanewatch.functions.geometry import world_point
 from lanewatch.operators.snapshots import hero_cuts, hero_snapshots
 from lanewatch.plans import ordered
 from lanewatch.plans.reuse import LatestStep, materialize
+from lanewatch.plans.sizes import deal_out
+from lanewatch.plans.slices import task_count
 from lanewatch.properties import ALIVE, EVENT_ORDER, HERO, POSITION_COLUMNS
 
 REGION_SIZE = 4096
@@ -29,6 +31,7 @@ def paths(messages: DataFrame, region_size: int = REGION_SIZE) -> DataFrame:
         .groupBy(*_LIFE, "event_time")
         .agg(F.max("seq").alias("seq"), F.max_by("region", "seq").alias("region"))
     )
+    cuts = cuts.in_place()
     marked = ordered.scan(instants, _LIFE, EVENT_ORDER, cuts, left=ordered.previous("region"))
     entries = marked.where("region IS DISTINCT FROM left")
     numbered = ordered.scan(entries, _LIFE, EVENT_ORDER, cuts, step=ordered.total(F.lit(1)))
@@ -42,11 +45,11 @@ def common_routes(steps: DataFrame, min_lives: int = 5, one_in: int = 1000) -> D
     that starts there, and those of full length are extended by the one that starts where they end.
     The length doubles with each pass, however long the routes get.
     """
-    latest, length, found = LatestStep(), 1, []
+    latest, length, found, tasks = LatestStep(), 1, [], task_count(steps)
     longest = latest.store(steps.select(*_STEP, F.array("region").alias("path")))
     all_lives = longest.where("step = 1").count()
     while True:
-        grown = _extended(longest, length)
+        grown = _extended(longest, length, tasks)
         counted = (
             grown.groupBy("route", "regions", "game")
             .agg(F.count_distinct("name", "life").alias("lives"))
@@ -62,12 +65,13 @@ def common_routes(steps: DataFrame, min_lives: int = 5, one_in: int = 1000) -> D
         longest = latest.store(longest.union(common).groupBy(*_STEP).agg(F.expr("max(path) path")))
 
 
-def _extended(longest: DataFrame, length: int) -> DataFrame:
+def _extended(longest: DataFrame, length: int, tasks: int | None) -> DataFrame:
     """Each route of more than ``length`` regions, and up to twice that, that may be common."""
     onward = longest.selectExpr(*_LIFE, f"step - {length} AS step", "path AS onward")
+    # Stored steps take a few bytes each. Left to itself, Spark would broadcast millions of them.
     return (
-        longest.where(F.size("path") == length)
-        .join(onward, list(_STEP))
+        deal_out(longest.where(F.size("path") == length), tasks, *_STEP)
+        .join(deal_out(onward, tasks, *_STEP).hint("merge"), list(_STEP))
         .withColumn("more", F.explode(F.sequence(F.lit(1), F.size("onward"))))
         .selectExpr(*_STEP, "path || slice(onward, 1, more) AS path")
         .selectExpr("*", "array_join(path, '>') AS route", "size(path) AS regions")

@@ -157,3 +157,14 @@ def test_damage_examples_are_spread_until_only_hits_are_left(spark, games):
         found = table_of(result)
     assert found.num_rows > 0
     assert_same(found, table_of(examples(spark, games)))
+
+
+def test_routes_are_spread(spark, games):
+    def paths(spark, data_dir):
+        return routes.paths(read_messages(spark, data_dir))
+
+    assert_spread(spark, games, paths)
+    wanted = expected(games, "common_routes")
+    assert wanted.num_rows > 0
+    with as_large(spark, games):
+        assert_same(heroes.common_routes(spark, games), wanted)
