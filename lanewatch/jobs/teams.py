@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewatch.jobs.inputs import read_messages
 from lanewatch.operators import teams, territory
 from lanewatch.operators.snapshots import game_cuts
+from lanewatch.plans.slices import task_count
 from lanewatch.properties import TEAM
 
 
@@ -59,7 +60,8 @@ def territory_intrusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_formations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each team's formation at the end of a minute, find a close match in another game."""
-    return territory.similar_formations(_read_positions(spark, data_dir))
+    messages = read_messages(spark, data_dir)
+    return territory.similar_formations(teams.team_positions(messages), task_count(messages))
 
 
 def _read_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from lanewatch.functions.times import MINUTE, floor_time
 from lanewatch.operators.snapshots import game_cuts, hero_snapshots
 from lanewatch.plans import ordered
 from lanewatch.plans.reuse import share
+from lanewatch.plans.sizes import deal_out
 from lanewatch.plans.slices import SLICE, UNCUT, Cuts, find_cuts
 from lanewatch.properties import (
     ALIVE,
@@ -131,6 +132,7 @@ def _with_rosters(
     if cuts:
         seen = cuts.with_slice(seen)
         rosters = seen.select(*keys, SLICE).distinct().join(rosters, list(keys))
+        seen, rosters = (deal_out(rows, cuts.tasks, *keys, SLICE) for rows in (seen, rosters))
     # Left to itself, Spark sizes the sightings by the compressed feed and broadcasts them.
     return seen.join(rosters.hint("shuffle_hash"), [*keys, SLICE] if cuts else list(keys))
 

@@ -78,13 +78,18 @@ def last_per_instant(positions: DataFrame, tasks: int | None = None) -> DataFram
     return positions.groupBy(*instant).agg(*last)
 
 
-def last_per_minute(positions: DataFrame) -> DataFrame:
-    """Each team's last ``seq`` and ``positions`` of every minute in which it has any."""
-    return (
-        positions.groupBy(*TEAM, floor_time("event_time", MINUTE).alias("minute_start"))
-        .agg(F.max_by(F.struct("seq", "positions"), F.struct(*EVENT_ORDER)).alias("last"))
-        .select(*TEAM, "minute_start", "last.*")
-    )
+def last_per_minute(positions: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Each team's last ``seq`` and ``positions`` of every minute in which it has any.
+
+    A minute may span slices. Each is thinned out first, and the rest meets in so many ``tasks``.
+    """
+    minute = (*TEAM, "minute_start")
+    last = F.max_by(F.struct(*EVENT_ORDER, "positions"), F.struct(*EVENT_ORDER)).alias("last")
+    positions = positions.withColumn("minute_start", floor_time("event_time", MINUTE))
+    if tasks and SLICE in positions.columns:
+        thinned = positions.groupBy(*minute, SLICE).agg(last).select(*minute, "last.*")
+        positions = deal_out(thinned, tasks, *minute)
+    return positions.groupBy(*minute).agg(last).select(*minute, "last.seq", "last.positions")
 
 
 def control(positions: DataFrame, cuts: Cuts) -> DataFrame:
@@ -174,13 +179,14 @@ def intrusions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def similar_formations(positions: DataFrame) -> DataFrame:
+def similar_formations(positions: DataFrame, tasks: int | None = None) -> DataFrame:
     """For each team's last formation of a minute, a near-best match from another game.
 
     Formations compare by the Euclidean distance of their coordinates, taken in order of bearing.
+    ``tasks`` is the ``task_count`` of the messages behind the positions.
     """
     coordinates = (f"positions[{i}].{axis}" for i in range(TEAM_SIZE) for axis in "xy")
-    points = by_bearing(last_per_minute(positions)).selectExpr(
+    points = by_bearing(last_per_minute(positions, tasks)).selectExpr(
         "seq AS id", "game AS group", f"array({', '.join(coordinates)}) AS vector"
     )
     return nearest_in_other_group(points).toDF(

@@ -55,9 +55,11 @@ def nearest_in_other_group(
 
     random, best = np.random.default_rng(seed), empty_table(points.sparkSession, _MATCHES)
     latest = LatestStep()
+    rows, cores = count * _CURVES_PER_PASS, points.sparkSession.sparkContext.defaultParallelism
     for block_size in _BLOCK_SIZES:
-        found = _search_curves(points, count, panel, anchors, block_size, random)
-        best = latest.store(_closest(best.unionByName(found)))
+        tasks = max(min(cores, math.ceil(rows / (4 * block_size))), rows // 1_000_000)
+        found = _search_curves(points, tasks, panel, anchors, block_size, random)
+        best = latest.store(_closest(best.unionByName(found).repartition(tasks, "id")))
         on_panel = best.where(f"id IN ({', '.join(map(str, smallest))})").collect()
         share = np.mean([row.distance <= slack * smallest[row.id] for row in on_panel])
         if share >= good_share:
@@ -75,7 +77,7 @@ def _exact_distances(points: DataFrame, panel: _Points) -> dict[int, float]:
 
 def _search_curves(
     points: DataFrame,
-    count: int,
+    tasks: int,
     sample: _Points,
     anchors: _Points,
     block_size: int,
@@ -104,12 +106,9 @@ def _search_curves(
                 changes = np.append(np.flatnonzero(np.diff(candidates.groups)), -1)
                 behind = _take(candidates, changes[-block_size // 4 :])
 
-    rows = count * len(curves)
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, math.ceil(rows / (4 * block_size))), rows // 1_000_000)
     return (
         points.mapInArrow(place, f"{points.schema.toDDL()}, curve bigint, code bigint")
-        .repartitionByRange(partitions, "curve", "code", "id")
+        .repartitionByRange(tasks, "curve", "code", "id")
         .sortWithinPartitions("curve", "code", "id")
         .mapInArrow(search, _MATCHES)
     )

@@ -52,6 +52,12 @@ def games(tmp_path_factory) -> str:
     return write_games(tmp_path_factory.mktemp("games"), [30] * 100)
 
 
+@pytest.fixture(scope="module")
+def hot_games(tmp_path_factory) -> str:
+    """Games of which the first, and one of its heroes, get sliced under :func:`as_large`."""
+    return write_games(tmp_path_factory.mktemp("hot_games"), [900, 30, 30])
+
+
 @contextmanager
 def as_large(spark, data_dir: str):
     """Make the hero feed a share for each core, where Spark would use only two tasks."""
@@ -168,3 +174,20 @@ def test_routes_are_spread(spark, games):
     assert wanted.num_rows > 0
     with as_large(spark, games):
         assert_same(heroes.common_routes(spark, games), wanted)
+
+
+def test_the_rosters_and_minutes_of_a_hot_game_are_spread(spark, hot_games):
+    def formations(*tasks):
+        last = territory.last_per_minute(team_positions(messages), *tasks)
+        return last.withColumn("positions", F.to_json("positions"))
+
+    messages = read_messages(spark, hot_games)
+    with as_large(spark, hot_games):
+        assert game_cuts(messages)
+        plan = team_positions(messages)._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"ShuffledHashJoin .*_slice.*\n.*REPARTITION_BY_NUM", plan)
+        result = formations(slices.task_count(messages))
+        assert not any("minute_start" in keys for keys in left_to_spark(result))
+        found = table_of(result)
+    assert found.num_rows > 0
+    assert_same(found, table_of(formations()))
