@@ -13,7 +13,7 @@ from lanewatch.jobs import heroes, teams
 from lanewatch.jobs.inputs import read_hits, read_messages
 from lanewatch.models import death_risk, hit_damage
 from lanewatch.operators import routes, territory
-from lanewatch.operators.snapshots import game_cuts
+from lanewatch.operators.snapshots import game_cuts, hero_cuts, hero_snapshots
 from lanewatch.operators.teams import team_positions
 from lanewatch.plans import ordered, slices
 from lanewatch.plans.sizes import TASK_INPUT_SETTING
@@ -191,3 +191,12 @@ def test_the_rosters_and_minutes_of_a_hot_game_are_spread(spark, hot_games):
         found = table_of(result)
     assert found.num_rows > 0
     assert_same(found, table_of(formations()))
+
+
+def test_the_slices_of_a_hot_hero_carry_no_copied_columns(spark, hot_games):
+    messages = read_messages(spark, hot_games)
+    with as_large(spark, hot_games):
+        assert hero_cuts(messages)
+        states = hero_snapshots(messages, ["life_state", "xp"], previous=["life_state"])
+        assert "_input_" not in states._jdf.queryExecution().executedPlan().toString()
+        assert_same(heroes.hero_lives(spark, hot_games), expected(hot_games, "hero_lives"))
