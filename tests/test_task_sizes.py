@@ -200,3 +200,19 @@ def test_the_slices_of_a_hot_hero_carry_no_copied_columns(spark, hot_games):
         states = hero_snapshots(messages, ["life_state", "xp"], previous=["life_state"])
         assert "_input_" not in states._jdf.queryExecution().executedPlan().toString()
         assert_same(heroes.hero_lives(spark, hot_games), expected(hot_games, "hero_lives"))
+
+
+def test_the_level_periods_of_a_hot_hero_are_spread(spark, hot_games):
+    with as_large(spark, hot_games):
+        assert hero_cuts(read_messages(spark, hot_games))
+        result = heroes.hero_level_history(spark, hot_games)
+        assert left_to_spark(result) == set()
+        assert_same(result, expected(hot_games, "hero_level_history"))
+
+
+def test_a_life_that_spans_slices_ends_with_its_last_experience(spark, tmp_path):
+    records = [(0, initialize("A")), *((i, update("A", xp=900 - i)) for i in range(1, 600))]
+    data_dir = data_folder(tmp_path, hero_feed=feed(records))
+    with as_large(spark, data_dir):
+        assert hero_cuts(read_messages(spark, data_dir))
+        assert rows_of(heroes.hero_lives(spark, data_dir), "life_no", "xp_gained") == [(1, 301)]
