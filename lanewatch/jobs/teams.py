@@ -49,7 +49,8 @@ def territory_control(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def territory_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, minute by minute, the ground that both teams' territories cover."""
-    return territory.overlaps(_read_positions(spark, data_dir))
+    messages = read_messages(spark, data_dir)
+    return territory.overlaps(teams.team_positions(messages), task_count(messages))
 
 
 def territory_intrusions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,11 +113,15 @@ def control(positions: DataFrame, cuts: Cuts) -> DataFrame:
     )
 
 
-def overlaps(positions: DataFrame) -> DataFrame:
-    """Both sides' areas at the end of each minute of a game, and the area that they share."""
+def overlaps(positions: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Both sides' areas at the end of each minute of a game, and the area that they share.
+
+    ``tasks`` is the ``task_count`` of the messages behind the positions.
+    """
     sides = [f"team{team}" for team in TEAMS]
+    last = last_per_minute(positions.where(F.col("team_number").isin(*TEAMS)), tasks)
     minutes = (
-        last_per_minute(positions.where(F.col("team_number").isin(*TEAMS)))
+        deal_out(last, tasks, "game")
         .groupBy("game", "minute_start")
         .agg(
             *(

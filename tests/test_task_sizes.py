@@ -139,7 +139,7 @@ def test_only_possible_records_are_gathered_across_games(spark, games):
 
 
 def test_overlaps_are_spread_until_only_minutes_are_left(spark, games):
-    assert_spread(spark, games, teams.territory_overlap, "game, minute_start", "game")
+    assert_spread(spark, games, teams.territory_overlap)
 
 
 def test_death_risk_examples_are_spread(spark, games):
@@ -216,3 +216,13 @@ def test_a_life_that_spans_slices_ends_with_its_last_experience(spark, tmp_path)
     with as_large(spark, data_dir):
         assert hero_cuts(read_messages(spark, data_dir))
         assert rows_of(heroes.hero_lives(spark, data_dir), "life_no", "xp_gained") == [(1, 301)]
+
+
+def test_the_overlaps_of_a_hot_game_are_spread(spark, hot_games):
+    rosters = {"game, team_number", "game, team_number, name", "game, team_number, _slice"}
+    with as_large(spark, hot_games):
+        result = teams.territory_overlap(spark, hot_games)
+        assert left_to_spark(result) == rosters
+        found = table_of(result)
+    assert found.num_rows > 0
+    assert_same(found, table_of(teams.territory_overlap(spark, hot_games)))
