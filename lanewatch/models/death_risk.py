@@ -23,17 +23,16 @@ _FEATURES = {
 def examples(messages: DataFrame, warning_time: timedelta = WARNING_TIME) -> DataFrame:
     """Features and label per living snapshot. Features look back, and only the label ahead."""
     snapshots = hero_snapshots(messages, ["life_state", "health", "level"], previous=["health"])
-    cuts = hero_cuts(messages)
-    with_past = ordered.scan(
-        snapshots.withColumn("now", F.unix_micros("event_time")),
+    timed = snapshots.withColumn("now", F.unix_micros("event_time"))
+    labelled = ordered.scan(
+        timed.withColumn("dead_at", F.expr(f"if(life_state = {ALIVE}, NULL, now)")),
         HERO,
         EVENT_ORDER,
-        cuts,
+        hero_cuts(messages),
         peak_health=ordered.maximum("health"),
         last_hurt=ordered.maximum(F.expr("if(health < previous_health, now, NULL)")),
+        next_death=ordered.following("dead_at"),
     )
-    death = ordered.latest(F.expr(f"if(life_state = {ALIVE}, NULL, now)"))
-    labelled = ordered.scan(with_past, HERO, EVENT_ORDER, cuts, backwards=True, next_death=death)
     return labelled.where(F.col("life_state") == ALIVE).select(
         "seq",
         *HERO,

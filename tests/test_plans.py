@@ -58,6 +58,26 @@ def test_scan_matches_a_loop(spark, either_way, backwards):
     assert rows_of(scanned, "seq", "before", "value", "total", "peak") == sorted(wanted)
 
 
+@pytest.mark.parametrize("backwards", [False, True])
+def test_one_scan_looks_both_ways(spark, either_way, backwards):
+    # The values are so far apart that most slices have none.
+    rows = [(seq % 2 or None, seq, seq if seq % 97 < 3 else None) for seq in range(600)]
+    in_order, wanted = rows[::-1] if backwards else rows, []
+    for place, (key, seq, _) in enumerate(in_order):
+        sides = in_order[:place][::-1], in_order[place + 1 :]
+        values = ([v for k, _, v in side if k == key and v is not None] for side in sides)
+        wanted.append((seq, *(next(iter(side), None) for side in values)))
+    scanned = ordered.scan(
+        frame(spark, rows, "key int, seq int, value int"),
+        ["key"],
+        ["seq"],
+        backwards=backwards,
+        before=ordered.previous("value"),
+        after=ordered.following("value"),
+    )
+    assert rows_of(scanned, "seq", "before", "after") == sorted(wanted)
+
+
 def test_a_hot_key_at_a_single_instant_spreads_over_tasks(spark, sliced):
     rows = spark.range(20_000).selectExpr("0 AS key", "0 AS time", "id AS seq")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

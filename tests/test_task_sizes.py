@@ -226,3 +226,12 @@ def test_the_overlaps_of_a_hot_game_are_spread(spark, hot_games):
         found = table_of(result)
     assert found.num_rows > 0
     assert_same(found, table_of(teams.territory_overlap(spark, hot_games)))
+
+
+def test_death_risk_examples_are_sorted_once(spark, hot_games):
+    whole = death_risk.examples(read_messages(spark, hot_games))
+    assert whole._jdf.queryExecution().executedPlan().toString().count("- Sort [") == 1
+    with as_large(spark, hot_games):
+        messages = read_messages(spark, hot_games)
+        assert hero_cuts(messages)
+        assert_same(death_risk.examples(messages), table_of(whole))
