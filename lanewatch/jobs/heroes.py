@@ -67,13 +67,16 @@ def position_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def primary_attribute_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each hero's successive attribute records within each game."""
-    states = snapshots.hero_snapshots(read_messages(spark, data_dir), ATTRIBUTE_COLUMNS)
-    records = heroes.attribute_records(states, HERO)
+    records = heroes.attribute_records(_read_attributes(spark, data_dir), HERO)
     return records.select("seq", *HERO, "attribute", "record_value", "event_time")
 
 
 def primary_attribute_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute each hero's attribute records across all games, agreeing with the live job."""
-    states = snapshots.hero_snapshots(read_messages(spark, data_dir), ATTRIBUTE_COLUMNS)
-    records = heroes.attribute_records(states, ["name"])
+    records = heroes.attribute_records(_read_attributes(spark, data_dir), ["name"])
     return records.select("seq", "name", "game", "attribute", "record_value", "event_time")
+
+
+def _read_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    messages = read_messages(spark, data_dir)
+    return snapshots.hero_snapshots(messages, ATTRIBUTE_COLUMNS, tell_slice=True)

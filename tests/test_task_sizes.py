@@ -235,3 +235,15 @@ def test_death_risk_examples_are_sorted_once(spark, hot_games):
         messages = read_messages(spark, hot_games)
         assert hero_cuts(messages)
         assert_same(death_risk.examples(messages), table_of(whole))
+
+
+@pytest.mark.parametrize(
+    "name, gathered",
+    [("primary_attribute_by_game", "game, name"), ("primary_attribute_backfill", "name")],
+)
+def test_the_records_of_a_hot_hero_are_sought_within_its_slices(spark, hot_games, name, gathered):
+    with as_large(spark, hot_games):
+        assert hero_cuts(read_messages(spark, hot_games))
+        result = getattr(heroes, name)(spark, hot_games)
+        assert left_to_spark(result) == {gathered}
+        assert_same(result, expected(hot_games, name))
