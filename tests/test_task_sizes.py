@@ -247,3 +247,13 @@ def test_the_records_of_a_hot_hero_are_sought_within_its_slices(spark, hot_games
         result = getattr(heroes, name)(spark, hot_games)
         assert left_to_spark(result) == {gathered}
         assert_same(result, expected(hot_games, name))
+
+
+def test_the_two_states_of_each_hit_meet_in_tasks_sized_by_the_combat_log(spark, tmp_path):
+    def examples(spark, data_dir):
+        return hit_damage.examples(read_hits(spark, data_dir), read_messages(spark, data_dir))
+
+    messages = [(0, initialize(name, game)) for game in range(100) for name in "AB"]
+    hits = [(second, hit("a", "b", second, game)) for game in range(100) for second in (1, 2, 3)]
+    data_dir = data_folder(tmp_path, hero_feed=feed(messages), combat_feed=feed(hits))
+    assert_spread(spark, data_dir, examples)
